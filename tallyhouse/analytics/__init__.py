@@ -1,6 +1,6 @@
 """Analyses of sales, customers and products.
 
-Each is a function of the tables it needs, so it runs on a published warehouse (``Warehouse.star``) as well
-as on a snapshot. Most aggregate the fact before they look up a dimension, which shrinks hot keys before
-the join, and their windows run over days, months or years, so the calendar bounds them.
+Each is a function of the tables it needs; ``queries`` binds them to a folder. Most aggregate the fact
+before they look up a dimension, which shrinks hot keys before the join, and their windows run over days,
+months or years, so the calendar bounds them.
 """

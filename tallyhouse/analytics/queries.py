@@ -1,7 +1,7 @@
-"""The analyses, run straight on a folder of raw Parquet tables.
+"""The analyses, run on a folder: the root of a warehouse, or raw Parquet tables.
 
-Each call builds what it needs of the warehouse from scratch. To ask many questions, load a warehouse once
-and pass its tables to the functions that these delegate to.
+On raw tables, each call first derives what it needs of the warehouse. To ask many questions, load a
+warehouse once and pass its root, so that they read the stored star.
 """
 
 from datetime import date
@@ -11,193 +11,193 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.analytics import affinity, customers, estimates, products, rankings, segmentation, shipping, trends
 from tallyhouse.plans import gold
 from tallyhouse.plans.reports import report_customers
-from tallyhouse.plans.snapshot import SNAPSHOT_DATE, Snapshot
+from tallyhouse.plans.snapshot import SNAPSHOT_DATE, open_tables
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
 
 
 def sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly trend of sales, buying customers and units."""
-    return trends.sales_by_month(Snapshot(spark, data_dir).star().fact_sales)
+    return trends.sales_by_month(open_tables(spark, data_dir).star().fact_sales)
 
 
 def sales_by_month_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly trend under readable month labels."""
-    return trends.sales_by_month_label(Snapshot(spark, data_dir).star().fact_sales)
+    return trends.sales_by_month_label(open_tables(spark, data_dir).star().fact_sales)
 
 
 def product_yearly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's yearly sales against its average and its previous year."""
-    star = Snapshot(spark, data_dir).star()
+    star = open_tables(spark, data_dir).star()
     return trends.product_yearly_performance(star.fact_sales, star.dim_products)
 
 
 def customer_yearly_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's year-over-year growth in spending."""
-    return trends.customer_yearly_change(Snapshot(spark, data_dir).star().fact_sales)
+    return trends.customer_yearly_change(open_tables(spark, data_dir).star().fact_sales)
 
 
 def monthly_sales_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-over-month and year-over-year change for every product and country."""
-    star = Snapshot(spark, data_dir).star()
+    star = open_tables(spark, data_dir).star()
     return trends.monthly_sales_change(star.fact_sales, star.dim_products, star.dim_customers)
 
 
 def daily_sales_running(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales per country, with running totals and a moving average."""
-    star = Snapshot(spark, data_dir).star()
+    star = open_tables(spark, data_dir).star()
     return trends.daily_sales_running(star.fact_sales, star.dim_customers)
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five product names with the highest revenue."""
-    star = Snapshot(spark, data_dir).star()
+    star = open_tables(spark, data_dir).star()
     return rankings.top_products(star.fact_sales, star.dim_products)
 
 
 def ranked_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product names in the top five revenue ranks, ties included."""
-    star = Snapshot(spark, data_dir).star()
+    star = open_tables(spark, data_dir).star()
     return rankings.ranked_products(star.fact_sales, star.dim_products)
 
 
 def bottom_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five sold product names with the lowest revenue."""
-    star = Snapshot(spark, data_dir).star()
+    star = open_tables(spark, data_dir).star()
     return rankings.bottom_products(star.fact_sales, star.dim_products)
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's five best-selling products in each year, ties included."""
-    star = Snapshot(spark, data_dir).star()
+    star = open_tables(spark, data_dir).star()
     return rankings.top_products_per_category(star.fact_sales, star.dim_products)
 
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten customers with the highest revenue."""
-    star = Snapshot(spark, data_dir).star()
+    star = open_tables(spark, data_dir).star()
     return rankings.top_customers(star.fact_sales, star.dim_customers)
 
 
 def fewest_order_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three buying customers with the fewest orders."""
-    star = Snapshot(spark, data_dir).star()
+    star = open_tables(spark, data_dir).star()
     return rankings.fewest_order_customers(star.fact_sales, star.dim_customers)
 
 
 def customer_revenue_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buying customer's rank, dense rank and position by revenue."""
-    return rankings.customer_revenue_ranks(Snapshot(spark, data_dir).star().fact_sales)
+    return rankings.customer_revenue_ranks(open_tables(spark, data_dir).star().fact_sales)
 
 
 def product_cost_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of current products in each cost range."""
-    silver = Snapshot(spark, data_dir).silver
+    silver = open_tables(spark, data_dir).silver
     return segmentation.product_cost_segments(gold.product_profiles(silver(PRODUCTS), silver(CATEGORIES)))
 
 
 def customer_spend_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of VIP, Regular and New customers, by all their spending."""
-    return segmentation.customer_spend_segments(Snapshot(spark, data_dir).star().fact_sales)
+    return segmentation.customer_spend_segments(open_tables(spark, data_dir).star().fact_sales)
 
 
 def customer_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers and sales in each segment of the customer report."""
-    star = Snapshot(spark, data_dir).star()
+    star = open_tables(spark, data_dir).star()
     return segmentation.customer_segment_summary(report_customers(star.fact_sales, star.dim_customers, SNAPSHOT_DATE))
 
 
 def segments_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers and sales in each segment of each country."""
-    star = Snapshot(spark, data_dir).star()
+    star = open_tables(spark, data_dir).star()
     report = report_customers(star.fact_sales, star.dim_customers, SNAPSHOT_DATE)
     return segmentation.segments_by_country(report, star.dim_customers)
 
 
 def customer_segment_migration(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
     """How customers moved between segments over the last year."""
-    return segmentation.customer_segment_migration(Snapshot(spark, data_dir, as_of).star().fact_sales, as_of)
+    return segmentation.customer_segment_migration(open_tables(spark, data_dir, as_of).star().fact_sales, as_of)
 
 
 def customer_calendar_spans(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
     """Each buyer's age, lifespan and time since the last order."""
-    star = Snapshot(spark, data_dir, as_of).star()
+    star = open_tables(spark, data_dir, as_of).star()
     return customers.calendar_spans(star.fact_sales, star.dim_customers, as_of)
 
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each month's first-time buyers keep buying."""
-    return customers.cohort_retention(Snapshot(spark, data_dir).silver(SALES))
+    return customers.cohort_retention(open_tables(spark, data_dir).silver(SALES))
 
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
     """Every buyer's scores from 1 to 5 for recency, frequency and spending."""
-    return customers.rfm_scores(Snapshot(spark, data_dir).silver(SALES), as_of)
+    return customers.rfm_scores(open_tables(spark, data_dir).silver(SALES), as_of)
 
 
 def customer_reorder_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each repeat buyer waits between orders."""
-    return customers.reorder_gaps(Snapshot(spark, data_dir).silver(SALES))
+    return customers.reorder_gaps(open_tables(spark, data_dir).silver(SALES))
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
     """Customer ids grouped by the person behind them."""
-    silver = Snapshot(spark, data_dir, as_of).silver
+    silver = open_tables(spark, data_dir, as_of).silver
     profiles = gold.customer_profiles(silver(CUSTOMERS), silver(DEMOGRAPHICS), silver(LOCATIONS))
     return customers.identity_clusters(profiles)
 
 
 def category_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by category and subcategory, with subtotals, a grand total and shares."""
-    star = Snapshot(spark, data_dir).star()
+    star = open_tables(spark, data_dir).star()
     return products.category_sales_rollup(star.fact_sales, star.dim_products)
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products classed A, B or C by their cumulative share of revenue."""
-    return products.abc_classes(Snapshot(spark, data_dir).star().fact_sales)
+    return products.abc_classes(open_tables(spark, data_dir).star().fact_sales)
 
 
 def unsold_products(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
     """Current products that have not sold for a year, or ever."""
-    star = Snapshot(spark, data_dir, as_of).star()
+    star = open_tables(spark, data_dir, as_of).star()
     return products.unsold_products(star.fact_sales, star.dim_products, as_of)
 
 
 def margin_at_order_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly product margins at the cost that was valid when each line was ordered."""
-    silver = Snapshot(spark, data_dir).silver
+    silver = open_tables(spark, data_dir).silver
     return products.margin_at_order_date(silver(SALES), silver(PRODUCTS))
 
 
 def shipping_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days to ship and late shipments by country and month."""
-    star = Snapshot(spark, data_dir).star()
+    star = open_tables(spark, data_dir).star()
     return shipping.shipping_performance(star.fact_sales, star.dim_customers)
 
 
 def product_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products that share at least three orders, with their lift."""
-    return affinity.product_pair_affinity(Snapshot(spark, data_dir).raw(SALES))
+    return affinity.product_pair_affinity(open_tables(spark, data_dir).raw(SALES))
 
 
 def frequent_product_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sets of products of any size that share at least twenty orders."""
-    return affinity.frequent_product_bundles(Snapshot(spark, data_dir).raw(SALES))
+    return affinity.frequent_product_bundles(open_tables(spark, data_dir).raw(SALES))
 
 
 def product_copurchase_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's centrality among the products bought together."""
-    return affinity.product_copurchase_rank(Snapshot(spark, data_dir).raw(SALES))
+    return affinity.product_copurchase_rank(open_tables(spark, data_dir).raw(SALES))
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store monthly buyer sketches, and estimate each category's buyers by month, by year and overall."""
-    star, summaries = Snapshot(spark, data_dir).star(), Warehouse.temporary(spark).area("summaries")
+    star, summaries = open_tables(spark, data_dir).star(), Warehouse.temporary(spark).area("summaries")
     estimates.store_buyer_sketches(summaries, star.fact_sales, star.dim_products)
     return estimates.active_customers(summaries.read(estimates.BUYER_SKETCHES))
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and upper quantiles of order value in each month."""
-    return estimates.order_value_quantiles(Snapshot(spark, data_dir).silver(SALES))
+    return estimates.order_value_quantiles(open_tables(spark, data_dir).silver(SALES))

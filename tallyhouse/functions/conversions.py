@@ -4,8 +4,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, StringType
 
-from tallyhouse.functions.arithmetic import whole_quotient
-
 # Spark's casts also accept tabs, partial dates and trailing times, so the text is matched first.
 _INTEGER_TEXT = r"\A *[+-]?[0-9]+ *\z"
 _DATE_TEXT = r"\A *(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} *\z"
@@ -27,14 +25,11 @@ def date_from_integer(number: Column) -> Column:
 
     This runs three times on every order line, so it uses arithmetic instead of a date formatter.
     """
-    year = whole_quotient(number, F.lit(10_000)).cast("int")
-    month = whole_quotient(number, F.lit(100)).cast("int") % 100
-    day = number % 100
-    month_length = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
-    has_real_month = number.between(10_000_000, 99_999_999) & month.between(1, 12)
-    has_real_day = (day >= 1) & ((day <= 28) | (day <= month_length))
-    # The tests are nested because make_date raises on a month that does not exist.
-    return F.when(has_real_month, F.when(has_real_day, F.make_date(year, month, day)))
+    year, month, day = (number / 10_000).cast("int"), (number / 100).cast("int") % 100, number % 100
+    # make_date has no form that tolerates an impossible day, so go through midnight without a time zone.
+    zero = F.lit(0)
+    midnight = F.try_make_timestamp_ntz(year, month, day, zero, zero, zero)
+    return F.when(number.between(10_000_000, 99_999_999), midnight.cast("date"))
 
 
 def is_impossible_date(number: Column) -> Column:

@@ -1,4 +1,4 @@
-"""The models, run straight on a folder of raw Parquet tables.
+"""The models, run on a folder: the root of a warehouse, or raw Parquet tables.
 
 Predictive models learn from what happened before the last full calendar year, so that their results can
 be judged against that year.
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics.customers import rfm_measures
 from tallyhouse.models import anomalies, clusters, elasticity, forecast, lapse, product_lines, recommendations
-from tallyhouse.plans.snapshot import SNAPSHOT_DATE, Snapshot
+from tallyhouse.plans.snapshot import SNAPSHOT_DATE, open_tables
 from tallyhouse.schemas import PRODUCTS, SALES
 
 
@@ -20,37 +20,37 @@ def _start_of_last_full_year(as_of: date) -> date:
 
 def customer_behaviour_clusters(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
     """Five customer segments learned from recency, frequency and spending."""
-    return clusters.behaviour_clusters(rfm_measures(Snapshot(spark, data_dir).silver(SALES), as_of))
+    return clusters.behaviour_clusters(rfm_measures(open_tables(spark, data_dir).silver(SALES), as_of))
 
 
 def customer_lapse_scores(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
     """Each earlier buyer's predicted risk of not buying in the last full year, beside what happened."""
-    return lapse.lapse_scores(Snapshot(spark, data_dir).silver(SALES), _start_of_last_full_year(as_of))
+    return lapse.lapse_scores(open_tables(spark, data_dir).silver(SALES), _start_of_last_full_year(as_of))
 
 
 def category_sales_forecast(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
     """Forecast units per category for each month of the last full year, beside what was sold."""
-    star = Snapshot(spark, data_dir, as_of).star()
+    star = open_tables(spark, data_dir, as_of).star()
     return forecast.category_forecast(star.fact_sales, star.dim_products, _start_of_last_full_year(as_of).year)
 
 
 def product_recommendations(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
     """Five new products for each buyer, as they would have been recommended before the last full year."""
-    return recommendations.recommend_products(Snapshot(spark, data_dir).silver(SALES), _start_of_last_full_year(as_of))
+    return recommendations.recommend_products(open_tables(spark, data_dir).silver(SALES), _start_of_last_full_year(as_of))
 
 
 def product_line_imputation(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
     """Predicted lines for product versions that lack one, and for those held out since the last full year began."""
-    products = Snapshot(spark, data_dir).silver(PRODUCTS)
+    products = open_tables(spark, data_dir).silver(PRODUCTS)
     return product_lines.impute_product_lines(products, _start_of_last_full_year(as_of))
 
 
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly units respond to price changes in each category."""
-    star = Snapshot(spark, data_dir).star()
+    star = open_tables(spark, data_dir).star()
     return elasticity.price_elasticity(star.fact_sales, star.dim_products)
 
 
 def unusual_order_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each order is for its products and its customer."""
-    return anomalies.unusual_order_scores(Snapshot(spark, data_dir).star().fact_sales)
+    return anomalies.unusual_order_scores(open_tables(spark, data_dir).star().fact_sales)

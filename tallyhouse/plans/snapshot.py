@@ -1,4 +1,4 @@
-"""The warehouse's tables derived on the fly from a folder of raw Parquet tables, for one-off questions."""
+"""The tables that a question is asked of: a published warehouse, or raw tables from which they are derived."""
 
 from dataclasses import dataclass
 from datetime import date
@@ -6,6 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans import gold, silver
+from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.schemas import LOAD_TIME
 from tallyhouse.sources.tables import read_source_table
 
 # The day on which a snapshot is taken to stand unless the caller names another. It is fixed so that ages,
@@ -32,3 +34,29 @@ class Snapshot:
     def star(self) -> gold.Star:
         """The star schema. Every call numbers the dimensions anew, so keep the result to ask several things."""
         return gold.build_star(self.spark, self.silver)
+
+
+@dataclass(frozen=True)
+class Published:
+    """A loaded warehouse behind the same three methods as a :class:`Snapshot`. Nothing is computed again."""
+
+    warehouse: Warehouse
+
+    def raw(self, table: str) -> DataFrame:
+        """A bronze table."""
+        return self.warehouse.bronze.read(table)
+
+    def silver(self, table: str) -> DataFrame:
+        """A silver table, without its load time."""
+        return self.warehouse.silver.read(table).drop(LOAD_TIME)
+
+    def star(self) -> gold.Star:
+        """The published star schema."""
+        return self.warehouse.star()
+
+
+def open_tables(spark: SparkSession, folder: str, as_of: date = SNAPSHOT_DATE) -> Snapshot | Published:
+    """Open ``folder`` as a warehouse if it is the root of one, and otherwise as a snapshot of raw tables."""
+    if Warehouse.exists(spark, folder):
+        return Published(Warehouse(spark, folder, catalog_prefix=None))
+    return Snapshot(spark, folder, as_of)

@@ -61,6 +61,11 @@ class Warehouse:
         """An empty warehouse in the shared scratch folder, which lasts as long as the application."""
         return cls(spark, scratch_path(spark, "warehouse"), catalog_prefix)
 
+    @staticmethod
+    def exists(spark: SparkSession, root: str) -> bool:
+        """Whether a silver layer has been published below ``root``."""
+        return Layer(spark, f"{root}/silver").current().number > 0
+
     @property
     def layers(self) -> tuple[Layer, Layer, Layer]:
         """Bronze, silver and gold, in the order in which they are loaded."""

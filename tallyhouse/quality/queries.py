@@ -1,11 +1,11 @@
-"""The quality checks and diagnostics, run straight on a folder of raw Parquet tables."""
+"""The quality checks and diagnostics, run on a folder: the root of a warehouse, or raw Parquet tables."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.loads import load_silver
-from tallyhouse.plans.snapshot import SNAPSHOT_DATE, Snapshot
+from tallyhouse.plans.snapshot import SNAPSHOT_DATE, open_tables
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.quality import diagnostics, profiles, rules, suites
 from tallyhouse.schemas import DEMOGRAPHICS, EXTRACTS, MAX_TEXT_LENGTH, PRODUCTS, SALES
@@ -13,89 +13,89 @@ from tallyhouse.schemas import DEMOGRAPHICS, EXTRACTS, MAX_TEXT_LENGTH, PRODUCTS
 
 def silver_quality_suite(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
     """Load silver into a temporary warehouse, run its sixteen checks and return their verdicts."""
-    snapshot, warehouse = Snapshot(spark, data_dir, as_of), Warehouse.temporary(spark)
-    load_silver(warehouse, as_of, bronze=snapshot.raw)
-    checks = suites.silver_checks(snapshot.raw, warehouse.silver.current().read, as_of)
+    tables, warehouse = open_tables(spark, data_dir, as_of), Warehouse.temporary(spark)
+    load_silver(warehouse, as_of, bronze=tables.raw)
+    checks = suites.silver_checks(tables.raw, warehouse.silver.current().read, as_of)
     return suites.run_checks(checks, warehouse.checks)
 
 
 def gold_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the star schema's five checks and return their verdicts."""
-    return suites.run_checks(suites.gold_checks(Snapshot(spark, data_dir).star()), Warehouse.temporary(spark).checks)
+    return suites.run_checks(suites.gold_checks(open_tables(spark, data_dir).star()), Warehouse.temporary(spark).checks)
 
 
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null and repeated customer and product ids, before and after cleaning."""
-    snapshot = Snapshot(spark, data_dir)
-    return diagnostics.id_violations({"bronze": snapshot.raw, "silver": snapshot.silver})
+    tables = open_tables(spark, data_dir)
+    return diagnostics.id_violations({"bronze": tables.raw, "silver": tables.silver})
 
 
 def untrimmed_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer numbers, product names and category texts that still have outer spaces after cleaning."""
-    return diagnostics.padded_values(Snapshot(spark, data_dir).silver)
+    return diagnostics.padded_values(open_tables(spark, data_dir).silver)
 
 
 def value_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that remain in the coded silver columns, with their counts."""
-    return diagnostics.coded_values(Snapshot(spark, data_dir).silver)
+    return diagnostics.coded_values(open_tables(spark, data_dir).silver)
 
 
 def product_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product versions whose cleaned cost is negative or unknown."""
-    return rules.bad_product_costs(Snapshot(spark, data_dir).silver(PRODUCTS))
+    return rules.bad_product_costs(open_tables(spark, data_dir).silver(PRODUCTS))
 
 
 def product_date_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product versions whose rebuilt end date precedes their start."""
-    return rules.reversed_product_dates(Snapshot(spark, data_dir).silver(PRODUCTS))
+    return rules.reversed_product_dates(open_tables(spark, data_dir).silver(PRODUCTS))
 
 
 def raw_due_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw order lines with a malformed or out-of-range due date."""
-    return rules.implausible_due_dates(Snapshot(spark, data_dir).raw(SALES))
+    return rules.implausible_due_dates(open_tables(spark, data_dir).raw(SALES))
 
 
 def sales_date_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines that were ordered after their shipping or due date."""
-    return rules.reversed_sales_dates(Snapshot(spark, data_dir).silver(SALES))
+    return rules.reversed_sales_dates(open_tables(spark, data_dir).silver(SALES))
 
 
 def sales_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combinations of amount, quantity and price that are still inconsistent after repair."""
-    return rules.inconsistent_sales(Snapshot(spark, data_dir).silver(SALES))
+    return rules.inconsistent_sales(open_tables(spark, data_dir).silver(SALES))
 
 
 def birthdate_range(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
     """Implausible birthdates that cleaning leaves in place."""
-    return rules.implausible_birthdates(Snapshot(spark, data_dir, as_of).silver(DEMOGRAPHICS), as_of)
+    return rules.implausible_birthdates(open_tables(spark, data_dir, as_of).silver(DEMOGRAPHICS), as_of)
 
 
 def dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Surrogate and natural keys that a dimension repeats."""
-    return diagnostics.repeated_dimension_keys(Snapshot(spark, data_dir).star())
+    return diagnostics.repeated_dimension_keys(open_tables(spark, data_dir).star())
 
 
 def fact_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows that miss their customer or their product."""
-    return rules.fact_orphans(Snapshot(spark, data_dir).star())
+    return rules.fact_orphans(open_tables(spark, data_dir).star())
 
 
 def lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missed, multiplied and unused rows in each lookup between CRM and ERP data."""
-    return diagnostics.lookup_coverage(Snapshot(spark, data_dir).silver)
+    return diagnostics.lookup_coverage(open_tables(spark, data_dir).silver)
 
 
 def sales_repair_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """What cleaning changed in the order lines, month by month."""
-    return diagnostics.repair_summary(Snapshot(spark, data_dir).raw(SALES))
+    return diagnostics.repair_summary(open_tables(spark, data_dir).raw(SALES))
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks, over-long text and estimated distinct values in every column of the six extracts."""
-    snapshot = Snapshot(spark, data_dir)
-    return profiles.quick_profile({table: snapshot.raw(table) for table in EXTRACTS}, MAX_TEXT_LENGTH)
+    tables = open_tables(spark, data_dir)
+    return profiles.quick_profile({table: tables.raw(table) for table in EXTRACTS}, MAX_TEXT_LENGTH)
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers and products that each fill at least 1% of the raw order lines."""
-    return profiles.heavy_keys(Snapshot(spark, data_dir).raw(SALES), ["sls_cust_id", "sls_prd_key"])
+    return profiles.heavy_keys(open_tables(spark, data_dir).raw(SALES), ["sls_cust_id", "sls_prd_key"])
