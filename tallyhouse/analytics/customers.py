@@ -110,7 +110,8 @@ def identity_clusters(customers: DataFrame) -> DataFrame:
     followers = connected_components(marks.join(shared, "mark").select("customer_id", "anchor"))
     sizes = materialize(followers.groupBy("component").agg((F.count("*") + 1).alias("cluster_size")))
 
-    placed = lookup(customers.select("customer_id").distinct(), followers, "customer_id", ["component"], right_on="node")
+    ids = customers.select("customer_id").distinct()
+    placed = lookup(ids, followers, "customer_id", ["component"], right_on="node")
     clustered = placed.withColumn("cluster_id", F.coalesce("component", "customer_id"))
     sized = lookup(clustered, sizes, "cluster_id", ["cluster_size"], right_on="component")
     return sized.select("customer_id", "cluster_id", "cluster_size").fillna({"cluster_size": 1})

@@ -28,9 +28,9 @@ def store_buyer_sketches(layer: Layer, fact: DataFrame, products: DataFrame) ->
 def active_customers(sketches: DataFrame) -> DataFrame:
     """Estimated distinct buyers per category by month, by year and overall, from the monthly sketches alone."""
     starts = {"month": F.col("order_month"), "year": F.trunc("order_month", "year"), "all": F.lit(None).cast("date")}
-    periods = union_labelled({grain: sketches.withColumn("period_start", day) for grain, day in starts.items()}, "grain")
-    estimate = F.hll_sketch_estimate(F.hll_union_agg("buyers"))
-    return periods.groupBy("category", "grain", "period_start").agg(estimate.alias("approx_customers"))
+    grains = {grain: sketches.withColumn("period_start", day) for grain, day in starts.items()}
+    periods = union_labelled(grains, "grain").groupBy("category", "grain", "period_start")
+    return periods.agg(F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("approx_customers"))
 
 
 def order_value_quantiles(sales: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.analytics.trends import yearly_sales
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ranking import bottom_n, rank_by, top_n, top_n_with_ties
+from tallyhouse.operators.ranking import bottom_n, rank_by, top_n, top_n_per_group, top_n_with_ties
 
 
 def _revenue_by(fact: DataFrame, key: str) -> DataFrame:
@@ -42,7 +42,7 @@ def top_products_per_category(fact: DataFrame, products: DataFrame, n: int = 5)
     years = yearly_sales(fact, "product_key", "total_revenue")
     described = lookup(years, products, "product_key", ["category", "product_name"])
     contenders = described.select("order_year", "category", "product_key", "product_name", "total_revenue")
-    return top_n_with_ties(contenders, "total_revenue", n, "category_rank", within=["order_year", "category"])
+    return top_n_per_group(contenders, ["order_year", "category"], "total_revenue", n, "category_rank")
 
 
 def _with_names(per_customer: DataFrame, customers: DataFrame, measure: str) -> DataFrame:

@@ -5,7 +5,8 @@ WITH RECURSIVE links AS (
     UNION
     SELECT a.customer_id, b.customer_id FROM dim_customers a
     JOIN dim_customers b ON a.birthdate = b.birthdate
-        AND nullif(lower(a.first_name), '') = lower(b.first_name) AND nullif(lower(a.last_name), '') = lower(b.last_name)
+        AND nullif(lower(a.first_name), '') = lower(b.first_name)
+        AND nullif(lower(a.last_name), '') = lower(b.last_name)
 ), reach AS (
     SELECT customer_id, customer_id AS reached FROM dim_customers
     UNION SELECT customer_id, other FROM reach JOIN links ON one = reached

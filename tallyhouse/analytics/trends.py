@@ -73,31 +73,33 @@ def customer_yearly_change(fact: DataFrame) -> DataFrame:
     return years.withColumn("growth_rate", F.when(previous > 0, F.col("sales_change") / previous))
 
 
-def _sales_by_attribute(fact: DataFrame, dimension: DataFrame, key: str, attribute: str, period: str) -> DataFrame:
+def sales_by_entity(fact: DataFrame, dimension: DataFrame, key: str, attribute: str, period: str) -> DataFrame:
+    """Sales per ``period`` and ``entity``, which is the value of a dimension's ``attribute``, or null without one."""
     per_key = fact.groupBy(key, period).agg(F.sum("sales_amount").alias("sales"))
     described = lookup(per_key, dimension, key, [attribute])
-    return described.groupBy(attribute, period).agg(F.sum("sales").alias("total_sales"))
+    return described.groupBy(F.col(attribute).alias("entity"), period).agg(F.sum("sales").alias("total_sales"))
 
 
 def monthly_sales_change(fact: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Monthly sales of every product number and every country, against one and twelve months before."""
     known = dated(fact).where(F.isnotnull("sales_amount")).withColumn("order_month", month_start("order_date"))
-    entities = {"product": (products, "product_key", "product_number"), "country": (customers, "customer_key", "country")}
     series = {
-        kind: _sales_by_attribute(known, dimension, key, attribute, "order_month").withColumnRenamed(attribute, "entity")
-        for kind, (dimension, key, attribute) in entities.items()
+        "product": sales_by_entity(known, products, "product_key", "product_number", "order_month"),
+        "country": sales_by_entity(known, customers, "customer_key", "country", "order_month"),
     }
 
     def change_over(months: int) -> Column:
         earlier = periods_ago("total_sales", ["entity_type", "entity"], month_index("order_month"), months)
         return F.col("total_sales") - earlier
 
-    return union_labelled(series, "entity_type").withColumns({"mom_change": change_over(1), "yoy_change": change_over(12)})
+    changes = {"mom_change": change_over(1), "yoy_change": change_over(12)}
+    return union_labelled(series, "entity_type").withColumns(changes)
 
 
 def daily_sales_running(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Each country's daily sales with a running total, a year-to-date total and a 28-calendar-day average."""
-    days = _sales_by_attribute(dated(fact), customers, "customer_key", "country", "order_date").fillna({"total_sales": 0})
+    totals = sales_by_entity(dated(fact), customers, "customer_key", "country", "order_date")
+    days = totals.withColumnRenamed("entity", "country").fillna({"total_sales": 0})
     day_number = F.unix_date("order_date")
     country = Window.partitionBy("country").orderBy(day_number)
     country_year = Window.partitionBy("country", F.year("order_date")).orderBy(day_number)

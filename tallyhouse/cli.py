@@ -25,7 +25,7 @@ _MERGES = {
 }
 
 # A command does its work and may return an exit status.
-type Command = Callable[[SparkSession, argparse.Namespace], int | None]
+Command = Callable[[SparkSession, argparse.Namespace], int | None]
 
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
@@ -80,6 +80,14 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(query(spark, options.root, **dated), options)
 
 
+def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the folders of superseded and failed loads, for a retention job. Nothing is deleted."""
+    warehouse = _warehouse(spark, options)
+    for layer in (*warehouse.layers, warehouse.checks):
+        for folder in layer.unused_folders():
+            print(folder)
+
+
 def _table_and_path(text: str) -> tuple[str, str]:
     table, _, path = text.partition("=")
     if table not in EXTRACTS or not path:
@@ -121,6 +129,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     add("publish", _publish)
     add("check", _check)
+    add("unused", _unused)
     add("sql", _sql).add_argument("statement")
 
     query = add("query", _query)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
@@ -9,8 +10,11 @@ from pyspark.sql import SparkSession
 
 CONCURRENT_JOBS = 8
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
 
-def map_concurrently[Item, Result](
+
+def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], limit: int = CONCURRENT_JOBS
 ) -> list[Result]:
     """Apply ``action`` to every item, ``limit`` at a time, and return the results in the items' order.

@@ -2,22 +2,23 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, StringType
+from pyspark.sql.types import DataType, DateType
 
-# Spark's casts also accept tabs, partial dates and trailing times, so the text is matched first.
+# Spark's casts also accept tabs, partial dates and trailing times, so the text must match these as well.
 _INTEGER_TEXT = r"\A *[+-]?[0-9]+ *\z"
 _DATE_TEXT = r"\A *(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} *\z"
 
 
 def from_text(text: Column, data_type: DataType) -> Column:
-    """Convert text to an integer type or a date, ignoring surrounding spaces; text stays as it is.
+    """Convert text to an integer type or a date, ignoring surrounding spaces.
 
     An integer is an optional sign and ASCII digits that fit the type. A date is a real YYYY-MM-DD day.
     """
-    if data_type == StringType():
-        return text
-    pattern = _DATE_TEXT if data_type == DateType() else _INTEGER_TEXT
-    return F.when(text.rlike(pattern), text.try_cast(data_type))
+    value = text.try_cast(data_type)
+    if data_type == DateType():
+        return F.when(text.rlike(_DATE_TEXT), value)
+    # Nearly all integers read the same when written back, which is cheaper to test than the pattern.
+    return F.when((value.cast("string") == text) | text.rlike(_INTEGER_TEXT), value)
 
 
 def date_from_integer(number: Column) -> Column:

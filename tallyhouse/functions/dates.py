@@ -10,7 +10,7 @@ from typing import Literal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-type RecencyUnit = Literal["months", "day_part"]
+RecencyUnit = Literal["months", "day_part"]
 
 
 def month_start(day: Column | str) -> Column:

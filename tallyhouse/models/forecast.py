@@ -18,7 +18,7 @@ from tallyhouse.sources.scratch import materialize
 _MONTHS = range(1, 13)
 
 # Positive units of the whole business by (years before the forecast year, month).
-type Trade = Mapping[tuple[int, int], int]
+Trade = Mapping[tuple[int, int], int]
 
 
 def _yearly_growth(trade: Trade) -> float:

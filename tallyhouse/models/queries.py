@@ -36,7 +36,8 @@ def category_sales_forecast(spark: SparkSession, data_dir: str, as_of: date = SN
 
 def product_recommendations(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
     """Five new products for each buyer, as they would have been recommended before the last full year."""
-    return recommendations.recommend_products(open_tables(spark, data_dir).silver(SALES), _start_of_last_full_year(as_of))
+    sales = open_tables(spark, data_dir).silver(SALES)
+    return recommendations.recommend_products(sales, _start_of_last_full_year(as_of))
 
 
 def product_line_imputation(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:

@@ -9,7 +9,7 @@ largest. So large baskets only confirm pairs that were found elsewhere, as far a
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup, union_all
+from tallyhouse.operators.joins import union_all
 from tallyhouse.sources.scratch import materialize, materialize_measured
 
 # The most partners that one basket gives an item within one task. It divides the work and never drops any.
@@ -23,12 +23,11 @@ def _meetings(firsts: DataFrame, seconds: DataFrame, on: list[str]) -> DataFrame
     return paired.where(F.col("first") < F.col("second")).select("basket", "first", "second")
 
 
-def _meetings_by_block(members: DataFrame, large: DataFrame, block_size: int) -> DataFrame:
-    """Pair up members, with each of the ``large`` baskets cut into blocks that different tasks take."""
-    sized = lookup(members, large, "basket", ["size"])
-    blocks = F.coalesce(F.ceil(F.col("size") / block_size), F.lit(1))
-    in_own_block = sized.select(*_MEMBER, F.pmod(F.xxhash64("item"), blocks).alias("block"))
-    in_every_block = sized.select(*_MEMBER, F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"))
+def _meetings_by_block(members: DataFrame, block_size: int) -> DataFrame:
+    """Pair up the members of baskets with a known ``size``, cut into blocks that different tasks take."""
+    blocks = F.ceil(F.col("size") / block_size)
+    in_own_block = members.select(*_MEMBER, F.pmod(F.xxhash64("item"), blocks).alias("block"))
+    in_every_block = members.select(*_MEMBER, F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"))
     return _meetings(in_own_block, in_every_block, ["basket", "block"])
 
 
@@ -39,19 +38,19 @@ def _candidate_occurrences(members: DataFrame, min_baskets: int, block_size: int
     if not large_count:
         return _meetings(members, members, ["basket"])
 
-    largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
-    ranked = members.join(large, "basket").withColumn("place", F.row_number().over(largest_first))
-    resting = materialize(ranked.where(F.col("place") < min_baskets).select(*_MEMBER))
-    active = members.join(resting, _MEMBER, "left_anti")
-    found = materialize(_meetings_by_block(active, large, block_size))
-    candidates = found.select("first", "second").distinct()
+    in_small, in_large = members.join(large, "basket", "left_anti"), materialize(members.join(large, "basket"))
+    place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "basket"))
+    resting = materialize(in_large.withColumn("place", place).where(F.col("place") < min_baskets).select(*_MEMBER))
+    active = in_large.join(resting, _MEMBER, "left_anti")
+    found = materialize(_meetings(in_small, in_small, ["basket"]).union(_meetings_by_block(active, block_size)))
+    candidates = materialize(found.select("first", "second").distinct())
 
     def confirmed(absentee: str, partner: str, partners: DataFrame) -> DataFrame:
         suspected = candidates.join(resting.withColumnRenamed("item", absentee), absentee)
         return suspected.join(partners.withColumnRenamed("item", partner), ["basket", partner], "left_semi")
 
     # A basket that both items sat out is counted with the first.
-    return union_all([found, confirmed("first", "second", members), confirmed("second", "first", active)])
+    return union_all([found, confirmed("first", "second", in_large), confirmed("second", "first", active)])
 
 
 def frequent_pairs(members: DataFrame, min_baskets: int, block_size: int = BLOCK_SIZE) -> DataFrame:

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.arithmetic import sum_or_zero
 from tallyhouse.functions.logic import all_of, any_of
 from tallyhouse.functions.text import is_padded
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, union_labelled
 from tallyhouse.operators.ordering import ascending
+from tallyhouse.sources.scratch import materialize
 
 
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -62,16 +63,26 @@ def inconsistent_measures(rows: DataFrame, amount: str, quantity: str, price: st
     return rows.where(~sound.eqNullSafe(True)).select(*triple).distinct().orderBy(*ascending(triple))
 
 
+def _dangling_keys(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """The distinct non-null (key, value) pairs of the fact that are missing from their dimension."""
+    used = fact.unpivot([], list(dimensions), "key", "value").dropna().distinct()
+    known = union_labelled({key: rows.select(F.col(key).alias("value")) for key, rows in dimensions.items()}, "key")
+    return materialize(used.join(known, ["key", "value"], "left_anti"))
+
+
 def orphans(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Fact rows that miss any dimension, followed by the dimensions' other columns.
 
-    ``dimensions`` maps each key column to its dimension. The whole fact meets only the keys; the wide
-    columns are looked up for the orphans alone.
+    ``dimensions`` maps each key column to its dimension. The keys that point nowhere are found first, from
+    distinct keys alone. They are normally few or none, so the fact is then filtered without a shuffle,
+    and only the orphans meet the dimensions.
     """
-    probed = fact
-    for key, dimension in dimensions.items():
-        probed = probed.join(dimension.select(key, F.lit(True).alias(f"_has_{key}")), key, "left")
-    found = probed.where(any_of(F.isnull(f"_has_{key}") for key in dimensions)).select(*fact.columns)
+    dangling, probed = _dangling_keys(fact, dimensions), fact
+    for key in dimensions:
+        own = dangling.where(F.col("key") == key).withColumnRenamed("key", f"_{key}_dangles")
+        probed = lookup(probed, own, key, [f"_{key}_dangles"], right_on="value")
+    is_orphan = any_of(F.isnull(key) | F.isnotnull(f"_{key}_dangles") for key in dimensions)
+    found = probed.where(is_orphan).select(*fact.columns)
     for key, dimension in dimensions.items():
         attributes = [column for column in dimension.columns if column != key]
         found = lookup(found, dimension, key, attributes).select(*found.columns, *attributes)

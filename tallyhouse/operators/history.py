@@ -28,7 +28,9 @@ def latest_per_key(records: DataFrame, keys: Sequence[str], dated_by: str) -> Da
     return winners.select(*(name if name in keys else f"_winner.{name}" for name in records.columns))
 
 
-def close_validity(versions: DataFrame, keys: Sequence[str], start: str, end: str, tiebreak: Sequence[str]) -> DataFrame:
+def close_validity(
+    versions: DataFrame, keys: Sequence[str], start: str, end: str, tiebreak: Sequence[str]
+) -> DataFrame:
     """Set ``end`` to the day before the key's next version starts, or to null if no dated one follows.
 
     Versions are ordered by ``start``, then ``tiebreak``. A single window per key would put a hot key in

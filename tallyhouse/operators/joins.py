@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.logic import all_of
 
 
-def lookup(left: DataFrame, right: DataFrame, on: str, columns: Sequence[str], right_on: str | None = None) -> DataFrame:
+def lookup(
+    left: DataFrame, right: DataFrame, on: str, columns: Sequence[str], right_on: str | None = None
+) -> DataFrame:
     """Add ``columns`` from the right rows whose key (``right_on``, if it has another name) equals ``on``.
 
     Unmatched rows stay, with nulls. Null keys match nothing, and several matches multiply the row.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import whole_quotient
 from tallyhouse.operators.ordering import ascending, descending, number_rows, with_running_total
+from tallyhouse.sources.scratch import materialize
 
 
 def top_n(rows: DataFrame, measure: str, n: int, tiebreak: Sequence[str]) -> DataFrame:
@@ -19,13 +20,24 @@ def bottom_n(rows: DataFrame, measure: str, n: int, tiebreak: Sequence[str]) ->
     return rows.orderBy(*ascending([measure, *tiebreak])).limit(n)
 
 
-def top_n_with_ties(rows: DataFrame, measure: str, n: int, name: str, within: Sequence[str] = ()) -> DataFrame:
-    """The rows ranked ``n`` or better, overall or ``within`` groups, with their rank as ``name``.
+def top_n_with_ties(rows: DataFrame, measure: str, n: int, name: str) -> DataFrame:
+    """The rows ranked ``n`` or better, with their rank as ``name``. Ties share a rank and leave gaps.
 
-    Ties share a rank and leave gaps. Because the filter sits directly on the rank, Spark cuts every
-    partition down to its own top ranks before the shuffle.
+    Only the ``n`` largest values are collected; the rows that hold them, however many, stay where they are.
     """
-    by_measure = Window.partitionBy(*within).orderBy(*descending([measure]))
+    stored = materialize(rows)
+    leaders = top_n(stored.select(measure), measure, n, []).collect()
+    places = [F.when(F.col(measure).eqNullSafe(value), place) for place, (value,) in enumerate(leaders, start=1)]
+    return stored.withColumn(name, F.coalesce(*places, F.lit(None)).cast("bigint")).where(F.isnotnull(name))
+
+
+def top_n_per_group(rows: DataFrame, groups: Sequence[str], measure: str, n: int, name: str) -> DataFrame:
+    """Like :func:`top_n_with_ties`, within each group.
+
+    Because the filter sits directly on the rank, Spark cuts every task's share of a group down to its own
+    top ranks before the shuffle.
+    """
+    by_measure = Window.partitionBy(*groups).orderBy(*descending([measure]))
     leaders = rows.withColumn(name, F.rank().over(by_measure)).where(F.col(name) <= n)
     return leaders.withColumn(name, F.col(name).cast("bigint"))
 

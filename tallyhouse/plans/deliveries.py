@@ -19,7 +19,7 @@ from tallyhouse.plans.loads import load_bronze
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.schemas import EXTRACTS
 from tallyhouse.sources.layer import Layer, Release
-from tallyhouse.sources.lines import LINEAGE, accepted_rows, check_lines, is_header, rejected_lines
+from tallyhouse.sources.lines import LINEAGE, accepted_rows, check_lines, delivery_dates, is_header, rejected_lines
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import literal_table
 
@@ -40,7 +40,7 @@ class BrokenDeliveryError(ValueError):
 
 def _replace_deliveries(layer: Layer, lines: DataFrame, tables: Mapping[str, DataFrame]) -> None:
     """Store tables by delivery, in place of whatever the deliveries among ``lines`` gave before."""
-    deliveries = [day for (day,) in lines.select("delivery_date").distinct().collect()]
+    deliveries = delivery_dates(lines)
     with layer.publishing() as draft:
 
         def store(table: str) -> None:
@@ -103,7 +103,7 @@ def load_deliveries(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """
     target = F.col("target_table")
     extract = F.when(target.isin(*EXTRACTS), target).otherwise(_UNKNOWN_EXTRACT)
-    checked = check_lines(lines).drop("raw_line").withColumn("extract", extract)
+    checked = check_lines(lines).withColumn("extract", extract)
     checked = materialize(checked, partition_by=["delivery_date", "extract"])
     example = F.when(F.isnotnull("reason"), F.format_string("%s:%d (%s)", "file_name", "line_no", "reason"))
     summary = checked.groupBy("delivery_date", "extract").agg(

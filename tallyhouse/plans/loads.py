@@ -38,30 +38,35 @@ def grouped_by_month(sales: DataFrame) -> DataFrame:
     return sales.withColumn("_month", sales_partition()).hint("rebalance", "_month").drop("_month")
 
 
-@dataclass(frozen=True)
+@dataclass
 class _Load:
     warehouse: Warehouse
     run: Run
     draft: Draft
+    row_count: int = 0
 
     def write(self, tables: Iterable[str], build: TableReader, partitions: Mapping[str, Column] | None = None) -> None:
         """Build and stage tables side by side, taking their control totals during the write."""
 
-        def write_table(table: str) -> None:
+        def write_table(table: str) -> int:
             with self.warehouse.audit.step(self.run, self.draft.layer.name, table) as step:
                 rows, totals = build(table), Observation()
                 self.draft.replace(table, rows.observe(totals, *control_totals(rows)), (partitions or {}).get(table))
                 observed = totals.get
                 step.row_count, step.total_sales = observed["row_count"], observed["total_sales"]
+            return step.row_count
 
-        map_concurrently(self.warehouse.spark, write_table, tables, self.warehouse.concurrent_writes)
+        counts = map_concurrently(self.warehouse.spark, write_table, tables, self.warehouse.concurrent_writes)
+        self.row_count += sum(counts)
 
 
 @contextmanager
 def _loading(warehouse: Warehouse, layer: Layer, run: Run | None) -> Iterator[_Load]:
     run = run or Run()
-    with warehouse.audit.step(run, layer.name), layer.publishing(**asdict(run)) as draft:
-        yield _Load(warehouse, run, draft)
+    with warehouse.audit.step(run, layer.name) as step, layer.publishing(**asdict(run)) as draft:
+        load = _Load(warehouse, run, draft)
+        yield load
+        step.row_count = load.row_count
 
 
 def load_bronze(warehouse: Warehouse, extracts: TableReader, run: Run | None = None) -> None:

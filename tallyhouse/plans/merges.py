@@ -75,8 +75,8 @@ def customers_with_merge_action(warehouse: Warehouse) -> DataFrame:
     return customers.fillna({"merge_action": "untouched"})
 
 
-def _replace_versions(versions: DataFrame, replacements: DataFrame) -> DataFrame:
-    return versions.join(replacements, "prd_id", "left_anti").unionByName(replacements)
+def _version_ids(versions: DataFrame) -> DataFrame:
+    return materialize(versions.select("prd_id").distinct())
 
 
 def merge_products(warehouse: Warehouse, delta: DataFrame, loaded_from: DataFrame | None = None) -> None:
@@ -86,21 +86,28 @@ def merge_products(warehouse: Warehouse, delta: DataFrame, loaded_from: DataFram
     rows: those that silver was ``loaded_from`` (by default the bronze table), overridden by all deltas
     merged since, which are kept in ``PRODUCT_CORRECTIONS``. Rows without an id go to ``PRODUCT_QUARANTINE``.
     """
-    loaded_from = warehouse.bronze.read(PRODUCTS) if loaded_from is None else loaded_from
+    raw = warehouse.bronze.read(PRODUCTS) if loaded_from is None else loaded_from
     number = silver.product_number(F.col("prd_key"))
     with _merging(warehouse, PRODUCTS) as draft:
         incoming = _quarantine_keyless(draft, PRODUCT_QUARANTINE, delta, "prd_id")
-        corrections = draft.read(PRODUCT_CORRECTIONS) if PRODUCT_CORRECTIONS in draft.tables else incoming.limit(0)
-        before = _replace_versions(loaded_from, corrections)
+        incoming_ids = _version_ids(incoming)
+
+        def with_delta(versions: DataFrame) -> DataFrame:
+            return versions.join(incoming_ids, "prd_id", "left_anti").unionByName(incoming)
+
+        if PRODUCT_CORRECTIONS in draft.tables:
+            earlier = draft.read(PRODUCT_CORRECTIONS)
+            raw = raw.join(_version_ids(earlier), "prd_id", "left_anti").unionByName(earlier)
+            draft.replace(PRODUCT_CORRECTIONS, with_delta(earlier))
+        else:
+            draft.replace(PRODUCT_CORRECTIONS, incoming)
 
         # A correction can move a version to another product, so the product that it leaves is affected too.
-        touched = before.join(incoming, "prd_id", "left_semi").unionByName(incoming)
+        touched = raw.join(incoming_ids, "prd_id", "left_semi").unionByName(incoming)
         affected = materialize(touched.select(number.alias("number")).distinct())
-        history = present_in(_replace_versions(before, incoming).withColumn("number", number), affected, ["number"])
+        history = present_in(with_delta(raw).withColumn("number", number), affected, ["number"])
         unaffected = absent_from(draft.read(PRODUCTS), affected.toDF("prd_key"), ["prd_key"])
-
         draft.replace(PRODUCTS, unaffected.unionByName(with_load_time(silver.clean_products(history))))
-        draft.replace(PRODUCT_CORRECTIONS, _replace_versions(corrections, incoming))
 
 
 def monthly_totals(sales: DataFrame) -> DataFrame:

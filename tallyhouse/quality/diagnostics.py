@@ -5,15 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.arithmetic import sum_or_zero
-from tallyhouse.functions.dates import month_start
-from tallyhouse.functions.logic import any_of
 from tallyhouse.operators import checks
 from tallyhouse.operators.history import current_rows
 from tallyhouse.operators.joins import union_labelled
 from tallyhouse.operators.ordering import ascending
 from tallyhouse.plans import gold
-from tallyhouse.plans.silver import SALES_DATES, sales_repairs
 from tallyhouse.quality.suites import CODED_COLUMNS, DIMENSION_KEYS, ID_COLUMNS, TRIMMED_COLUMNS
 from tallyhouse.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
 from tallyhouse.sources.tables import TableReader
@@ -73,18 +69,3 @@ def lookup_coverage(silver: TableReader) -> DataFrame:
         "sales_customer": (sales, "sls_cust_id", customer_profiles, "customer_id"),
     }
     return union_labelled({name: checks.lookup_coverage(*sides) for name, sides in lookups.items()}, "lookup_name")
-
-
-def repair_summary(raw_sales: DataFrame) -> DataFrame:
-    """Per order month, how many raw order lines cleaning changed and how far that moved revenue."""
-    repairs = sales_repairs()
-    lines = raw_sales.withColumns({f"clean_{name}": value for name, value in repairs.items()})
-    lost_a_date = any_of(F.isnotnull(name) & F.isnull(f"clean_{name}") for name in SALES_DATES)
-    return lines.groupBy(month_start("clean_sls_order_dt").alias("order_month")).agg(
-        F.count("*").alias("line_count"),
-        F.count_if(lost_a_date).alias("dates_lost"),
-        F.count_if(~F.equal_null("sls_sales", "clean_sls_sales")).alias("amounts_changed"),
-        F.count_if(~F.equal_null("sls_price", "clean_sls_price")).alias("prices_changed"),
-        sum_or_zero("sls_sales").alias("raw_sales"),
-        sum_or_zero("clean_sls_sales").alias("cleaned_sales"),
-    )

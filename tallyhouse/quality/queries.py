@@ -7,8 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.plans.loads import load_silver
 from tallyhouse.plans.snapshot import SNAPSHOT_DATE, open_tables
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.quality import diagnostics, profiles, rules, suites
-from tallyhouse.schemas import DEMOGRAPHICS, EXTRACTS, MAX_TEXT_LENGTH, PRODUCTS, SALES
+from tallyhouse.quality import diagnostics, profiles, reconciliation, rules, suites
+from tallyhouse.schemas import (
+    CUSTOMERS,
+    DEMOGRAPHICS,
+    EXTRACT_LINES,
+    EXTRACTS,
+    LOCATIONS,
+    MAX_TEXT_LENGTH,
+    PRODUCTS,
+    SALES,
+)
 
 
 def silver_quality_suite(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
@@ -87,7 +96,30 @@ def lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_repair_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """What cleaning changed in the order lines, month by month."""
-    return diagnostics.repair_summary(open_tables(spark, data_dir).raw(SALES))
+    return reconciliation.repair_summary(open_tables(spark, data_dir).raw(SALES))
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The steps that lead from the lines and sales that were delivered to those in the reports."""
+    tables = open_tables(spark, data_dir)
+    return reconciliation.revenue_bridge(tables.raw(SALES), tables.silver(SALES), tables.star().fact_sales)
+
+
+def unmatched_product_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ordered product numbers that match no product, with their sales and the number probably meant."""
+    silver = open_tables(spark, data_dir).silver
+    return reconciliation.unmatched_product_numbers(silver(SALES), silver(PRODUCTS))
+
+
+def customer_source_conflicts(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
+    """Customers on whose gender, birthdate or country the sources contradict each other."""
+    silver = open_tables(spark, data_dir, as_of).silver
+    return reconciliation.customer_source_conflicts(silver(CUSTOMERS), silver(DEMOGRAPHICS), silver(LOCATIONS))
+
+
+def delivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that each CSV delivery added and removed. This needs the raw table of delivered lines."""
+    return reconciliation.delivery_changes(open_tables(spark, data_dir).raw(EXTRACT_LINES))
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

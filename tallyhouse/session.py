@@ -1,5 +1,6 @@
 """A Spark session set up for the warehouse. The library also works with a session made elsewhere."""
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -12,12 +13,27 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One refresh generates more classes than the default cache holds, and later jobs can reuse many.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# Spark's defaults assume many machines and remote storage. On one machine they leave cores idle on small
+# files, and start a job for listing a few folders.
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": str(os.cpu_count() or 8),
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+}
+
+
+def is_local(master: str) -> bool:
+    """Whether a master URL runs Spark inside one process."""
+    return master.partition("[")[0] == "local"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Leave ``master`` out under ``spark-submit``, which supplies it."""
-    builder = SparkSession.builder.appName("tallyhouse").config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("tallyhouse").config(map=SETTINGS)
     if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if is_local(master) else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()

@@ -19,7 +19,7 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 
 # By default Spark reads a quoted empty field as null too. Naming another null marker, here one made of
 # Unicode noncharacters, keeps the two apart.
-_NULL_MARKER = "﷐null﷐"
+_NULL_MARKER = "\ufdd0null\ufdd0"
 
 _RECORDS_PER_FILE = 2_000_000
 
@@ -80,7 +80,7 @@ class CsvSource:
         """
         line = F.col("value")
         opens_or_closes = F.when(line.contains('"'), F.regexp_count(line, F.lit('"')) % 2 == 1)
-        is_odd = (F.trim(line) == "") | ~is_well_quoted(F.ltrim(line, F.lit("﻿")))
+        is_odd = (F.trim(line) == "") | ~is_well_quoted(F.ltrim(line, F.lit("\ufeff")))
         files = self.spark.read.text(path).where(is_odd).groupBy(F.col("_metadata.file_path").alias("file"))
         breaks = F.col("breaks")
         found = files.agg(F.count_if(opens_or_closes).alias("breaks")).agg(

@@ -156,7 +156,7 @@ class Layer:
         saved = {"number": draft.number, "labels": draft.labels, "tables": tables}
         self.folder.create_text(f"_releases/{draft.number:012}.json", json.dumps(saved, indent=1))
         if self.database:
-            changed = [table for table in base.tables | draft.tables if base.tables.get(table) != draft.tables.get(table)]
+            changed = [name for name in base.tables | draft.tables if base.tables.get(name) != draft.tables.get(name)]
             self._point_views(draft, changed if base.number else draft.tables)
 
     def register_views(self) -> None:

@@ -4,6 +4,9 @@ Spark's CSV parser can say that a line is malformed, but not why, and it lets st
 rules here are stricter and give every bad line a reason that the sender can act on.
 """
 
+from collections.abc import Callable
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType
@@ -18,6 +21,19 @@ LINEAGE = ("file_name", "line_no", "delivery_date")
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
+# Values that are valid at a glance: too short to overflow, or on a day that every month has.
+_PLAIN_VALUES = {
+    "string": rf'[^",]{{0,{MAX_TEXT_LENGTH}}}+',
+    "int": "-?[0-9]{1,9}+",
+    "bigint": "-?[0-9]{1,18}+",
+    "date": "[12][0-9]{3}-(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])",
+}
+
+
+def delivery_dates(lines: DataFrame) -> list[date]:
+    """The deliveries that the lines belong to, oldest first. There is at most one a day."""
+    return sorted(day for (day,) in lines.select("delivery_date").distinct().collect())
+
 
 def is_header() -> Column:
     """Whether a line is the first of its file."""
@@ -29,20 +45,25 @@ def is_well_quoted(record: Column) -> Column:
     return ~record.contains('"') | record.rlike(_RECORD)
 
 
-def _field_value(field: Column) -> Column:
-    unquoted = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), unquoted).when(field != "", field)
+def record_text(line: Column) -> Column:
+    """A line without the one carriage return that may end it."""
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
-def _field_values(line: Column) -> Column:
-    """A line's values as text, with null for an unquoted empty field. Null if the line is misquoted."""
-    record = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+def _fields(line: Column) -> Column:
+    """A line's fields as they are written; null if it is misquoted."""
+    record = record_text(line)
     quoted_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
-    fields = F.when(~line.contains('"'), F.split(record, ",")).when(record.rlike(_RECORD), quoted_fields)
-    return F.transform(fields, _field_value)
+    return F.when(~line.contains('"'), F.split(record, ",")).when(record.rlike(_RECORD), quoted_fields)
 
 
-def _value_fault(value: Column, type_name: Column) -> Column:
+def _value(field: Column) -> Column:
+    """A field's text without its quoting; null if the field is empty and unquoted."""
+    unquoted = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), unquoted).when(field != "", field)
+
+
+def _fault(value: Column, type_name: Column) -> Column:
     fault = F.when(value.isNull(), None)
     for data_type in (IntegerType(), LongType(), DateType()):
         bad_value = F.when(from_text(value, data_type).isNull(), "bad_value")
@@ -50,30 +71,35 @@ def _value_fault(value: Column, type_name: Column) -> Column:
     return fault.when(F.length(value) > MAX_TEXT_LENGTH, "too_long")
 
 
-def _declared_types(table: Column) -> Column:
-    types = F.lit(None)
-    for name, schema in EXTRACTS.items():
-        types = F.when(table == name, F.lit([column.dataType.simpleString() for column in schema])).otherwise(types)
-    return types
+def _for_target_table(expression: Callable[[list[str]], Column]) -> Column:
+    """An expression of the type names of each line's target table; null if the table is unknown."""
+    target, chosen = F.col("target_table"), F.lit(None)
+    for table, schema in EXTRACTS.items():
+        type_names = [column.dataType.simpleString() for column in schema]
+        chosen = F.when(target == table, expression(type_names)).otherwise(chosen)
+    return chosen
+
+
+def _is_plainly_valid(type_names: list[str]) -> Column:
+    fields = ",".join('(?:"{0}"|{0}|)'.format(_PLAIN_VALUES[name]) for name in type_names)
+    return F.rlike("raw_line", F.lit(rf"\A{fields}\r?\z"))
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
-    """Add each line's ``fields`` and the first ``reason``, if any, for which it would fail a load.
+    """Add the first ``reason``, if any, for which each line would fail a load.
 
-    The reasons are, in this order, 'unknown_table', 'quoting', 'field_count', 'bad_value' and
-    'too_long'. Headers never have one.
+    The reasons are, in this order, 'unknown_table', 'quoting', 'field_count', 'bad_value' and 'too_long'.
+    Headers never have one. Most lines pass on one pattern match; only the others are taken apart.
     """
-    # A one-element generator keeps Spark from inlining the split into every later test of the fields.
-    split = lines.withColumn("fields", F.explode(F.array(_field_values(F.col("raw_line")))))
-    fields, types = F.col("fields"), _declared_types(F.col("target_table"))
+    fields, types = _fields(F.col("raw_line")), _for_target_table(F.lit)
     reason = (
-        F.when(is_header(), None)
+        F.when(is_header() | _for_target_table(_is_plainly_valid), None)
         .when(types.isNull(), "unknown_table")
         .when(fields.isNull(), "quoting")
         .when(F.size(fields) != F.size(types), "field_count")
-        .otherwise(F.array_min(F.zip_with(fields, types, _value_fault)))
+        .otherwise(F.array_min(F.zip_with(F.transform(fields, _value), types, _fault)))
     )
-    return split.withColumn("reason", reason)
+    return lines.withColumn("reason", reason)
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
@@ -83,9 +109,8 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
 
 def accepted_rows(checked: DataFrame, table: str) -> DataFrame:
     """The good lines of one extract as typed rows, preceded by the ``LINEAGE`` columns."""
+    schema = EXTRACTS[table]
     good = checked.where((F.col("target_table") == table) & ~is_header() & F.isnull("reason"))
-    typed = [
-        F.get("fields", position).try_cast(column.dataType).alias(column.name)
-        for position, column in enumerate(EXTRACTS[table])
-    ]
-    return good.select(*LINEAGE, *typed)
+    split = good.withColumn("fields", _fields(F.col("raw_line")))
+    typed = (_value(F.get("fields", position)).try_cast(column.dataType) for position, column in enumerate(schema))
+    return split.select(*LINEAGE, *typed).toDF(*LINEAGE, *schema.names)

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.schemas import SOURCE_TABLES
 
 # Gives a layer's table by name, whether the layer is stored or derived on the fly.
-type TableReader = Callable[[str], DataFrame]
+TableReader = Callable[[str], DataFrame]
 
 
 def read_source_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

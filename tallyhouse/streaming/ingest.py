@@ -26,9 +26,12 @@ def _lines_for(destination: str, checked: DataFrame) -> DataFrame:
 
 
 def _distribute(draft: Draft, checked: DataFrame) -> None:
+    def append(table: str) -> None:
+        draft.append(table, _lines_for(table, checked))
+
     checked.persist()
     try:
-        map_concurrently(draft.layer.spark, lambda table: draft.append(table, _lines_for(table, checked)), _DESTINATIONS)
+        map_concurrently(draft.layer.spark, append, _DESTINATIONS)
     finally:
         checked.unpersist()
 

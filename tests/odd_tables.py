@@ -8,7 +8,8 @@ from tallyhouse import schemas
 INT_MAX, INT_MIN = 2**31 - 1, -(2**31)
 
 AWKWARD_TEXT = [
-    *(None, "", " ", "Ann", " Ann", "ANN ", "\tAnn", "Ann ", "Zoë", "Zoë", "李", "ｚ", "😀", "\\N", "#1"),
+    *(None, "", " ", "Ann", " Ann", "ANN ", "\tAnn", "Ann\N{NO-BREAK SPACE}"),
+    *("Zoë", "Zoe\N{COMBINING DIAERESIS}", "李", "ｚ", "😀", "\\N", "#1"),
     *('say "hi"', '"', "a,b", "back\\", "two\nlines", "two\r\nlines", "\r", "\n\n", "\x01", "long " * 200),
 ]
 
@@ -35,7 +36,7 @@ _GOOD_LINES = {
 }
 # Deliberately corrupted lines, one or more for every reason to reject one.
 _BAD_LINES = {
-    schemas.CUSTOMERS: ['"",,,,,,', "9223372036854775808,,,,,,", ",,,,,,2023-02-29", ",,,,,,2023-2-1", ",,,,,,0000-01-01"],
+    schemas.CUSTOMERS: ['"",,,,,,', f"{2**63},,,,,,", ",,,,,,2023-02-29", ",,,,,,2023-2-1", ",,,,,,0000-01-01"],
     schemas.SALES: [",,,,,,2147483648,,", ",,1.0,,,,,,", ",,\t1,,,,,,", ",, ,,,,,,", f"{'x' * 51},,x,,,,,,", "a,b"],
     schemas.LOCATIONS: ['a,"b', 'a"b,c', '"a"b,c', ' "a",b', "", "a,b,c", f"a,{'x' * 51}", '"a","b"\r\r', 'a,"b"\n'],
     "erp_unheard_of": ["a,b"],
@@ -43,13 +44,10 @@ _BAD_LINES = {
 
 
 def _customers(random: Random, count: int, ids: list[int | None]) -> list[tuple]:
-    pick = random.choice
     statuses, genders = [None, "M", "s ", ""], [None, "F", " f ", "m", "M\t", "Female", ""]
     names = [*AWKWARD_TEXT, *["Ann", "ANN "] * 10]
-    return [
-        (pick(ids), pick(_CUSTOMER_NUMBERS), pick(names), pick(names), pick(statuses), pick(genders), pick(_RECORD_DATES))
-        for _ in range(count)
-    ]
+    columns = ids, _CUSTOMER_NUMBERS, names, names, statuses, genders, _RECORD_DATES
+    return [tuple(map(random.choice, columns)) for _ in range(count)]
 
 
 def _products(random: Random, count: int) -> list[tuple]:
@@ -85,7 +83,7 @@ def _extract_lines() -> list[tuple]:
         (f"{day}/{table}.csv", line_no, date(2025, 12, day), table, line)
         for day, delivery in enumerate([incomplete, _GOOD_LINES, broken, with_returns, incomplete], start=1)
         for table, lines in delivery.items()
-        for line_no, line in enumerate(['﻿any "header', *lines], start=1)
+        for line_no, line in enumerate(['\ufeffany "header', *lines], start=1)
     ]
 
 

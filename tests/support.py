@@ -1,7 +1,9 @@
 """Helpers for building small tables and comparing results."""
 
+import io
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -42,6 +44,13 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return _tuples(frame.toArrow())
 
 
+def plan_of(frame: DataFrame) -> str:
+    """A DataFrame's physical plan; once it has run, this includes what Spark decided along the way."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
 def _exact_part(row: tuple) -> str:
     return repr([value for value in row if not isinstance(value, float)])
 

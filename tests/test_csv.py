@@ -22,7 +22,8 @@ def read_csv(spark, tmp_path):
 
 def delivered(spark, table: str, lines: list[str], day: int = 1):
     common = {"file_name": f"{day}.csv", "delivery_date": date(2025, 1, day), "target_table": table}
-    records = [common | {"line_no": number, "raw_line": line} for number, line in enumerate(["header", *lines], start=1)]
+    numbered = enumerate(["header", *lines], start=1)
+    records = [common | {"line_no": number, "raw_line": line} for number, line in numbered]
     return source_frame(spark, EXTRACT_LINES, records)
 
 
@@ -34,7 +35,7 @@ def test_written_extracts_read_back_exactly(spark, odd, tmp_path, table):
 
 
 def test_fields_bind_by_position_whatever_the_header(read_csv):
-    text = '﻿"ONE","TWO"\r\n"O""1",""," +07 ",0,,-1,"20",2,010\r\n,,,,,,,,'
+    text = '\ufeff"ONE","TWO"\r\n"O""1",""," +07 ",0,,-1,"20",2,010\r\n,,,,,,,,'
     assert_same_rows(read_csv(SALES, text), [('O"1', "", 7, 0, None, -1, 20, 2, 10), (None,) * 9])
 
 

@@ -8,7 +8,16 @@ from tallyhouse.plans import keys, merges
 from tallyhouse.plans.loads import load_silver
 from tallyhouse.plans.silver import clean_products
 from tallyhouse.plans.snapshot import SNAPSHOT_DATE
-from tallyhouse.schemas import CUSTOMER_DELTA, CUSTOMERS, EXTRACTS, LOAD_TIME, PRODUCT_DELTA, PRODUCTS, SALES, SALES_DELTA
+from tallyhouse.schemas import (
+    CUSTOMER_DELTA,
+    CUSTOMERS,
+    EXTRACTS,
+    LOAD_TIME,
+    PRODUCT_DELTA,
+    PRODUCTS,
+    SALES,
+    SALES_DELTA,
+)
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.tables import literal_table
 from tests.support import assert_same_rows, rows_of, source_frame

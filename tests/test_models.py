@@ -154,7 +154,8 @@ def test_rules_come_before_best_sellers_and_later_orders_are_ignored(spark):
 
 @pytest.mark.parametrize("size", ["medium", "large"])
 def test_predicted_lines_beat_the_commonest_line(spark, sample_dirs, size):
-    products = sql_rows(sample_dirs[size], f"SELECT prd_id, prd_key, prd_start_dt, prd_line FROM ({sql('silver_products')})")
+    versions = f"SELECT prd_id, prd_key, prd_start_dt, prd_line FROM ({sql('silver_products')})"
+    products = sql_rows(sample_dirs[size], versions)
     wanted = [row for row in products if row[3] is None or (row[2] or date.min) >= CUTOFF]
     training = Counter(line for _, _, start, line in products if line and (start or date.min) < CUTOFF)
     predicted = queries.product_line_imputation(spark, sample_dirs[size])
@@ -170,7 +171,8 @@ def test_a_product_without_clues_gets_the_commonest_line(spark):
     unknown = [(None, None, None, None), (" STOVE", "new", -1, None), (None, "B", 0, None), (None, "B", 0, None)]
     products = literal_table(spark, unknown, columns)
     lines = ["Road", "Touring", "Touring", "Touring"]
-    assert_same_rows(predict_lines(training, products), [(*row, line) for row, line in zip(unknown, lines, strict=True)])
+    expected = [(*row, line) for row, line in zip(unknown, lines, strict=True)]
+    assert_same_rows(predict_lines(training, products), expected)
     assert_same_rows(predict_lines(training.limit(0), products), [(*row, None) for row in unknown])
 
 
@@ -181,7 +183,8 @@ def test_planted_faults_get_the_highest_scores(spark):
         return order, product, customer, day, quantity * price, quantity, price
 
     usual = [line(f"O{n}", n % 5, n % 7, random.randint(1, 3), random.randint(95, 105)) for n in range(700)]
-    planted = [line("price", 0, 90, 1, 1000), line("quantity", 1, 91, 90, 100), *[line("order_value", 2, 3, 2, 100)] * 99]
+    planted = [line("price", 0, 90, 1, 1000), line("quantity", 1, 91, 90, 100)]
+    planted += [line("order_value", 2, 3, 2, 100)] * 99
     odd_rows = [("blank", *[None] * 6), line("only sale", 50, 92, -1, 0), line(None, 0, 0, 1, 100)]
     columns = (
         "order_number string, product_key bigint, customer_key bigint, order_date date, sales_amount bigint, "

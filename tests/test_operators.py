@@ -93,8 +93,8 @@ def test_value_in_force_may_be_unknown(spark):
     def on(day):
         return date(2024, 1, day)
 
-    changes = [("a", on(2), 1, 10), ("a", on(2), None, 20), ("a", on(4), 3, None), ("a", None, 4, 40), ("b", on(1), 5, 50)]
-    versions = literal_table(spark, changes, "key string, day date, id int, cost int")
+    changes = [("a", on(2), 1, 10), ("a", on(2), None, 20), ("a", on(4), 3, None), ("a", None, 4, 40)]
+    versions = literal_table(spark, [*changes, ("b", on(1), 5, 50)], "key string, day date, id int, cost int")
     days = literal_table(spark, [("a", on(day)) for day in (1, 2, 3, 4)], "key string, day date")
     found = history.with_value_in_force(days, versions, "key", "day", "cost", precedence=["id"])
     assert_same_rows(found, [("a", on(1), None), ("a", on(2), 20), ("a", on(3), 20), ("a", on(4), None)])

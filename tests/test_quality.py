@@ -36,7 +36,7 @@ def test_a_single_null_key_is_a_violation_but_no_duplicate(spark):
 
 def test_a_key_that_points_nowhere_makes_an_orphan(spark):
     fact = literal_table(spark, [("ok", 1, 1), ("dangling", 9, 1), ("both", None, 9)], "name string, a int, b int")
-    dimensions = {key: literal_table(spark, [(1, key), (None, "null")], f"{key} int, {key}_text string") for key in "ab"}
+    dimensions = {key: literal_table(spark, [(1, key), (None, "x")], f"{key} int, {key}_text string") for key in "ab"}
     assert_same_rows(checks.orphans(fact, dimensions), [("dangling", 9, 1, None, "b"), ("both", None, 9, None, None)])
 
 
@@ -61,7 +61,7 @@ def test_every_check_runs_whatever_happens_to_the_others(spark, layer):
 
 
 def test_column_profile(spark, data_dir):
-    profile = {(table, column): rest for table, column, *rest in rows_of(quality.approx_column_profile(spark, data_dir))}
+    profile = {row[:2]: row[2:] for row in rows_of(quality.approx_column_profile(spark, data_dir))}
     assert len(profile) == 32
     for table in EXTRACTS:
         for column, values in run_sql(data_dir, f"SELECT * FROM {table}").to_pydict().items():

@@ -1,5 +1,6 @@
 """Every query against its SQL definition in DuckDB, on sample, odd and empty tables."""
 
+import re
 from functools import cache
 
 import pytest
@@ -7,11 +8,14 @@ import pytest
 from tallyhouse.catalogue import all_queries
 from tallyhouse.definitions import SqlDefinitions
 from tallyhouse.plans.snapshot import Snapshot
-from tests.support import assert_matches_sql, rows_of, sql_rows
+from tests.support import assert_matches_sql, plan_of, rows_of, sql_rows
 
 QUERIES = all_queries()
 DEFINITIONS = SqlDefinitions()
 
+# A join of every row with every row, a row-wise Python function, or a window without a partition key.
+UNSCALABLE_STEP = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython|Window \[.*\n(.*\n){1,4}.*SinglePartition")
+
 
 @pytest.fixture(scope="module", autouse=True)
 def one_star_per_folder():
@@ -25,7 +29,9 @@ def one_star_per_folder():
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in DEFINITIONS])
 def test_query_matches_its_definition(spark, request, name, tables):
     data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, DEFINITIONS.statement(name))
+    result = QUERIES[name](spark, data_dir)
+    assert_matches_sql(result, data_dir, DEFINITIONS.statement(name))
+    assert not UNSCALABLE_STEP.search(plan_of(result))
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in DEFINITIONS])

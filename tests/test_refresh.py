@@ -75,9 +75,10 @@ def test_bronze_holds_the_extracts_and_silver_shares_one_stamp(spark, loaded, od
 
 def test_the_audit_agrees_with_the_published_tables(loaded, odd_dir):
     audit = published_tables(loaded)
-    counts = [(layer.name, name, layer.read(name).count()) for layer in loaded.layers for name in layer.current().tables]
-    assert len(counts) == 17
-    assert_same_rows(audit.where("status = 'loaded' AND seconds > 0").select("layer", "table_name", "row_count"), counts)
+    tables = [(layer, name) for layer in loaded.layers for name in layer.current().tables]
+    assert len(tables) == 17
+    timed = audit.where("status = 'loaded' AND seconds > 0").select("layer", "table_name", "row_count")
+    assert_same_rows(timed, [(layer.name, name, layer.read(name).count()) for layer, name in tables])
     gold_sales = sql_rows(odd_dir, f"SELECT table_name, total_sales FROM ({sql('gold_publish')})")
     assert_same_rows(audit.where("layer = 'gold'").select("table_name", "total_sales"), gold_sales)
 
@@ -130,7 +131,8 @@ def test_a_malformed_record_leaves_bronze_as_it_was_and_skips_the_rest(warehouse
 def test_a_missing_extract_is_audited(warehouse, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         refresh(warehouse, str(tmp_path / "nothing"), SNAPSHOT_DATE)
-    assert rows_of(warehouse.audit.read().where("table_name IS NULL").select("layer", "status")) == [("bronze", "failed")]
+    layers = warehouse.audit.read().where("table_name IS NULL")
+    assert rows_of(layers.select("layer", "status")) == [("bronze", "failed")]
 
 
 @pytest.mark.parametrize("faulty", [PRODUCTS, SALES])
@@ -155,10 +157,15 @@ def test_queries_and_sql_from_the_command_line(spark, loaded, odd_dir, tmp_path,
     assert "Shelter" in capsys.readouterr().out
 
 
-def test_merge_publish_and_check_from_the_command_line(warehouse, odd, odd_dir):
+def test_merge_publish_and_check_from_the_command_line(warehouse, odd, odd_dir, capsys):
     load_silver(warehouse, SNAPSHOT_DATE, bronze=odd.raw)
     target = [warehouse.root, "--catalog-prefix", "merged_"]
     assert cli.main(["merge", *target, "orders", f"{odd_dir}/{SALES_DELTA}.parquet"]) == 0
     assert cli.main(["publish", *target]) == 0
     assert not warehouse.star().fact_sales.where("order_number = 'O152'").isEmpty()
     assert cli.main(["check", *target]) == 1
+
+    load_silver(warehouse, SNAPSHOT_DATE, bronze=odd.raw, tables=[CATEGORIES])
+    assert cli.main(["unused", *target]) == 0
+    listed = capsys.readouterr().out
+    assert f"/silver/{CATEGORIES}/" in listed and "/gold/" not in listed

@@ -78,7 +78,8 @@ def test_segments_take_in_late_lines(stream, odd_dir):
         SELECT *, if(months >= 12 AND spent IS NOT NULL, if(spent > 5000, 'VIP', 'Regular'), 'New')
         FROM (
             SELECT sls_cust_id, min(sls_order_dt) AS earliest, max(sls_order_dt) AS latest,
-                12 * year(age(latest, earliest)) + month(age(latest, earliest)) AS months, sum(sls_sales)::BIGINT AS spent
+                12 * year(age(latest, earliest)) + month(age(latest, earliest)) AS months,
+                sum(sls_sales)::BIGINT AS spent
             FROM ({sql("silver_sales")}) WHERE sls_cust_id IS NOT NULL AND sls_order_dt IS NOT NULL GROUP BY sls_cust_id
         )
     """
