@@ -9,7 +9,7 @@ largest. So large baskets only confirm pairs that were found elsewhere, as far a
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.joins import forget_partitioning, union_all
 from tallyhouse.sources.scratch import materialize, materialize_measured
 
 # The most partners that one basket gives an item within one task. It divides the work and never drops any.
@@ -38,7 +38,8 @@ def _candidate_occurrences(members: DataFrame, min_baskets: int, block_size: int
     if not large_count:
         return _meetings(members, members, ["basket"])
 
-    in_small, in_large = members.join(large, "basket", "left_anti"), materialize(members.join(large, "basket"))
+    in_small = forget_partitioning(members.join(large, "basket", "left_anti"), "basket")
+    in_large = materialize(members.join(large, "basket"))
     place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "basket"))
     resting = materialize(in_large.withColumn("place", place).where(F.col("place") < min_baskets).select(*_MEMBER))
     active = in_large.join(resting, _MEMBER, "left_anti")

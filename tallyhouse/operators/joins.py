@@ -23,6 +23,15 @@ def lookup(
     return left.join(right.select(F.col(right_on or on).alias(on), *columns), on, "left")
 
 
+def forget_partitioning(rows: DataFrame, key: str) -> DataFrame:
+    """Return the same rows, but hide from Spark that they are partitioned by ``key``.
+
+    Two joins in a row on one key share a shuffle, and Spark then splits a hot key in neither. Put this
+    between them to give each its own. It costs nothing where the joins are broadcast.
+    """
+    return rows.withColumn(key, F.when(F.isnotnull(key), F.col(key)))
+
+
 def _by_membership(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     wanted = others.select(*(F.col(key).alias(f"_other_{key}") for key in keys))
     return rows.join(wanted, all_of(F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys), how)

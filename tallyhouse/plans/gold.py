@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.concurrency import map_concurrently
 from tallyhouse.functions.text import prefer_source
 from tallyhouse.operators.history import current_rows
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import forget_partitioning, lookup
 from tallyhouse.operators.ordering import ascending, number_rows
 from tallyhouse.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
 from tallyhouse.sources.tables import TableReader
@@ -87,7 +87,7 @@ def _with_business_names(rows: DataFrame, names: Mapping[str, str]) -> DataFrame
 def customer_profiles(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
     """CRM customers with their ERP birthdate and country. The ERP's gender only fills the CRM's gaps."""
     matched = lookup(customers, demographics, "cst_key", ["bdate", "gen"], right_on="cid")
-    matched = lookup(matched, locations, "cst_key", ["cntry"], right_on="cid")
+    matched = lookup(forget_partitioning(matched, "cst_key"), locations, "cst_key", ["cntry"], right_on="cid")
     merged = matched.withColumn("cst_gender", prefer_source(F.col("cst_gender"), F.col("gen")))
     return _with_business_names(merged, CUSTOMER_COLUMNS)
 

@@ -1,7 +1,8 @@
-"""The warehouse's tables and jobs, run straight on a folder of raw Parquet tables.
+"""The warehouse's tables and jobs, run on a folder of raw Parquet tables.
 
 A job runs here against a temporary warehouse, and its result is read back from what it stored. Use this
-to preview a load or a merge without touching a real warehouse.
+to preview a load or a merge without touching a real warehouse. The dimensions, the fact and the reports
+store nothing, and also accept the root of a warehouse.
 """
 
 from datetime import date
@@ -10,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import union_all
-from tallyhouse.plans import deliveries, gold, keys, loads, merges, reports
-from tallyhouse.plans.snapshot import SNAPSHOT_DATE, Snapshot
+from tallyhouse.plans import deliveries, keys, loads, merges, reports
+from tallyhouse.plans.snapshot import SNAPSHOT_DATE, Snapshot, open_tables
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.quality.profiles import exact_profile
 from tallyhouse.schemas import (
@@ -100,28 +101,28 @@ def silver_load(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE)
 
 def dim_customers(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
     """The customer dimension: CRM customers with their ERP birthdate and country."""
-    return gold.build_dimension("dim_customers", Snapshot(spark, data_dir, as_of).silver)
+    return open_tables(spark, data_dir, as_of).dimension("dim_customers")
 
 
 def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product dimension: current versions with their categories."""
-    return gold.build_dimension("dim_products", Snapshot(spark, data_dir).silver)
+    return open_tables(spark, data_dir).dimension("dim_products")
 
 
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales fact: every cleaned order line with the keys of its product and customer."""
-    return Snapshot(spark, data_dir).star().fact_sales
+    return open_tables(spark, data_dir).star().fact_sales
 
 
 def report_customers(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
     """The customer report: totals, age group, segment, recency and averages per buyer."""
-    star = Snapshot(spark, data_dir, as_of).star()
+    star = open_tables(spark, data_dir, as_of).star()
     return reports.report_customers(star.fact_sales, star.dim_customers, as_of)
 
 
 def report_products(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
     """The product report: totals, revenue tier, recency and averages per sold product."""
-    star = Snapshot(spark, data_dir, as_of).star()
+    star = open_tables(spark, data_dir, as_of).star()
     return reports.report_products(star.fact_sales, star.dim_products, as_of)
 
 
@@ -177,6 +178,6 @@ def customer_keys_stable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the newly arrived customers keys after the existing ones, and count the order lines they resolve."""
     snapshot = Snapshot(spark, data_dir)
     registry = Warehouse.temporary(spark).area("keys")
-    keys.seed_customer_keys(registry, gold.build_dimension("dim_customers", snapshot.silver))
+    keys.seed_customer_keys(registry, snapshot.dimension("dim_customers"))
     keys.add_customer_keys(registry, snapshot.raw(CUSTOMER_DELTA))
     return keys.with_resolved_lines(registry.read(keys.CUSTOMER_KEYS), snapshot.raw(SALES))

@@ -31,6 +31,10 @@ class Snapshot:
         """An extract, cleaned leniently."""
         return silver.clean(table, self.raw(table), self.as_of)
 
+    def dimension(self, name: str) -> DataFrame:
+        """One of the two dimensions."""
+        return gold.build_dimension(name, self.silver)
+
     def star(self) -> gold.Star:
         """The star schema. Every call numbers the dimensions anew, so keep the result to ask several things."""
         return gold.build_star(self.spark, self.silver)
@@ -38,7 +42,7 @@ class Snapshot:
 
 @dataclass(frozen=True)
 class Published:
-    """A loaded warehouse behind the same three methods as a :class:`Snapshot`. Nothing is computed again."""
+    """A loaded warehouse behind the same methods as a :class:`Snapshot`. Nothing is computed again."""
 
     warehouse: Warehouse
 
@@ -50,6 +54,10 @@ class Published:
         """A silver table, without its load time."""
         return self.warehouse.silver.read(table).drop(LOAD_TIME)
 
+    def dimension(self, name: str) -> DataFrame:
+        """One of the two published dimensions."""
+        return self.warehouse.gold.read(name)
+
     def star(self) -> gold.Star:
         """The published star schema."""
         return self.warehouse.star()

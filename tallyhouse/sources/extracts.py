@@ -15,7 +15,13 @@ from tallyhouse.functions.conversions import conversion_error, from_text_or_fail
 from tallyhouse.schemas import EXTRACTS
 from tallyhouse.sources.lines import is_well_quoted
 
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 # By default Spark reads a quoted empty field as null too. Naming another null marker, here one made of
 # Unicode noncharacters, keeps the two apart.

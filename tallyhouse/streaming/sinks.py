@@ -4,15 +4,15 @@ Spark runs a batch again if it stopped before noting it as done. So each batch i
 that carries the batch's number, and a batch that the layer already holds is not stored again.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.joins import absent_from
+from tallyhouse.session import session_settings
 from tallyhouse.sources.layer import Draft, Layer, Release
 
 # No row is dropped for being late, so state grows with the data and must live on disk, not in the heap.
@@ -24,19 +24,6 @@ _STATE_SETTINGS = {
 }
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open, for as long as it takes a query to copy them."""
-    open_settings = {key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
-    for key, value in open_settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in open_settings:
-            spark.conf.unset(key)
-
-
 def publish_batches(
     stream: DataFrame, layer: Layer, store: Callable[[Draft, DataFrame], None], mode: str, interval: str | None = None
 ) -> StreamingQuery:
@@ -59,7 +46,10 @@ def publish_batches(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(publish).trigger(**trigger)
-    with _state_on_disk(stream.sparkSession):
+    # A query copies the session's settings as it starts. Those that the caller has chosen stay.
+    spark = stream.sparkSession
+    left_open = {key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+    with session_settings(spark, left_open):
         return writer.start(checkpointLocation=f"{layer.path}/_checkpoint")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from tallyhouse.plans.snapshot import Snapshot
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.session import build_session
+from tallyhouse.session import build_session, session_settings
 from tallyhouse.sources.layer import Layer
 from tests.odd_tables import odd_tables
 from tests.support import write_source_tables
@@ -76,9 +76,8 @@ def as_on_a_cluster(spark) -> Iterator[None]:
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        # Spark's default, so that the plans are shown to hold in a session made elsewhere.
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     }
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
+    with session_settings(spark, settings):
+        yield

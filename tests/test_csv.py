@@ -1,13 +1,16 @@
 """CSV files and delivered lines. All contents, including the corrupted ones, are made up for the tests."""
 
+import re
 from datetime import date
+from random import Random
 
 import pytest
 
 from tallyhouse.plans import deliveries
-from tallyhouse.schemas import DEMOGRAPHICS, EXTRACT_LINES, EXTRACTS, LOCATIONS, SALES
+from tallyhouse.schemas import CUSTOMERS, DEMOGRAPHICS, EXTRACT_LINES, EXTRACTS, LOCATIONS, SALES
+from tallyhouse.session import session_settings
 from tallyhouse.sources.extracts import CsvSource, write_extract
-from tallyhouse.sources.lines import LINEAGE, accepted_rows, check_lines
+from tallyhouse.sources.lines import LINEAGE, accepted_rows, check_lines, rejected_lines
 from tests.support import assert_same_rows, rows_of, source_frame
 
 
@@ -34,6 +37,16 @@ def test_written_extracts_read_back_exactly(spark, odd, tmp_path, table):
     assert_same_rows(source.read(table), odd.raw(table))
 
 
+@pytest.mark.parametrize("line_breaks", ["", "\r\n"], ids=["split at lines", "read whole"])
+def test_any_mix_of_special_characters_survives(spark, tmp_path, line_breaks):
+    random, characters = Random(5), "\x00\t ,,\"\"#\\a\N{BYTE ORDER MARK}" + line_breaks
+    texts = [None, *("".join(random.choices(characters, k=random.randrange(6))) for _ in range(5000))]
+    rows = source_frame(spark, LOCATIONS, [{"cid": text, "cntry": random.choice(texts)} for text in texts])
+    source = CsvSource(spark, str(tmp_path))
+    write_extract(rows, source.path(LOCATIONS))
+    assert_same_rows(source.read(LOCATIONS), rows)
+
+
 def test_fields_bind_by_position_whatever_the_header(read_csv):
     text = '\ufeff"ONE","TWO"\r\n"O""1",""," +07 ",0,,-1,"20",2,010\r\n,,,,,,,,'
     assert_same_rows(read_csv(SALES, text), [('O"1', "", 7, 0, None, -1, 20, 2, 10), (None,) * 9])
@@ -56,13 +69,10 @@ def test_the_limit_on_text_is_optional_and_counts_code_points(read_csv):
 
 
 def test_one_large_file_is_read_by_many_tasks(spark, read_csv):
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
-    try:
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
         rows = read_csv(LOCATIONS, "cid,cntry\n" + "".join(f'K{number},"a,b"\n' for number in range(3000)))
         assert rows.rdd.getNumPartitions() > 5
         assert_same_rows(rows, [(f"K{number}", "a,b") for number in range(3000)])
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
 def test_each_bad_line_gets_its_first_reason(spark):
@@ -85,6 +95,56 @@ def test_each_bad_line_gets_its_first_reason(spark):
     assert_same_rows(check_lines(delivered(spark, "other", ['"'])).select("reason"), [(None,), ("unknown_table",)])
 
 
+def read_by_hand(line: str, type_names: list[str]) -> str | tuple:
+    """A line's typed values, or the reason for rejecting it, found one field at a time."""
+    rest, texts = line.removesuffix("\r") + ",", []
+    while rest:
+        if not (field := re.match(r'"((?:[^"]|"")*)",|([^",]*),', rest)):
+            return "quoting"
+        texts.append(field[2] or None if field[1] is None else field[1].replace('""', '"'))
+        rest = rest[field.end() :]
+    if len(texts) != len(type_names):
+        return "field_count"
+    try:
+        values = tuple(map(convert_by_hand, texts, type_names))
+    except ValueError:
+        return "bad_value"
+    return "too_long" if any(isinstance(value, str) and len(value) > 50 for value in values) else values
+
+
+def convert_by_hand(text: str | None, type_name: str) -> str | int | date | None:
+    if text is None or type_name == "string":
+        return text
+    if type_name == "date" and re.fullmatch(" *[0-9]{4}-[0-9]{2}-[0-9]{2} *", text):
+        return date.fromisoformat(text.strip())
+    limit = {"int": 2**31, "bigint": 2**63}.get(type_name, 0)
+    if re.fullmatch(" *[+-]?[0-9]+ *", text) and -limit <= int(text) < limit:
+        return int(text)
+    raise ValueError(text)
+
+
+@pytest.mark.parametrize(
+    ("table", "sound"),
+    [
+        (CUSTOMERS, f'922337203685477580,"K1",{"n" * 49},"a,""b""",,"",2024-02-28'),
+        (SALES, f'"{"n" * 50}",P,"1",214748364,-214748364,0,,2,10\r'),
+    ],
+    ids=["customers", "sales"],
+)
+def test_randomly_damaged_lines_are_judged_as_by_hand(spark, table, sound):
+    random, lines = Random(6), []
+    for _ in range(4000):
+        line = sound
+        for place in random.sample(range(len(sound) + 1), random.randint(1, 2)):
+            line = line[:place] + random.choice(["", *'",+-.019 \t\r\n😀']) + line[place + random.randrange(2) :]
+        lines.append(line)
+    type_names = [column.dataType.simpleString() for column in EXTRACTS[table]]
+    checked = check_lines(delivered(spark, table, lines))
+    judged = dict(rows_of(rejected_lines(checked).select("line_no", "reason")))
+    judged |= {row[1]: row[len(LINEAGE) :] for row in rows_of(accepted_rows(checked, table))}
+    assert judged == {number: read_by_hand(line, type_names) for number, line in enumerate(lines, start=2)}
+
+
 def test_a_resent_delivery_replaces_only_its_own_rows(spark, layer):
     first, second = delivered(spark, LOCATIONS, ["a,DE", "bad"]), delivered(spark, LOCATIONS, ["b,US", "worse"], day=2)
     deliveries.store_extract_rows(layer, first.union(second), LOCATIONS)

@@ -10,7 +10,7 @@ from tallyhouse.plans import gold, silver
 from tallyhouse.plans.loads import load_silver, publish_gold
 from tallyhouse.plans.snapshot import SNAPSHOT_DATE
 from tallyhouse.quality import queries as quality
-from tallyhouse.schemas import EXTRACTS, PRODUCTS, SALES
+from tallyhouse.schemas import CUSTOMERS, DEMOGRAPHICS, EXTRACTS, LOCATIONS, PRODUCTS, SALES
 from tallyhouse.sources.scratch import materialize
 from tests.support import plan_of, rows_of
 
@@ -35,6 +35,15 @@ def test_both_lookups_of_the_fact_split_a_hot_key(spark):
     assert plan_of(fact).count("skew=true") == 2
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_both_lookups_of_the_customer_dimension_split_a_hot_number(spark):
+    customers = hot_table(spark, CUSTOMERS, cst_id="id", cst_key="key", cst_lastname="md5(string(id))")
+    erp = [materialize(hot_table(spark, table, cid="id")) for table in (DEMOGRAPHICS, LOCATIONS)]
+    profiles = gold.customer_profiles(silver.clean_customers(customers), *erp)
+    assert len(rows_of(profiles)) == ROWS
+    assert plan_of(profiles).count("skew=true") == 2
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 @pytest.mark.parametrize("version_id", ["id", "key"], ids=["distinct versions", "exact copies"])
 def test_the_versions_of_a_hot_product_never_meet_in_one_task(spark, version_id):
