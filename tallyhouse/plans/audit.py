@@ -67,7 +67,7 @@ class Audit:
             step.error = f"{type(error).__name__}: {error}"
             raise
         finally:
-            step.seconds = time.monotonic() - started
+            step.seconds = round(time.monotonic() - started, 3)
             self._record(run, step)
 
     def _record(self, run: Run, step: Step) -> None:

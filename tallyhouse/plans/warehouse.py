@@ -1,6 +1,6 @@
 """Where a warehouse keeps its layers and records, and how its largest tables are partitioned."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from typing import Self
 
 from pyspark.sql import Column, SparkSession
@@ -75,6 +75,7 @@ class Warehouse:
         """Further tables kept beside the layers, such as check results or a stream's output."""
         return Layer(self.spark, f"{self.root}/{name}")
 
-    def star(self) -> Star:
-        """The published star schema, with all three tables from the same load."""
-        return Star(*map(self.gold.current().read, Star._fields))
+    def star(self, years: Iterable[int] | None = None) -> Star:
+        """The published star schema, all from one load. With ``years``, only those years' sales are read."""
+        read = self.gold.current().read
+        return Star(read("dim_customers"), read("dim_products"), read("fact_sales", years))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyhouse.functions.conversions import conversion_error, from_text_or_fail
+from tallyhouse.functions.text import strip_prefix
 from tallyhouse.schemas import EXTRACTS
 from tallyhouse.sources.lines import is_well_quoted
 
@@ -86,7 +87,7 @@ class CsvSource:
         """
         line = F.col("value")
         opens_or_closes = F.when(line.contains('"'), F.regexp_count(line, F.lit('"')) % 2 == 1)
-        is_odd = (F.trim(line) == "") | ~is_well_quoted(F.ltrim(line, F.lit("\ufeff")))
+        is_odd = (F.trim(line) == "") | ~is_well_quoted(strip_prefix(line, "\N{BYTE ORDER MARK}"))
         files = self.spark.read.text(path).where(is_odd).groupBy(F.col("_metadata.file_path").alias("file"))
         breaks = F.col("breaks")
         found = files.agg(F.count_if(opens_or_closes).alias("breaks")).agg(

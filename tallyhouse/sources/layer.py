@@ -40,6 +40,24 @@ class StoredTable:
         wanted = self.partitions if partitions is None else dict.fromkeys(map(str, partitions))
         return [folder for value in wanted for folder in self.partitions.get(value, ())]
 
+    def writes(self) -> dict[str, list[str]]:
+        """The folder of each write that is still in use, with the ``column=value`` subfolders that are."""
+        writes: dict[str, list[str]] = {}
+        for folder in self.folders():
+            table, write, *subfolder = folder.split("/")
+            writes.setdefault(f"{table}/{write}", []).extend(subfolder)
+        return writes
+
+    def as_sql(self, layer_path: str) -> str:
+        """A Spark SQL query for the table's rows."""
+        columns = ", ".join(f"`{name}`" for name in self.columns)
+        scans = []
+        for write, subfolders in self.writes().items():
+            in_use = " OR ".join("`{}` = '{}'".format(*subfolder.split("=")) for subfolder in subfolders)
+            scans.append(f"SELECT {columns} FROM parquet.`{layer_path}/{write}` WHERE {in_use or 'true'}")
+        nulls = ", ".join(f"CAST(NULL AS {data_type}) AS `{name}`" for name, data_type in self.columns.items())
+        return " UNION ALL ".join(scans) or f"SELECT {nulls} WHERE false"
+
 
 @dataclass
 class Release:
@@ -54,9 +72,11 @@ class Release:
         """Read a table, or only the given partitions of it."""
         if table not in self.tables:
             raise LookupError(f"{self.layer.path} has no published table {table}")
-        stored = self.tables[table]
-        schema = ", ".join(f"`{name}` {data_type}" for name, data_type in stored.columns.items())
-        paths = [f"{self.layer.path}/{folder}" for folder in stored.folders(partitions)]
+        return self._read_folders(table, self.tables[table].folders(partitions))
+
+    def _read_folders(self, table: str, folders: Iterable[str]) -> DataFrame:
+        schema = ", ".join(f"`{name}` {data_type}" for name, data_type in self.tables[table].columns.items())
+        paths = [f"{self.layer.path}/{folder}" for folder in folders]
         if not paths:
             return literal_table(self.layer.spark, [], schema)
         return self.layer.spark.read.schema(schema).parquet(*paths)
@@ -88,6 +108,13 @@ class Draft(Release):
         labelled.write.partitionBy(labelled.columns[-1]).parquet(path)
         return {name.rpartition("=")[2]: name for name in self.layer.folder.names(f"{folder}/*=*")}
 
+    def combine_appends(self, table: str, count: int) -> None:
+        """Rewrite the last ``count`` appends to an unpartitioned table as one folder of well-sized files."""
+        folders = self.tables[table].partitions[_UNPARTITIONED]
+        rows = self._read_folders(table, folders[-count:])
+        del folders[-count:]
+        self.append(table, rows.hint("rebalance"))
+
     def drop(self, table: str) -> None:
         """Leave a table out of this release. A declared table stays, but is empty."""
         self.tables.pop(table, None)
@@ -167,21 +194,19 @@ class Layer:
             self._point_views(release, release.tables)
 
     def _point_views(self, release: Release, tables: Iterable[str]) -> None:
-        statements = [self._view_statement(table, release.tables.get(table)) for table in tables]
-        map_concurrently(self.spark, self.spark.sql, statements)
-
-    def _view_statement(self, table: str, stored: StoredTable | None) -> str:
-        view = f"`{self.database}`.`{table}`"
-        if stored is None:
-            return f"DROP VIEW IF EXISTS {view}"
-        if folders := ",".join(stored.folders()):
-            return f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{self.path}/{{{folders}}}`"
-        nulls = ", ".join(f"CAST(NULL AS {data_type}) AS `{name}`" for name, data_type in stored.columns.items())
-        return f"CREATE OR REPLACE VIEW {view} AS SELECT {nulls} WHERE false"
+        def point(table: str) -> None:
+            view = f"`{self.database}`.`{table}`"
+            if table in release.tables:
+                self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {release.tables[table].as_sql(self.path)}")
+            else:
+                self.spark.sql(f"DROP VIEW IF EXISTS {view}")
+
+        map_concurrently(self.spark, point, tables)
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or failed writes. A retention job may remove them while the layer is idle."""
-        in_use = {
-            "/".join(folder.split("/")[:2]) for stored in self.current().tables.values() for folder in stored.folders()
-        }
-        return [f"{self.path}/{name}" for name in self.folder.names("[!_]*/*") if name not in in_use]
+        tables = self.current().tables.values()
+        writes = {write for stored in tables for write in stored.writes()}
+        partitions = [name for write in writes for name in self.folder.names(f"{write}/*=*")]
+        in_use = writes.union(*(stored.folders() for stored in tables))
+        return sorted(f"{self.path}/{name}" for name in self.folder.names("[!_]*/*") + partitions if name not in in_use)

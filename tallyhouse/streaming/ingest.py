@@ -10,7 +10,7 @@ from tallyhouse.plans.deliveries import QUARANTINE
 from tallyhouse.schemas import EXTRACTS
 from tallyhouse.sources.layer import Draft, Layer
 from tallyhouse.sources.lines import LINEAGE, accepted_rows, check_lines, is_header, rejected_lines
-from tallyhouse.streaming.sinks import publish_batches
+from tallyhouse.streaming.sinks import append_batch, publish_batches
 
 HEADERS = "headers"
 
@@ -27,7 +27,7 @@ def _lines_for(destination: str, checked: DataFrame) -> DataFrame:
 
 def _distribute(draft: Draft, checked: DataFrame) -> None:
     def append(table: str) -> None:
-        draft.append(table, _lines_for(table, checked))
+        append_batch(draft, table, _lines_for(table, checked))
 
     checked.persist()
     try:

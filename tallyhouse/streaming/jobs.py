@@ -16,7 +16,7 @@ from tallyhouse.plans.gold import fact_sales
 from tallyhouse.plans.silver import clean_customers, clean_sales
 from tallyhouse.sources.layer import Draft, Layer
 from tallyhouse.streaming.arrivals import first_arrivals
-from tallyhouse.streaming.sinks import KeyedTable, publish_batches
+from tallyhouse.streaming.sinks import KeyedTable, append_batch, publish_batches
 
 FACT = "fact_sales"
 SALES_BY_MONTH = "sales_by_month"
@@ -31,7 +31,7 @@ def append_facts(
     """Clean order lines, give them the keys of the two dimensions, and append them to the table ``FACT``."""
 
     def store(draft: Draft, batch: DataFrame) -> None:
-        draft.append(FACT, fact_sales(batch, products, customers))
+        append_batch(draft, FACT, fact_sales(batch, products, customers))
 
     return publish_batches(clean_sales(lines), layer, store, "append", interval)
 

@@ -23,6 +23,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_COMPACT_EVERY = 50
+
 
 def publish_batches(
     stream: DataFrame, layer: Layer, store: Callable[[Draft, DataFrame], None], mode: str, interval: str | None = None
@@ -53,6 +55,13 @@ def publish_batches(
         return writer.start(checkpointLocation=f"{layer.path}/_checkpoint")
 
 
+def append_batch(draft: Draft, table: str, rows: DataFrame, compact_every: int = _COMPACT_EVERY) -> None:
+    """Append a batch's rows. Every ``compact_every`` batches are combined, so small files do not pile up."""
+    draft.append(table, rows)
+    if (draft.labels["batch"] + 1) % compact_every == 0:
+        draft.combine_appends(table, compact_every)
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one current row per key, which a stream upserts into.
@@ -64,7 +73,7 @@ class KeyedTable:
 
     name: str
     key: str
-    compact_every: int = 50
+    compact_every: int = _COMPACT_EVERY
 
     @property
     def _base(self) -> str:

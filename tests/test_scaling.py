@@ -12,7 +12,7 @@ from tallyhouse.plans.snapshot import SNAPSHOT_DATE
 from tallyhouse.quality import queries as quality
 from tallyhouse.schemas import CUSTOMERS, DEMOGRAPHICS, EXTRACTS, LOCATIONS, PRODUCTS, SALES
 from tallyhouse.sources.scratch import materialize
-from tests.support import plan_of, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of
 
 ROWS = 30_000
 
@@ -71,3 +71,7 @@ def test_analyses_of_a_published_warehouse_read_the_stored_fact(spark, warehouse
     plan = plan_of(trend)
     assert "Join" not in plan and "order_number" not in plan
     assert rows_of(trend) == rows_of(analytics.sales_by_month(spark, odd_dir))
+
+    one_year = warehouse.star(years=[2024]).fact_sales
+    assert all("/year=2024/" in file for file in one_year.inputFiles())
+    assert_same_rows(one_year, warehouse.star().fact_sales.where("year(order_date) = 2024"))

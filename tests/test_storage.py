@@ -61,6 +61,7 @@ def test_partitions_are_read_and_replaced_on_their_own(spark, layer):
     assert_same_rows(layer.read("a"), ids(0, 2, 10, 11))
     assert_same_rows(layer.current().read("a", [1]), ids(11))
     assert set(even_files) < set(layer.read("a").inputFiles())
+    assert [Path(folder).name for folder in layer.unused_folders()] == ["parity=1"]
 
 
 def test_declared_tables_start_empty_and_keep_their_schema(spark, tmp_path):
@@ -81,7 +82,8 @@ def test_catalog_views_follow_every_release(spark, tmp_path):
     assert_same_rows(analyst.sql("SELECT id FROM storage_test.a"), [])
     with layer.publishing() as draft:
         draft.append("a", spark.range(2), F.expr(PARITY))
-        draft.append("a", spark.range(1), F.expr(PARITY))
+        draft.drop_partitions("a", [1])
+        draft.append("a", spark.range(2), F.expr(PARITY))
         draft.drop("b")
     assert_same_rows(analyst.sql("SELECT * FROM storage_test.a"), ids(0, 0, 1))
     assert not analyst.catalog.tableExists("storage_test.b")

@@ -15,7 +15,7 @@ from tallyhouse.sources.layer import Layer
 from tallyhouse.sources.tables import literal_table
 from tallyhouse.streaming import ingest, jobs
 from tallyhouse.streaming.arrivals import read_arrivals
-from tallyhouse.streaming.sinks import KeyedTable
+from tallyhouse.streaming.sinks import KeyedTable, append_batch
 from tests.odd_tables import odd_tables
 from tests.support import assert_matches_sql, assert_same_rows, sql_rows, write_source_table
 
@@ -114,3 +114,11 @@ def test_a_keyed_table_reads_the_same_before_and_after_compaction(spark, layer):
             table.upsert(draft, literal_table(spark, [(key, batch) for key in changed], "id int, value int"))
         assert_same_rows(table.read(layer), current.items())
         assert ("totals_changes" in layer.current().tables) == (batch not in (0, 3))
+
+
+def test_appended_batches_are_combined_without_changing_their_rows(spark, layer):
+    for batch in range(7):
+        with layer.publishing(batch=batch) as draft:
+            append_batch(draft, "lines", spark.range(batch), compact_every=3)
+    assert_same_rows(layer.read("lines"), [(number,) for batch in range(7) for number in range(batch)])
+    assert len(layer.current().tables["lines"].folders()) == 3
