@@ -9,32 +9,32 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics import affinity, customers, estimates, products, rankings, segmentation, shipping, trends
-from tallyhouse.plans import gold
+from tallyhouse.plans.gold import DIM_CUSTOMERS, DIM_PRODUCTS
 from tallyhouse.plans.reports import report_customers
 from tallyhouse.plans.snapshot import SNAPSHOT_DATE, open_tables
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
+from tallyhouse.schemas import PRODUCTS, SALES
 
 
 def sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly trend of sales, buying customers and units."""
-    return trends.sales_by_month(open_tables(spark, data_dir).star().fact_sales)
+    return trends.sales_by_month(open_tables(spark, data_dir).arm(DIM_CUSTOMERS).fact)
 
 
 def sales_by_month_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly trend under readable month labels."""
-    return trends.sales_by_month_label(open_tables(spark, data_dir).star().fact_sales)
+    return trends.sales_by_month_label(open_tables(spark, data_dir).arm(DIM_CUSTOMERS).fact)
 
 
 def product_yearly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's yearly sales against its average and its previous year."""
-    star = open_tables(spark, data_dir).star()
-    return trends.product_yearly_performance(star.fact_sales, star.dim_products)
+    fact, dimension = open_tables(spark, data_dir).arm(DIM_PRODUCTS)
+    return trends.product_yearly_performance(fact, dimension)
 
 
 def customer_yearly_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's year-over-year growth in spending."""
-    return trends.customer_yearly_change(open_tables(spark, data_dir).star().fact_sales)
+    return trends.customer_yearly_change(open_tables(spark, data_dir).arm(DIM_CUSTOMERS).fact)
 
 
 def monthly_sales_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,60 +45,59 @@ def monthly_sales_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_sales_running(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales per country, with running totals and a moving average."""
-    star = open_tables(spark, data_dir).star()
-    return trends.daily_sales_running(star.fact_sales, star.dim_customers)
+    fact, dimension = open_tables(spark, data_dir).arm(DIM_CUSTOMERS)
+    return trends.daily_sales_running(fact, dimension)
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five product names with the highest revenue."""
-    star = open_tables(spark, data_dir).star()
-    return rankings.top_products(star.fact_sales, star.dim_products)
+    fact, dimension = open_tables(spark, data_dir).arm(DIM_PRODUCTS)
+    return rankings.top_products(fact, dimension)
 
 
 def ranked_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product names in the top five revenue ranks, ties included."""
-    star = open_tables(spark, data_dir).star()
-    return rankings.ranked_products(star.fact_sales, star.dim_products)
+    fact, dimension = open_tables(spark, data_dir).arm(DIM_PRODUCTS)
+    return rankings.ranked_products(fact, dimension)
 
 
 def bottom_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five sold product names with the lowest revenue."""
-    star = open_tables(spark, data_dir).star()
-    return rankings.bottom_products(star.fact_sales, star.dim_products)
+    fact, dimension = open_tables(spark, data_dir).arm(DIM_PRODUCTS)
+    return rankings.bottom_products(fact, dimension)
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's five best-selling products in each year, ties included."""
-    star = open_tables(spark, data_dir).star()
-    return rankings.top_products_per_category(star.fact_sales, star.dim_products)
+    fact, dimension = open_tables(spark, data_dir).arm(DIM_PRODUCTS)
+    return rankings.top_products_per_category(fact, dimension)
 
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten customers with the highest revenue."""
-    star = open_tables(spark, data_dir).star()
-    return rankings.top_customers(star.fact_sales, star.dim_customers)
+    fact, dimension = open_tables(spark, data_dir).arm(DIM_CUSTOMERS)
+    return rankings.top_customers(fact, dimension)
 
 
 def fewest_order_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three buying customers with the fewest orders."""
-    star = open_tables(spark, data_dir).star()
-    return rankings.fewest_order_customers(star.fact_sales, star.dim_customers)
+    fact, dimension = open_tables(spark, data_dir).arm(DIM_CUSTOMERS)
+    return rankings.fewest_order_customers(fact, dimension)
 
 
 def customer_revenue_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buying customer's rank, dense rank and position by revenue."""
-    return rankings.customer_revenue_ranks(open_tables(spark, data_dir).star().fact_sales)
+    return rankings.customer_revenue_ranks(open_tables(spark, data_dir).arm(DIM_CUSTOMERS).fact)
 
 
 def product_cost_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of current products in each cost range."""
-    silver = open_tables(spark, data_dir).silver
-    return segmentation.product_cost_segments(gold.product_profiles(silver(PRODUCTS), silver(CATEGORIES)))
+    return segmentation.product_cost_segments(DIM_PRODUCTS.profiles(open_tables(spark, data_dir).silver))
 
 
 def customer_spend_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of VIP, Regular and New customers, by all their spending."""
-    return segmentation.customer_spend_segments(open_tables(spark, data_dir).star().fact_sales)
+    return segmentation.customer_spend_segments(open_tables(spark, data_dir).arm(DIM_CUSTOMERS).fact)
 
 
 def customer_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,13 +115,13 @@ def segments_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_segment_migration(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
     """How customers moved between segments over the last year."""
-    return segmentation.customer_segment_migration(open_tables(spark, data_dir, as_of).star().fact_sales, as_of)
+    return segmentation.customer_segment_migration(open_tables(spark, data_dir, as_of).arm(DIM_CUSTOMERS).fact, as_of)
 
 
 def customer_calendar_spans(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
     """Each buyer's age, lifespan and time since the last order."""
-    star = open_tables(spark, data_dir, as_of).star()
-    return customers.calendar_spans(star.fact_sales, star.dim_customers, as_of)
+    fact, dimension = open_tables(spark, data_dir, as_of).arm(DIM_CUSTOMERS)
+    return customers.calendar_spans(fact, dimension, as_of)
 
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,26 +141,24 @@ def customer_reorder_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
     """Customer ids grouped by the person behind them."""
-    silver = open_tables(spark, data_dir, as_of).silver
-    profiles = gold.customer_profiles(silver(CUSTOMERS), silver(DEMOGRAPHICS), silver(LOCATIONS))
-    return customers.identity_clusters(profiles)
+    return customers.identity_clusters(DIM_CUSTOMERS.profiles(open_tables(spark, data_dir, as_of).silver))
 
 
 def category_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by category and subcategory, with subtotals, a grand total and shares."""
-    star = open_tables(spark, data_dir).star()
-    return products.category_sales_rollup(star.fact_sales, star.dim_products)
+    fact, dimension = open_tables(spark, data_dir).arm(DIM_PRODUCTS)
+    return products.category_sales_rollup(fact, dimension)
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products classed A, B or C by their cumulative share of revenue."""
-    return products.abc_classes(open_tables(spark, data_dir).star().fact_sales)
+    return products.abc_classes(open_tables(spark, data_dir).arm(DIM_PRODUCTS).fact)
 
 
 def unsold_products(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
     """Current products that have not sold for a year, or ever."""
-    star = open_tables(spark, data_dir, as_of).star()
-    return products.unsold_products(star.fact_sales, star.dim_products, as_of)
+    fact, dimension = open_tables(spark, data_dir, as_of).arm(DIM_PRODUCTS)
+    return products.unsold_products(fact, dimension, as_of)
 
 
 def margin_at_order_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,8 +169,8 @@ def margin_at_order_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shipping_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days to ship and late shipments by country and month."""
-    star = open_tables(spark, data_dir).star()
-    return shipping.shipping_performance(star.fact_sales, star.dim_customers)
+    fact, dimension = open_tables(spark, data_dir).arm(DIM_CUSTOMERS)
+    return shipping.shipping_performance(fact, dimension)
 
 
 def product_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:

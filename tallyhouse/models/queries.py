@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics.customers import rfm_measures
 from tallyhouse.models import anomalies, clusters, elasticity, forecast, lapse, product_lines, recommendations
+from tallyhouse.plans.gold import DIM_PRODUCTS
 from tallyhouse.plans.snapshot import SNAPSHOT_DATE, open_tables
 from tallyhouse.schemas import PRODUCTS, SALES
 
@@ -30,8 +31,8 @@ def customer_lapse_scores(spark: SparkSession, data_dir: str, as_of: date = SNAP
 
 def category_sales_forecast(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
     """Forecast units per category for each month of the last full year, beside what was sold."""
-    star = open_tables(spark, data_dir, as_of).star()
-    return forecast.category_forecast(star.fact_sales, star.dim_products, _start_of_last_full_year(as_of).year)
+    fact, dimension = open_tables(spark, data_dir, as_of).arm(DIM_PRODUCTS)
+    return forecast.category_forecast(fact, dimension, _start_of_last_full_year(as_of).year)
 
 
 def product_recommendations(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
@@ -48,8 +49,8 @@ def product_line_imputation(spark: SparkSession, data_dir: str, as_of: date = SN
 
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly units respond to price changes in each category."""
-    star = open_tables(spark, data_dir).star()
-    return elasticity.price_elasticity(star.fact_sales, star.dim_products)
+    fact, dimension = open_tables(spark, data_dir).arm(DIM_PRODUCTS)
+    return elasticity.price_elasticity(fact, dimension)
 
 
 def unusual_order_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,9 @@ _MEMBER = ["basket", "item"]
 
 
 def _meetings(firsts: DataFrame, seconds: DataFrame, on: list[str]) -> DataFrame:
-    paired = firsts.withColumnRenamed("item", "first").join(seconds.withColumnRenamed("item", "second"), on)
+    # The output far exceeds the input, so the join is spread by its key even if a side is small enough to broadcast.
+    partners = seconds.withColumnRenamed("item", "second").hint("merge")
+    paired = firsts.withColumnRenamed("item", "first").join(partners, on)
     return paired.where(F.col("first") < F.col("second")).select("basket", "first", "second")
 
 

@@ -5,7 +5,8 @@ occurs twice in a lookup multiplies rows; the quality checks report where that h
 """
 
 import operator
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
@@ -14,10 +15,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import map_concurrently
 from tallyhouse.functions.text import prefer_source
+from tallyhouse.operators.checks import duplicate_keys
 from tallyhouse.operators.history import current_rows
 from tallyhouse.operators.joins import forget_partitioning, lookup
 from tallyhouse.operators.ordering import ascending, number_rows
 from tallyhouse.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import TableReader
 
 # The business name of each silver column, in the order of the gold tables.
@@ -80,6 +83,13 @@ class Star(NamedTuple):
     fact_sales: DataFrame
 
 
+class Arm(NamedTuple):
+    """One arm of the star: the fact and a single dimension, which is all that most analyses need."""
+
+    fact: DataFrame
+    dimension: DataFrame
+
+
 def _with_business_names(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
     return rows.select(*names).toDF(*names.values())
 
@@ -92,12 +102,6 @@ def customer_profiles(customers: DataFrame, demographics: DataFrame, locations:
     return _with_business_names(merged, CUSTOMER_COLUMNS)
 
 
-def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
-    """The customer profiles, numbered by ``customer_key``."""
-    profiles = customer_profiles(customers, demographics, locations)
-    return number_rows(profiles, ascending(_CUSTOMER_KEY_ORDER), "customer_key")
-
-
 def product_profiles(products: DataFrame, categories: DataFrame) -> DataFrame:
     """The current version of every product, with its category."""
     current = current_rows(products, "prd_end_dt")
@@ -105,9 +109,49 @@ def product_profiles(products: DataFrame, categories: DataFrame) -> DataFrame:
     return _with_business_names(matched, PRODUCT_COLUMNS)
 
 
-def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
-    """The product profiles, numbered by ``product_key``."""
-    return number_rows(product_profiles(products, categories), ascending(_PRODUCT_KEY_ORDER), "product_key")
+@dataclass(frozen=True)
+class Dimension:
+    """How a dimension is built: ``describe`` makes its rows from the silver ``sources``, and ``key`` numbers them."""
+
+    name: str
+    key: str
+    natural_key: str
+    key_order: Sequence[str]
+    sources: Sequence[str]
+    describe: Callable[..., DataFrame]
+
+    def profiles(self, silver: TableReader) -> DataFrame:
+        """The dimension's rows without their keys."""
+        return self.describe(*map(silver, self.sources))
+
+    def build(self, silver: TableReader) -> DataFrame:
+        """The dimension. It is computed now, because keys must be fixed before anything uses them."""
+        return number_rows(self.profiles(silver), ascending(self.key_order), self.key)
+
+    def repeats(self, silver: TableReader) -> DataFrame:
+        """A stand-in with only the repeated natural keys, which multiplies order lines as the dimension does."""
+        repeated = duplicate_keys(self.profiles(silver).where(F.isnotnull(self.natural_key)), [self.natural_key])
+        copy_number = F.explode(F.sequence(F.lit(1), "duplicate_count"))
+        return materialize(repeated.select(self.natural_key, copy_number.alias(self.key)))
+
+
+DIM_CUSTOMERS = Dimension(
+    name="dim_customers",
+    key="customer_key",
+    natural_key="customer_id",
+    key_order=_CUSTOMER_KEY_ORDER,
+    sources=(CUSTOMERS, DEMOGRAPHICS, LOCATIONS),
+    describe=customer_profiles,
+)
+DIM_PRODUCTS = Dimension(
+    name="dim_products",
+    key="product_key",
+    natural_key="product_number",
+    key_order=_PRODUCT_KEY_ORDER,
+    sources=(PRODUCTS, CATEGORIES),
+    describe=product_profiles,
+)
+DIMENSIONS = {dimension.name: dimension for dimension in (DIM_CUSTOMERS, DIM_PRODUCTS)}
 
 
 def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
@@ -122,21 +166,24 @@ def dated(fact: DataFrame) -> DataFrame:
     return fact.where(F.isnotnull("order_date"))
 
 
-# Each dimension's table name, its function and the silver tables that it is built from.
-DIMENSIONS = {
-    "dim_customers": (dim_customers, (CUSTOMERS, DEMOGRAPHICS, LOCATIONS)),
-    "dim_products": (dim_products, (PRODUCTS, CATEGORIES)),
-}
-
-
-def build_dimension(name: str, silver: TableReader) -> DataFrame:
-    """Build one of the two ``DIMENSIONS`` from its silver tables."""
-    build, sources = DIMENSIONS[name]
-    return build(*map(silver, sources))
+def _assemble(spark: SparkSession, silver: TableReader, in_full: Collection[Dimension]) -> Star:
+    builders = [dimension.build if dimension in in_full else dimension.repeats for dimension in DIMENSIONS.values()]
+    steps = [*(partial(build, silver) for build in builders), partial(silver, SALES)]
+    customers, products, sales = map_concurrently(spark, operator.call, steps)
+    return Star(customers, products, fact_sales(sales, products, customers))
 
 
 def build_star(spark: SparkSession, silver: TableReader) -> Star:
     """Build the star from the six silver tables. The dimensions are computed now; the fact stays lazy."""
-    steps = [*(partial(build_dimension, name, silver) for name in DIMENSIONS), partial(silver, SALES)]
-    customers, products, sales = map_concurrently(spark, operator.call, steps)
-    return Star(customers, products, fact_sales(sales, products, customers))
+    return _assemble(spark, silver, DIMENSIONS.values())
+
+
+def build_arm(spark: SparkSession, silver: TableReader, dimension: Dimension) -> Arm:
+    """Build one dimension and the fact, with all its rows but without the other dimension's key.
+
+    Of that other dimension only the few repeated keys are looked up. Those can be broadcast where the
+    dimension could not, which saves a shuffle of all order lines.
+    """
+    star = _assemble(spark, silver, [dimension])
+    other_keys = [other.key for other in DIMENSIONS.values() if other != dimension]
+    return Arm(star.fact_sales.drop(*other_keys), getattr(star, dimension.name))

@@ -4,7 +4,6 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from datetime import UTC, date, datetime
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -112,6 +111,9 @@ def publish_gold(warehouse: Warehouse, as_of: date, run: Run | None = None) -> N
     with _loading(warehouse, warehouse.gold, run) as load:
         staged = load.draft.read
 
+        def dimension(name: str) -> DataFrame:
+            return gold.DIMENSIONS[name].build(cleaned)
+
         def fact(_: str) -> DataFrame:
             return gold.fact_sales(cleaned(SALES), staged("dim_products"), staged("dim_customers"))
 
@@ -119,6 +121,6 @@ def publish_gold(warehouse: Warehouse, as_of: date, run: Run | None = None) -> N
             build, dimension = REPORTS[name]
             return build(staged("fact_sales"), staged(dimension), as_of)
 
-        load.write(gold.DIMENSIONS, partial(gold.build_dimension, silver=cleaned))
+        load.write(gold.DIMENSIONS, dimension)
         load.write(["fact_sales"], fact, {"fact_sales": fact_partition()})
         load.write(REPORTS, report)

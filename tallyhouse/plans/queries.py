@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import union_all
 from tallyhouse.plans import deliveries, keys, loads, merges, reports
+from tallyhouse.plans.gold import DIM_CUSTOMERS, DIM_PRODUCTS
 from tallyhouse.plans.snapshot import SNAPSHOT_DATE, Snapshot, open_tables
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.quality.profiles import exact_profile
@@ -101,12 +102,12 @@ def silver_load(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE)
 
 def dim_customers(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
     """The customer dimension: CRM customers with their ERP birthdate and country."""
-    return open_tables(spark, data_dir, as_of).dimension("dim_customers")
+    return open_tables(spark, data_dir, as_of).dimension(DIM_CUSTOMERS)
 
 
 def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product dimension: current versions with their categories."""
-    return open_tables(spark, data_dir).dimension("dim_products")
+    return open_tables(spark, data_dir).dimension(DIM_PRODUCTS)
 
 
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,6 +179,6 @@ def customer_keys_stable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the newly arrived customers keys after the existing ones, and count the order lines they resolve."""
     snapshot = Snapshot(spark, data_dir)
     registry = Warehouse.temporary(spark).area("keys")
-    keys.seed_customer_keys(registry, snapshot.dimension("dim_customers"))
+    keys.seed_customer_keys(registry, snapshot.dimension(DIM_CUSTOMERS))
     keys.add_customer_keys(registry, snapshot.raw(CUSTOMER_DELTA))
     return keys.with_resolved_lines(registry.read(keys.CUSTOMER_KEYS), snapshot.raw(SALES))

@@ -31,9 +31,13 @@ class Snapshot:
         """An extract, cleaned leniently."""
         return silver.clean(table, self.raw(table), self.as_of)
 
-    def dimension(self, name: str) -> DataFrame:
+    def dimension(self, dimension: gold.Dimension) -> DataFrame:
         """One of the two dimensions."""
-        return gold.build_dimension(name, self.silver)
+        return dimension.build(self.silver)
+
+    def arm(self, dimension: gold.Dimension) -> gold.Arm:
+        """The fact and one dimension, for less work than the whole star."""
+        return gold.build_arm(self.spark, self.silver, dimension)
 
     def star(self) -> gold.Star:
         """The star schema. Every call numbers the dimensions anew, so keep the result to ask several things."""
@@ -54,9 +58,14 @@ class Published:
         """A silver table, without its load time."""
         return self.warehouse.silver.read(table).drop(LOAD_TIME)
 
-    def dimension(self, name: str) -> DataFrame:
+    def dimension(self, dimension: gold.Dimension) -> DataFrame:
         """One of the two published dimensions."""
-        return self.warehouse.gold.read(name)
+        return self.warehouse.gold.read(dimension.name)
+
+    def arm(self, dimension: gold.Dimension) -> gold.Arm:
+        """The published fact and one dimension, from the same load."""
+        star = self.star()
+        return gold.Arm(star.fact_sales, getattr(star, dimension.name))
 
     def star(self) -> gold.Star:
         """The published star schema."""

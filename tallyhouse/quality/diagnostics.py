@@ -10,7 +10,7 @@ from tallyhouse.operators.history import current_rows
 from tallyhouse.operators.joins import union_labelled
 from tallyhouse.operators.ordering import ascending
 from tallyhouse.plans import gold
-from tallyhouse.quality.suites import CODED_COLUMNS, DIMENSION_KEYS, ID_COLUMNS, TRIMMED_COLUMNS
+from tallyhouse.quality.suites import CODED_COLUMNS, ID_COLUMNS, TRIMMED_COLUMNS
 from tallyhouse.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
 from tallyhouse.sources.tables import TableReader
 
@@ -47,11 +47,11 @@ def coded_values(silver: TableReader) -> DataFrame:
 def repeated_dimension_keys(star: gold.Star) -> DataFrame:
     """Surrogate and natural keys, as text, that occur more than once in their dimension."""
     found = {
-        key: checks.duplicate_keys(getattr(star, dimension), [key]).select(
+        key: checks.duplicate_keys(getattr(star, name), [key]).select(
             F.col(key).cast("string").alias("key_value"), "duplicate_count"
         )
-        for dimension, keys in DIMENSION_KEYS.items()
-        for key in keys
+        for name, dimension in gold.DIMENSIONS.items()
+        for key in (dimension.key, dimension.natural_key)
     }
     return union_labelled(found, "column_name")
 

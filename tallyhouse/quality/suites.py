@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import map_concurrently
 from tallyhouse.operators.checks import duplicate_keys, key_violations, untrimmed, value_domain
-from tallyhouse.plans.gold import Star
+from tallyhouse.plans.gold import DIMENSIONS, Star
 from tallyhouse.quality import rules
 from tallyhouse.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
 from tallyhouse.sources.layer import Draft, Layer
@@ -38,9 +38,6 @@ CODED_COLUMNS = {
     "maintenance_values": (CATEGORIES, "maintenance"),
 }
 
-# Each dimension's surrogate key, and its natural key, whose repeats multiply sales.
-DIMENSION_KEYS = {"dim_customers": ("customer_key", "customer_id"), "dim_products": ("product_key", "product_number")}
-
 
 class Check(NamedTuple):
     """A named query that should return no rows or, if it is a profile, rows for a person to look over."""
@@ -73,9 +70,9 @@ def silver_checks(bronze: TableReader, silver: TableReader, as_of: date) -> list
 def gold_checks(star: Star) -> list[Check]:
     """The checks of a star schema: every fact row finds its dimensions, and no dimension repeats a key."""
     unique_keys = [
-        Check(f"{key}_unique", partial(duplicate_keys, getattr(star, dimension), [key]))
-        for dimension, keys in DIMENSION_KEYS.items()
-        for key in keys
+        Check(f"{key}_unique", partial(duplicate_keys, getattr(star, name), [key]))
+        for name, dimension in DIMENSIONS.items()
+        for key in (dimension.key, dimension.natural_key)
     ]
     return [Check("fact_orphans", partial(rules.fact_orphans, star)), *unique_keys]
 

@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Where a dimension's partitions measure under this, they are hashed, which spares sorting the fact.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # One refresh generates more classes than the default cache holds, and later jobs can reuse many.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

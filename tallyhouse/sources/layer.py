@@ -153,7 +153,9 @@ class Layer:
         """Create the layer's folder and catalog database if they are absent."""
         self.folder.create()
         if self.database:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
+            # The database gets an empty folder of its own, so that dropping it cannot take any data along.
+            statement = f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION :location"
+            self.spark.sql(statement, {"location": f"{self.path}/_database"})
 
     def current(self) -> Release:
         """The latest release. Read several tables through it to see them all at the same moment."""

@@ -19,9 +19,10 @@ UNSCALABLE_STEP = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython|Window
 
 @pytest.fixture(scope="module", autouse=True)
 def one_star_per_folder():
-    """Build each folder's star once instead of for every query."""
+    """Build each folder's star and its arms once instead of for every query."""
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Snapshot, "star", cache(Snapshot.star))
+        patch.setattr(Snapshot, "arm", cache(Snapshot.arm))
         yield
 
 
