@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
@@ -14,19 +14,15 @@ _USUAL_SPREAD = {"price": 0.2, "quantity": 0.5, "order_value": 1.5}
 _PRIOR_OBSERVATIONS = 5
 
 
-def _signed_log(name: str) -> Column:
-    return F.signum(name) * F.log1p(F.abs(name))
-
-
 def _with_scores(rows: DataFrame, key: str, measures: Sequence[str]) -> DataFrame:
-    """Add ``<measure>_score``: how many standard deviations a value lies from its key's other values.
+    """Add ``<measure>_score``: how many standard deviations a value's log lies from those of its key's other rows.
 
-    Leaving the row itself out keeps an outlier from hiding in the spread that it causes. A value that is
-    null, or has nothing to be compared with, scores 0.
+    Leaving the row itself out keeps an outlier from hiding in the spread that it causes. A value with nothing
+    to be compared with scores 0, and so does one that is null or not positive, which a fixed rule reports.
     """
     moments, scores = [], {}
     for name in measures:
-        value = _signed_log(name)
+        value = F.log(name)
         totals = F.struct(F.count(value).alias("count"), F.sum(value).alias("sum"), F.sum(value**2).alias("squares"))
         moments.append(totals.alias(f"{name}_totals"))
 

@@ -23,9 +23,9 @@ def _best_per_customer(rows: DataFrame, n: int, *order_by: Column | str) -> Data
     return rows.withColumn("recommendation_rank", rank).where(F.col("recommendation_rank") <= n)
 
 
-def _rules(sales: DataFrame, places: DataFrame, min_confidence: float) -> DataFrame:
+def _rules(sales: DataFrame, places: DataFrame, min_orders: int, min_confidence: float) -> DataFrame:
     """For a product's ``place``, each ``suggested`` place and the share of the first's baskets that hold both."""
-    pairs = product_pair_affinity(sales, min_orders=2)
+    pairs = product_pair_affinity(sales, min_orders)
     for side in "ab":
         pairs = pairs.join(places.toDF(f"place_{side}", f"product_{side}"), f"product_{side}")
     directions = [
@@ -50,11 +50,13 @@ def _best_sellers(owned: DataFrame, n: int) -> DataFrame:
     return gaps.select("customer_id", F.explode(F.sequence("place", F.col("place") + (n - 1))).alias("place"))
 
 
-def recommend_products(sales: DataFrame, cutoff: date, n: int = 5, min_confidence: float = 0.03) -> DataFrame:
+def recommend_products(
+    sales: DataFrame, cutoff: date, n: int = 5, min_orders: int = 3, min_confidence: float = 0.03
+) -> DataFrame:
     """Rank ``n`` products that others have bought and the buyer has not, from order lines before ``cutoff``.
 
     A product scores the summed confidence of the rules that lead to it from the buyer's own products. A
-    rule needs two shared baskets and ``min_confidence``. Ties go to the product with more buyers.
+    rule needs ``min_orders`` shared baskets and ``min_confidence``. Ties go to the product with more buyers.
     """
     known = sales.where(F.col("sls_order_dt") < cutoff)
     bought = purchases(known).select("customer_id", F.col("sls_prd_key").alias("product_number"))
@@ -63,7 +65,7 @@ def recommend_products(sales: DataFrame, cutoff: date, n: int = 5, min_confidenc
     places = number_rows(buyers, [F.desc("count"), F.asc("product_number")], "place").drop("count")
     owned = history.join(places, "product_number").select(*_OWNED)
 
-    by_rule = owned.join(materialize(_rules(known, places, min_confidence)), "place")
+    by_rule = owned.join(materialize(_rules(known, places, min_orders, min_confidence)), "place")
     suggestions = by_rule.select("customer_id", F.col("suggested").alias("place"), "confidence")
     candidates = suggestions.unionByName(_best_sellers(owned, n), allowMissingColumns=True)
     scored = candidates.groupBy(*_OWNED).agg(F.sum("confidence").alias("score")).join(owned, _OWNED, "left_anti")

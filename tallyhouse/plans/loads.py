@@ -89,9 +89,9 @@ def load_silver(
     They are cleaned from the warehouse's own bronze layer unless ``bronze`` supplies the raw tables. In
     ``strict`` mode, one cost or date that cannot be converted fails the load.
     """
-    raw = bronze or warehouse.bronze.current().read
+    own_bronze, tables = warehouse.bronze.current(), list(tables)
+    raw = bronze or own_bronze.read
     loaded_at = loaded_at or datetime.now(UTC)
-    tables = list(tables)
 
     def cleaned(table: str) -> DataFrame:
         rows = silver.clean(table, raw(table), as_of, strict)
@@ -103,6 +103,16 @@ def load_silver(
         for side_table in [name for name in load.draft.tables if name.startswith(prefixes)]:
             load.draft.drop(side_table)
         load.write(tables, cleaned, {SALES: sales_partition()})
+        load.draft.labels |= {_origin_label(table): None if bronze else own_bronze.number for table in tables}
+
+
+def _origin_label(table: str) -> str:
+    return f"bronze_release_of_{table}"
+
+
+def silver_follows_bronze(warehouse: Warehouse, table: str) -> bool:
+    """Whether a silver table was loaded from the bronze table that the warehouse holds now."""
+    return warehouse.silver.current().labels.get(_origin_label(table)) == warehouse.bronze.current().number
 
 
 def publish_gold(warehouse: Warehouse, as_of: date, run: Run | None = None) -> None:

@@ -15,11 +15,11 @@ from tallyhouse.functions.dates import month_start
 from tallyhouse.operators.joins import absent_from, lookup, present_in
 from tallyhouse.plans import silver
 from tallyhouse.plans.audit import Run
-from tallyhouse.plans.loads import grouped_by_month, with_load_time
+from tallyhouse.plans.loads import grouped_by_month, silver_follows_bronze, with_load_time
 from tallyhouse.plans.warehouse import Warehouse, sales_partition
 from tallyhouse.schemas import CUSTOMERS, PRODUCTS, SALES
 from tallyhouse.sources.layer import Draft
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, materialize_measured
 
 CUSTOMER_CHANGES = f"{CUSTOMERS}_last_merge"
 PRODUCT_CORRECTIONS = f"{PRODUCTS}_corrections"
@@ -86,6 +86,8 @@ def merge_products(warehouse: Warehouse, delta: DataFrame, loaded_from: DataFram
     rows: those that silver was ``loaded_from`` (by default the bronze table), overridden by all deltas
     merged since, which are kept in ``PRODUCT_CORRECTIONS``. Rows without an id go to ``PRODUCT_QUARANTINE``.
     """
+    if loaded_from is None and not silver_follows_bronze(warehouse, PRODUCTS):
+        raise ValueError("The silver products do not come from the current bronze layer; load silver again first")
     raw = warehouse.bronze.read(PRODUCTS) if loaded_from is None else loaded_from
     number = silver.product_number(F.col("prd_key"))
     with _merging(warehouse, PRODUCTS) as draft:
@@ -130,6 +132,10 @@ def _months_of(sales: DataFrame) -> set[int]:
     return {month for (month,) in sales.select(sales_partition()).distinct().collect()}
 
 
+def _is_among(months: Collection[int]) -> Column:
+    return sales_partition("order_month").isin(list(months))
+
+
 def merge_orders(warehouse: Warehouse, delta: DataFrame) -> set[int]:
     """Merge raw order lines, replacing all stored lines of every order number that the delta holds.
 
@@ -138,8 +144,10 @@ def merge_orders(warehouse: Warehouse, delta: DataFrame) -> set[int]:
     """
     with _merging(warehouse, SALES) as draft:
         incoming = silver.clean_sales(_quarantine_keyless(draft, SALES_QUARANTINE, delta, "sls_ord_num"))
-        orders = materialize(incoming.select("sls_ord_num").distinct())
-        losing = _months_of(draft.read(SALES).join(orders, "sls_ord_num", "left_semi"))
+        number = F.col("sls_ord_num")
+        orders, bounds = materialize_measured(incoming.select(number).distinct(), F.array(F.min(number), F.max(number)))
+        # Order numbers tend to grow with time, so the bounds let Parquet skip most old months unread.
+        losing = _months_of(draft.read(SALES).where(number.between(*bounds)).join(orders, "sls_ord_num", "left_semi"))
         affected = losing | _months_of(incoming)
 
         kept = draft.read(SALES, losing).join(orders, "sls_ord_num", "left_anti")
@@ -152,10 +160,6 @@ def merge_orders(warehouse: Warehouse, delta: DataFrame) -> set[int]:
     return affected
 
 
-def _is_among(months: Collection[int]) -> Column:
-    return sales_partition("order_month").isin(list(months))
-
-
 def restate_months(warehouse: Warehouse, delta: DataFrame) -> DataFrame:
     """Merge order lines as :func:`merge_orders` does, and show every affected month before and after."""
     if MONTHLY_TOTALS not in warehouse.silver.current().tables:

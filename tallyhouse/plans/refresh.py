@@ -17,12 +17,14 @@ from tallyhouse.sources.extracts import CsvSource
 
 
 def check_warehouse(warehouse: Warehouse, as_of: date, run: Run | None = None) -> DataFrame:
-    """Run the silver and gold checks on the published layers, keep their findings, and return the verdicts."""
-    run = run or Run()
-    with warehouse.audit.step(run, warehouse.checks.name):
+    """Run the silver and gold checks on the published layers, keep their findings, and return the verdicts.
+
+    The checks are the last step of a refresh, so giving its ``run`` also marks that as finished.
+    """
+    with warehouse.audit.step(run or Run(), warehouse.checks.name):
         bronze, silver = warehouse.bronze.current(), warehouse.silver.current()
         checks = [*silver_checks(bronze.read, silver.read, as_of), *gold_checks(warehouse.star())]
-        return run_checks(checks, warehouse.checks, **asdict(run))
+        return run_checks(checks, warehouse.checks, **(asdict(run) if run else {}))
 
 
 def _describe_request(source: CsvSource, as_of: date, strict: bool) -> str:

@@ -11,7 +11,7 @@ from tallyhouse.operators.joins import lookup, union_labelled
 from tallyhouse.operators.periods import periods_ago
 from tallyhouse.plans.silver import GENDERS, SALES_DATES, sales_repairs
 from tallyhouse.schemas import EXTRACTS
-from tallyhouse.sources.lines import delivery_dates, is_header, record_text
+from tallyhouse.sources.lines import delivery_dates, is_header, plain_record
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import literal_table
 
@@ -108,13 +108,13 @@ def delivery_changes(lines: DataFrame) -> DataFrame:
     """Per delivery and extract, how many records were added and removed since the delivery before.
 
     A full delivery replaces its predecessor, so a cut-off file loses rows without any error; this shows
-    it. Records are compared as written, copy by copy, and a changed one counts as both removed and added.
+    it. Records are compared copy by copy, apart from quoting. A changed one counts as removed and as added.
     """
     expected = [(day, table, number) for number, day in enumerate(delivery_dates(lines)) for table in EXTRACTS]
     calendar = literal_table(lines.sparkSession, expected, "delivery_date date, table_name string, number int")
 
     records = lines.where(~is_header()).withColumnRenamed("target_table", "table_name")
-    copies = records.groupBy("delivery_date", "table_name", record_text(F.col("raw_line")).alias("record")).count()
+    copies = records.groupBy("delivery_date", "table_name", plain_record(F.col("raw_line")).alias("record")).count()
     numbered = copies.join(calendar, ["delivery_date", "table_name"])
     before = F.coalesce(periods_ago("count", ["table_name", "record"], F.col("number")), F.lit(0))
     compared = numbered.withColumn("kept", F.least("count", before)).unionByName(calendar, allowMissingColumns=True)

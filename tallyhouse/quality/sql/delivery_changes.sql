@@ -3,8 +3,8 @@ WITH deliveries AS (
     SELECT delivery_date, lead(delivery_date) OVER (ORDER BY delivery_date) AS next_date
     FROM (SELECT DISTINCT delivery_date FROM extract_lines)
 ), present AS (
-    SELECT delivery_date, target_table AS table_name, regexp_replace(raw_line, '\r$', '') AS record
-    FROM extract_lines WHERE line_no <> 1
+    SELECT delivery_date, target_table AS table_name, if(reason = 'quoting', [record], field_values) AS record
+    FROM checked_lines
 ), previous AS (
     SELECT next_date AS delivery_date, table_name, record FROM present JOIN deliveries USING (delivery_date)
 ), marked AS (

@@ -7,7 +7,7 @@ is empty text. Quotes inside a value are doubled.
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -32,7 +32,7 @@ _RECORDS_PER_FILE = 2_000_000
 
 
 class MalformedExtractError(ValueError):
-    """An extract's text is not a sequence of well-formed records."""
+    """An extract's text is not a header followed by well-formed records."""
 
 
 def write_extract(rows: DataFrame, path: str) -> None:
@@ -61,7 +61,7 @@ class CsvSource:
         """An extract's typed rows. A malformed record raises now, or fails the job that reads all columns."""
         path, schema = self.path(table), EXTRACTS[table]
         # Spark's parser refuses padded integers and guesses at odd dates, so fields are typed afterwards.
-        reader = self.spark.read.schema(StructType([StructField(name, StringType()) for name in schema.names]))
+        reader = self._reader().schema(StructType([StructField(name, StringType()) for name in schema.names]))
         fields = reader.options(**_DIALECT).csv(
             path,
             mode="FAILFAST",
@@ -71,6 +71,9 @@ class CsvSource:
         )
         return fields.select(*(self._typed(column).alias(column.name) for column in schema))
 
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.option("recursiveFileLookup", True)
+
     def _typed(self, column: StructField) -> Column:
         if column.dataType != StringType():
             return from_text_or_fail(column.name, column.dataType)
@@ -85,10 +88,12 @@ class CsvSource:
         Spark reads such files whole, one task each, but can split all others at any line. And an unclosed
         quote makes it take the rest of the file for one value without complaint.
         """
-        line = F.col("value")
+        lines, line = self._reader().text(path), F.col("value")
+        if lines.isEmpty():
+            raise MalformedExtractError(f"{path} does not even hold a header")
         opens_or_closes = F.when(line.contains('"'), F.regexp_count(line, F.lit('"')) % 2 == 1)
         is_odd = (F.trim(line) == "") | ~is_well_quoted(strip_prefix(line, "\N{BYTE ORDER MARK}"))
-        files = self.spark.read.text(path).where(is_odd).groupBy(F.col("_metadata.file_path").alias("file"))
+        files = lines.where(is_odd).groupBy(F.col("_metadata.file_path").alias("file"))
         breaks = F.col("breaks")
         found = files.agg(F.count_if(opens_or_closes).alias("breaks")).agg(
             F.count("*").alias("odd_files"),
@@ -101,6 +106,6 @@ class CsvSource:
 
     def fingerprint(self) -> str:
         """A digest of the files' names, sizes and times, which changes when anything is delivered again."""
-        files = self.spark.read.format("binaryFile").load([self.path(table) for table in EXTRACTS])
+        files = self._reader().format("binaryFile").load([self.path(table) for table in EXTRACTS])
         (digest,) = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
         return str(digest)

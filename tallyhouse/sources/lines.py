@@ -45,14 +45,19 @@ def is_well_quoted(record: Column) -> Column:
     return ~record.contains('"') | record.rlike(_RECORD)
 
 
-def record_text(line: Column) -> Column:
+def _record(line: Column) -> Column:
     """A line without the one carriage return that may end it."""
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
+def plain_record(line: Column) -> Column:
+    """A line without its carriage return and needless quotes, so that export settings do not change it."""
+    return F.regexp_replace(_record(line), r'(?<![^,])"([^",]++)"(?![^,])', "$1")
+
+
 def _fields(line: Column) -> Column:
     """A line's fields as they are written; null if it is misquoted."""
-    record = record_text(line)
+    record = _record(line)
     quoted_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
     return F.when(~line.contains('"'), F.split(record, ",")).when(record.rlike(_RECORD), quoted_fields)
 

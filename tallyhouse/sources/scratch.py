@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Sequence
 from functools import cache
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -42,7 +43,7 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
+def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     """Like :func:`materialize`, and also return an aggregate that is measured during the write."""
     observation = Observation()
     stored = materialize(rows.observe(observation, measure.alias("measure")))

@@ -9,7 +9,7 @@ import pytest
 from tallyhouse.plans import deliveries
 from tallyhouse.schemas import CUSTOMERS, DEMOGRAPHICS, EXTRACT_LINES, EXTRACTS, LOCATIONS, SALES
 from tallyhouse.session import session_settings
-from tallyhouse.sources.extracts import CsvSource, write_extract
+from tallyhouse.sources.extracts import CsvSource, MalformedExtractError, write_extract
 from tallyhouse.sources.lines import LINEAGE, accepted_rows, check_lines, rejected_lines
 from tests.support import assert_same_rows, rows_of, source_frame
 
@@ -61,6 +61,19 @@ def test_a_malformed_record_fails_the_read(read_csv, record):
         rows_of(read_csv(DEMOGRAPHICS, f"cid,bdate,gen\n{record}\nK2,,F\n"))
 
 
+def test_a_header_alone_is_an_empty_table_but_an_empty_file_is_a_fault(read_csv):
+    assert rows_of(read_csv(LOCATIONS, "cid,cntry")) == []
+    with pytest.raises(MalformedExtractError):
+        read_csv(LOCATIONS, "")
+
+
+def test_an_extract_may_lie_in_subfolders(spark, tmp_path):
+    source = CsvSource(spark, str(tmp_path))
+    for name in ("north", "south/east"):
+        write_extract(source_frame(spark, LOCATIONS, [{"cid": name}]), f"{source.path(LOCATIONS)}/{name}")
+    assert_same_rows(source.read(LOCATIONS), [("north", None), ("south/east", None)])
+
+
 def test_the_limit_on_text_is_optional_and_counts_code_points(read_csv):
     text = "cid,cntry\nK1,😀😀😀\n"
     assert rows_of(read_csv(LOCATIONS, text, max_text_length=3)) == [("K1", "😀😀😀")]

@@ -4,8 +4,9 @@ from datetime import date
 
 import pytest
 
+from tallyhouse.definitions import SqlDefinitions
 from tallyhouse.plans import keys, merges
-from tallyhouse.plans.loads import load_silver
+from tallyhouse.plans.loads import load_bronze, load_silver
 from tallyhouse.plans.silver import clean_products
 from tallyhouse.plans.snapshot import SNAPSHOT_DATE
 from tallyhouse.schemas import (
@@ -20,7 +21,7 @@ from tallyhouse.schemas import (
 )
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.tables import literal_table
-from tests.support import assert_same_rows, rows_of, source_frame
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, source_frame
 
 
 def merge_delta(warehouse, snapshot, table: str) -> None:
@@ -93,6 +94,16 @@ def test_a_later_product_merge_builds_on_the_earlier_ones(spark, warehouse):
     assert_same_rows(stored(warehouse, PRODUCTS), rebuilt)
 
 
+def test_products_merge_only_against_the_bronze_that_silver_came_from(warehouse, odd, odd_dir):
+    load_bronze(warehouse, odd.raw)
+    load_silver(warehouse, SNAPSHOT_DATE, tables=[PRODUCTS])
+    merges.merge_products(warehouse, odd.raw(PRODUCT_DELTA))
+    assert_matches_sql(stored(warehouse, PRODUCTS), odd_dir, SqlDefinitions().statement("silver_products_merge"))
+    load_bronze(warehouse, lambda table: odd.raw(table).limit(1))
+    with pytest.raises(ValueError, match="load silver again"):
+        merges.merge_products(warehouse, odd.raw(PRODUCT_DELTA))
+
+
 def test_an_order_that_moves_restates_both_months_and_rewrites_neither_other(spark, warehouse):
     before = [("A", 20250110, 10, 1), ("B", 20250210, 20, 1), ("B", 20250210, 20, 1), ("C", 20250310, 30, 2)]
     load(warehouse, SALES, order_lines(spark, *before, ("B", 0, 1, 1), (None, 0, 2, 2)))

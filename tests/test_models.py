@@ -148,7 +148,7 @@ def test_rules_come_before_best_sellers_and_later_orders_are_ignored(spark):
     lines = [(f"O{buyer}", item, buyer, date(2024, 5, 5)) for buyer, items in baskets for item in items]
     lines += [(f"L{buyer}", item, buyer, CUTOFF) for buyer in range(9) for item in "axy"]
     sales = literal_table(spark, lines, "sls_ord_num string, sls_prd_key string, sls_cust_id bigint, sls_order_dt date")
-    recommended = recommend_products(sales, CUTOFF, n=2).where("customer_id IN (1, 3, 4)")
+    recommended = recommend_products(sales, CUTOFF, n=2, min_orders=2).where("customer_id IN (1, 3, 4)")
     assert_same_rows(recommended, [(1, 1, "z"), (1, 2, "y"), (3, 1, "b"), (3, 2, "z"), (4, 1, "a"), (4, 2, "b")])
 
 

@@ -12,7 +12,7 @@ from tallyhouse import cli
 from tallyhouse.definitions import SqlDefinitions
 from tallyhouse.plans.audit import Step
 from tallyhouse.plans.loads import load_bronze, load_silver
-from tallyhouse.plans.refresh import published_tables, refresh
+from tallyhouse.plans.refresh import check_warehouse, published_tables, refresh
 from tallyhouse.plans.silver import blocks_strict_load
 from tallyhouse.plans.snapshot import SNAPSHOT_DATE
 from tallyhouse.plans.warehouse import Warehouse
@@ -102,6 +102,7 @@ def test_a_stopped_run_resumes_and_a_finished_one_starts_anew(warehouse, source,
     for table in GOLD_TABLES:
         assert_same_rows(warehouse.gold.read(table), loaded.gold.read(table))
 
+    check_warehouse(warehouse, SNAPSHOT_DATE)
     assert refresh(warehouse, source.folder, SNAPSHOT_DATE).run_id != resumed.run_id
     totals = ["layer", "table_name", "attempt", "row_count", "total_sales"]
     assert_same_rows(published_tables(warehouse).select(totals), published_tables(loaded).select(totals))
