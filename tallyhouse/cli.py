@@ -5,24 +5,37 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.catalogue import all_queries
 from tallyhouse.plans import merges
+from tallyhouse.plans.deliveries import load_deliveries
 from tallyhouse.plans.loads import publish_gold
 from tallyhouse.plans.refresh import check_warehouse, refresh
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.schemas import CUSTOMERS, EXTRACTS, PRODUCTS, SALES
+from tallyhouse.schemas import CUSTOMERS, EXTRACT_LINES, EXTRACTS, PRODUCTS, SALES, SOURCE_TABLES
 from tallyhouse.session import build_session
 from tallyhouse.sources.extracts import CsvSource
+from tallyhouse.streaming import ingest, jobs
+from tallyhouse.streaming.arrivals import read_arrivals
 
+# For each merge and stream, the source table whose rows it takes, and its job.
 _MERGES = {
     "customers": (CUSTOMERS, merges.upsert_customers),
     "products": (PRODUCTS, merges.merge_products),
     "orders": (SALES, merges.merge_orders),
 }
+_STREAMS = {
+    "lines": (EXTRACT_LINES, ingest.ingest_lines),
+    "facts": (SALES, jobs.append_facts),
+    "months": (SALES, jobs.track_sales_by_month),
+    "customers": (CUSTOMERS, jobs.track_latest_customers),
+    "segments": (SALES, jobs.track_customer_segments),
+    "orders": (SALES, jobs.track_order_totals),
+}
 
 # A command does its work and may return an exit status.
 Command = Callable[[SparkSession, argparse.Namespace], int | None]
@@ -32,20 +45,32 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, options.root, options.catalog_prefix)
 
 
-def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
+def _present(rows: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         rows.write.parquet(options.output)
     else:
         rows.show(options.show, truncate=False)
 
 
+def _exit_status(outcomes: DataFrame, *failures: str) -> int:
+    return 0 if outcomes.where(F.col("status").isin(*failures)).isEmpty() else 1
+
+
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load all layers from CSV extracts and run the checks. Repeating a run that stopped resumes it."""
     warehouse = _warehouse(spark, options)
     source = CsvSource(spark, options.source, dict(options.file), options.max_text_length)
     run = refresh(warehouse, source, options.as_of, options.strict)
     steps = warehouse.audit.read(run.run_id).orderBy("started_at")
-    _deliver(steps.select("attempt", "layer", "table_name", "status", "row_count", "total_sales", "seconds"), options)
+    _present(steps.select("attempt", "layer", "table_name", "status", "row_count", "total_sales", "seconds"), options)
+
+
+def _deliver(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Load full deliveries of CSV lines into bronze, oldest first. The exit status is 1 if any was broken."""
+    lines = spark.read.schema(SOURCE_TABLES[EXTRACT_LINES]).parquet(options.lines)
+    outcomes = load_deliveries(_warehouse(spark, options), lines)
+    _present(outcomes, options)
+    return _exit_status(outcomes, "failed")
 
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -54,6 +79,16 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
     merge(_warehouse(spark, options), spark.read.schema(EXTRACTS[table]).parquet(options.delta))
 
 
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep the tables in <root>/streams/<kind> current from Parquet files as they land."""
+    warehouse, (table, start) = _warehouse(spark, options), _STREAMS[options.kind]
+    if start is jobs.append_facts:
+        star = warehouse.star()
+        start = partial(start, products=star.dim_products, customers=star.dim_customers)
+    arrivals = read_arrivals(spark, options.landing, table)
+    start(arrivals, layer=warehouse.stream_area(options.kind), interval=options.interval).awaitTermination()
+
+
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild the gold layer from silver, as is needed after merges."""
     publish_gold(_warehouse(spark, options), options.as_of)
@@ -62,28 +97,29 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
 def _check(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run the quality checks. The exit status is 1 if any has findings or could not run."""
     verdicts = check_warehouse(_warehouse(spark, options), options.as_of)
-    _deliver(verdicts, options)
-    return 0 if verdicts.where(F.col("status").isin("fail", "error")).isEmpty() else 1
+    _present(verdicts, options)
+    return _exit_status(verdicts, "fail", "error")
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run Spark SQL on the databases bronze, silver and gold."""
     for layer in _warehouse(spark, options).layers:
         layer.register_views()
-    _deliver(spark.sql(options.statement), options)
+    _present(spark.sql(options.statement), options)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a named query on a warehouse, or on a folder of raw Parquet tables."""
     query = all_queries()[options.name]
     dated = {"as_of": options.as_of} if "as_of" in inspect.signature(query).parameters else {}
-    _deliver(query(spark, options.root, **dated), options)
+    _present(query(spark, options.root, **dated), options)
 
 
 def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
     """List the folders of superseded and failed loads, for a retention job. Nothing is deleted."""
     warehouse = _warehouse(spark, options)
-    for layer in (*warehouse.layers, warehouse.checks):
+    streams = [warehouse.stream_area(kind) for kind in _STREAMS]
+    for layer in (*warehouse.layers, warehouse.checks, *streams):
         for folder in layer.unused_folders():
             print(folder)
 
@@ -110,7 +146,7 @@ def build_parser() -> argparse.ArgumentParser:
         sub.add_argument("--catalog-prefix", default="", help="text to put before the three database names")
         if command in (_refresh, _publish, _check, _query):
             sub.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="default: today")
-        if command in (_refresh, _check, _sql, _query):
+        if command in (_refresh, _deliver, _check, _sql, _query):
             sub.add_argument("--output", help="write the whole result to this new Parquet folder")
             sub.add_argument("--show", type=int, default=50, metavar="ROWS", help="or print this many rows of it")
         return sub
@@ -123,10 +159,17 @@ def build_parser() -> argparse.ArgumentParser:
     load.add_argument("--strict", action="store_true", help="fail on a cost or date that cannot be converted")
     load.add_argument("--max-text-length", type=int, metavar="N", help="fail on text longer than this")
 
+    add("deliver", _deliver).add_argument("lines", help="Parquet with one row per line of the delivered files")
+
     merge = add("merge", _merge)
     merge.add_argument("kind", choices=_MERGES)
     merge.add_argument("delta", help="a Parquet file or folder with the columns of the extract")
 
+    stream = add("stream", _stream)
+    stream.add_argument("kind", choices=_STREAMS)
+    stream.add_argument("landing", help="the folder in which raw rows arrive")
+    stream.add_argument("--interval", help="keep running, with a batch every so often, such as '5 minutes'")
+
     add("publish", _publish)
     add("check", _check)
     add("unused", _unused)

@@ -72,9 +72,13 @@ class Warehouse:
         return self.bronze, self.silver, self.gold
 
     def area(self, name: str) -> Layer:
-        """Further tables kept beside the layers, such as check results or a stream's output."""
+        """Further tables kept beside the layers, such as check results."""
         return Layer(self.spark, f"{self.root}/{name}")
 
+    def stream_area(self, name: str) -> Layer:
+        """The tables and the checkpoint of one streaming job."""
+        return self.area(f"streams/{name}")
+
     def star(self, years: Iterable[int] | None = None) -> Star:
         """The published star schema, all from one load. With ``years``, only those years' sales are read."""
         read = self.gold.current().read

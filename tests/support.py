@@ -87,4 +87,8 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, statement: str) -> None
     """Compare a result's column names, types and rows with DuckDB's for a statement."""
     expected = run_sql(data_dir, statement)
     assert actual.schema.simpleString() == from_arrow_schema(expected.schema).simpleString(), expected.schema
-    assert_same_rows(actual, _tuples(expected))
+    try:
+        assert_same_rows(actual, _tuples(expected))
+    except AssertionError as mismatch:
+        mismatch.add_note(f"on the tables in {data_dir}")
+        raise

@@ -6,6 +6,7 @@ from functools import cache
 import pytest
 
 from tallyhouse.catalogue import all_queries
+from tallyhouse.concurrency import map_concurrently
 from tallyhouse.definitions import SqlDefinitions
 from tallyhouse.plans.snapshot import Snapshot
 from tests.support import assert_matches_sql, plan_of, rows_of, sql_rows
@@ -26,13 +27,21 @@ def one_star_per_folder():
         yield
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in DEFINITIONS])
-def test_query_matches_its_definition(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    result = QUERIES[name](spark, data_dir)
-    assert_matches_sql(result, data_dir, DEFINITIONS.statement(name))
-    assert not UNSCALABLE_STEP.search(plan_of(result))
+def test_query_matches_its_definition(spark, name, sample_dir, odd_dir, empty_dir):
+    def compare(data_dir: str) -> None:
+        result = QUERIES[name](spark, data_dir)
+        assert_matches_sql(result, data_dir, DEFINITIONS.statement(name))
+        assert not UNSCALABLE_STEP.search(plan_of(result))
+
+    # Small tables leave most cores idle, so the folders run side by side unless they would share catalog names.
+    map_concurrently(spark, compare, [sample_dir, odd_dir, empty_dir], limit=1 if name == "gold_publish" else 3)
+
+
+def test_unscalable_steps_are_recognised(spark):
+    numbers = spark.range(9)
+    assert UNSCALABLE_STEP.search(plan_of(numbers.selectExpr("row_number() OVER (ORDER BY -id)")))
+    assert not UNSCALABLE_STEP.search(plan_of(numbers.selectExpr("row_number() OVER (PARTITION BY -id ORDER BY id)")))
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in DEFINITIONS])

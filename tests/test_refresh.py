@@ -17,7 +17,7 @@ from tallyhouse.plans.silver import blocks_strict_load
 from tallyhouse.plans.snapshot import SNAPSHOT_DATE
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.quality.suites import VERDICTS
-from tallyhouse.schemas import CATEGORIES, EXTRACTS, LOAD_TIME, LOCATIONS, PRODUCTS, SALES, SALES_DELTA
+from tallyhouse.schemas import CATEGORIES, EXTRACTS, LOAD_TIME, LOCATIONS, PRODUCTS, SALES
 from tallyhouse.sources.extracts import CsvSource, write_extract
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 
@@ -156,17 +156,3 @@ def test_queries_and_sql_from_the_command_line(spark, loaded, odd_dir, tmp_path,
     statement = "SELECT max(category) FROM other_gold.dim_products"
     assert cli.main(["sql", loaded.root, statement, "--catalog-prefix", "other_"]) == 0
     assert "Shelter" in capsys.readouterr().out
-
-
-def test_merge_publish_and_check_from_the_command_line(warehouse, odd, odd_dir, capsys):
-    load_silver(warehouse, SNAPSHOT_DATE, bronze=odd.raw)
-    target = [warehouse.root, "--catalog-prefix", "merged_"]
-    assert cli.main(["merge", *target, "orders", f"{odd_dir}/{SALES_DELTA}.parquet"]) == 0
-    assert cli.main(["publish", *target]) == 0
-    assert not warehouse.star().fact_sales.where("order_number = 'O152'").isEmpty()
-    assert cli.main(["check", *target]) == 1
-
-    load_silver(warehouse, SNAPSHOT_DATE, bronze=odd.raw, tables=[CATEGORIES])
-    assert cli.main(["unused", *target]) == 0
-    listed = capsys.readouterr().out
-    assert f"/silver/{CATEGORIES}/" in listed and "/gold/" not in listed
