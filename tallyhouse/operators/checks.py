@@ -13,7 +13,7 @@ from tallyhouse.functions.logic import all_of, any_of
 from tallyhouse.functions.text import is_padded
 from tallyhouse.operators.joins import lookup, union_labelled
 from tallyhouse.operators.ordering import ascending
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize_measured
 
 
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -67,7 +67,7 @@ def _dangling_keys(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> Data
     """The distinct non-null (key, value) pairs of the fact that are missing from their dimension."""
     used = fact.unpivot([], list(dimensions), "key", "value").dropna().distinct()
     known = union_labelled({key: rows.select(F.col(key).alias("value")) for key, rows in dimensions.items()}, "key")
-    return materialize(used.join(known, ["key", "value"], "left_anti"))
+    return used.join(known, ["key", "value"], "left_anti")
 
 
 def orphans(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
@@ -77,12 +77,14 @@ def orphans(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     distinct keys alone. They are normally few or none, so the fact is then filtered without a shuffle,
     and only the orphans meet the dimensions.
     """
-    dangling, probed = _dangling_keys(fact, dimensions), fact
-    for key in dimensions:
-        own = dangling.where(F.col("key") == key).withColumnRenamed("key", f"_{key}_dangles")
-        probed = lookup(probed, own, key, [f"_{key}_dangles"], right_on="value")
-    is_orphan = any_of(F.isnull(key) | F.isnotnull(f"_{key}_dangles") for key in dimensions)
-    found = probed.where(is_orphan).select(*fact.columns)
+    dangling, affected_keys = materialize_measured(_dangling_keys(fact, dimensions), F.collect_set("key"))
+    probed, misses = fact, [F.isnull(key) for key in dimensions]
+    for key in affected_keys:
+        flag = f"_{key}_dangles"
+        own = dangling.where(F.col("key") == key).withColumnRenamed("key", flag)
+        probed = lookup(probed, own, key, [flag], right_on="value")
+        misses.append(F.isnotnull(flag))
+    found = probed.where(any_of(misses)).select(*fact.columns)
     for key, dimension in dimensions.items():
         attributes = [column for column in dimension.columns if column != key]
         found = lookup(found, dimension, key, attributes).select(*found.columns, *attributes)

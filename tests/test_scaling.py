@@ -9,6 +9,7 @@ from tallyhouse.analytics import queries as analytics
 from tallyhouse.plans import gold, silver
 from tallyhouse.plans.loads import load_silver, publish_gold
 from tallyhouse.plans.snapshot import SNAPSHOT_DATE
+from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.quality import queries as quality
 from tallyhouse.schemas import CUSTOMERS, DEMOGRAPHICS, EXTRACTS, LOCATIONS, PRODUCTS, SALES
 from tallyhouse.sources.scratch import materialize
@@ -64,14 +65,27 @@ def test_a_check_reads_only_its_columns_and_filters_in_the_scan(spark, odd_dir):
     assert re.search(r"PushedFilters: \[.*LessThan\(sls_due_dt", plan)
 
 
-def test_analyses_of_a_published_warehouse_read_the_stored_fact(spark, warehouse, odd, odd_dir):
+@pytest.fixture(scope="module")
+def published(spark, odd) -> Warehouse:
+    warehouse = Warehouse.temporary(spark)
     load_silver(warehouse, SNAPSHOT_DATE, bronze=odd.raw)
     publish_gold(warehouse, SNAPSHOT_DATE)
-    trend = analytics.sales_by_month(spark, warehouse.root)
+    return warehouse
+
+
+def test_analyses_of_a_published_warehouse_read_the_stored_fact(spark, published, odd_dir):
+    trend = analytics.sales_by_month(spark, published.root)
     plan = plan_of(trend)
     assert "Join" not in plan and "order_number" not in plan
     assert rows_of(trend) == rows_of(analytics.sales_by_month(spark, odd_dir))
 
-    one_year = warehouse.star(years=[2024]).fact_sales
+
+def test_orphans_are_picked_out_in_the_scan_when_no_key_dangles(spark, published):
+    plan = plan_of(quality.fact_orphans(spark, published.root))
+    assert "PushedFilters: [Or(IsNull(customer_key),IsNull(product_key))]" in plan
+
+
+def test_one_year_of_the_fact_is_read_without_the_others(published):
+    one_year = published.star(years=[2024]).fact_sales
     assert all("/year=2024/" in file for file in one_year.inputFiles())
-    assert_same_rows(one_year, warehouse.star().fact_sales.where("year(order_date) = 2024"))
+    assert_same_rows(one_year, published.star().fact_sales.where("year(order_date) = 2024"))
