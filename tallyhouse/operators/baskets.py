@@ -3,7 +3,7 @@
 Pairing up a basket costs the square of its size, and one runaway basket can hold most of the catalogue.
 Prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006) avoids that without changing any count: a pair
 that shares ``n`` baskets still meets in the smallest of them when each item sits out its ``n - 1``
-largest. So large baskets only confirm pairs that were found elsewhere, as far as that is exact.
+largest. So a runaway basket only confirms pairs that were found elsewhere.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -30,22 +30,17 @@ def _meetings_by_block(members: DataFrame, block_size: int) -> DataFrame:
     blocks = F.ceil(F.col("size") / block_size)
     in_own_block = members.select(*_MEMBER, F.pmod(F.xxhash64("item"), blocks).alias("block"))
     in_every_block = members.select(*_MEMBER, F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"))
-    return _meetings(in_own_block, in_every_block, ["basket", "block"])
+    # Naming the number of partitions keeps Spark from merging them again for looking small.
+    tasks, on = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions")), ["basket", "block"]
+    return _meetings(in_own_block.repartition(tasks, *on), in_every_block.repartition(tasks, *on), on)
 
 
-def _candidate_occurrences(members: DataFrame, min_baskets: int, block_size: int) -> DataFrame:
-    """All (basket, first, second) rows of a set of pairs that includes every pair with ``min_baskets``."""
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    large, large_count = materialize_measured(sizes.where(F.col("size") > block_size), F.count("*"))
-    if not large_count:
-        return _meetings(members, members, ["basket"])
-
-    in_small = forget_partitioning(members.join(large, "basket", "left_anti"), "basket")
-    in_large = materialize(members.join(large, "basket"))
+def _with_largest_resting(meetings: DataFrame, in_large: DataFrame, rests: int, block_size: int) -> DataFrame:
+    """Extend the ``meetings`` in small baskets to the large ones, of which each item sits out its ``rests`` largest."""
     place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "basket"))
-    resting = materialize(in_large.withColumn("place", place).where(F.col("place") < min_baskets).select(*_MEMBER))
+    resting = materialize(in_large.withColumn("place", place).where(F.col("place") <= rests).select(*_MEMBER))
     active = in_large.join(resting, _MEMBER, "left_anti")
-    found = materialize(_meetings(in_small, in_small, ["basket"]).union(_meetings_by_block(active, block_size)))
+    found = materialize(meetings.union(_meetings_by_block(active, block_size)))
     candidates = materialize(found.select("first", "second").distinct())
 
     def confirmed(absentee: str, partner: str, partners: DataFrame) -> DataFrame:
@@ -56,6 +51,23 @@ def _candidate_occurrences(members: DataFrame, min_baskets: int, block_size: int
     return union_all([found, confirmed("first", "second", in_large), confirmed("second", "first", active)])
 
 
+def _candidate_occurrences(members: DataFrame, min_baskets: int, block_size: int) -> DataFrame:
+    """All (basket, first, second) rows of a set of pairs that includes every pair with ``min_baskets``."""
+    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
+    largest, total_work = sizes.agg(F.max("size"), F.sum(F.pow("size", 2))).first()
+    if (largest or 0) <= block_size:
+        return _meetings(members, members, ["basket"])
+
+    large = materialize(sizes.where(F.col("size") > block_size))
+    in_small = forget_partitioning(members.join(large, "basket", "left_anti"), "basket")
+    in_large = materialize(members.join(large, "basket"))
+    meetings, rests = _meetings(in_small, in_small, ["basket"]), min_baskets - 1
+    # Confirming pairs takes further passes over them, which pays only if the resting baskets dominate the work.
+    if rests * largest**2 > total_work / 2:
+        return _with_largest_resting(meetings, in_large, rests, block_size)
+    return meetings.union(_meetings_by_block(in_large, block_size))
+
+
 def frequent_pairs(members: DataFrame, min_baskets: int, block_size: int = BLOCK_SIZE) -> DataFrame:
     """The pairs ``first`` < ``second`` that share at least ``min_baskets``, with their number of ``baskets``."""
     occurrences = _candidate_occurrences(members, min_baskets, block_size)

@@ -28,7 +28,7 @@ def frequent_subsets(sizes: range, min_baskets: int) -> list[tuple[tuple, int]]:
     return [(subset, count) for subset, count in counts.items() if count >= min_baskets]
 
 
-@pytest.mark.parametrize(("min_baskets", "block_size"), [(3, 100), (3, 5), (4, 2), (1, 3)])
+@pytest.mark.parametrize(("min_baskets", "block_size"), [(3, 100), (3, 5), (4, 2), (2, 3), (1, 3)])
 def test_pair_counts_are_exact_however_baskets_are_split(members, min_baskets, block_size):
     expected = [(*pair, count) for pair, count in frequent_subsets(range(2, 3), min_baskets)]
     assert_same_rows(frequent_pairs(members, min_baskets, block_size), expected)
