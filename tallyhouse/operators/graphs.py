@@ -5,7 +5,7 @@ from itertools import cycle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.scratch import materialize, materialize_measured
+from tallyhouse.sources.scratch import materialize, materialize_measured, release
 
 # The number of slices over which a node's edges are spread when its smallest neighbour is sought.
 _SLICES = 256
@@ -49,16 +49,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     SoCC 2014) alternate until neither moves an edge. They shorten long chains quickly and add no edges.
     """
     ends = F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("neighbour")
-    edges = materialize(edges.select(*ends).where(F.col("node") != F.col("neighbour")).distinct())
+    stored = materialize(edges.select(*ends).where(F.col("node") != F.col("neighbour")).distinct())
     idle_steps = 0
     for step in cycle((_large_star, _small_star)):
-        relinked = step(edges).toDF("node", "neighbour", "moved")
+        previous = stored
+        relinked = step(previous.select("node", "neighbour")).toDF("node", "neighbour", "moved")
         merged = relinked.groupBy("node", "neighbour").agg(F.bool_or("moved").alias("moved"))
         stored, moved = materialize_measured(merged, F.count_if("moved"))
-        edges = stored.drop("moved")
+        release(previous)
         idle_steps = 0 if moved else idle_steps + 1
         if idle_steps == 2:
-            return edges.toDF("node", "component")
+            return stored.select("node", F.col("neighbour").alias("component"))
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float, edges_per_slice: int = _EDGES_PER_SLICE) -> DataFrame:
@@ -67,7 +68,8 @@ def page_rank(edges: DataFrame, iterations: int, damping: float, edges_per_slice
     ``edges`` has two end columns, then a positive ``weight``. A hub's edges are cut into slices and its
     score is copied to each, so no task has to weigh them all.
     """
-    arcs = _both_directions(materialize(edges))
+    stored_edges = materialize(edges)
+    arcs = _both_directions(stored_edges)
     degrees = arcs.groupBy("node").agg(F.count("*").alias("neighbours"), F.sum("weight").alias("total_weight"))
     nodes, node_count = materialize_measured(degrees, F.count("*"))
     even_share = 1 / max(node_count, 1)
@@ -81,12 +83,16 @@ def page_rank(edges: DataFrame, iterations: int, damping: float, edges_per_slice
     )
     # Each link carries its target's degree, which saves joining the node table in every iteration.
     links = materialize(outgoing.join(nodes.select("node", "neighbours"), "node"))
+    release(stored_edges)
 
     offer = F.col("node").alias("source"), F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"), "score"
     new_score = ((1 - damping) * even_share + damping * F.sum(F.col("score") * F.col("share"))).alias("score")
     scores = nodes.select("node", "neighbours", F.lit(even_share).alias("score"))
+    saved = nodes
     for iteration in range(iterations):
         if iteration and iteration % _ITERATIONS_PER_SAVE == 0:
             scores = materialize(scores)
+            release(saved)
+            saved = scores
         scores = links.join(scores.select(*offer), ["source", "slice"]).groupBy("node", "neighbours").agg(new_score)
     return scores

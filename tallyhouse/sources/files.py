@@ -21,6 +21,10 @@ class Folder:
         """Create the folder if it is absent."""
         self._fs.mkdirs(self._hadoop_path(self.path))
 
+    def has(self, name: str) -> bool:
+        """Whether a file or folder exists."""
+        return self._fs.exists(self._locate(name))
+
     def names(self, pattern: str) -> list[str]:
         """The files and folders that match a glob pattern, sorted."""
         return [self._relative_name(status) for status in self._fs.globStatus(self._locate(pattern)) or ()]
@@ -42,21 +46,39 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        """Create a UTF-8 file, as :meth:`create_file` does."""
+        self.create_file(name, text.encode())
+
+    def create_file(self, name: str, contents: bytes) -> None:
         """Create a file that readers see whole or not at all. An existing file is never replaced."""
         target = self._locate(name)
         draft = self._hadoop_path(target.getParent(), f"_draft-{uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(contents)
         finally:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             self._fs.delete(draft, False)
             raise FileExistsError(f"{self.path}/{name}")
 
-    def create_temporary(self, prefix: str) -> str:
-        """Create a subfolder with a new name, to be removed when the application ends, and return its path."""
-        subfolder = self._locate(f"{prefix}-{uuid4().hex}")
-        self._fs.mkdirs(subfolder)
-        self._fs.deleteOnExit(subfolder)
-        return subfolder.toString()
+
+class TemporaryFolder(Folder):
+    """A new folder with a name of its own below ``parent``, which is removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent}/{prefix}-{uuid4().hex}")
+        self.create()
+        self._fs.deleteOnExit(self._hadoop_path(self.path))
+        self._issued: set[str] = set()
+
+    def new_path(self, label: str) -> str:
+        """A path in this folder that has not been used."""
+        path = f"{self.path}/{label}-{uuid4().hex}"
+        self._issued.add(path)
+        return path
+
+    def free(self, path: str) -> None:
+        """Remove what was written to a :meth:`new_path` ahead of time. Any other path raises ``KeyError``."""
+        self._issued.remove(path)
+        self._fs.delete(self._hadoop_path(path), True)

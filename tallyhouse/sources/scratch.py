@@ -4,12 +4,14 @@ import tempfile
 from collections.abc import Sequence
 from functools import cache
 from typing import Any
-from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tallyhouse.session import is_local
-from tallyhouse.sources.files import Folder
+from tallyhouse.sources.files import TemporaryFolder
+
+_TABLES: WeakKeyDictionary[DataFrame, tuple[TemporaryFolder, str]] = WeakKeyDictionary()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -22,13 +24,13 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 @cache
-def _own_folder(spark: SparkSession, shared_folder: str) -> str:
-    return Folder(spark, shared_folder).create_temporary("tallyhouse")
+def _own_folder(spark: SparkSession, shared_folder: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, shared_folder, "tallyhouse")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path below ``spark.checkpoint.dir``. What is written there lasts as long as the application."""
-    return f"{_own_folder(spark, _shared_folder(spark))}/{label}-{uuid4().hex}"
+    return _own_folder(spark, _shared_folder(spark)).new_path(label)
 
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -38,9 +40,12 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     the choice between a broadcast and a shuffle is made before the other side of a join has moved.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, "table")
+    folder = _own_folder(spark, _shared_folder(spark))
+    path = folder.new_path("table")
     rows.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _TABLES[table] = folder, path
+    return table
 
 
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
@@ -48,3 +53,10 @@ def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, A
     observation = Observation()
     stored = materialize(rows.observe(observation, measure.alias("measure")))
     return stored, observation.get["measure"]
+
+
+def release(*tables: DataFrame) -> None:
+    """Free tables that :func:`materialize` returned, once nothing that is still to run reads them."""
+    for table in tables:
+        folder, path = _TABLES.pop(table)
+        folder.free(path)
