@@ -1,16 +1,23 @@
 """Lookups, membership tests and unions.
 
-No join here is hinted. Spark broadcasts a side that is under its size threshold; beyond that it shuffles
-both sides, and adaptive execution splits the left partitions that a hot or null key inflates.
+Spark broadcasts a side that is under its size threshold; beyond that it shuffles both sides, and adaptive
+execution splits the left partitions that a hot or null key inflates. Two joins here salt keys themselves, for
+the cases that this misses.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.logic import all_of
+from tallyhouse.session import shuffle_tasks
+from tallyhouse.sources.scratch import materialize, materialize_measured
+
+# A hot key is cut into slices of this fraction of a task's fair share, since several may hash to one task.
+_SLICES_PER_TASK = 4
+_MIN_SLICE_ROWS = 100
 
 
 def lookup(
@@ -23,6 +30,50 @@ def lookup(
     return left.join(right.select(F.col(right_on or on).alias(on), *columns), on, "left")
 
 
+def _is_broadcast(rows: DataFrame) -> bool:
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
+def _hot_keys(rows: DataFrame, key: str) -> tuple[DataFrame, int]:
+    """The keys that need several ``_slices``, and their number, which is below ``_SLICES_PER_TASK`` per task."""
+    share = rows.count() // (shuffle_tasks(rows.sparkSession) * _SLICES_PER_TASK) + 1
+    slices = rows.groupBy(key).agg(F.ceil(F.count("*") / max(share, _MIN_SLICE_ROWS)).alias("_slices"))
+    return materialize_measured(slices.where(F.col("_slices") > 1), F.count("*"))
+
+
+def lookup_all(left: DataFrame, right: DataFrame, on: str, columns: Sequence[str], right_on: str) -> DataFrame:
+    """A :func:`lookup` in a stored table, or a projection of one, in which a key may fill any share of the rows.
+
+    Spark never splits the right side of a left join. So the rows of a hot key are dealt to slices, and only that
+    key's left rows are copied to each. Without a hot key, or without a shuffle, this is a plain lookup.
+    """
+    matches = right.select(F.col(right_on).alias(on), *columns).where(F.isnotnull(on))
+    hot, hot_count = (None, 0) if _is_broadcast(matches) else _hot_keys(matches, on)
+    if not hot_count:
+        return lookup(left, matches, on, columns)
+    slices = F.coalesce("_slices", F.lit(1))
+    turn = F.pmod(F.xxhash64(F.monotonically_increasing_id()), slices).alias("_slice")
+    dealt = matches.join(F.broadcast(hot), on, "left").select(on, turn, *columns, F.lit(True).alias("_matched"))
+    copied = left.join(F.broadcast(hot), on, "left").withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    joined = copied.join(dealt, [on, "_slice"], "left").where(F.col("_matched") | F.isnull("_slices"))
+    return joined.drop("_slice", "_slices", "_matched")
+
+
+def join_salted(rows: DataFrame, per_key: DataFrame, key: str, salt: Column) -> DataFrame:
+    """Join ``rows`` to the one row of ``per_key`` that has their ``key``, null included, spread by a hash of ``salt``.
+
+    Spark recognises a hot key by its bytes, and so overlooks one whose narrow rows compress to almost nothing.
+    Here each row of ``per_key`` is copied to the slices that its key really uses, so a rare key costs no copy.
+    """
+    slices = shuffle_tasks(rows.sparkSession) * _SLICES_PER_TASK
+    sliced = rows.withColumn("_slice", F.pmod(F.xxhash64(salt), F.lit(slices)))
+    used = sliced.select(key, "_slice").distinct().toDF("_used_key", "_used_slice")
+    same_key = F.col(key).eqNullSafe(F.col("_used_key"))
+    copies = materialize(used.join(per_key, same_key).drop(key))
+    return sliced.join(copies, same_key & (F.col("_slice") == F.col("_used_slice"))).drop("_slice", *used.columns)
+
+
 def forget_partitioning(rows: DataFrame, key: str) -> DataFrame:
     """Return the same rows, but hide from Spark that they are partitioned by ``key``.
 

@@ -42,6 +42,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, and then leave the session as it was."""

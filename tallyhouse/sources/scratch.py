@@ -1,7 +1,9 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
 from weakref import WeakKeyDictionary
@@ -12,6 +14,7 @@ from tallyhouse.session import is_local
 from tallyhouse.sources.files import TemporaryFolder
 
 _TABLES: WeakKeyDictionary[DataFrame, tuple[TemporaryFolder, str]] = WeakKeyDictionary()
+_SCOPE: ContextVar[set[DataFrame]] = ContextVar("scratch_scope")
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -45,6 +48,7 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     rows.write.partitionBy(*partition_by).parquet(path)
     table = spark.read.schema(rows.schema).parquet(path)
     _TABLES[table] = folder, path
+    _SCOPE.get(set()).add(table)
     return table
 
 
@@ -60,3 +64,18 @@ def release(*tables: DataFrame) -> None:
     for table in tables:
         folder, path = _TABLES.pop(table)
         folder.free(path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[set[DataFrame]]:
+    """Release the tables that this thread materializes in the block, except those taken out of the given set.
+
+    Put it around building a result and writing it, so that a long-running application leaves nothing behind.
+    """
+    tables: set[DataFrame] = set()
+    token = _SCOPE.set(tables)
+    try:
+        yield tables
+    finally:
+        _SCOPE.reset(token)
+        release(*(table for table in tables if table in _TABLES))

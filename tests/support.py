@@ -10,6 +10,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from tallyhouse.schemas import SOURCE_TABLES
@@ -92,3 +93,8 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, statement: str) -> None
     except AssertionError as mismatch:
         mismatch.add_note(f"on the tables in {data_dir}")
         raise
+
+
+def task_loads(frame: DataFrame) -> list[int]:
+    """The number of rows that each task of a DataFrame's last stage produces, if any."""
+    return [count for _, count in rows_of(frame.groupBy(F.spark_partition_id()).count())]
