@@ -11,7 +11,7 @@ Items and texts are compared in lower case, with every run of other characters t
 import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cache, cached_property, partial, reduce
+from functools import cache, cached_property, partial
 
 import ahocorasick
 import numpy as np
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.corpus import document_key, whole_text, without_documents
 from tallyhouse.llm.edit_distance import Pattern, closest_substring
 from tallyhouse.llm.workers import map_texts
+from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.ordering import with_running_total
 from tallyhouse.sources.scratch import materialize
 
@@ -170,7 +171,7 @@ def find_leaks(
         found = map_texts(docs, partial(_leaks_in, matcher), _LEAKS)
         leaks.append(materialize(found.select("key", F.inline("result"))))
         matcher.destroy()
-    return reduce(DataFrame.union, leaks)
+    return union_all(leaks)
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import WORD, distinct_documents, document_key, unused_name, whole_text
+from tallyhouse.operators.joins import join_salted
 from tallyhouse.operators.ordering import ascending, number_rows, with_running_total
 from tallyhouse.sources.scratch import materialize
 
@@ -121,8 +122,7 @@ def plan_mix(
     scheduled = totals.join(_checked(schedules), F.col("source").eqNullSafe(F.col("scheduled")), "left")
     weighted = scheduled.withColumn("weights", F.coalesce("weights", F.array(F.lit(0.0), F.lit(0.0))))
     integrated = materialize(weighted.withColumn("integrals", _integrals(F.col("weights"))).drop("scheduled"))
-    sources = _with_targets(integrated, total_words, max_epochs).withColumnRenamed("source", "planned")
-    documents = queue.join(sources, F.col("source").eqNullSafe(F.col("planned")))
+    documents = join_salted(queue, _with_targets(integrated, total_words, max_epochs), "source", F.col("row"))
 
     epochs = documents.where(F.col("size") > 0).withColumn("epoch", F.explode(F.lit(list(range(max_epochs)))))
     demand = F.col("epoch") * F.col("source_size") + F.col("before") - F.col("source_start") + F.col("size") / 2

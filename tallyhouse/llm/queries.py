@@ -2,16 +2,58 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import decontamination, mixing, quality_rules, repeats, simhash, token_store
 from tallyhouse.llm.corpus import read_table
+from tallyhouse.llm.credentials import find_secrets
+from tallyhouse.llm.known_licences import common_licences
+from tallyhouse.llm.licences import scan_licences
+from tallyhouse.llm.url_rules import judge_urls
 from tallyhouse.sources.scratch import scratch_path
+from tallyhouse.sources.tables import literal_table
 
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 
+URL_RULES = (
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+)
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Name the known licences that every document is or states, with the strictest category among them."""
+    return scan_licences(read_table(spark, folder, "documents"), common_licences(spark))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page by the longest rule that fits its URL; without one, it is allowed."""
+    rules = literal_table(spark, URL_RULES, "verdict string, host string, path string")
+    return judge_urls(read_table(spark, folder, "pages"), rules, default="allow")
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """List every document's secrets as kind:start:end, and count them by kind and by whether they look live."""
+
+    def count(attribute: str, value: str) -> Column:
+        return F.size(F.filter("findings", lambda found: found[attribute] == value)).cast("bigint").alias(f"n_{value}")
+
+    def listed(findings: Column | str) -> Column:
+        return F.array_join(F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
+
+    return find_secrets(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        *(count("kind", kind) for kind in ("assign", "access", "hex")),
+        F.sha2(listed(F.filter("findings", lambda found: found["base"])), 256).alias("base_sha256"),
+        listed("findings").alias("spans"),
+        *(count("verdict", verdict) for verdict in ("live", "weak", "example")),
+    )
+
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Tell for every document whether it holds an item of the benchmark, with up to one edit in ten characters."""

@@ -30,6 +30,7 @@ from tallyhouse.llm.arrays import changes, lists_by, portions, ranges, scramble,
 from tallyhouse.llm.corpus import whole_text
 from tallyhouse.llm.run_index import END_OF_INDEXED, END_OF_STREAMED, RunLengthIndex
 from tallyhouse.llm.workers import ship_package
+from tallyhouse.session import shuffle_tasks
 
 # A long document is home to one family for every so many of its bytes.
 _SECTION_BYTES = 1 << 14
@@ -259,7 +260,7 @@ def remove_repeats(
     spark = docs.sparkSession
     ship_package(spark)
     (total_bytes,) = docs.agg(F.sum(F.octet_length("text"))).first()
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), (total_bytes or 0) // block_bytes + 1)
+    parts = max(shuffle_tasks(spark), (total_bytes or 0) // block_bytes + 1)
     steps = _Steps(min_bytes, parts, slice_size)
 
     def part(column: str) -> Column:

@@ -12,6 +12,7 @@ from tallyhouse.llm.corpus import distinct_documents, document_key, unused_name
 from tallyhouse.llm.trie_join import connecting_links
 from tallyhouse.llm.workers import map_texts
 from tallyhouse.operators.graphs import connected_components
+from tallyhouse.operators.joins import join_salted
 from tallyhouse.sources.scratch import materialize, release
 
 # The seed of Spark's own xxhash64, so that SQL can reproduce a shingle's hash.
@@ -66,12 +67,12 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     """
     fingerprints = _fingerprints(docs, shingle_words)
     components = _components(fingerprints, max_distance)
-    # Both joins are between stored tables, which is what lets adaptive execution split a huge group.
-    leaders = materialize(_leaders(components))
-    named = components.join(leaders, "component").select("fingerprint", F.col("leader.doc_id").alias("component_id"))
-    groups = materialize(named)
-    release(components, leaders)
-    return fingerprints.join(groups, "fingerprint").select("key.doc_id", "fingerprint", "component_id")
+    members = components.select("fingerprint", "component")
+    leaders = _leaders(components).select("component", F.col("leader.doc_id").alias("component_id"))
+    groups = join_salted(members, leaders, "component", F.col("fingerprint")).drop("component")
+    rows = join_salted(fingerprints, groups, "fingerprint", F.col("key"))
+    release(components)
+    return rows.select("key.doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:

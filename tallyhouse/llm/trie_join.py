@@ -10,7 +10,7 @@ levels keep far fewer pairs.
 """
 
 from collections.abc import Iterator
-from functools import cache, partial, reduce
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import portions
 from tallyhouse.llm.workers import ship_package
+from tallyhouse.operators.joins import union_all
+from tallyhouse.session import shuffle_tasks
 from tallyhouse.sources.scratch import materialize_measured
 from tallyhouse.sources.tables import literal_table
 
@@ -164,7 +166,6 @@ def connecting_links(fingerprints: DataFrame, max_distance: int, subtrie_size: i
         paths = _paths_below(paths, crowded)
 
     # The work lies in the pairs' contents and not in their bytes, so Spark must not merge these partitions.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spread = reduce(DataFrame.unionByName, small_pairs).repartition(tasks, "trie", "left", "right")
+    spread = union_all(small_pairs).repartition(shuffle_tasks(spark), "trie", "left", "right")
     walk = partial(_walk_subtries, max_distance=max_distance)
     return spread.select("trie", "left_paths", "right_paths").mapInArrow(walk, "fingerprint bigint, other bigint")
