@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.llm import decontamination, mixing, quality_rules, simhash
 from tallyhouse.llm.corpus import read_table
 from tallyhouse.llm.queries import store_and_verify
-from tallyhouse.sources.scratch import materialize, release
+from tallyhouse.sources.scratch import materialize, scratch_scope
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,7 +50,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``. Each result is stored as Parquet, which the next stage reads."""
     docs, earlier = read_table(spark, sf_dir, "documents"), ()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-        release(*earlier)
+        with scratch_scope() as finished_with:
+            finished_with.update(earlier)
+            docs = materialize(stage(spark, docs, sf_dir))
+            finished_with.remove(docs)
         earlier = (docs,)
     return docs
