@@ -43,8 +43,9 @@ _ANCHOR_LISTS = (
 )
 _HOME_LISTS = "block bigint, anchor array<bigint>, home array<bigint>, slices array<int>"
 
-# A row is a passage that still has to be judged or, if it has no text, the mark of a repeat.
-_PASSAGES = "family bigint, salted boolean, doc_id bigint, digest bigint, start int, end int, text binary"
+# A row is a passage that still has to be judged or, if it has no text, the mark of a repeat. The slices
+# of a salted family are numbered from 1. They share its name, so a window never lies in two families of one index.
+_PASSAGES = "family bigint, salt int, doc_id bigint, digest bigint, start int, end int, text binary"
 _RESULT = "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
@@ -54,12 +55,12 @@ def _flat(lists: pa.ChunkedArray) -> np.ndarray:
 
 
 def _passage_rows(
-    origins: pa.Table, family: np.ndarray, salted: np.ndarray, start: np.ndarray, end: np.ndarray, text: pa.Array
+    origins: pa.Table, family: np.ndarray, salt: np.ndarray, start: np.ndarray, end: np.ndarray, text: pa.Array
 ) -> pa.Table:
     return pa.table(
         {
             "family": family.view(np.int64),
-            "salted": salted,
+            "salt": salt.astype(np.int32),
             "doc_id": origins["doc_id"],
             "digest": origins["digest"],
             "start": start.astype(np.int32),
@@ -169,15 +170,15 @@ class _Steps:
         section, start, stop, entry = (column[entry >= 0] for column in (found.text, found.start, found.stop, entry))
 
         offsets, slices = sections["start"].to_numpy(), _flat(homes["slices"])[entry].astype(np.uint64)
-        salt = scramble(sections["digest"].to_numpy() ^ offsets)[section] % slices
-        family = scramble(scramble(_flat(homes["home"])[entry]) ^ (slices << 32 | salt))
+        salt = scramble(sections["digest"].to_numpy() ^ offsets)[section] % slices + (slices > 1)
+        family = scramble(scramble(_flat(homes["home"])[entry]) ^ slices)
 
         first, after = segments(changes(section, family) | (start != np.roll(stop, 1)))
         section, start, end = section[first], start[first], stop[after - 1] + self.window - 1
         bounds = zip(section.tolist(), start.tolist(), end.tolist(), strict=True)
         text = pa.array([texts[number][begin:finish] for number, begin, finish in bounds], pa.binary())
         start, end = offsets[section] + start, offsets[section] + end
-        return _passage_rows(sections.take(section), family[first], slices[first] > 1, start, end, text)
+        return _passage_rows(sections.take(section), family[first], salt[first], start, end, text)
 
     def mark_repeats(self, shard: pa.Table) -> pa.Table:
         """Turn passages into marks, and into single windows where a salted family leaves them open."""
@@ -204,11 +205,11 @@ class _Steps:
             origins = passages.select(["doc_id", "digest", "end"]).take(passage)
             shift = origins["end"].to_numpy() - ends[passage]
             family = origins["digest"].to_numpy() if family is None else family
-            return _passage_rows(origins, family, np.zeros(len(start), bool), start + shift, end + shift, text)
+            return _passage_rows(origins, family, np.zeros(len(start)), start + shift, end + shift, text)
 
         start, stop = true_runs(is_window & ~novel)
         marks = rows(start, stop + window - 1, pa.nulls(len(start)))
-        start = np.flatnonzero(novel & np.repeat(passages["salted"].to_numpy(), sizes))
+        start = np.flatnonzero(novel & np.repeat(passages["salt"].to_numpy() > 0, sizes))
         buffers = [None, pa.py_buffer(sliding_window_view(data, window)[start].tobytes())]
         text = pa.Array.from_buffers(pa.binary(window), len(start), buffers)
         return marks, rows(start, start + window, text, anchors.substring_hashes(data, start, window))
@@ -267,7 +268,7 @@ def remove_repeats(
         return F.pmod(column, F.lit(parts))
 
     def judged(passages: DataFrame) -> DataFrame:
-        shards = passages.withColumn("shard", part("family")).groupBy("shard")
+        shards = passages.withColumn("shard", (part("family") + F.col("salt")) % parts).groupBy("shard")
         return shards.applyInArrow(lambda shard: steps.mark_repeats(shard), _PASSAGES)
 
     blocks = docs.select(

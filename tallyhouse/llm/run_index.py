@@ -69,7 +69,8 @@ class RunLengthIndex:
         shift = np.cumsum(sizes) - sizes - first
         self._runs = np.column_stack([first, last, shift, suffixes[first], suffixes[last]]).astype(np.int32)
         thresholds = np.where(changes(run_bytes), 0, self._least_overlap_rows(suffixes, first, last))
-        self._territories = run_bytes * len(text) + thresholds
+        # A run's territory starts at its byte and threshold. Bytes that the text lacks fall to a neighbouring run.
+        self._territories = np.append(0, (run_bytes * len(text) + thresholds)[1:])
 
     def __len__(self) -> int:
         """The number of runs."""
