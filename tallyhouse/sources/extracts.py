@@ -1,7 +1,8 @@
 """The six extracts as comma-separated files with a header.
 
 Fields bind by position and header names are ignored. An unquoted empty field is null, while a quoted one
-is empty text. Quotes inside a value are doubled.
+is empty text. Quotes inside a value are doubled. Records end with LF or CRLF, and quoted values may hold either.
+Every record is checked against that grammar, and every file can be split over many tasks.
 """
 
 from collections.abc import Mapping
@@ -12,9 +13,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyhouse.functions.conversions import conversion_error, from_text_or_fail
-from tallyhouse.functions.text import strip_prefix
-from tallyhouse.schemas import EXTRACTS
-from tallyhouse.sources.lines import is_well_quoted
+from tallyhouse.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, EXTRACTS, LOCATIONS, PRODUCTS, SALES
+from tallyhouse.sources.lines import values_of
+from tallyhouse.sources.records import FIELD, MalformedExtractError, join_records
+
+# The file names under which the two systems deliver their extracts, each to a folder of its own.
+FILES_BY_SYSTEM = {
+    CUSTOMERS: "source_crm/cust_info.csv",
+    PRODUCTS: "source_crm/prd_info.csv",
+    SALES: "source_crm/sales_details.csv",
+    DEMOGRAPHICS: "source_erp/CUST_AZ12.csv",
+    LOCATIONS: "source_erp/LOC_A101.csv",
+    CATEGORIES: "source_erp/PX_CAT_G1V2.csv",
+}
 
 _DIALECT = {
     "header": True,
@@ -31,8 +42,25 @@ _NULL_MARKER = "\ufdd0null\ufdd0"
 _RECORDS_PER_FILE = 2_000_000
 
 
-class MalformedExtractError(ValueError):
-    """An extract's text is not a header followed by well-formed records."""
+def _is_record(text: Column, width: int) -> Column:
+    return text.rlike(rf"\A{FIELD}(?:,{FIELD}){{{width - 1}}}\r?\z")
+
+
+def _is_plain_line(line: Column, width: int) -> Column:
+    """Whether a line is one sound record by itself, without a carriage return before its end."""
+    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    is_sound = F.when(line.contains('"'), _is_record(line, width)).otherwise(commas == width - 1)
+    return is_sound & (~line.contains("\r") | (F.instr(line, "\r") == F.length(line)))
+
+
+def _checked_fields(records: DataFrame, width: int) -> DataFrame:
+    """The fields of all records but the headers. A malformed record fails the job, whichever columns are read."""
+    record, is_header = F.col("record"), F.col("line_no") == 1
+    is_sound_header = is_header & record.rlike(rf"\A(?=[^\r]){FIELD}(?:,{FIELD})*+\r?\z")
+    refusal = F.raise_error(F.format_string(f"MALFORMED record in %s, line %d: not {width} fields", "file", "line_no"))
+    is_data = F.when(is_sound_header, False).when(_is_record(record, width), True).otherwise(refusal)
+    values = records.where(is_data).select(values_of(record).alias("values"))
+    return values.select(*(F.get("values", position) for position in range(width)))
 
 
 def write_extract(rows: DataFrame, path: str) -> None:
@@ -58,17 +86,24 @@ class CsvSource:
         return f"{self.folder}/{self.file_names.get(table, f'{table}.csv')}"
 
     def read(self, table: str) -> DataFrame:
-        """An extract's typed rows. A malformed record raises now, or fails the job that reads all columns."""
-        path, schema = self.path(table), EXTRACTS[table]
+        """An extract's typed rows. A malformed record raises now, or fails the job that reads all columns.
+
+        Spark's parser passes over stray quotes and blank lines, and gives a file with line breaks in values to a
+        single task. So it gets only the files that a first scan shows to be plain. The others are put together
+        from their lines, which costs a copy in the scratch folder.
+        """
+        path, schema, file = self.path(table), EXTRACTS[table], F.col("_metadata.file_path")
+        lines = self._reader().text(path, lineSep="\n")
+        verdicts = lines.groupBy(file).agg(F.bool_and(_is_plain_line(F.col("value"), len(schema)))).collect()
+        if not verdicts:
+            raise MalformedExtractError(f"{path} does not even hold a header")
+
         # Spark's parser refuses padded integers and guesses at odd dates, so fields are typed afterwards.
         reader = self._reader().schema(StructType([StructField(name, StringType()) for name in schema.names]))
-        fields = reader.options(**_DIALECT).csv(
-            path,
-            mode="FAILFAST",
-            unescapedQuoteHandling="RAISE_ERROR",
-            nullValue=_NULL_MARKER,
-            multiLine=self._has_line_breaks_in_values(path),
-        )
+        fields = reader.options(**_DIALECT).csv(path, mode="FAILFAST", nullValue=_NULL_MARKER)
+        if others := [name for name, is_plain in verdicts if not is_plain]:
+            rejoined = _checked_fields(join_records(lines.where(file.isin(others))), len(schema))
+            fields = fields.where(~file.isin(others)).union(rejoined)
         return fields.select(*(self._typed(column).alias(column.name) for column in schema))
 
     def _reader(self) -> DataFrameReader:
@@ -82,28 +117,6 @@ class CsvSource:
             return text
         return F.when(F.length(text) > self.max_text_length, conversion_error(column.name, text)).otherwise(text)
 
-    def _has_line_breaks_in_values(self, path: str) -> bool:
-        """Find out whether records span lines, and refuse faults that Spark's parser would pass over.
-
-        Spark reads such files whole, one task each, but can split all others at any line. And an unclosed
-        quote makes it take the rest of the file for one value without complaint.
-        """
-        lines, line = self._reader().text(path), F.col("value")
-        if lines.isEmpty():
-            raise MalformedExtractError(f"{path} does not even hold a header")
-        opens_or_closes = F.when(line.contains('"'), F.regexp_count(line, F.lit('"')) % 2 == 1)
-        is_odd = (F.trim(line) == "") | ~is_well_quoted(strip_prefix(line, "\N{BYTE ORDER MARK}"))
-        files = lines.where(is_odd).groupBy(F.col("_metadata.file_path").alias("file"))
-        breaks = F.col("breaks")
-        found = files.agg(F.count_if(opens_or_closes).alias("breaks")).agg(
-            F.count("*").alias("odd_files"),
-            F.min(F.when((breaks == 0) | (breaks % 2 == 1), F.col("file"))).alias("malformed"),
-        )
-        odd_files, malformed = found.first()
-        if malformed:
-            raise MalformedExtractError(f"{malformed} has a blank line, or a stray or unclosed quote")
-        return odd_files > 0
-
     def fingerprint(self) -> str:
         """A digest of the files' names, sizes and times, which changes when anything is delivered again."""
         files = self._reader().format("binaryFile").load([self.path(table) for table in EXTRACTS])

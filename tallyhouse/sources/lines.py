@@ -18,7 +18,8 @@ LINEAGE = ("file_name", "line_no", "delivery_date")
 
 # A field is wholly quoted, with inner quotes doubled, or holds neither quote nor comma. The quantifiers
 # are possessive, so matching takes linear time and no stack however long the line is.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+QUOTED_TEXT = '(?:[^"]++|"")*+'
+_FIELD = f'(?:"{QUOTED_TEXT}"|[^",]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 # Values that are valid at a glance: too short to overflow, or on a day that every month has.
@@ -40,11 +41,6 @@ def is_header() -> Column:
     return F.col("line_no") == 1
 
 
-def is_well_quoted(record: Column) -> Column:
-    """Whether every quote in a record either encloses a whole field or is doubled inside one."""
-    return ~record.contains('"') | record.rlike(_RECORD)
-
-
 def _record(line: Column) -> Column:
     """A line without the one carriage return that may end it."""
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
@@ -68,6 +64,11 @@ def _value(field: Column) -> Column:
     return F.when(field.startswith('"'), unquoted).when(field != "", field)
 
 
+def values_of(record: Column) -> Column:
+    """The texts of a well-quoted record's fields, with null for those that are empty and unquoted."""
+    return F.transform(_fields(record), _value)
+
+
 def _fault(value: Column, type_name: Column) -> Column:
     fault = F.when(value.isNull(), None)
     for data_type in (IntegerType(), LongType(), DateType()):

@@ -6,12 +6,13 @@ from random import Random
 
 import pytest
 
+from tallyhouse.concurrency import map_concurrently
 from tallyhouse.plans import deliveries
 from tallyhouse.schemas import CUSTOMERS, DEMOGRAPHICS, EXTRACT_LINES, EXTRACTS, LOCATIONS, SALES
 from tallyhouse.session import session_settings
-from tallyhouse.sources.extracts import CsvSource, MalformedExtractError, write_extract
+from tallyhouse.sources.extracts import FILES_BY_SYSTEM, CsvSource, MalformedExtractError, write_extract
 from tallyhouse.sources.lines import LINEAGE, accepted_rows, check_lines, rejected_lines
-from tests.support import assert_same_rows, rows_of, source_frame
+from tests.support import assert_same_rows, rows_of, source_frame, task_loads
 
 
 @pytest.fixture
@@ -23,6 +24,10 @@ def read_csv(spark, tmp_path):
     return read
 
 
+def quoted(value: str) -> str:
+    return '"' + value.replace('"', '""') + '"'
+
+
 def delivered(spark, table: str, lines: list[str], day: int = 1):
     common = {"file_name": f"{day}.csv", "delivery_date": date(2025, 1, day), "target_table": table}
     numbered = enumerate(["header", *lines], start=1)
@@ -37,7 +42,7 @@ def test_written_extracts_read_back_exactly(spark, odd, tmp_path, table):
     assert_same_rows(source.read(table), odd.raw(table))
 
 
-@pytest.mark.parametrize("line_breaks", ["", "\r\n"], ids=["split at lines", "read whole"])
+@pytest.mark.parametrize("line_breaks", ["", "\r\n"], ids=["plain lines", "rejoined lines"])
 def test_any_mix_of_special_characters_survives(spark, tmp_path, line_breaks):
     random, characters = Random(5), "\x00\t ,,\"\"#\\a\N{BYTE ORDER MARK}" + line_breaks
     texts = [None, *("".join(random.choices(characters, k=random.randrange(6))) for _ in range(5000))]
@@ -88,6 +93,75 @@ def test_one_large_file_is_read_by_many_tasks(spark, read_csv):
         assert_same_rows(rows, [(f"K{number}", "a,b") for number in range(3000)])
 
 
+def test_a_file_with_line_breaks_across_its_splits_is_read_by_many_tasks(spark, read_csv):
+    values = ["plain", "a\nb", "\n", 'x\r\n\r\nK0,"looks like a record"\n', "long\n" * 2000]
+    rows = [(values[number % 3], values[number % 4 if number % 500 else 4]) for number in range(3000)]
+    text = "cid,cntry\r\n" + "".join(f"{quoted(cid)},{quoted(country)}\r\n" for cid, country in rows)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        found = read_csv(LOCATIONS, text)
+        assert max(task_loads(found.where("NOT contains(cid || cntry, '\\n')"))) < 50
+        assert_same_rows(found, rows)
+
+
+@pytest.mark.parametrize(
+    "records",
+    ['K"1,DE\nK2,"US\nK3,FR\nK4,IT\nK5,ES\n', 'K"1,DE\nK"2,US\n', 'K1,"D\nE"\n\nK2,US\n', "K1,DE\n\t\n", "K1,D\rE\n"],
+)
+def test_faults_do_not_cancel_each_other(read_csv, records):
+    with pytest.raises(Exception, match="MALFORMED|stray or unclosed"):
+        rows_of(read_csv(LOCATIONS, f"cid,cntry\n{records}"))
+
+
+def parse_by_hand(text: str) -> list[tuple] | None:
+    """The two-field records of a text, character by character; ``None`` if anything is wrong with it."""
+    records, fields, value, state = [], [], "", "start"
+    for character in text if text.endswith("\n") else f"{text}\n":
+        if state == "quoted":
+            state, value = ("closed", value) if character == '"' else (state, value + character)
+        elif state == "return" and character != "\n" or state == "plain" and character == '"':
+            return None
+        elif character == '"':
+            state, value = "quoted", value + character * (state == "closed")
+        elif character in ",\r\n":
+            fields += [] if state == "return" else [None if state == "start" else value]
+            state, value = "return" if character == "\r" else "start", ""
+            if character == "\n":
+                records, fields = [*records, tuple(fields)], []
+        elif state == "closed":
+            return None
+        else:
+            state, value = "plain", value + character
+    return records if state == "start" and all(len(record) == 2 for record in records) else None
+
+
+def test_files_with_several_random_faults_agree_with_a_parser_by_hand(spark, tmp_path):
+    def agrees_and_is_sound(seed: int) -> bool:
+        random = Random(seed)
+        fields = [random.choice(["", "a", quoted("".join(random.choices('a,"\n\r', k=9)))]) for _ in range(12)]
+        text = "".join(f"{a},{b}\n" for a, b in zip(fields[::2], fields[1::2], strict=True))
+        for place in random.sample(range(len(text)), random.randint(2, 3)):
+            text = text[:place] + random.choice(['"', '""', "\n", "\r", ",", "a"]) + text[place:]
+        (tmp_path / f"{seed}.csv").write_bytes(f"cid,cntry\n{text}".encode())
+        source, expected = CsvSource(spark, str(tmp_path), {LOCATIONS: f"{seed}.csv"}), parse_by_hand(text)
+        if expected is None:
+            with pytest.raises(Exception, match="MALFORMED|stray or unclosed"):
+                rows_of(source.read(LOCATIONS))
+        else:
+            assert_same_rows(source.read(LOCATIONS), expected)
+        return expected is not None
+
+    assert 3 <= sum(map_concurrently(spark, agrees_and_is_sound, range(40))) <= 37
+
+
+def test_extracts_may_lie_in_one_folder_for_each_system(spark, odd, tmp_path):
+    source = CsvSource(spark, str(tmp_path / "with space"), FILES_BY_SYSTEM)
+    for table in (CUSTOMERS, LOCATIONS):
+        write_extract(odd.raw(table), source.path(table))
+        assert_same_rows(source.read(table), odd.raw(table))
+    assert FILES_BY_SYSTEM.keys() == EXTRACTS.keys()
+    assert sorted(file.name for file in tmp_path.glob("*/source_*/*")) == ["LOC_A101.csv", "cust_info.csv"]
+
+
 def test_each_bad_line_gets_its_first_reason(spark):
     reasons = {
         "K1,2020-01-31,M\r": None,
