@@ -1,7 +1,7 @@
 """A year-ahead forecast of monthly units per category.
 
 A category's forecast is last year's units, times the growth of the whole business, spread over the months
-by the category's own seasonal pattern of several years. Only the business's monthly totals are collected.
+by the category's own seasonal pattern over all earlier years. Only the business's monthly totals are collected.
 """
 
 from collections.abc import Mapping
@@ -28,8 +28,8 @@ def _yearly_growth(trade: Trade) -> float:
 
 
 def _exposure(trade: Trade, growth: float, month: int) -> float:
-    """How many of last year's worth of trading the history holds for a calendar month."""
-    return float(sum(growth ** (1 - age) for age, traded_month in trade if traded_month == month))
+    """How many of last year's worth of trading the weighted history holds for a calendar month."""
+    return float(sum(max(growth, 1) ** (1 - age) for age, traded_month in trade if traded_month == month))
 
 
 def _monthly_units(fact: DataFrame, products: DataFrame, year: int) -> DataFrame:
@@ -39,26 +39,28 @@ def _monthly_units(fact: DataFrame, products: DataFrame, year: int) -> DataFrame
     return categorised.groupBy("category", "age", "month").agg(F.sum("units").alias("units"))
 
 
-def category_forecast(fact: DataFrame, products: DataFrame, year: int, history_years: int = 4) -> DataFrame:
-    """Forecast each month of ``year`` from earlier sales alone, for every category that has any.
+def category_forecast(fact: DataFrame, products: DataFrame, year: int) -> DataFrame:
+    """Forecast each month of ``year`` from all earlier sales, and those alone, for every category that has any.
 
     The units that were really sold, and those of the year before, stand beside the forecast.
     """
     series = materialize(_monthly_units(fact, products, year))
     age, units = F.col("age"), F.col("units")
-    in_history = age.between(1, history_years)
+    in_history = age >= 1
     totals = series.where(in_history).groupBy("age", "month").sum("units").collect()
     trade = {(years_ago, month): sold for years_ago, month, sold in totals if sold > 0}
     growth = _yearly_growth(trade)
+    # Where the business has shrunk, old years are scaled down so that they do not outweigh recent ones.
+    weighted_units = F.when(in_history, units * F.pow(F.lit(min(growth, 1.0)), age - 1))
 
-    calendar = series.where(age >= 1).select("category", F.explode(F.lit(list(_MONTHS))).alias("month")).distinct()
+    calendar = series.where(in_history).select("category", F.explode(F.lit(list(_MONTHS))).alias("month")).distinct()
     months = series.unionByName(calendar, allowMissingColumns=True).groupBy("category", "month")
     exposure = F.element_at(F.lit([_exposure(trade, growth, month) for month in _MONTHS]), F.col("month"))
     figures = months.agg(
         F.bool_or(age.isNull()).alias("on_calendar"),
         sum_or_zero(F.when(age == 0, units)).alias("actual_quantity"),
         sum_or_zero(F.when(age == 1, units)).alias("last_year_quantity"),
-        F.greatest(F.try_divide(F.sum(F.when(in_history, units)), exposure), F.lit(0)).alias("typical"),
+        F.greatest(F.try_divide(F.sum(weighted_units), exposure), F.lit(0)).alias("typical"),
     )
     category = Window.partitionBy("category")
     season = F.try_divide("typical", F.sum("typical").over(category))

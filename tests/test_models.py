@@ -121,6 +121,17 @@ def test_the_forecast_follows_growth_and_season_and_ignores_later_sales(spark):
     assert_same_rows(category_forecast(fact, products, 2025), expected)
 
 
+@pytest.mark.parametrize("last_year", [5, 10], ids=["shrinking", "steady"])
+def test_sales_of_any_age_shape_the_forecast(spark, last_year):
+    recent = [(1, date(2023, 1, 9), 10), (1, date(2024, 1, 9), last_year)]
+    old = [(1, date(2012, 7, 9), 10), (1, date(1000, 3, 9), 10)]
+    fact = literal_table(spark, recent + old, "product_key bigint, order_date date, quantity int")
+    products = literal_table(spark, [(1, "tents")], "product_key bigint, category string")
+    forecast = dict(rows_of(category_forecast(fact, products, 2025).select(F.month("order_month"), "forecast_quantity")))
+    assert forecast[7] > 0 == forecast[8]
+    assert sum(forecast.values()) == pytest.approx(last_year**2 / 10)
+
+
 def test_recommendations_beat_best_sellers(spark, sample_dirs):
     data_dir = sample_dirs["large"]
     history = products_by_customer(data_dir, "year(sls_order_dt) < 2025")
