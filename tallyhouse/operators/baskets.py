@@ -3,13 +3,15 @@
 Pairing up a basket costs the square of its size, and one runaway basket can hold most of the catalogue.
 Prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006) avoids that without changing any count: a pair
 that shares ``n`` baskets still meets in the smallest of them when each item sits out its ``n - 1``
-largest. So a runaway basket only confirms pairs that were found elsewhere.
+largest. So a large basket pairs up only the items that lie in ``n - 1`` still larger ones, and otherwise just
+confirms pairs that were found elsewhere. Items in fewer than ``n`` baskets are removed first.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import forget_partitioning, union_all
+from tallyhouse.session import shuffle_tasks
 from tallyhouse.sources.scratch import materialize, materialize_measured
 
 # The most partners that one basket gives an item within one task. It divides the work and never drops any.
@@ -31,7 +33,7 @@ def _meetings_by_block(members: DataFrame, block_size: int) -> DataFrame:
     in_own_block = members.select(*_MEMBER, F.pmod(F.xxhash64("item"), blocks).alias("block"))
     in_every_block = members.select(*_MEMBER, F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"))
     # Naming the number of partitions keeps Spark from merging them again for looking small.
-    tasks, on = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions")), ["basket", "block"]
+    tasks, on = shuffle_tasks(members.sparkSession), ["basket", "block"]
     return _meetings(in_own_block.repartition(tasks, *on), in_every_block.repartition(tasks, *on), on)
 
 
@@ -54,23 +56,21 @@ def _with_largest_resting(meetings: DataFrame, in_large: DataFrame, rests: int,
 def _candidate_occurrences(members: DataFrame, min_baskets: int, block_size: int) -> DataFrame:
     """All (basket, first, second) rows of a set of pairs that includes every pair with ``min_baskets``."""
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    largest, total_work = sizes.agg(F.max("size"), F.sum(F.pow("size", 2))).first()
-    if (largest or 0) <= block_size:
+    large, large_count = materialize_measured(sizes.where(F.col("size") > block_size), F.count("*"))
+    if not large_count:
         return _meetings(members, members, ["basket"])
-
-    large = materialize(sizes.where(F.col("size") > block_size))
     in_small = forget_partitioning(members.join(large, "basket", "left_anti"), "basket")
     in_large = materialize(members.join(large, "basket"))
-    meetings, rests = _meetings(in_small, in_small, ["basket"]), min_baskets - 1
-    # Confirming pairs takes further passes over them, which pays only if the resting baskets dominate the work.
-    if rests * largest**2 > total_work / 2:
-        return _with_largest_resting(meetings, in_large, rests, block_size)
-    return meetings.union(_meetings_by_block(in_large, block_size))
+    return _with_largest_resting(_meetings(in_small, in_small, ["basket"]), in_large, min_baskets - 1, block_size)
+
+
+def _without_rare_items(members: DataFrame, min_baskets: int) -> DataFrame:
+    return members.join(materialize(_frequent(members, ["item"], min_baskets)), "item", "left_semi")
 
 
 def frequent_pairs(members: DataFrame, min_baskets: int, block_size: int = BLOCK_SIZE) -> DataFrame:
     """The pairs ``first`` < ``second`` that share at least ``min_baskets``, with their number of ``baskets``."""
-    occurrences = _candidate_occurrences(members, min_baskets, block_size)
+    occurrences = _candidate_occurrences(_without_rare_items(members, min_baskets), min_baskets, block_size)
     return _frequent(occurrences, ["first", "second"], min_baskets)
 
 
@@ -85,8 +85,7 @@ def frequent_itemsets(members: DataFrame, min_baskets: int, block_size: int = BL
     last item and meet in a basket make a larger set occur there. That is the pair problem again, with sets
     for items, so no basket is ever gathered into one row.
     """
-    common = materialize(_frequent(members, ["item"], min_baskets))
-    pairs = _candidate_occurrences(members.join(common, "item", "left_semi"), min_baskets, block_size)
+    pairs = _candidate_occurrences(_without_rare_items(members, min_baskets), min_baskets, block_size)
     occurrences = pairs.select("basket", F.array("first", "second").alias("items"))
     levels = []
     while True:

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tallyhouse.analytics.customers import identity_clusters
 from tallyhouse.operators.baskets import frequent_itemsets, frequent_pairs
 from tallyhouse.operators.graphs import connected_components, page_rank
+from tallyhouse.sources.files import Folder
+from tallyhouse.sources.scratch import scratch_path
 from tallyhouse.sources.tables import literal_table
 from tests.support import assert_same_rows
 
@@ -48,6 +50,23 @@ def test_a_basket_of_the_whole_catalogue_counts_without_being_paired_up(spark):
     assert_same_rows(frequent_pairs(everything.union(small), 3), [(5, 6, 3)])
 
 
+@pytest.mark.parametrize("baskets", [4, 50])
+def test_many_huge_baskets_are_not_paired_up_even_if_their_items_are_common(spark, baskets):
+    # Every item also lies in two small baskets with its neighbour. Pairing up would take billions of rows.
+    places = "explode(array(-1 - id div 50000, id div 2 * 2, id div 2 * 2 + 1)) AS basket"
+    pairs = frequent_pairs(spark.range(baskets * 50_000).selectExpr(places, "id AS item"), 3)
+    shapes = pairs.groupBy(F.col("first") % 2, F.col("second") - F.col("first"), "baskets").count()
+    assert_same_rows(shapes, [(0, 1, 3, baskets * 25_000)])
+
+
+def test_graph_rounds_free_their_predecessors(spark):
+    scratch = Folder(spark, scratch_path(spark, "unused").rpartition("/")[0])
+    before = len(scratch.names("table-*"))
+    components = connected_components(spark.range(40).selectExpr("id", "id + 1 AS next"))
+    assert components.count() == 40
+    assert len(scratch.names("table-*")) == before + 1
+
+
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     chain = Random(3).sample(range(300), 300)
     hub = [(1999, spoke) for spoke in range(1000, 1400)]
