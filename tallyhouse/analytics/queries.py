@@ -49,6 +49,18 @@ def daily_sales_running(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.daily_sales_running(fact, dimension)
 
 
+def sales_growth_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's yearly change in sales, split into units, prices, and products that came or went."""
+    fact, dimension = open_tables(spark, data_dir).arm(DIM_PRODUCTS)
+    return trends.sales_growth_drivers(fact, dimension)
+
+
+def daily_order_backlog(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
+    """The lines that were still unshipped on each day, per category, with their value and how many were overdue."""
+    fact, dimension = open_tables(spark, data_dir, as_of).arm(DIM_PRODUCTS)
+    return shipping.daily_order_backlog(fact, dimension, as_of)
+
+
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five product names with the highest revenue."""
     fact, dimension = open_tables(spark, data_dir).arm(DIM_PRODUCTS)
@@ -92,7 +104,7 @@ def customer_revenue_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_cost_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of current products in each cost range."""
-    return segmentation.product_cost_segments(DIM_PRODUCTS.profiles(open_tables(spark, data_dir).silver))
+    return segmentation.product_cost_segments(open_tables(spark, data_dir).members(DIM_PRODUCTS))
 
 
 def customer_spend_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +153,7 @@ def customer_reorder_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
     """Customer ids grouped by the person behind them."""
-    return customers.identity_clusters(DIM_CUSTOMERS.profiles(open_tables(spark, data_dir, as_of).silver))
+    return customers.identity_clusters(open_tables(spark, data_dir, as_of).members(DIM_CUSTOMERS))
 
 
 def category_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

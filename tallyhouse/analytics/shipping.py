@@ -1,5 +1,7 @@
 """How fast and how punctually orders ship."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,3 +40,32 @@ def shipping_performance(fact: DataFrame, customers: DataFrame) -> DataFrame:
         _percentile_days(50).alias("median_days"),
         _percentile_days(95).alias("p95_days"),
     )
+
+
+def daily_order_backlog(fact: DataFrame, products: DataFrame, as_of: date) -> DataFrame:
+    """For each category and day up to ``as_of`` with any, the lines that were ordered but not yet shipped.
+
+    A line without a shipping date stays open, and one is overdue from the day after it was due. Each line only
+    adds to the days on which its state changes; running totals then fill in the days between.
+    """
+    ordered, after_last_day = F.col("order_date"), F.date_add(F.lit(as_of), 1)
+    closed = F.least("shipping_date", after_last_day)
+    late_from = F.greatest(ordered, F.date_add("due_date", 1))
+    gets_late = (F.isnotnull("due_date") & (late_from < closed)).cast("int")
+    measures = "open_lines", "open_sales", "overdue_lines", "no_ship_date_lines"
+
+    def change(day: Column, opens: int, falls_due: int) -> Column:
+        amount, is_unshipped = F.coalesce("sales_amount", F.lit(0)).cast("bigint"), F.isnull("shipping_date").cast("int")
+        steps = F.lit(opens), opens * amount, falls_due * gets_late, opens * is_unshipped
+        return F.struct(day.alias("day"), *(step.alias(name) for step, name in zip(steps, measures, strict=True)))
+
+    lines = lookup(fact.where(ordered < closed), products, "product_key", ["category"])
+    changes = F.array(change(ordered, 1, 0), change(F.least(late_from, closed), 0, 1), change(closed, -1, -1))
+    days = lines.select("category", F.inline(changes)).groupBy("category", "day").sum(*measures)
+
+    so_far = Window.partitionBy("category").orderBy("day")
+    levels = (F.sum(f"sum({name})").over(so_far).alias(name) for name in measures)
+    stretches = days.select("category", "day", F.lead("day").over(so_far).alias("until"), *levels)
+    each_day = F.explode(F.sequence(F.lit(0), F.datediff("until", "day") - 1))
+    backlog = stretches.where(F.col("open_lines") > 0).withColumn("offset", each_day)
+    return backlog.select("category", F.date_add("day", "offset").alias("backlog_date"), *measures)

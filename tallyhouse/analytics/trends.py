@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.arithmetic import sum_or_zero
 from tallyhouse.functions.dates import month_index, month_start
 from tallyhouse.operators.joins import lookup, union_labelled
 from tallyhouse.operators.periods import periods_ago
 from tallyhouse.plans.gold import dated
+from tallyhouse.sources.scratch import materialize_measured
 
 _AVERAGE_DAYS = 28
 
@@ -73,6 +75,35 @@ def customer_yearly_change(fact: DataFrame) -> DataFrame:
     return years.withColumn("growth_rate", F.when(previous > 0, F.col("sales_change") / previous))
 
 
+def sales_growth_drivers(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Split each category's change in sales from one traded year to the next into four parts that add up.
+
+    For a product sold in both years, the ``volume_effect`` is its change in units at the old average price, without
+    the fraction, and the ``price_effect`` is the rest. Others are ``new_sales`` or ``lost_sales``. Only lines with a
+    product, an amount and a positive quantity count.
+    """
+    sold = dated(fact).where(F.isnotnull("product_key") & F.isnotnull("sales_amount") & (F.col("quantity") > 0))
+    totals = sold.groupBy("product_key", F.year("order_date").alias("order_year")).agg(
+        F.sum("sales_amount").alias("sales"), F.sum("quantity").alias("units")
+    )
+    years, traded = materialize_measured(totals, F.collect_set("order_year"))
+    before = years.select("product_key", F.col("order_year") + 1, "sales", "units")
+    compared = years.join(before.toDF("product_key", "order_year", "base", "base_units"), years.columns[:2], "full")
+    reported = compared.where(F.col("order_year").isin([year for year in traded if year - 1 in traded]))
+
+    sales, base = F.col("sales"), F.col("base")
+    gained_units = (F.col("units") - F.col("base_units")).cast("decimal(18,0)")
+    volume = F.call_function("div", gained_units * base.cast("decimal(19,0)"), F.col("base_units"))
+    return lookup(reported, products, "product_key", ["category"]).groupBy("category", "order_year").agg(
+        sum_or_zero(base).alias("previous_sales"),
+        sum_or_zero(sales).alias("current_sales"),
+        sum_or_zero(volume).alias("volume_effect"),
+        sum_or_zero(sales - base - volume).alias("price_effect"),
+        sum_or_zero(F.when(base.isNull(), sales)).alias("new_sales"),
+        sum_or_zero(F.when(sales.isNull(), base)).alias("lost_sales"),
+    )
+
+
 def sales_by_entity(fact: DataFrame, dimension: DataFrame, key: str, attribute: str, period: str) -> DataFrame:
     """Sales per ``period`` and ``entity``, which is the value of a dimension's ``attribute``, or null without one."""
     per_key = fact.groupBy(key, period).agg(F.sum("sales_amount").alias("sales"))

@@ -13,12 +13,16 @@ from pyspark.sql import functions as F
 from tallyhouse.catalogue import all_queries
 from tallyhouse.plans import merges
 from tallyhouse.plans.deliveries import load_deliveries
+from tallyhouse.plans.dictionary import publish_dictionary
+from tallyhouse.plans.gold import GOLD_SOURCES
+from tallyhouse.plans.increments import update_gold
 from tallyhouse.plans.loads import publish_gold
 from tallyhouse.plans.refresh import check_warehouse, refresh
 from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.quality.suites import VERDICTS, CheckError
 from tallyhouse.schemas import CUSTOMERS, EXTRACT_LINES, EXTRACTS, PRODUCTS, SALES, SOURCE_TABLES
 from tallyhouse.session import build_session
-from tallyhouse.sources.extracts import CsvSource
+from tallyhouse.sources.extracts import FILES_BY_SYSTEM, CsvSource
 from tallyhouse.streaming import ingest, jobs
 from tallyhouse.streaming.arrivals import read_arrivals
 
@@ -59,7 +63,8 @@ def _exit_status(outcomes: DataFrame, *failures: str) -> int:
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load all layers from CSV extracts and run the checks. Repeating a run that stopped resumes it."""
     warehouse = _warehouse(spark, options)
-    source = CsvSource(spark, options.source, dict(options.file), options.max_text_length)
+    file_names = (FILES_BY_SYSTEM if options.by_system else {}) | dict(options.file)
+    source = CsvSource(spark, options.source, file_names, options.max_text_length)
     run = refresh(warehouse, source, options.as_of, options.strict)
     steps = warehouse.audit.read(run.run_id).orderBy("started_at")
     _present(steps.select("attempt", "layer", "table_name", "status", "row_count", "total_sales", "seconds"), options)
@@ -90,21 +95,37 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Rebuild the gold layer from silver, as is needed after merges."""
+    """Rebuild the whole gold layer from silver, with new keys."""
     publish_gold(_warehouse(spark, options), options.as_of)
 
 
+def _update(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Bring gold up to date after merges, changing only what they affect and keeping all keys."""
+    update_gold(_warehouse(spark, options))
+
+
+def _describe(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish gold.data_dictionary, with the type, meaning and completeness of every gold column."""
+    _present(publish_dictionary(_warehouse(spark, options)).orderBy("table_name", "column_position"), options)
+
+
 def _check(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run the quality checks. The exit status is 1 if any has findings or could not run."""
-    verdicts = check_warehouse(_warehouse(spark, options), options.as_of)
+    warehouse = _warehouse(spark, options)
+    try:
+        verdicts = check_warehouse(warehouse, options.as_of)
+    except CheckError:
+        verdicts = warehouse.checks.read(VERDICTS)
     _present(verdicts, options)
     return _exit_status(verdicts, "fail", "error")
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run Spark SQL on the databases bronze, silver and gold."""
-    for layer in _warehouse(spark, options).layers:
+    warehouse = _warehouse(spark, options)
+    for layer in warehouse.layers:
         layer.register_views()
+    warehouse.warn_if_stale(table for table in GOLD_SOURCES if table in options.statement.lower())
     _present(spark.sql(options.statement), options)
 
 
@@ -120,7 +141,8 @@ def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse = _warehouse(spark, options)
     streams = [warehouse.stream_area(kind) for kind in _STREAMS]
     for layer in (*warehouse.layers, warehouse.checks, *streams):
-        for folder in layer.unused_folders():
+        still_needed = [warehouse.silver_behind(warehouse.gold.current())] if layer is warehouse.silver else []
+        for folder in layer.unused_folders(*still_needed):
             print(folder)
 
 
@@ -146,7 +168,7 @@ def build_parser() -> argparse.ArgumentParser:
         sub.add_argument("--catalog-prefix", default="", help="text to put before the three database names")
         if command in (_refresh, _publish, _check, _query):
             sub.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="default: today")
-        if command in (_refresh, _deliver, _check, _sql, _query):
+        if command in (_refresh, _deliver, _describe, _check, _sql, _query):
             sub.add_argument("--output", help="write the whole result to this new Parquet folder")
             sub.add_argument("--show", type=int, default=50, metavar="ROWS", help="or print this many rows of it")
         return sub
@@ -156,6 +178,7 @@ def build_parser() -> argparse.ArgumentParser:
     load.add_argument(
         "--file", type=_table_and_path, action="append", default=[], metavar="TABLE=PATH", help="another file name"
     )
+    load.add_argument("--by-system", action="store_true", help="the files lie in source_crm/ and source_erp/")
     load.add_argument("--strict", action="store_true", help="fail on a cost or date that cannot be converted")
     load.add_argument("--max-text-length", type=int, metavar="N", help="fail on text longer than this")
 
@@ -171,6 +194,8 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--interval", help="keep running, with a batch every so often, such as '5 minutes'")
 
     add("publish", _publish)
+    add("update", _update)
+    add("describe", _describe)
     add("check", _check)
     add("unused", _unused)
     add("sql", _sql).add_argument("statement")

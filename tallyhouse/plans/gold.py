@@ -17,9 +17,10 @@ from tallyhouse.concurrency import map_concurrently
 from tallyhouse.functions.text import prefer_source
 from tallyhouse.operators.checks import duplicate_keys
 from tallyhouse.operators.history import current_rows
-from tallyhouse.operators.joins import forget_partitioning, lookup
+from tallyhouse.operators.joins import forget_partitioning, lookup_all
 from tallyhouse.operators.ordering import ascending, number_rows
-from tallyhouse.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
+from tallyhouse.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, EXTRACTS, LOCATIONS, PRODUCTS, SALES
+from tallyhouse.session import shuffle_tasks
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import TableReader
 
@@ -74,6 +75,9 @@ _PRODUCT_KEY_ORDER = (
     "product_line",
 )
 
+# The copies of a repeated key are made in batches, so that no row and no task holds them all.
+_COPIES_PER_ROW = 10_000
+
 
 class Star(NamedTuple):
     """Two dimensions and the fact whose keys point into them. The fields are named as the gold tables."""
@@ -96,8 +100,8 @@ def _with_business_names(rows: DataFrame, names: Mapping[str, str]) -> DataFrame
 
 def customer_profiles(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
     """CRM customers with their ERP birthdate and country. The ERP's gender only fills the CRM's gaps."""
-    matched = lookup(customers, demographics, "cst_key", ["bdate", "gen"], right_on="cid")
-    matched = lookup(forget_partitioning(matched, "cst_key"), locations, "cst_key", ["cntry"], right_on="cid")
+    matched = lookup_all(customers, demographics, "cst_key", ["bdate", "gen"], right_on="cid")
+    matched = lookup_all(forget_partitioning(matched, "cst_key"), locations, "cst_key", ["cntry"], right_on="cid")
     merged = matched.withColumn("cst_gender", prefer_source(F.col("cst_gender"), F.col("gen")))
     return _with_business_names(merged, CUSTOMER_COLUMNS)
 
@@ -105,7 +109,7 @@ def customer_profiles(customers: DataFrame, demographics: DataFrame, locations:
 def product_profiles(products: DataFrame, categories: DataFrame) -> DataFrame:
     """The current version of every product, with its category."""
     current = current_rows(products, "prd_end_dt")
-    matched = lookup(current, categories, "cat_id", ["cat", "subcat", "maintenance"], right_on="id")
+    matched = lookup_all(current, categories, "cat_id", ["cat", "subcat", "maintenance"], right_on="id")
     return _with_business_names(matched, PRODUCT_COLUMNS)
 
 
@@ -131,8 +135,11 @@ class Dimension:
     def repeats(self, silver: TableReader) -> DataFrame:
         """A stand-in with only the repeated natural keys, which multiplies order lines as the dimension does."""
         repeated = duplicate_keys(self.profiles(silver).where(F.isnotnull(self.natural_key)), [self.natural_key])
-        copy_number = F.explode(F.sequence(F.lit(1), "duplicate_count"))
-        return materialize(repeated.select(self.natural_key, copy_number.alias(self.key)))
+        first = F.explode(F.sequence(F.lit(1), "duplicate_count", F.lit(_COPIES_PER_ROW)))
+        tasks = shuffle_tasks(repeated.sparkSession)
+        batches = repeated.withColumn("first", first).repartition(tasks, self.natural_key, "first")
+        last = F.least("duplicate_count", F.col("first") + (_COPIES_PER_ROW - 1))
+        return materialize(batches.select(self.natural_key, F.explode(F.sequence("first", last)).alias(self.key)))
 
 
 DIM_CUSTOMERS = Dimension(
@@ -152,12 +159,18 @@ DIM_PRODUCTS = Dimension(
     describe=product_profiles,
 )
 DIMENSIONS = {dimension.name: dimension for dimension in (DIM_CUSTOMERS, DIM_PRODUCTS)}
+FACT = "fact_sales"
+
+# The five gold tables, with the silver tables that each is built from.
+GOLD_SOURCES = {name: dimension.sources for name, dimension in DIMENSIONS.items()} | dict.fromkeys(
+    (FACT, "report_customers", "report_products"), tuple(EXTRACTS)
+)
 
 
 def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Swap each cleaned order line's natural keys for surrogate keys. Orphans stay, with null keys."""
-    keyed = lookup(sales, products, "sls_prd_key", ["product_key"], right_on="product_number")
-    keyed = lookup(keyed, customers, "sls_cust_id", ["customer_key"], right_on="customer_id")
+    keyed = lookup_all(sales, products, "sls_prd_key", ["product_key"], right_on="product_number")
+    keyed = lookup_all(keyed, customers, "sls_cust_id", ["customer_key"], right_on="customer_id")
     return _with_business_names(keyed, FACT_COLUMNS)
 
 

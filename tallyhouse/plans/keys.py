@@ -1,33 +1,69 @@
-"""Customer keys that stay put, for systems that store them. A full gold load renumbers its own keys."""
+"""Customer and product keys that stay put, for systems that store them. A full gold load renumbers its own."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.history import current_rows
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import ascending, number_rows
 from tallyhouse.sources.layer import Layer
 
 CUSTOMER_KEYS = "customer_keys"
+PRODUCT_KEYS = "product_keys"
+
+
+def number_after(stored: DataFrame, rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Prepend to ``rows`` a ``key`` that goes on without a gap from the largest one stored."""
+    (largest,) = stored.agg(F.max(key)).first()
+    return number_rows(rows, ascending(order), key, start=(largest or 0) + 1)
+
+
+def new_customer_keys(stored: DataFrame, records: DataFrame) -> DataFrame:
+    """A key for every id in raw or cleaned CRM records that has none, in the order of the ids."""
+    arrived = records.select(F.col("cst_id").alias("customer_id")).dropna().distinct()
+    return number_after(stored, arrived.join(stored, "customer_id", "left_anti"), "customer_key", ["customer_id"])
+
+
+def new_product_keys(stored: DataFrame, versions: DataFrame) -> DataFrame:
+    """A key for every number among the current silver versions that has none, by earliest start and then number."""
+    current = current_rows(versions, "prd_end_dt").where(F.isnotnull("prd_key"))
+    arrived = current.groupBy(F.col("prd_key").alias("product_number")).agg(F.min("prd_start_dt").alias("start"))
+    unknown = arrived.join(stored.select("product_number").distinct(), "product_number", "left_anti")
+    return number_after(stored, unknown, "product_key", ["start", "product_number"]).drop("start")
+
+
+def _seed(layer: Layer, table: str, keys: DataFrame) -> None:
+    if table not in layer.current().tables:
+        with layer.publishing() as draft:
+            draft.append(table, keys.withColumn("is_new", F.lit(False)))
 
 
 def seed_customer_keys(layer: Layer, customers: DataFrame) -> None:
     """Start the key table from a customer dimension. Once it exists, its keys are never replaced."""
-    if CUSTOMER_KEYS not in layer.current().tables:
-        with layer.publishing() as draft:
-            draft.append(CUSTOMER_KEYS, customers.select("customer_key", "customer_id", F.lit(False).alias("is_new")))
+    _seed(layer, CUSTOMER_KEYS, customers.select("customer_key", "customer_id"))
+
+
+def seed_product_keys(layer: Layer, products: DataFrame) -> None:
+    """Start the key table from a product dimension. Once it exists, its keys are never replaced."""
+    _seed(layer, PRODUCT_KEYS, products.select("product_key", "product_number"))
 
 
 def add_customer_keys(layer: Layer, records: DataFrame) -> None:
-    """Append a key for every id in raw CRM records that has none, continuing the numbering in id order."""
+    """Append the :func:`new_customer_keys` to their table."""
     with layer.publishing() as draft:
-        stored = draft.read(CUSTOMER_KEYS)
-        (largest,) = stored.agg(F.max("customer_key")).first()
-        arrived = records.select(F.col("cst_id").alias("customer_id")).dropna().distinct()
-        unknown = arrived.join(stored, "customer_id", "left_anti")
-        keys = number_rows(unknown, ascending(["customer_id"]), "customer_key", start=(largest or 0) + 1)
+        keys = new_customer_keys(draft.read(CUSTOMER_KEYS), records)
         draft.append(CUSTOMER_KEYS, keys.withColumn("is_new", F.lit(True)))
 
 
+def add_product_keys(layer: Layer, versions: DataFrame) -> None:
+    """Append the :func:`new_product_keys` to their table."""
+    with layer.publishing() as draft:
+        keys = new_product_keys(draft.read(PRODUCT_KEYS), versions)
+        draft.append(PRODUCT_KEYS, keys.withColumn("is_new", F.lit(True)))
+
+
 def with_resolved_lines(keys: DataFrame, sales: DataFrame) -> DataFrame:
     """Add to each new key the number of order lines that were orphans until it arrived; 0 for old keys."""
     lines = sales.groupBy("sls_cust_id").agg(F.count("*").alias("lines"))

@@ -12,9 +12,10 @@ from tallyhouse.concurrency import map_concurrently
 from tallyhouse.plans import gold, silver
 from tallyhouse.plans.audit import Run
 from tallyhouse.plans.reports import REPORTS
-from tallyhouse.plans.warehouse import Warehouse, fact_partition, sales_partition
+from tallyhouse.plans.warehouse import AS_OF, SILVER_RELEASE, Warehouse, fact_partition, sales_partition
 from tallyhouse.schemas import EXTRACTS, LOAD_TIME, SALES
 from tallyhouse.sources.layer import Draft, Layer
+from tallyhouse.sources.scratch import scratch_scope
 from tallyhouse.sources.tables import TableReader
 
 # What the sales amount is called on its way through the warehouse.
@@ -48,7 +49,7 @@ class _Load:
         """Build and stage tables side by side, taking their control totals during the write."""
 
         def write_table(table: str) -> int:
-            with self.warehouse.audit.step(self.run, self.draft.layer.name, table) as step:
+            with self.warehouse.audit.step(self.run, self.draft.layer.name, table) as step, scratch_scope():
                 rows, totals = build(table), Observation()
                 self.draft.replace(table, rows.observe(totals, *control_totals(rows)), (partitions or {}).get(table))
                 observed = totals.get
@@ -116,10 +117,16 @@ def silver_follows_bronze(warehouse: Warehouse, table: str) -> bool:
 
 
 def publish_gold(warehouse: Warehouse, as_of: date, run: Run | None = None) -> None:
-    """Publish both dimensions, the fact and both reports, all built from the same silver load."""
-    cleaned = warehouse.silver.current().read
+    """Publish both dimensions, the fact and both reports, all built from the same silver release.
+
+    The dimensions are numbered afresh, so the keys that incremental updates have kept are forgotten.
+    """
+    source = warehouse.silver.current()
     with _loading(warehouse, warehouse.gold, run) as load:
-        staged = load.draft.read
+        cleaned, staged = source.read, load.draft.read
+        load.draft.labels |= {SILVER_RELEASE: source.number, AS_OF: as_of.isoformat()}
+        for derived_table in load.draft.tables.keys() - gold.GOLD_SOURCES.keys():
+            load.draft.drop(derived_table)
 
         def dimension(name: str) -> DataFrame:
             return gold.DIMENSIONS[name].build(cleaned)
@@ -132,5 +139,5 @@ def publish_gold(warehouse: Warehouse, as_of: date, run: Run | None = None) -> N
             return build(staged("fact_sales"), staged(dimension), as_of)
 
         load.write(gold.DIMENSIONS, dimension)
-        load.write(["fact_sales"], fact, {"fact_sales": fact_partition()})
+        load.write([gold.FACT], fact, {gold.FACT: fact_partition()})
         load.write(REPORTS, report)

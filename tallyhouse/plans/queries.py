@@ -5,16 +5,19 @@ to preview a load or a merge without touching a real warehouse. The dimensions,
 store nothing, and also accept the root of a warehouse.
 """
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import union_all
-from tallyhouse.plans import deliveries, keys, loads, merges, reports
-from tallyhouse.plans.gold import DIM_CUSTOMERS, DIM_PRODUCTS
+from tallyhouse.operators.joins import union_all, union_labelled
+from tallyhouse.plans import deliveries, dictionary, increments, keys, loads, merges, reports
+from tallyhouse.plans.gold import DIM_CUSTOMERS, DIM_PRODUCTS, DIMENSIONS, FACT
 from tallyhouse.plans.snapshot import SNAPSHOT_DATE, Snapshot, open_tables
 from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.quality.freshness import measure_freshness
 from tallyhouse.quality.profiles import exact_profile
 from tallyhouse.schemas import (
     CATEGORIES,
@@ -41,6 +44,20 @@ def _warehouse_with(snapshot: Snapshot, *tables: str) -> Warehouse:
     return warehouse
 
 
+def _published_warehouse(snapshot: Snapshot, catalog_prefix: str | None = None) -> Warehouse:
+    warehouse = Warehouse(snapshot.spark, _warehouse_with(snapshot, *EXTRACTS).root, catalog_prefix)
+    loads.publish_gold(warehouse, snapshot.as_of)
+    return warehouse
+
+
+def _delta_merges(warehouse: Warehouse, snapshot: Snapshot) -> list[Callable[[], object]]:
+    return [
+        partial(merges.merge_orders, warehouse, snapshot.raw(SALES_DELTA)),
+        partial(merges.merge_products, warehouse, snapshot.raw(PRODUCT_DELTA), loaded_from=snapshot.raw(PRODUCTS)),
+        partial(merges.upsert_customers, warehouse, snapshot.raw(CUSTOMER_DELTA)),
+    ]
+
+
 def _stored_silver(snapshot: Snapshot, table: str) -> DataFrame:
     return _warehouse_with(snapshot, table).silver.read(table).drop(LOAD_TIME)
 
@@ -138,9 +155,7 @@ def _measure_published(table: str, rows: DataFrame) -> DataFrame:
 
 def gold_publish(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
     """Publish the star and both reports in the database ``preview_gold``, and measure each by its SQL name."""
-    loaded = _warehouse_with(Snapshot(spark, data_dir, as_of), *EXTRACTS)
-    warehouse = Warehouse(spark, loaded.root, PREVIEW_PREFIX)
-    loads.publish_gold(warehouse, as_of)
+    warehouse = _published_warehouse(Snapshot(spark, data_dir, as_of), PREVIEW_PREFIX)
     published = warehouse.gold.current().tables
     return union_all(_measure_published(name, spark.table(f"{warehouse.gold.database}.{name}")) for name in published)
 
@@ -182,3 +197,52 @@ def customer_keys_stable(spark: SparkSession, data_dir: str) -> DataFrame:
     keys.seed_customer_keys(registry, snapshot.dimension(DIM_CUSTOMERS))
     keys.add_customer_keys(registry, snapshot.raw(CUSTOMER_DELTA))
     return keys.with_resolved_lines(registry.read(keys.CUSTOMER_KEYS), snapshot.raw(SALES))
+
+
+def product_keys_stable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the later product versions, and give newly arrived products keys after the existing ones."""
+    registry = Warehouse.temporary(spark).area("keys")
+    keys.seed_product_keys(registry, Snapshot(spark, data_dir).dimension(DIM_PRODUCTS))
+    keys.add_product_keys(registry, silver_products_merge(spark, data_dir))
+    return registry.read(keys.PRODUCT_KEYS)
+
+
+def gold_data_dictionary(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
+    """Publish gold and its dictionary in ``preview_gold``: every column's type, meaning, link and completeness."""
+    return dictionary.publish_dictionary(_published_warehouse(Snapshot(spark, data_dir, as_of), PREVIEW_PREFIX))
+
+
+def gold_freshness(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
+    """Show how far gold lags when just published, after each of the three merges, and when published again."""
+    snapshot = Snapshot(spark, data_dir, as_of)
+    warehouse = _warehouse_with(snapshot, *EXTRACTS)
+    publish, stages = partial(loads.publish_gold, warehouse, as_of), []
+    for stage, step in enumerate([publish, *_delta_merges(warehouse, snapshot), publish], start=1):
+        step()
+        warehouse.warn_if_stale()
+        stages.append(measure_freshness(warehouse).select(F.lit(stage).alias("stage"), "*"))
+    return union_all(stages)
+
+
+def _entities(warehouse: Warehouse, kind: str) -> DataFrame:
+    read, dimension = warehouse.gold.current().read, DIMENSIONS[f"dim_{kind}s"]
+    key = F.col(dimension.key).alias("entity_key")
+    reported = read(f"report_{kind}s").select(key, f"{kind}_name", f"{kind}_segment", "total_orders", "total_sales")
+    parts = [
+        read(dimension.name).select(key, F.col(dimension.natural_key).cast("string").alias("natural_key")),
+        read(FACT).groupBy(key).agg(F.count("*").alias("fact_rows")),
+        reported.withColumnsRenamed({f"{kind}_name": "entity_name", f"{kind}_segment": "segment"}),
+    ]
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    merged = stacked.groupBy("entity_key").agg(*(F.max(column).alias(column) for column in stacked.columns[1:]))
+    return merged.fillna({"fact_rows": 0})
+
+
+def gold_incremental_publish(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
+    """Publish gold, merge the three deltas, update gold in place, and list every customer and product key."""
+    snapshot = Snapshot(spark, data_dir, as_of)
+    warehouse = _published_warehouse(snapshot)
+    for merge in _delta_merges(warehouse, snapshot):
+        merge()
+    increments.update_gold(warehouse)
+    return union_labelled({kind: _entities(warehouse, kind) for kind in ("customer", "product")}, "entity_type")

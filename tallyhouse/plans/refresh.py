@@ -19,7 +19,8 @@ from tallyhouse.sources.extracts import CsvSource
 def check_warehouse(warehouse: Warehouse, as_of: date, run: Run | None = None) -> DataFrame:
     """Run the silver and gold checks on the published layers, keep their findings, and return the verdicts.
 
-    The checks are the last step of a refresh, so giving its ``run`` also marks that as finished.
+    The checks are the last step of a refresh, so giving its ``run`` also marks that as finished. If a check
+    cannot run, the others still do; then the step is audited as failed and ``CheckError`` is raised.
     """
     with warehouse.audit.step(run or Run(), warehouse.checks.name):
         bronze, silver = warehouse.bronze.current(), warehouse.silver.current()
@@ -49,9 +50,9 @@ def _next_attempt(warehouse: Warehouse, request: str) -> Run:
 def refresh(warehouse: Warehouse, source: CsvSource | str, as_of: date, strict: bool = False) -> Run:
     """Load every layer from a folder of CSV extracts, then run the quality checks.
 
-    Findings of the checks do not stop the run. An error is audited and raised, and leaves that layer and
-    the later ones as they were. Calling again with unchanged files and arguments resumes the run: each
-    layer records which run published it, so finished layers are not loaded twice.
+    Findings of the checks do not stop the run. An error, also one in a check, is audited and raised, and leaves
+    that layer and the later ones as they were. Calling again with unchanged files and arguments resumes the run:
+    each layer records which run published it, so finished layers are not loaded twice.
     """
     if isinstance(source, str):
         source = CsvSource(warehouse.spark, source)

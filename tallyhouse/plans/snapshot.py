@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans import gold, silver
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.schemas import LOAD_TIME
+from tallyhouse.schemas import LOAD_TIME, SALES
 from tallyhouse.sources.tables import read_source_table
 
 # The day on which a snapshot is taken to stand unless the caller names another. It is fixed so that ages,
@@ -31,6 +31,14 @@ class Snapshot:
         """An extract, cleaned leniently."""
         return silver.clean(table, self.raw(table), self.as_of)
 
+    def members(self, dimension: gold.Dimension) -> DataFrame:
+        """A dimension's rows without its surrogate key, which spares numbering them."""
+        return dimension.profiles(self.silver)
+
+    def sales_and_fact(self) -> tuple[DataFrame, DataFrame]:
+        """The cleaned order lines, and the fact that is built from them."""
+        return self.silver(SALES), self.star().fact_sales
+
     def dimension(self, dimension: gold.Dimension) -> DataFrame:
         """One of the two dimensions."""
         return dimension.build(self.silver)
@@ -58,8 +66,18 @@ class Published:
         """A silver table, without its load time."""
         return self.warehouse.silver.read(table).drop(LOAD_TIME)
 
+    def members(self, dimension: gold.Dimension) -> DataFrame:
+        """A published dimension's rows without its surrogate key."""
+        return self.dimension(dimension).drop(dimension.key)
+
+    def sales_and_fact(self) -> tuple[DataFrame, DataFrame]:
+        """The cleaned order lines as they stood when the fact was published, and that fact."""
+        published = self.warehouse.gold.current()
+        return self.warehouse.silver_behind(published).read(SALES).drop(LOAD_TIME), published.read(gold.FACT)
+
     def dimension(self, dimension: gold.Dimension) -> DataFrame:
         """One of the two published dimensions."""
+        self.warehouse.warn_if_stale([dimension.name])
         return self.warehouse.gold.read(dimension.name)
 
     def arm(self, dimension: gold.Dimension) -> gold.Arm:

@@ -1,5 +1,6 @@
 """Where a warehouse keeps its layers and records, and how its largest tables are partitioned."""
 
+import logging
 from collections.abc import Callable, Iterable, Mapping
 from typing import Self
 
@@ -9,14 +10,20 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.concurrency import CONCURRENT_JOBS
 from tallyhouse.plans.audit import Audit, Step
-from tallyhouse.plans.gold import Star
-from tallyhouse.schemas import EXTRACTS, SILVER_TABLES
-from tallyhouse.sources.layer import Layer
+from tallyhouse.plans.gold import FACT, GOLD_SOURCES, Star
+from tallyhouse.schemas import EXTRACTS, SALES, SILVER_TABLES
+from tallyhouse.sources.layer import Layer, Release
 from tallyhouse.sources.scratch import scratch_path
 
+logger = logging.getLogger(__name__)
+
 # The partition of order lines without an order date.
 UNDATED = 0
 
+# Labels of a gold release: the silver release that it was built from, and the day to which its reports count.
+SILVER_RELEASE = "silver_release"
+AS_OF = "as_of"
+
 
 def sales_partition(day: str = "sls_order_dt") -> Column:
     """Silver order lines lie in one partition per month (YYYYMM), so a merge rewrites only a few."""
@@ -44,15 +51,16 @@ class Warehouse:
         concurrent_writes: int = CONCURRENT_JOBS,
         on_step: Callable[[Step], None] | None = None,
     ):
-        def named_layer(name: str, declared: Mapping[str, StructType] | None = None) -> Layer:
-            return Layer(spark, f"{root}/{name}", declared, None if catalog_prefix is None else catalog_prefix + name)
+        def named_layer(name: str, declared: Mapping[str, StructType], partitioned_by: Mapping[str, str]) -> Layer:
+            database = None if catalog_prefix is None else catalog_prefix + name
+            return Layer(spark, f"{root}/{name}", declared, database, partitioned_by)
 
         self.spark = spark
         self.root = root
         self.concurrent_writes = concurrent_writes
-        self.bronze = named_layer("bronze", EXTRACTS)
-        self.silver = named_layer("silver", SILVER_TABLES)
-        self.gold = named_layer("gold")
+        self.bronze = named_layer("bronze", EXTRACTS, {})
+        self.silver = named_layer("silver", SILVER_TABLES, {SALES: "month"})
+        self.gold = named_layer("gold", {}, {FACT: "year"})
         self.checks = self.area("checks")
         self.audit = Audit(spark, f"{root}/audit", on_step)
 
@@ -79,7 +87,20 @@ class Warehouse:
         """The tables and the checkpoint of one streaming job."""
         return self.area(f"streams/{name}")
 
+    def silver_behind(self, gold: Release) -> Release:
+        """The silver release that a gold release was built from; the empty one if that was not recorded."""
+        return self.silver.release(gold.labels.get(SILVER_RELEASE, 0))
+
+    def warn_if_stale(self, tables: Iterable[str] = GOLD_SOURCES) -> None:
+        """Log a warning for those gold tables whose silver sources have been written since. This reads no rows."""
+        gold, now = self.gold.current(), self.silver.current()
+        built_from = self.silver_behind(gold)
+        rewritten = {source for source in EXTRACTS if now.tables[source] != built_from.tables[source]}
+        if stale := [table for table in tables if table in gold.tables and rewritten.intersection(GOLD_SOURCES[table])]:
+            logger.warning("Silver has changed since %s of %s were published", ", ".join(stale), self.gold.path)
+
     def star(self, years: Iterable[int] | None = None) -> Star:
         """The published star schema, all from one load. With ``years``, only those years' sales are read."""
+        self.warn_if_stale(Star._fields)
         read = self.gold.current().read
-        return Star(read("dim_customers"), read("dim_products"), read("fact_sales", years))
+        return Star(read("dim_customers"), read("dim_products"), read(FACT, years))

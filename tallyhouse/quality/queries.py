@@ -102,7 +102,7 @@ def sales_repair_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The steps that lead from the lines and sales that were delivered to those in the reports."""
     tables = open_tables(spark, data_dir)
-    return reconciliation.revenue_bridge(tables.raw(SALES), tables.silver(SALES), tables.star().fact_sales)
+    return reconciliation.revenue_bridge(tables.raw(SALES), tables.silver(SALES), *tables.sales_and_fact())
 
 
 def unmatched_product_numbers(spark: SparkSession, data_dir: str) -> DataFrame:

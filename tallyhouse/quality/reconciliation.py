@@ -30,27 +30,31 @@ def repair_summary(raw_sales: DataFrame) -> DataFrame:
     )
 
 
-def revenue_bridge(raw_sales: DataFrame, sales: DataFrame, fact: DataFrame) -> DataFrame:
+def revenue_bridge(raw_sales: DataFrame, sales: DataFrame, published_sales: DataFrame, fact: DataFrame) -> DataFrame:
     """Explain, step by step, why the reports' lines and sales differ from those that the CRM delivered.
 
-    The steps 'delivered', 'cleaning' (repairs, and any merges since), 'repeated_keys' (lines multiplied by
-    the dimensions) and 'undated' (left out of the reports) add up to the last one, 'reported'.
+    ``sales`` are the silver lines of today, and ``published_sales`` those that the fact was built from. The steps
+    'delivered', 'cleaning' (repairs, and any merges since), 'unpublished' (takes back what has not reached gold),
+    'repeated_keys' (lines multiplied by the dimensions) and 'undated' (left out of the reports) add up to the last
+    one, 'reported'.
     """
     amounts = {
         "bronze": raw_sales.select(F.col("sls_sales").alias("amount"), F.lit(False).alias("undated")),
         "silver": sales.select(F.col("sls_sales").alias("amount"), F.lit(False).alias("undated")),
+        "published": published_sales.select(F.col("sls_sales").alias("amount"), F.lit(False).alias("undated")),
         "gold": fact.select(F.col("sales_amount").alias("amount"), F.isnull("order_date").alias("undated")),
     }
     groups = union_labelled(amounts, "layer").groupBy("layer", "undated")
     totals = groups.agg(F.count("*").alias("lines"), F.sum("amount").alias("sales"))
 
     # Each step weighs those totals by 1, 0 or -1.
-    bronze, silver, gold = ((F.col("layer") == layer).cast("int") for layer in amounts)
+    bronze, silver, published, gold = ((F.col("layer") == layer).cast("int") for layer in amounts)
     undated = F.col("undated").cast("int")
     weights = {
         "delivered": bronze,
         "cleaning": silver - bronze,
-        "repeated_keys": gold - silver,
+        "unpublished": published - silver,
+        "repeated_keys": gold - published,
         "undated": -undated,
         "reported": gold - undated,
     }

@@ -6,8 +6,6 @@ from datetime import date
 from functools import cache, partial
 from typing import Any, NamedTuple
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -17,6 +15,7 @@ from tallyhouse.plans.gold import DIMENSIONS, Star
 from tallyhouse.quality import rules
 from tallyhouse.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
 from tallyhouse.sources.layer import Draft, Layer
+from tallyhouse.sources.scratch import scratch_scope
 from tallyhouse.sources.tables import TableReader, literal_table
 
 logger = logging.getLogger(__name__)
@@ -39,6 +38,10 @@ CODED_COLUMNS = {
 }
 
 
+class CheckError(RuntimeError):
+    """A check could not run, so nothing is known of what it would have found."""
+
+
 class Check(NamedTuple):
     """A named query that should return no rows or, if it is a profile, rows for a person to look over."""
 
@@ -77,31 +80,46 @@ def gold_checks(star: Star) -> list[Check]:
     return [Check("fact_orphans", partial(rules.fact_orphans, star)), *unique_keys]
 
 
-def _verdict(draft: Draft, check: Check) -> tuple[str, int | None, str]:
+class _Verdict(NamedTuple):
+    check_name: str
+    result_rows: int | None
+    status: str
+    error: str | None = None
+
+
+def _verdict(draft: Draft, check: Check) -> _Verdict:
     found = Observation()
     draft.drop(check.name)
     try:
-        # Findings are few and come from many tasks; rebalancing keeps them from scattering over tiny files.
-        findings = check.find().hint("rebalance")
-        draft.append(check.name, findings.observe(found, F.count("*").alias("rows")))
-    except (PySparkException, Py4JJavaError, LookupError):
+        with scratch_scope():
+            # Findings are few and come from many tasks; rebalancing keeps them from scattering over tiny files.
+            findings = check.find().hint("rebalance")
+            draft.append(check.name, findings.observe(found, F.count("*").alias("rows")))
+    except Exception as error:
         logger.exception("Check %s could not run", check.name)
         draft.drop(check.name)
-        return check.name, None, "error"
+        return _Verdict(check.name, None, "error", f"{type(error).__name__}: {error}")
     result_rows = found.get["rows"]
     if check.is_profile:
-        return check.name, result_rows, "profile"
-    return check.name, result_rows, "fail" if result_rows else "pass"
+        return _Verdict(check.name, result_rows, "profile")
+    return _Verdict(check.name, result_rows, "fail" if result_rows else "pass")
 
 
 def run_checks(checks: Sequence[Check], results: Layer, **labels: Any) -> DataFrame:
-    """Run every check, whatever the others find, and return one verdict for each.
+    """Run every check, whatever happens to the others, and return one verdict for each.
 
-    A verdict's status is 'pass', 'fail', 'profile', or 'error' for a check that could not run. The
-    ``results`` layer keeps each check's rows under the check's name, and the verdicts as ``VERDICTS``.
+    A verdict's status is 'pass', 'fail', 'profile', or 'error' for a check that could not run. The ``results``
+    layer keeps each check's rows under the check's name, and the verdicts as ``VERDICTS``. If there was an error,
+    that release goes without the ``labels``, and ``CheckError`` is raised once it is published.
     """
-    with results.publishing(**labels) as draft:
+    with results.publishing() as draft:
         verdicts = map_concurrently(results.spark, partial(_verdict, draft), checks)
-        table = literal_table(results.spark, verdicts, "check_name string, result_rows bigint, status string")
+        columns = "check_name string, result_rows bigint, status string, error string"
+        table = literal_table(results.spark, verdicts, columns).drop("error")
         draft.replace(VERDICTS, table)
+        errors = [f"Check {verdict.check_name} could not run: {verdict.error}" for verdict in verdicts if verdict.error]
+        if not errors:
+            draft.labels |= labels
+    if errors:
+        raise CheckError("\n".join(errors))
     return table

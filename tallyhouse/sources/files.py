@@ -29,11 +29,6 @@ class Folder:
         """The files and folders that match a glob pattern, sorted."""
         return [self._relative_name(status) for status in self._fs.globStatus(self._locate(pattern)) or ()]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The last of :meth:`names`, without fetching the others."""
-        matches = self._fs.globStatus(self._locate(pattern))
-        return self._relative_name(matches[len(matches) - 1]) if matches else None
-
     def _relative_name(self, status) -> str:
         return status.getPath().toString().removeprefix(f"{self.path}/")
 

@@ -7,7 +7,7 @@ running queries finish on the release they started with.
 """
 
 import json
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
@@ -15,6 +15,7 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.concurrency import map_concurrently
@@ -24,6 +25,10 @@ from tallyhouse.sources.tables import literal_table
 _UNPARTITIONED = ""
 
 
+def _release_file(number: int) -> str:
+    return f"_releases/{number:012}.json"
+
+
 def _column_types(schema: StructType) -> dict[str, str]:
     return {column.name: column.dataType.simpleString() for column in schema}
 
@@ -48,14 +53,15 @@ class StoredTable:
             writes.setdefault(f"{table}/{write}", []).extend(subfolder)
         return writes
 
-    def as_sql(self, layer_path: str) -> str:
-        """A Spark SQL query for the table's rows."""
-        columns = ", ".join(f"`{name}`" for name in self.columns)
+    def as_sql(self, layer_path: str, partition: str | None = None) -> str:
+        """A Spark SQL query for the table's rows, followed by its integer ``partition`` column if that is named."""
+        types = self.columns | ({partition: "int"} if partition else {})
+        columns = ", ".join(f"`{name}`" for name in types)
         scans = []
         for write, subfolders in self.writes().items():
             in_use = " OR ".join("`{}` = '{}'".format(*subfolder.split("=")) for subfolder in subfolders)
             scans.append(f"SELECT {columns} FROM parquet.`{layer_path}/{write}` WHERE {in_use or 'true'}")
-        nulls = ", ".join(f"CAST(NULL AS {data_type}) AS `{name}`" for name, data_type in self.columns.items())
+        nulls = ", ".join(f"CAST(NULL AS {data_type}) AS `{name}`" for name, data_type in types.items())
         return " UNION ALL ".join(scans) or f"SELECT {nulls} WHERE false"
 
 
@@ -74,6 +80,17 @@ class Release:
             raise LookupError(f"{self.layer.path} has no published table {table}")
         return self._read_folders(table, self.tables[table].folders(partitions))
 
+    def changes_since(self, earlier: "Release", table: str, ignored: Collection[str] = ()) -> DataFrame:
+        """The distinct rows whose number differs from an earlier release, with that ``difference``.
+
+        Folders never change, so those that both releases use are not read. ``ignored`` columns are left out.
+        """
+        now, before = (set(release.tables[table].folders()) for release in (self, earlier))
+        added, removed = (self._read_folders(table, sorted(own)).drop(*ignored) for own in (now - before, before - now))
+        signed = added.withColumn("difference", F.lit(1)).union(removed.withColumn("difference", F.lit(-1)))
+        counted = signed.groupBy(*added.columns).agg(F.sum("difference").alias("difference"))
+        return counted.where(F.col("difference") != 0)
+
     def _read_folders(self, table: str, folders: Iterable[str]) -> DataFrame:
         schema = ", ".join(f"`{name}` {data_type}" for name, data_type in self.tables[table].columns.items())
         paths = [f"{self.layer.path}/{folder}" for folder in folders]
@@ -132,7 +149,8 @@ class Layer:
     """The tables below one folder, for any number of readers and one writer at a time.
 
     ``declared`` tables exist from the start, empty, and only accept rows of their schema. With a
-    ``database``, every table is also a view of that name in Spark's catalog.
+    ``database``, every table is also a view of that name in Spark's catalog. Each table in ``partitioned_by`` has
+    a second view, ``<table>_by_<column>``, that shows the partition column, so that a filter on it skips folders.
     """
 
     def __init__(
@@ -141,6 +159,7 @@ class Layer:
         path: str,
         declared: Mapping[str, StructType] | None = None,
         database: str | None = None,
+        partitioned_by: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
@@ -148,6 +167,8 @@ class Layer:
         self.name = self.path.rpartition("/")[2]
         self.declared = declared or {}
         self.database = database
+        self.partitioned_by = partitioned_by or {}
+        self._last_seen = 0
 
     def create(self) -> None:
         """Create the layer's folder and catalog database if they are absent."""
@@ -157,13 +178,27 @@ class Layer:
             statement = f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION :location"
             self.spark.sql(statement, {"location": f"{self.path}/_database"})
 
+    def _latest_number(self) -> int:
+        """Releases are numbered without gaps, so a few probes beyond the last one seen find the end."""
+        latest, step = self._last_seen, 1
+        while step:
+            if self.folder.has(_release_file(latest + step)):
+                latest, step = latest + step, step * 2
+            else:
+                step //= 2
+        self._last_seen = latest
+        return latest
+
     def current(self) -> Release:
         """The latest release. Read several tables through it to see them all at the same moment."""
-        name = self.folder.last_name("_releases/*.json")
-        if name is None:
+        return self.release(self._latest_number())
+
+    def release(self, number: int) -> Release:
+        """An earlier state of the layer, which can be read for as long as its folders are kept. 0 is the empty one."""
+        if number == 0:
             empty = {table: StoredTable(_column_types(schema)) for table, schema in self.declared.items()}
             return Release(self, 0, empty, {})
-        saved = json.loads(self.folder.read_text(name))
+        saved = json.loads(self.folder.read_text(_release_file(number)))
         tables = {table: StoredTable(**stored) for table, stored in saved["tables"].items()}
         return Release(self, saved["number"], tables, saved["labels"])
 
@@ -183,7 +218,7 @@ class Layer:
         yield draft
         tables = {table: asdict(stored) for table, stored in draft.tables.items()}
         saved = {"number": draft.number, "labels": draft.labels, "tables": tables}
-        self.folder.create_text(f"_releases/{draft.number:012}.json", json.dumps(saved, indent=1))
+        self.folder.create_text(_release_file(draft.number), json.dumps(saved, indent=1))
         if self.database:
             changed = [name for name in base.tables | draft.tables if base.tables.get(name) != draft.tables.get(name)]
             self._point_views(draft, changed if base.number else draft.tables)
@@ -196,18 +231,20 @@ class Layer:
             self._point_views(release, release.tables)
 
     def _point_views(self, release: Release, tables: Iterable[str]) -> None:
-        def point(table: str) -> None:
-            view = f"`{self.database}`.`{table}`"
+        def point(target: tuple[str, str | None]) -> None:
+            table, partition = target
+            view = f"`{self.database}`.`{table}_by_{partition}`" if partition else f"`{self.database}`.`{table}`"
             if table in release.tables:
-                self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {release.tables[table].as_sql(self.path)}")
+                self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {release.tables[table].as_sql(self.path, partition)}")
             else:
                 self.spark.sql(f"DROP VIEW IF EXISTS {view}")
 
-        map_concurrently(self.spark, point, tables)
+        targets = [(table, partition) for table in tables for partition in {None, self.partitioned_by.get(table)}]
+        map_concurrently(self.spark, point, targets)
 
-    def unused_folders(self) -> list[str]:
+    def unused_folders(self, *still_needed: Release) -> list[str]:
         """Folders of superseded or failed writes. A retention job may remove them while the layer is idle."""
-        tables = self.current().tables.values()
+        tables = [stored for release in (self.current(), *still_needed) for stored in release.tables.values()]
         writes = {write for stored in tables for write in stored.writes()}
         partitions = [name for write in writes for name in self.folder.names(f"{write}/*=*")]
         in_use = writes.union(*(stored.folders() for stored in tables))

@@ -6,6 +6,7 @@ import pytest
 
 from tallyhouse.definitions import SqlDefinitions
 from tallyhouse.plans import keys, merges
+from tallyhouse.plans.gold import DIM_PRODUCTS
 from tallyhouse.plans.loads import load_bronze, load_silver
 from tallyhouse.plans.silver import clean_products
 from tallyhouse.plans.snapshot import SNAPSHOT_DATE
@@ -117,6 +118,15 @@ def test_an_order_that_moves_restates_both_months_and_rewrites_neither_other(spa
     assert rows_of(stored(warehouse, SALES).where("sls_order_dt IS NULL").select("sls_sales")) == [(2,)]
 
 
+def test_the_same_product_delta_adds_no_key_twice(warehouse, layer, odd, odd_dir):
+    load(warehouse, PRODUCTS, odd.raw(PRODUCTS))
+    for _ in range(2):
+        keys.seed_product_keys(layer, odd.dimension(DIM_PRODUCTS))
+        merge_delta(warehouse, odd, PRODUCTS)
+        keys.add_product_keys(layer, stored(warehouse, PRODUCTS))
+    assert_matches_sql(layer.read(keys.PRODUCT_KEYS), odd_dir, SqlDefinitions().statement("product_keys_stable"))
+
+
 def test_stored_customer_keys_never_change(spark, layer):
     def dimension(*rows):
         return literal_table(spark, rows, "customer_key bigint, customer_id bigint")

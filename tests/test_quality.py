@@ -10,7 +10,7 @@ from tallyhouse.definitions import SqlDefinitions
 from tallyhouse.operators import checks
 from tallyhouse.quality import queries as quality
 from tallyhouse.quality.profiles import heavy_keys
-from tallyhouse.quality.suites import VERDICTS, Check, run_checks
+from tallyhouse.quality.suites import VERDICTS, Check, CheckError, run_checks
 from tallyhouse.schemas import EXTRACTS
 from tallyhouse.sources.tables import literal_table
 from tests.support import assert_same_rows, rows_of, run_sql, sql_rows
@@ -55,9 +55,12 @@ def test_every_check_runs_whatever_happens_to_the_others(spark, layer):
         ("clean", 0, "pass"),
         ("values", 3, "profile"),
     ]
-    assert_same_rows(run_checks(suite, layer), verdicts)
+    with pytest.raises(CheckError, match="(?s)broken on purpose.*Check misspelt"):
+        run_checks(suite, layer, run_id="unfinished")
+    assert layer.current().labels == {}
     assert_same_rows(layer.read(VERDICTS), verdicts)
     assert_same_rows(layer.read("findings"), [(0,), (1,)])
+    assert_same_rows(run_checks(suite[2:], layer), verdicts[2:])
 
 
 def test_column_profile(spark, data_dir):

@@ -45,9 +45,9 @@ def test_unscalable_steps_are_recognised(spark):
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in DEFINITIONS])
-def test_estimates_and_models_accept_empty_tables(spark, empty_dir, name):
-    profiled_columns = 32 if name == "approx_column_profile" else 0
-    assert len(rows_of(QUERIES[name](spark, empty_dir))) == profiled_columns
+def test_the_other_queries_accept_empty_tables(spark, empty_dir, name):
+    fixed_sizes = {"approx_column_profile": 32, "gold_data_dictionary": 61, "gold_freshness": 25}
+    assert len(rows_of(QUERIES[name](spark, empty_dir))) == fixed_sizes.get(name, 0)
 
 
 @pytest.mark.parametrize(

@@ -1,5 +1,6 @@
 """Full loads from CSV extracts: results, failures, restarts, and the command line."""
 
+import re
 from collections import Counter
 from datetime import UTC, datetime
 from pathlib import Path
@@ -16,10 +17,11 @@ from tallyhouse.plans.refresh import check_warehouse, published_tables, refresh
 from tallyhouse.plans.silver import blocks_strict_load
 from tallyhouse.plans.snapshot import SNAPSHOT_DATE
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.quality.suites import VERDICTS
+from tallyhouse.quality import rules
+from tallyhouse.quality.suites import VERDICTS, CheckError
 from tallyhouse.schemas import CATEGORIES, EXTRACTS, LOAD_TIME, LOCATIONS, PRODUCTS, SALES
 from tallyhouse.sources.extracts import CsvSource, write_extract
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, sql_rows
+from tests.support import assert_matches_sql, assert_same_rows, plan_of, rows_of, sql_rows
 
 GOLD_TABLES = ["dim_customers", "dim_products", "fact_sales", "report_customers", "report_products"]
 sql = SqlDefinitions().statement
@@ -108,6 +110,26 @@ def test_a_stopped_run_resumes_and_a_finished_one_starts_anew(warehouse, source,
     assert_same_rows(published_tables(warehouse).select(totals), published_tables(loaded).select(totals))
 
 
+def test_a_crashed_check_fails_the_run_and_only_the_checks_are_repeated(warehouse, source, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(CheckError, match="product_cost"):
+        patch.setattr(rules, "bad_product_costs", lambda products: products.select("broken_on_purpose"))
+        refresh(warehouse, source, SNAPSHOT_DATE)
+    statuses = Counter(status for _, _, status in rows_of(warehouse.checks.read(VERDICTS)))
+    assert (statuses["error"], statuses.total()) == (1, 21)
+    ((status, error),) = rows_of(warehouse.audit.read().where("layer = 'checks'").select("status", "error"))
+    assert status == "failed" and "broken_on_purpose" in error
+
+    resumed = refresh(warehouse, source, SNAPSHOT_DATE)
+    repeated = warehouse.audit.read(resumed.run_id).where("attempt = 2")
+    assert rows_of(repeated.select("layer", "status")) == [("checks", "loaded")]
+
+
+def test_sql_readers_can_skip_the_other_years(spark, loaded):
+    one_year = spark.sql("SELECT * FROM gold.fact_sales_by_year WHERE year = 2024").drop("year")
+    assert re.search(r"PartitionFilters: \[[^\]]*year#\d+ = 2024", plan_of(one_year))
+    assert_same_rows(one_year, loaded.star(years=[2024]).fact_sales)
+
+
 def test_a_stopped_run_is_not_resumed_once_the_files_have_changed(warehouse, odd, tmp_path):
     source = export(odd, tmp_path / "extracts")
     stop_a_run(warehouse, source)
@@ -116,12 +138,13 @@ def test_a_stopped_run_is_not_resumed_once_the_files_have_changed(warehouse, odd
     assert warehouse.bronze.read(LOCATIONS).count() == odd.raw(LOCATIONS).count() + 1
 
 
-def test_a_malformed_record_leaves_bronze_as_it_was_and_skips_the_rest(warehouse, odd, tmp_path):
+@pytest.mark.parametrize("records", ["AA_BB,Shelter,Tents\n", 'A"A,,,\nBB,,,"\nCC,,,\n'], ids=["short", "misquoted"])
+def test_a_malformed_record_leaves_bronze_as_it_was_and_skips_the_rest(warehouse, odd, tmp_path, records):
     load_bronze(warehouse, lambda table: odd.raw(table).limit(1))
     source = export(odd, tmp_path / "extracts")
-    # A record that is deliberately a field short.
-    Path(source.path(CATEGORIES), "broken.csv").write_text("id,cat,subcat,maintenance\nAA_BB,Shelter,Tents\n")
-    with pytest.raises(Exception, match="MALFORMED"):
+    # The records are corrupted on purpose.
+    Path(source.path(CATEGORIES), "broken.csv").write_text(f"id,cat,subcat,maintenance\n{records}")
+    with pytest.raises(Exception, match="MALFORMED|stray or unclosed"):
         refresh(warehouse, source, SNAPSHOT_DATE)
     assert [warehouse.bronze.read(table).count() for table in EXTRACTS] == [1] * 6
     failures = warehouse.audit.read().where(F.col("error").contains("broken.csv"))

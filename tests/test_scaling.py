@@ -1,11 +1,13 @@
 """Plans keep the shape that large tables need: hot keys are split, and no more is read or shuffled than necessary."""
 
 import re
+from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics import queries as analytics
+from tallyhouse.operators.joins import lookup
 from tallyhouse.plans import gold, silver
 from tallyhouse.plans.loads import load_silver, publish_gold
 from tallyhouse.plans.snapshot import SNAPSHOT_DATE
@@ -13,7 +15,7 @@ from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.quality import queries as quality
 from tallyhouse.schemas import CUSTOMERS, DEMOGRAPHICS, EXTRACTS, LOCATIONS, PRODUCTS, SALES
 from tallyhouse.sources.scratch import materialize
-from tests.support import assert_same_rows, plan_of, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of, task_loads
 
 ROWS = 30_000
 
@@ -45,6 +47,33 @@ def test_both_lookups_of_the_customer_dimension_split_a_hot_number(spark):
     assert plan_of(profiles).count("skew=true") == 2
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_number_that_fills_an_erp_table_is_spread_over_tasks(spark):
+    customers = silver.clean_customers(hot_table(spark, CUSTOMERS, cst_id="id", cst_key="id"))
+    demographics = materialize(hot_table(spark, DEMOGRAPHICS, cid="id"))
+    locations = materialize(hot_table(spark, LOCATIONS, cid="key", cntry="id % 2"))
+    profiles = gold.customer_profiles(customers, demographics, locations)
+    loads = task_loads(profiles)
+    assert max(loads) < 2 * median(loads)
+    plain = lookup(customers, locations, "cst_key", ["cntry"], right_on="cid").select("cst_id", "cntry")
+    assert_same_rows(profiles.select("customer_id", "country"), plain)
+    tables = {CUSTOMERS: customers, DEMOGRAPHICS: demographics, LOCATIONS: locations}
+    assert_same_rows(gold.DIM_CUSTOMERS.repeats(tables.get), [(0, copy + 1) for copy in range(ROWS * 3 // 5)])
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize("customer_id", ["id", "if(id % 2 = 0, 0, id)"], ids=["ordinary", "hot"])
+def test_the_fact_is_shuffled_once_for_each_lookup_and_stays_spread(spark, customer_id):
+    sales = silver.clean_sales(hot_table(spark, SALES, sls_prd_key="id", sls_cust_id="id"))
+    products = materialize(spark.range(ROWS).selectExpr("id AS product_key", "string(id) AS product_number"))
+    customers = materialize(spark.range(ROWS).selectExpr("id AS customer_key", f"{customer_id} AS customer_id"))
+    fact = gold.fact_sales(sales, products, customers)
+    assert plan_of(fact).count("Exchange hashpartitioning") == 4
+    assert fact.where("customer_key IS NOT NULL").count() == ROWS
+    loads = task_loads(fact)
+    assert max(loads) < 2 * median(loads)
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 @pytest.mark.parametrize("version_id", ["id", "key"], ids=["distinct versions", "exact copies"])
 def test_the_versions_of_a_hot_product_never_meet_in_one_task(spark, version_id):

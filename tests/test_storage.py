@@ -2,13 +2,15 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import map_concurrently
+from tallyhouse.sources.files import Folder
 from tallyhouse.sources.layer import Layer
-from tallyhouse.sources.scratch import scratch_path
+from tallyhouse.sources.scratch import materialize, release, scratch_path, scratch_scope
 from tests.support import assert_same_rows
 
 PARITY = "id % 2 AS parity"
@@ -89,6 +91,39 @@ def test_catalog_views_follow_every_release(spark, tmp_path):
     assert not analyst.catalog.tableExists("storage_test.b")
 
 
+def test_views_that_a_crash_left_behind_are_repaired_on_restart(spark, tmp_path, monkeypatch):
+    layer = Layer(spark, str(tmp_path), database="crash_test")
+    with layer.publishing() as draft:
+        draft.replace("a", spark.range(1))
+    monkeypatch.setattr(layer, "_point_views", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError), layer.publishing() as draft:
+        draft.replace("a", spark.range(5, 6))
+    assert_same_rows(spark.table("crash_test.a"), ids(0))
+    Layer(spark, str(tmp_path), database="crash_test").register_views()
+    assert_same_rows(spark.table("crash_test.a"), ids(5))
+
+
+def test_the_latest_of_many_releases_is_found_in_a_few_probes(spark, layer, monkeypatch):
+    for _ in range(100):
+        with layer.publishing():
+            pass
+    reader = Layer(spark, layer.path)
+    probe = Mock(wraps=reader.folder.has)
+    monkeypatch.setattr(reader.folder, "has", probe)
+    assert reader.current().number == 100 and probe.call_count < 25
+
+
+def test_a_scope_frees_its_own_scratch_tables_and_no_others(spark):
+    outside = materialize(spark.range(1))
+    with scratch_scope() as scope:
+        freed, kept = materialize(spark.range(2)), materialize(spark.range(3))
+        scope.remove(kept)
+    assert not Folder(spark, freed.inputFiles()[0]).has("")
+    assert (outside.count(), kept.count()) == (1, 3)
+    with pytest.raises(KeyError):
+        release(spark.read.parquet(*outside.inputFiles()))
+
+
 def test_scratch_paths_are_new_and_lie_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or ""
     first, second = scratch_path(spark, "a"), scratch_path(spark, "a")
