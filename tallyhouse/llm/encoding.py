@@ -5,10 +5,16 @@ from collections.abc import Callable, Iterator
 from functools import lru_cache
 from struct import pack
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-# About 130 MB in each worker.
-_REMEMBERED_WORDS = 1_000_000
+# Turns an array of texts into an array of their packed ids.
+Encoder = Callable[[pa.Array], pa.Array]
+
+# What a worker keeps of words and their ids: about two million of them.
+_REMEMBERED_BYTES = 1 << 26
 
 # Steps of a tokenizer after which white space is gone, and what surrounded it lies in separate pieces.
 _SPACE_REMOVERS = (
@@ -58,38 +64,47 @@ def id_format(definition: str, end_id: int) -> str:
     return "H" if max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) < 1 << 16 else "I"
 
 
-class _RememberedWords(dict):
-    """Words' packed ids. When it is full, the words that came last go: common ones tend to come early."""
+class _WordByWord:
+    """Encodes each distinct word once. When memory is full, the words that came last go: common ones come early."""
+
+    def __init__(self, encode: Encoder, remembered_bytes: int):
+        self._encode, self._limit = encode, remembered_bytes
+        self._known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
+
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        places = pc.index_in(self._known["word"], distinct)
+        old_ids, old_places = self._known["ids"].filter(places.is_valid()), places.drop_null().to_numpy()
+        new_places = np.delete(np.arange(len(distinct)), old_places)
+        new_words = distinct.take(new_places)
+        new_ids = self._encode(new_words)
 
-    def __init__(self, encode: Callable[[bytes], bytes]):
-        self._encode = encode
+        self._known = pa.concat_tables([self._known, pa.table({"word": new_words, "ids": new_ids})])
+        while self._known.nbytes > self._limit and len(self._known):
+            self._known = self._known[: len(self._known) * 3 // 4]
+        if self._known["word"].num_chunks > 100:
+            self._known = self._known.combine_chunks()
+        return pa.concat_arrays([*old_ids.chunks, new_ids]).take(np.argsort(np.append(old_places, new_places)))
 
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self._encode(word)
-        if len(self) >= _REMEMBERED_WORDS:
-            for _ in range(_REMEMBERED_WORDS // 4):
-                self.popitem()
-        if len(word) <= 32:
-            self[word] = ids
-        return ids
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        lists = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        words = lists.values.dictionary_encode()
+        ids = self._ids_of(words.dictionary).take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, ids), b"")
 
 
 @lru_cache(maxsize=1)
-def encoder(definition: str, code: str) -> Callable[[bytes], bytes]:
-    """A function from a whole text in UTF-8 to its little-endian ids, with no padding, truncation or added tokens.
+def encoder(definition: str, code: str, remembered_bytes: int = _REMEMBERED_BYTES) -> Encoder:
+    """Encode whole texts as little-endian ids, with no padding, truncation or added tokens.
 
-    Where that cannot change the ids, each distinct word is encoded once, which is several times faster. A worker
-    keeps the function, and so its words, from task to task.
+    Where that cannot change the ids, this goes word by word, which is several times faster. A worker keeps the
+    encoder, and so its words, from task to task.
     """
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_padding()
     tokenizer.no_truncation()
 
-    def encode(text: bytes) -> bytes:
-        ids = tokenizer.encode(text.decode(), add_special_tokens=False).ids
-        return pack(f"<{len(ids)}{code}", *ids)
+    def encode(texts: pa.Array) -> pa.Array:
+        encoded = (tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist())
+        return pa.array([pack(f"<{len(ids)}{code}", *ids) for ids in encoded], pa.binary())
 
-    if not encodes_word_by_word(definition):
-        return encode
-    words = _RememberedWords(encode)
-    return lambda text: b"".join(map(words.__getitem__, text.split()))
+    return _WordByWord(encode, remembered_bytes) if encodes_word_by_word(definition) else encode

@@ -20,6 +20,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -32,6 +33,7 @@ from tallyhouse.sources.scratch import materialize, release
 from tallyhouse.sources.tables import literal_table
 
 _MANIFEST = "manifest.json"
+_TEXT_BYTES_PER_BATCH = 1 << 23
 _IDS_PER_BATCH = 1 << 21
 _CONTENTS = pa.schema({"file": pa.string(), "doc_id": pa.int64(), "edges": pa.list_(pa.int64())})
 
@@ -131,20 +133,27 @@ class TokenStore:
         return self.fetch(spark.read.parquet(f"{self.folder}/keys"))
 
 
+def _encoded_rows(batches: Iterator[pa.RecordBatch], encode: encoding.Encoder) -> Iterator[tuple]:
+    for batch in batches:
+        for portion in portions(pc.binary_length(batch["text"]).to_numpy(), _TEXT_BYTES_PER_BATCH):
+            partition, doc_id, texts = batch[portion].columns
+            yield from zip(partition.to_pylist(), doc_id.to_pylist(), encode(texts).to_pylist(), strict=True)
+
+
 def _write_shards(
     batches: Iterator[pa.RecordBatch], folder: str, definition: str, code: str, end_id: int, shard_ids: int
 ) -> Iterator[pa.RecordBatch]:
     """Write a sorted partition to shards, and list for each shard and id the offsets between its documents."""
-    encode, end, width = encoding.encoder(definition, code), pack(f"<{code}", end_id), calcsize(code)
-    rows = ([value.as_py() for value in row] for batch in batches for row in zip(*batch.columns, strict=True))
+    rows = _encoded_rows(batches, encoding.encoder(definition, code))
+    end, width = pack(f"<{code}", end_id), calcsize(code)
     row, number = next(rows, None), 0
     while row:
         name, edges, written = f"ids-{row[0]:07}-{number:05}.bin", {}, 0
         with creating_file(f"{folder}/{name}") as shard:
             while row and written < shard_ids:
-                _, doc_id, text = row
+                _, doc_id, ids = row
                 bounds = edges.setdefault(doc_id, [written])
-                written += shard.write(encode(text) + end) // width
+                written += shard.write(ids + end) // width
                 bounds.append(written)
                 row = next(rows, None)
         yield pa.record_batch([[name] * len(edges), list(edges), list(edges.values())], _CONTENTS)
@@ -162,7 +171,7 @@ def _write_table(entries: pa.Table, folder: str) -> pa.Table:
 
 def _in_id_order(docs: DataFrame) -> DataFrame:
     # The digest and the partition of origin let a mass of rows with one id span several ranges.
-    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().cast("binary").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     keyed = texts.withColumns({"digest": F.xxhash64("text"), "origin": F.spark_partition_id()})
     order = F.asc_nulls_last("doc_id"), "digest", "origin"
     return keyed.repartitionByRange(*order).sortWithinPartitions(*order).select(F.spark_partition_id(), "doc_id", "text")

@@ -59,11 +59,12 @@ def test_equal_fingerprints_are_refused():
         perfect_hash.build_table(np.zeros(2, perfect_hash.SLOT))
 
 
-@given(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join))
-@settings(deadline=None, database=None, max_examples=500)
-def test_encoding_word_by_word_changes_no_id(text):
-    packed = encoding.encoder(definition(WORD_LEVEL), "H")(text.encode())
-    assert np.frombuffer(packed, "<u2").tolist() == ids_of(text)
+@pytest.mark.parametrize("remembered_bytes", [300, 1_000_000])
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join), min_size=1, max_size=3))
+@settings(deadline=None, database=None, max_examples=250)
+def test_encoding_word_by_word_changes_no_id(remembered_bytes, texts):
+    packed = encoding.encoder(definition(WORD_LEVEL), "H", remembered_bytes)(pa.array(["skipped", *texts])[1:])
+    assert [np.frombuffer(ids, "<u2").tolist() for ids in packed.to_pylist()] == list(map(ids_of, texts))
 
 
 def test_only_tokenizers_that_drop_white_space_go_word_by_word():
