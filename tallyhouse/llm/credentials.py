@@ -131,9 +131,9 @@ def find_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFra
     """Every row's ``doc_id`` and its ``findings``, ordered by start and then as ``KINDS`` are.
 
     A finding has the ``start`` and exclusive ``end`` of its whole match in code points, its ``kind``, whether that
-    is a ``base`` kind, the binary ``digest`` of its value, that value's ``n_owners`` and ``n_repositories`` in the whole
-    corpus, and a ``verdict``: 'example' if it is widely copied or an evident placeholder, otherwise 'live' if it
-    looks random, and 'weak' if not. Matches of different kinds may overlap.
+    is a ``base`` kind, the binary ``digest`` of its value, that value's ``n_owners`` and ``n_repositories`` in the
+    whole corpus, and a ``verdict``: 'example' if it is widely copied or an evident placeholder, otherwise 'live' if
+    it looks random, and 'weak' if not. Matches of different kinds may overlap.
 
     Null and empty texts have no findings. All rows without an owner count as one owner, and likewise for an
     owner's repositories. A repeated row is reported again, but adds to no count.

@@ -93,4 +93,5 @@ def read_licence_texts(spark: SparkSession, folder: str) -> DataFrame:
     licence = F.regexp_replace(F.col("_metadata.file_name"), r"\.txt$", "")
     categories = F.create_map(*(F.lit(part) for name, entry in _LICENCES.items() for part in (name, entry[0])))
     category = F.try_element_at(categories, F.regexp_replace(licence, "-only$|-or-later$", ""))
-    return spark.read.text(folder, wholetext=True).select(licence, category, "value").toDF("licence", "category", "text")
+    texts = spark.read.text(folder, wholetext=True)
+    return texts.select(licence, category, "value").toDF("licence", "category", "text")

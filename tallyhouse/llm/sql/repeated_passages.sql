@@ -1,9 +1,11 @@
+-- Every byte of every text, removed if a 50-byte string over it also starts in a document with a smaller id.
 WITH texts AS (
     SELECT doc_id, regexp_extract_all(hex(encode(coalesce(text, ''))), '..') AS bytes FROM documents
 ), positions AS (
     SELECT doc_id, unnest(bytes) AS byte, generate_subscripts(bytes, 1) AS place FROM texts
 ), strings AS (
-    SELECT *, string_agg(byte, '') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 49 FOLLOWING) AS string
+    SELECT *, string_agg(byte, '')
+        OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING) AS string
     FROM positions
 ), starts AS (
     SELECT doc_id, byte, place, length(string) = 100 AND doc_id > min(doc_id) OVER (PARTITION BY string) AS is_repeat
@@ -14,7 +16,8 @@ WITH texts AS (
     SELECT *, is_removed AND NOT lag(is_removed, 1, false) OVER (PARTITION BY doc_id ORDER BY place) AS opens_span
     FROM covered
 )
-SELECT doc_id, count(byte) AS n_bytes, count(*) FILTER (is_removed) AS n_removed, count(*) FILTER (opens_span) AS n_spans,
+SELECT doc_id, count(byte) AS n_bytes, count(*) FILTER (is_removed) AS n_removed,
+       count(*) FILTER (opens_span) AS n_spans,
        sha256(unhex(coalesce(string_agg(byte, '' ORDER BY place) FILTER (NOT is_removed), ''))) AS kept_sha256
 FROM documents LEFT JOIN runs USING (doc_id)
 GROUP BY doc_id

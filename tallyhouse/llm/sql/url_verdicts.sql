@@ -1,3 +1,4 @@
+-- Every page with the longest rule that fits its host and path.
 WITH rules(verdict, host, path) AS (
     VALUES ('allow', 'org', '/'), ('block', 'example.org', '/es/'), ('block', 'example.org', '/en/1'),
            ('allow', 'com', '/fr/'), ('block', 'com', '/de/')

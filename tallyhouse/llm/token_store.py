@@ -21,7 +21,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -48,7 +48,7 @@ def _key_hash(purpose: str, doc_id: int | None, copy: int) -> np.int64:
     return np.uint64(xxh64_intdigest(text.encode(), 42)).view(np.int64)
 
 
-def _by_table(keys: DataFrame, tables: int):
+def _by_table(keys: DataFrame, tables: int) -> GroupedData:
     table, fingerprint = F.pmod(_key_hash_column("table"), F.lit(tables)), _key_hash_column("fingerprint")
     return keys.withColumns({"table": table, "fingerprint": fingerprint}).groupBy("table")
 
@@ -174,7 +174,8 @@ def _in_id_order(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     keyed = texts.withColumns({"digest": F.xxhash64("text"), "origin": F.spark_partition_id()})
     order = F.asc_nulls_last("doc_id"), "digest", "origin"
-    return keyed.repartitionByRange(*order).sortWithinPartitions(*order).select(F.spark_partition_id(), "doc_id", "text")
+    ordered = keyed.repartitionByRange(*order).sortWithinPartitions(*order)
+    return ordered.select(F.spark_partition_id(), "doc_id", "text")
 
 
 def _entries(contents: DataFrame, files: list[str]) -> DataFrame:
@@ -225,5 +226,6 @@ def write_token_store(
     release(contents, entries)
 
     store = TokenStore(folder, code, files, starts, tables, empty_tables)
-    output.create_text(_MANIFEST, json.dumps({name: value for name, value in asdict(store).items() if name != "folder"}))
+    manifest = {name: value for name, value in asdict(store).items() if name != "folder"}
+    output.create_text(_MANIFEST, json.dumps(manifest))
     return store

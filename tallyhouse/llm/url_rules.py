@@ -66,7 +66,7 @@ def _strongest(keys: Column) -> Column:
 def judge_urls(
     pages: DataFrame, rules: DataFrame, default: str = "allow", rules_per_cascade: int = 10_000_000
 ) -> DataFrame:
-    """Every row's ``page_id``, the ``host`` and ``path`` of its ``url``, the ``rule`` that decides, and the ``verdict``.
+    """Every row's ``page_id``, the ``host`` and ``path`` of its ``url``, the deciding ``rule`` and the ``verdict``.
 
     ``rules`` has a ``verdict``, 'allow' or 'block', a ``host`` and a ``path``, which is null or empty for a whole
     site; any other rule fails the job. The longest rule that fits wins, and blocking wins a tie. Where none fits,

@@ -20,7 +20,7 @@ CLASHING_NAMES = (
     *("a.b", "c`d"),
 )
 
-ODD_TEXTS = (None, "", " \t\r\n\x0b\x0c", "one", "two Words", "\x00 \x1c\x85\u00a0\u2028 x", "İSTANBUL ΟΔΟΣ 😀 e\u0301 ß")
+ODD_TEXTS = (None, "", " \t\r\n\x0b\x0c", "one", "Two ab", "\x00 \x1c\x85\u00a0\u2028 x", "İSTANBUL ΟΔΟΣ 😀 e\u0301 ß")
 
 
 def prose(seed: object, words: int) -> str:

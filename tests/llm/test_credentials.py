@@ -41,7 +41,8 @@ def findings(spark, rows, *fields: str, schema: str = DOCS, ownership: Ownership
 
 def test_base_spans_of_sample_random_and_odd_texts(spark, sample_dirs, folder_of):
     random = Random(1)
-    parts = [*"\"' \n:=😀é", "Token", "API_KEY", "apikey=", "ſecret=", "token=", "AKIA", "ABCD1234", "0123456789ab", "xyz"]
+    parts = [*"\"' \n:=😀é", "Token", "API_KEY", "apikey=", "ſecret=", "token="]
+    parts += ["AKIA", "ABCD1234", "0123456789ab", "xyz"]
     texts = [*("".join(random.choices(parts, k=40)) for _ in range(600)), *ODD_TEXTS, f"😀 {'ab' * 12}" * 20_000]
     rows = rows_of(read_table(spark, sample_dirs["medium"], "documents").select("doc_id", "text", "source"))
     rows += [(number, text, None) for number, text in enumerate(texts, 5000)]
@@ -85,7 +86,8 @@ def test_ownership_tells_examples_from_live_values(spark):
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_a_value_in_most_documents_is_split_over_tasks(spark):
     text = "md5(string(if(id % 5 < 3, 0, id))) AS text"
-    found = find_secrets(spark.range(30_000, numPartitions=8).selectExpr("id AS doc_id", text, "sha(string(id)) AS source"))
+    docs = spark.range(30_000, numPartitions=8).selectExpr("id AS doc_id", text, "sha(string(id)) AS source")
+    found = find_secrets(docs)
     assert sum(listed[0]["n_owners"] == 18_000 for _, listed in rows_of(found)) == 18_000
     assert re.search(r"hashpartitioning\([^\n]*digest[^\n]*_slice", plan_of(found))
 

@@ -48,10 +48,8 @@ def test_exactly_the_items_within_the_budget_are_found(spark, chars_per_edit, bl
         return "".join(random.choices("abc", k=length))
 
     items = [noise(random.randint(20, 80)) for _ in range(9)] + ["ab" * 20]
-    texts = [
-        noise(random.randrange(3) * 9) + edited(random, random.choice(items), random.randrange(16)) + noise(number % 2 * 9)
-        for number in range(200)
-    ]
+    quoted = [edited(random, random.choice(items), random.randrange(16)) for _ in range(200)]
+    texts = [noise(number % 3 * 9) + item + noise(number % 2 * 9) for number, item in enumerate(quoted)]
     expected = [
         (doc_id, item_id, distance)
         for doc_id, text in enumerate(texts)

@@ -21,6 +21,7 @@ def terms(licence: str) -> str:
 def test_forms_of_known_licences(spark):
     mit, bsd = terms("MIT"), terms("BSD-3-Clause")
     as_mit, as_bsd = (["MIT"], "permissive", "document"), (["BSD-3-Clause"], "permissive", "document")
+    reserved = ["LicenseRef-All-Rights-Reserved"], "proprietary", "passage"
     cases = [
         (f"The MIT License (MIT)\r\n\r\nCopyright (c) 2019-2024 Ann Lee <ann@example.org>\r\n\r\n{mit}", as_mit),
         ("/*\n * © Zoë Roy\n" + textwrap.indent(textwrap.fill(mit.upper(), 16), " * ") + "\n */", as_mit),
@@ -32,7 +33,7 @@ def test_forms_of_known_licences(spark):
         (f"{mit}\nThe Software shall not be used commercially.", UNKNOWN),
         ("It is not released under the MIT License.", UNKNOWN),
         ("Copyright 2020 Acme", UNKNOWN),
-        ("Text.\nCopyright 2020 Acme. All rights reserved.", (["LicenseRef-All-Rights-Reserved"], "proprietary", "passage")),
+        ("Text.\nCopyright 2020 Acme. All rights reserved.", reserved),
         (
             f"# SPDX-License-Identifier: MIT\n{prose(1, 100_000)}\n\nThis work is licenced\nunder the GPLv3.\n",
             (["GPL-3.0", "MIT"], "copyleft", "passage"),
@@ -55,7 +56,7 @@ def test_every_wording_of_the_catalogue_finds_only_its_licence(spark):
 def test_a_catalogue_of_files_and_odd_rows(spark, tmp_path):
     (tmp_path / "GPL-2.0-only.txt").write_text("Stand-in terms,\n\nin two paragraphs.")
     (tmp_path / "House").write_text("House terms.")
-    odd = [("Twin", "permissive", "house terms"), (None, None, "Nameless."), ("Blank", None, " - "), ("Null", None, None)]
+    odd = [("Twin", "permissive", "house terms"), (None, None, "Nameless."), ("A", None, " - "), ("B", None, None)]
     catalogue = read_licence_texts(spark, str(tmp_path)).unionByName(table(spark, odd, CATALOGUE), True)
     docs = table(spark, enumerate(["STAND IN TERMS IN TWO PARAGRAPHS", "House terms", "Nameless.", ""]))
     expected = [(0, ["GPL-2.0-only"], "copyleft", "document"), (1, ["House", "Twin"], "unclassed", "document")]

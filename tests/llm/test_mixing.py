@@ -76,8 +76,8 @@ def test_drawn_documents_come_whole_and_in_order(spark):
     small = [(1, "a b", "small"), (1, "a b", "small"), (None, "c", None)]
     large = [(number, "x y z", "large") for number in range(10, 20)]
     docs = table(spark, [*small, *large, (2, "", "small"), (3, "never used", "unscheduled")], DOCS)
-    schedules = table(spark, [("small", [9.0]), ("small", [9.0]), (None, [9.0]), ("large", [1.0]), ("x", None)], SCHEDULES)
-    mix = plan_mix(docs, schedules, total_words=45)
+    schedules = [("small", [9.0]), ("small", [9.0]), (None, [9.0]), ("large", [1.0]), ("x", None)]
+    mix = plan_mix(docs, table(spark, schedules, SCHEDULES), total_words=45)
     ordered = in_training_order(docs, mix)
     assert_kept(ordered, docs, small * 3 + large)
     draws = rows_of(mix.draws.orderBy("position").select("key.doc_id", "size", "position"))

@@ -75,7 +75,10 @@ def test_few_windows_need_an_anchor_of_their_own():
 def test_patchworks_of_a_few_passages(spark, length, slice_size):
     random = Random(length)
     passages = ["".join(random.choices("abé ", k=random.randint(1, 120))) for _ in range(25)] + ["a" * 130, "ab" * 70]
-    texts = ["".join(p[random.randrange(9) :] for p in random.choices(passages, k=random.randrange(6))) for _ in range(150)]
+    texts = [
+        "".join(passage[random.randrange(9) :] for passage in random.choices(passages, k=random.randrange(6)))
+        for _ in range(150)
+    ]
     rows = list(zip(random.sample(range(-(2**40), 2**40), len(texts)), texts, strict=True))
     assert_same_rows(remove_repeats(table(spark, rows), length, 2000, slice_size), brute_force(rows, length))
 
@@ -86,7 +89,8 @@ def test_odd_rows_and_very_long_texts(spark):
         *enumerate(ODD_TEXTS * 2),
         *[(20, long), (21, f"{long[:70_000]}!{long[70_000:]}"), (22, long[16_350:16_400]), (23, long[900:949])],
         *[(30, short), (30, short), (30, f"{short} more"), (None, short), (31, short), (31, short), (31, "other")],
-        *[(40, prose("own", 20) * 3), (50, "x" * 40_000), (51, "x" * 50), (60, "y" * 30), (61, "y" * 30), (62, "y" * 60)],
+        *[(40, prose("own", 20) * 3), (50, "x" * 40_000), (51, "x" * 50)],
+        *[(60, "y" * 30), (61, "y" * 30), (62, "y" * 60)],
     ]
     assert_same_rows(remove_repeats(table(spark, rows)), brute_force(rows, 50))
 

@@ -43,8 +43,10 @@ def test_derivatives_are_linked_and_keep_their_source(spark):
     (conversion, text), (about, described) = derived
     for fields, contents in derived:
         assert fields["warc-refers-to"] == "<urn:test:1>" and fields["warc-target-uri"] == "http://example.org/"
-        assert (fields["warc-source-block-digest"], fields["warc-source-payload-digest"]) == (block_digest, "sha1:WRONG")
-        assert warc.digest_holds(fields["warc-block-digest"], contents) and fields["content-length"] == str(len(contents))
+        assert fields["warc-source-block-digest"] == block_digest
+        assert fields["warc-source-payload-digest"] == "sha1:WRONG"
+        assert warc.digest_holds(fields["warc-block-digest"], contents)
+        assert fields["content-length"] == str(len(contents))
     assert (conversion["warc-type"], about["warc-type"], text.decode()) == ("conversion", "metadata", TEXT)
     assert json.loads(described) == {
         "warc_fields": [line.split(": ") for line in source[0].split("\r\n")],
@@ -89,7 +91,8 @@ def test_odd_records(spark):
         ("warc-type: Response", b"nameless"),
     ]
     derived = derive(spark, records)
-    assert [block.decode() for fields, block in derived if fields["warc-type"] == "conversion"] == ["", long, "nameless"]
+    texts = [block.decode() for fields, block in derived if fields["warc-type"] == "conversion"]
+    assert texts == ["", long, "nameless"]
     metadata = [json.loads(block) for fields, block in derived if fields["warc-type"] == "metadata"]
     assert ["not_converted" in entry for entry in metadata] == [False, False, True, True, False]
     assert derived[-1][0]["warc-refers-to"].startswith("<urn:uuid:")
@@ -103,7 +106,7 @@ def test_files_are_standard_and_read_back_exactly(spark, tmp_path):
     written = rows_of(warc.write_warc(literal_table(spark, records, warc.RECORDS).coalesce(2), folder, file_bytes=2000))
     assert len(written) > 4 and sum(count for _, count, _ in written) == len(records)
     plain = b"".join(gzip.decompress(file.read_bytes()) for file in sorted(Path(folder).iterdir()))
-    assert plain == b"".join(f"WARC/1.1\r\n{header}\r\n\r\n".encode() + block + b"\r\n\r\n" for header, block in records)
+    assert plain == b"".join(f"WARC/1.1\r\n{head}\r\n\r\n".encode() + block + b"\r\n\r\n" for head, block in records)
 
     (tmp_path / "plain.warc").write_bytes(plain)
     for path in (folder, str(tmp_path / "plain.warc")):
@@ -121,7 +124,12 @@ def test_null_and_no_records_can_be_written(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "contents",
-    [b"<html>", b"WARC/1.0\r\nA: b\r\n\r\n", b"WARC/1.0\r\nContent-Length: 9\r\n\r\nshort", gzip.compress(b"WARC/1.0")[:-9]],
+    [
+        b"<html>",
+        b"WARC/1.0\r\nA: b\r\n\r\n",
+        b"WARC/1.0\r\nContent-Length: 9\r\n\r\nshort",
+        (gzip.compress(b"WARC/1.0\r\nContent-Length: 0\r\n\r\n\r\n\r\n") + gzip.compress(b"WARC/1.0")[:10]),
+    ],
     ids=["no archive", "no length", "short block", "cut-off gzip"],
 )
 def test_a_damaged_file_fails_the_job(spark, tmp_path, contents):
