@@ -45,8 +45,7 @@ def monthly_sales_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_sales_running(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales per country, with running totals and a moving average."""
-    fact, dimension = open_tables(spark, data_dir).arm(DIM_CUSTOMERS)
-    return trends.daily_sales_running(fact, dimension)
+    return trends.daily_sales_running(open_tables(spark, data_dir).fact_with(DIM_CUSTOMERS, "country"))
 
 
 def sales_growth_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +56,7 @@ def sales_growth_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_order_backlog(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
     """The lines that were still unshipped on each day, per category, with their value and how many were overdue."""
-    fact, dimension = open_tables(spark, data_dir, as_of).arm(DIM_PRODUCTS)
-    return shipping.daily_order_backlog(fact, dimension, as_of)
+    return shipping.daily_order_backlog(open_tables(spark, data_dir, as_of).fact_with(DIM_PRODUCTS, "category"), as_of)
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,8 +179,7 @@ def margin_at_order_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shipping_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days to ship and late shipments by country and month."""
-    fact, dimension = open_tables(spark, data_dir).arm(DIM_CUSTOMERS)
-    return shipping.shipping_performance(fact, dimension)
+    return shipping.shipping_performance(open_tables(spark, data_dir).fact_with(DIM_CUSTOMERS, "country"))
 
 
 def product_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,15 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start
-from tallyhouse.operators.joins import lookup
 
 
 def _percentile_days(percent: int) -> Column:
     return F.min(F.when(F.col("lines_so_far") * 100 >= F.col("all_lines") * percent, F.col("days")))
 
 
-def shipping_performance(fact: DataFrame, customers: DataFrame) -> DataFrame:
-    """Days to ship and late lines per country and order month. Lines shipped before their order are left out.
+def shipping_performance(fact: DataFrame) -> DataFrame:
+    """Days to ship and late lines per ``country`` and order month. Lines shipped before their order are left out.
 
     The median and the 95th percentile are exact. They are read off a histogram of days, so even the largest
     country's month is a few rows by the time it reaches one task.
@@ -22,13 +21,9 @@ def shipping_performance(fact: DataFrame, customers: DataFrame) -> DataFrame:
     shipped_on = F.col("shipping_date")
     shipped = fact.where(shipped_on >= F.col("order_date"))
     timing = month_start("order_date").alias("order_month"), F.datediff(shipped_on, "order_date").alias("days")
-    per_customer = shipped.groupBy("customer_key", *timing).agg(
+    histogram = shipped.groupBy("country", *timing).agg(
         F.count("*").alias("lines"), F.count_if(shipped_on > F.col("due_date")).alias("late")
     )
-    located = lookup(per_customer, customers, "customer_key", ["country"])
-    histogram = located.groupBy("country", "order_month", "days").agg(
-        F.sum("lines").alias("lines"), F.sum("late").alias("late")
-    )
     month = Window.partitionBy("country", "order_month")
     cumulated = histogram.withColumns(
         {"lines_so_far": F.sum("lines").over(month.orderBy("days")), "all_lines": F.sum("lines").over(month)}
@@ -42,8 +37,8 @@ def shipping_performance(fact: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def daily_order_backlog(fact: DataFrame, products: DataFrame, as_of: date) -> DataFrame:
-    """For each category and day up to ``as_of`` with any, the lines that were ordered but not yet shipped.
+def daily_order_backlog(fact: DataFrame, as_of: date) -> DataFrame:
+    """For each ``category`` and day up to ``as_of`` with any, the lines that were ordered but not yet shipped.
 
     A line without a shipping date stays open, and one is overdue from the day after it was due. Each line only
     adds to the days on which its state changes; running totals then fill in the days between.
@@ -52,14 +47,14 @@ def daily_order_backlog(fact: DataFrame, products: DataFrame, as_of: date) -> Da
     closed = F.least("shipping_date", after_last_day)
     late_from = F.greatest(ordered, F.date_add("due_date", 1))
     gets_late = (F.isnotnull("due_date") & (late_from < closed)).cast("int")
+    amount, is_unshipped = F.coalesce("sales_amount", F.lit(0)).cast("bigint"), F.isnull("shipping_date").cast("int")
     measures = "open_lines", "open_sales", "overdue_lines", "no_ship_date_lines"
 
     def change(day: Column, opens: int, falls_due: int) -> Column:
-        amount, is_unshipped = F.coalesce("sales_amount", F.lit(0)).cast("bigint"), F.isnull("shipping_date").cast("int")
         steps = F.lit(opens), opens * amount, falls_due * gets_late, opens * is_unshipped
         return F.struct(day.alias("day"), *(step.alias(name) for step, name in zip(steps, measures, strict=True)))
 
-    lines = lookup(fact.where(ordered < closed), products, "product_key", ["category"])
+    lines = fact.where(ordered < closed)
     changes = F.array(change(ordered, 1, 0), change(F.least(late_from, closed), 0, 1), change(closed, -1, -1))
     days = lines.select("category", F.inline(changes)).groupBy("category", "day").sum(*measures)
 

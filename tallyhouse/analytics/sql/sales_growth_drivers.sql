@@ -1,6 +1,7 @@
 -- Each category's change in yearly sales, split into volume, price, and products that came or went.
 WITH years AS (
-    SELECT category, product_key, year(order_date)::INT AS order_year, sum(sales_amount) AS sales, sum(quantity) AS units
+    SELECT category, product_key, year(order_date)::INT AS order_year,
+        sum(sales_amount) AS sales, sum(quantity) AS units
     FROM described_sales
     WHERE order_date IS NOT NULL AND product_key IS NOT NULL AND sales_amount IS NOT NULL AND quantity > 0 GROUP BY ALL
 ), compared AS (

@@ -127,10 +127,9 @@ def monthly_sales_change(fact: DataFrame, products: DataFrame, customers: DataFr
     return union_labelled(series, "entity_type").withColumns(changes)
 
 
-def daily_sales_running(fact: DataFrame, customers: DataFrame) -> DataFrame:
-    """Each country's daily sales with a running total, a year-to-date total and a 28-calendar-day average."""
-    totals = sales_by_entity(dated(fact), customers, "customer_key", "country", "order_date")
-    days = totals.withColumnRenamed("entity", "country").fillna({"total_sales": 0})
+def daily_sales_running(fact: DataFrame) -> DataFrame:
+    """For a fact with a ``country``: daily sales, their running and year-to-date totals, and a 28-day average."""
+    days = dated(fact).groupBy("country", "order_date").agg(sum_or_zero("sales_amount").alias("total_sales"))
     day_number = F.unix_date("order_date")
     country = Window.partitionBy("country").orderBy(day_number)
     country_year = Window.partitionBy("country", F.year("order_date")).orderBy(day_number)

@@ -5,7 +5,7 @@ occurs twice in a lookup multiplies rows; the quality checks report where that h
 """
 
 import operator
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -179,8 +179,8 @@ def dated(fact: DataFrame) -> DataFrame:
     return fact.where(F.isnotnull("order_date"))
 
 
-def _assemble(spark: SparkSession, silver: TableReader, in_full: Collection[Dimension]) -> Star:
-    builders = [dimension.build if dimension in in_full else dimension.repeats for dimension in DIMENSIONS.values()]
+def _assemble(spark: SparkSession, silver: TableReader, needed: Mapping[Dimension, Callable]) -> Star:
+    builders = [needed.get(dimension, dimension.repeats) for dimension in DIMENSIONS.values()]
     steps = [*(partial(build, silver) for build in builders), partial(silver, SALES)]
     customers, products, sales = map_concurrently(spark, operator.call, steps)
     return Star(customers, products, fact_sales(sales, products, customers))
@@ -188,7 +188,7 @@ def _assemble(spark: SparkSession, silver: TableReader, in_full: Collection[Dime
 
 def build_star(spark: SparkSession, silver: TableReader) -> Star:
     """Build the star from the six silver tables. The dimensions are computed now; the fact stays lazy."""
-    return _assemble(spark, silver, DIMENSIONS.values())
+    return _assemble(spark, silver, {dimension: dimension.build for dimension in DIMENSIONS.values()})
 
 
 def build_arm(spark: SparkSession, silver: TableReader, dimension: Dimension) -> Arm:
@@ -197,6 +197,20 @@ def build_arm(spark: SparkSession, silver: TableReader, dimension: Dimension) ->
     Of that other dimension only the few repeated keys are looked up. Those can be broadcast where the
     dimension could not, which saves a shuffle of all order lines.
     """
-    star = _assemble(spark, silver, [dimension])
+    star = _assemble(spark, silver, {dimension: dimension.build})
     other_keys = [other.key for other in DIMENSIONS.values() if other != dimension]
     return Arm(star.fact_sales.drop(*other_keys), getattr(star, dimension.name))
+
+
+def build_fact_with(spark: SparkSession, silver: TableReader, dimension: Dimension, attribute: str) -> DataFrame:
+    """Build the fact with one attribute of a dimension instead of its two keys.
+
+    The attribute takes the key's place in the lookup, which spares numbering the dimension and joining it again.
+    """
+
+    def stand_in(tables: TableReader) -> DataFrame:
+        profiles = dimension.profiles(tables)
+        return materialize(profiles.select(dimension.natural_key, F.col(attribute).alias(dimension.key)))
+
+    fact = _assemble(spark, silver, {dimension: stand_in}).fact_sales
+    return fact.withColumn(attribute, F.col(dimension.key)).drop(DIM_CUSTOMERS.key, DIM_PRODUCTS.key)

@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.operators.joins import lookup
 from tallyhouse.plans import gold, silver
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.schemas import LOAD_TIME, SALES
@@ -47,6 +48,10 @@ class Snapshot:
         """The fact and one dimension, for less work than the whole star."""
         return gold.build_arm(self.spark, self.silver, dimension)
 
+    def fact_with(self, dimension: gold.Dimension, attribute: str) -> DataFrame:
+        """The fact with one attribute of a dimension instead of its keys, for less work than an arm."""
+        return gold.build_fact_with(self.spark, self.silver, dimension, attribute)
+
     def star(self) -> gold.Star:
         """The star schema. Every call numbers the dimensions anew, so keep the result to ask several things."""
         return gold.build_star(self.spark, self.silver)
@@ -85,6 +90,11 @@ class Published:
         star = self.star()
         return gold.Arm(star.fact_sales, getattr(star, dimension.name))
 
+    def fact_with(self, dimension: gold.Dimension, attribute: str) -> DataFrame:
+        """The published fact with one attribute of a dimension instead of its keys."""
+        described = lookup(*self.arm(dimension), dimension.key, [attribute])
+        return described.drop(gold.DIM_CUSTOMERS.key, gold.DIM_PRODUCTS.key)
+
     def star(self) -> gold.Star:
         """The published star schema."""
         return self.warehouse.star()

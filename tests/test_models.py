@@ -127,7 +127,8 @@ def test_sales_of_any_age_shape_the_forecast(spark, last_year):
     old = [(1, date(2012, 7, 9), 10), (1, date(1000, 3, 9), 10)]
     fact = literal_table(spark, recent + old, "product_key bigint, order_date date, quantity int")
     products = literal_table(spark, [(1, "tents")], "product_key bigint, category string")
-    forecast = dict(rows_of(category_forecast(fact, products, 2025).select(F.month("order_month"), "forecast_quantity")))
+    months = category_forecast(fact, products, 2025)
+    forecast = dict(rows_of(months.select(F.month("order_month"), "forecast_quantity")))
     assert forecast[7] > 0 == forecast[8]
     assert sum(forecast.values()) == pytest.approx(last_year**2 / 10)
 

@@ -84,6 +84,12 @@ def test_the_versions_of_a_hot_product_never_meet_in_one_task(spark, version_id)
     assert max(closed) < sum(closed) / 2
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize("name", ["daily_sales_running", "shipping_performance", "daily_order_backlog"])
+def test_an_attribute_comes_along_with_the_lookups_of_the_fact(spark, odd_dir, name):
+    assert plan_of(getattr(analytics, name)(spark, odd_dir)).count("Join") == 2
+
+
 def test_cleaning_order_lines_needs_no_shuffle(odd):
     assert "Exchange" not in plan_of(odd.silver(SALES))
 
