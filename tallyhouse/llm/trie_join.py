@@ -21,7 +21,7 @@ from tallyhouse.llm.arrays import portions
 from tallyhouse.llm.workers import ship_package
 from tallyhouse.operators.joins import union_all
 from tallyhouse.session import shuffle_tasks
-from tallyhouse.sources.scratch import materialize_measured
+from tallyhouse.sources.scratch import materialize, materialize_measured
 from tallyhouse.sources.tables import literal_table
 
 _BITS = 64
@@ -129,12 +129,13 @@ def _descend(parents: DataFrame, paths: DataFrame, budget: int) -> DataFrame:
 
 
 def _paths_below(paths: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Stored, or every deeper level would repeat the joins of all levels above it."""
     nodes = pairs.select("trie", F.explode(F.array("left", "right")).alias("node"))
-    return paths.join(nodes, ["trie", "node"], "left_semi")
+    return materialize(paths.join(nodes, ["trie", "node"], "left_semi"))
 
 
 def _with_subtries(pairs: DataFrame, paths: DataFrame) -> DataFrame:
-    subtries = _paths_below(paths, pairs).groupBy("trie", "node").agg(F.sort_array(F.collect_list("path")))
+    subtries = paths.groupBy("trie", "node").agg(F.sort_array(F.collect_list("path")))
     for side in ("left", "right"):
         pairs = pairs.join(subtries.toDF("trie", side, f"{side}_paths"), ["trie", side])
     return pairs
@@ -158,12 +159,14 @@ def connecting_links(fingerprints: DataFrame, max_distance: int, subtrie_size: i
     for depth in range(_STRIDE, _BITS + 1, _STRIDE):
         paths = paths.withColumn("node", _node_at(depth))
         children = _descend(crowded, paths, _budget(depth, max_distance))
-        pairs, crowded_count = materialize_measured(children, F.count_if(is_crowded))
-        small_pairs.append(_with_subtries(pairs.where(~is_crowded), paths))
-        if not crowded_count:
+        pairs, kinds = materialize_measured(children, F.collect_set(is_crowded))
+        small, crowded = pairs.where(~is_crowded), pairs.where(is_crowded)
+        if not any(kinds):
+            small_pairs.append(_with_subtries(small, paths))
             break
-        crowded = pairs.where(is_crowded)
-        paths = _paths_below(paths, crowded)
+        if not all(kinds):
+            small_pairs.append(_with_subtries(small, _paths_below(paths, small)))
+            paths = _paths_below(paths, crowded)
 
     # The work lies in the pairs' contents and not in their bytes, so Spark must not merge these partitions.
     spread = union_all(small_pairs).repartition(shuffle_tasks(spark), "trie", "left", "right")
