@@ -24,7 +24,8 @@ def document_key(*more_columns: str) -> Column:
     same whenever a task is run again.
     """
     contents = [part for name in ("text", *more_columns) for part in (F.col(name), F.isnull(name))]
-    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(*contents).alias("digest")).alias("key")
+    # With the very type that a stored key has, a join on it can reuse a partitioning by it.
+    return F.struct("doc_id", F.xxhash64(*contents)).cast("struct<doc_id: bigint, digest: bigint>").alias("key")
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

@@ -13,7 +13,7 @@ from tallyhouse.llm.simhash import drop_near_duplicates, fingerprint, near_dupli
 from tallyhouse.llm.trie_join import connecting_links
 from tallyhouse.sources.tables import literal_table
 from tests.llm.support import ODD_TEXTS, assert_kept, prose, table, words_of
-from tests.support import assert_same_rows, rows_of, task_loads
+from tests.support import assert_same_rows, plan_of, rows_of, task_loads
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -47,7 +47,7 @@ def links_among(spark, values: list[int], *options: int) -> list[tuple[int, int]
     return [(a % 2**64, b % 2**64) for a, b in rows_of(connecting_links(signed, *options))]
 
 
-@pytest.mark.parametrize("text", [*ODD_TEXTS[1:], "a b c d", "a a a a a b", prose(1, 70_000)], ids=lambda text: text[:9])
+@pytest.mark.parametrize("text", [*ODD_TEXTS[1:], "a b c d", "a a a a a b", prose(1, 70_000)], ids=lambda t: t[:9])
 def test_fingerprints_follow_their_definition(text):
     assert fingerprint(text.encode()) % 2**64 == plain_fingerprint(text)
 
@@ -67,7 +67,8 @@ def test_a_crowd_of_near_copies_gives_few_links(spark):
     crowd = sorted({0x0123456789ABCDEF ^ 1 << a ^ 1 << b for a in range(64) for b in range(64)})
     links = links_among(spark, crowd, 3)
     assert len(set(groups_of(crowd, links).values())) == 1
-    assert len(links) < 5 * len(crowd) < len(close_pairs(crowd, 3)) / 10
+    # A subtrie meets itself and four neighbours in each of the two tries, and each meeting gives a forest.
+    assert len(links) < 10 * len(crowd) < len(close_pairs(crowd, 3)) / 5
 
 
 def test_the_query_on_sample_and_odd_documents(spark, sample_dir, folder_of):
@@ -96,6 +97,13 @@ def test_a_huge_group_of_copies_is_split_over_tasks(spark):
     assert max(task_loads(groups)) < 30_000 / 4
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_the_filter_shuffles_the_texts_once(spark, sample_dir):
+    plan = plan_of(drop_near_duplicates(read_table(spark, sample_dir, "documents")))
+    # One shuffle by key is that of the documents, and the other that of their groups' leaders.
+    assert len(re.findall(r"Exchange hashpartitioning\((cast\()?key#", plan)) == 2
+
+
 @pytest.mark.parametrize("operator", [near_duplicate_groups, drop_near_duplicates])
 def test_an_empty_table(spark, operator):
     assert rows_of(operator(table(spark, []))) == []
