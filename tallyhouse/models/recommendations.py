@@ -51,12 +51,13 @@ def _best_sellers(owned: DataFrame, n: int) -> DataFrame:
 
 
 def recommend_products(
-    sales: DataFrame, cutoff: date, n: int = 5, min_orders: int = 3, min_confidence: float = 0.03
+    sales: DataFrame, cutoff: date, n: int = 5, min_orders: int = 2, min_confidence: float = 0.03
 ) -> DataFrame:
     """Rank ``n`` products that others have bought and the buyer has not, from order lines before ``cutoff``.
 
     A product scores the summed confidence of the rules that lead to it from the buyer's own products. A
     rule needs ``min_orders`` shared baskets and ``min_confidence``. Ties go to the product with more buyers.
+    The defaults were chosen by predicting the sample's purchases of 2024 from its earlier ones.
     """
     known = sales.where(F.col("sls_order_dt") < cutoff)
     bought = purchases(known).select("customer_id", F.col("sls_prd_key").alias("product_number"))
