@@ -79,29 +79,44 @@ def _gather(data: np.ndarray, start: np.ndarray, end: np.ndarray, terminator: in
     return strings, origins
 
 
-def _unmark_repeats(
-    novel: np.ndarray, data: np.ndarray, ends: np.ndarray, family: np.ndarray, doc_id: np.ndarray, window: int
-) -> None:
-    """Clear the flag of each window in ``data`` that an earlier document of its family holds too.
+def _may_recur(data: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
+    """Whether each window shares its hash with another. One that does not has no equal among them."""
+    hashes = anchors.substring_hashes(data, starts, window)
+    _, kind, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+    return counts[kind] > 1
+
+
+def _find_repeats(
+    data: np.ndarray, is_window: np.ndarray, ends: np.ndarray, family: np.ndarray, doc_id: np.ndarray, window: int
+) -> np.ndarray:
+    """Flag the start of each window in ``data`` that an earlier document of its family holds too.
 
     Passages are sorted by family and document. The first round indexes each family's earliest document, which
     explains most of the others. Later rounds index the earlier half of the documents that have windows left.
     After a round its two sides have no window in common, so they go on as two families in the same index.
     """
+    repeated, undecided = np.zeros(len(data), bool), is_window.copy()
     family, halving = family.copy(), False
     while True:
-        start, stop = true_runs(novel)
+        start, stop = true_runs(undecided)
         end, passage = stop + window - 1, np.searchsorted(ends, start, "right")
         new_family, new_document = changes(family[passage]), changes(family[passage], doc_id[passage])
         number, document = np.cumsum(new_family) - 1, np.cumsum(new_document)
         members = np.bincount(number[new_document])[number]
         later = document - document[new_family][number] >= ((members + 1) // 2 if halving else 1)
         if not later.any():
-            return
+            return repeated
         earlier = ~later & (members > 1)
         indexed, _ = _gather(data, start[earlier], end[earlier], END_OF_INDEXED)
         stream, origins = _gather(data, start[later], end[later], END_OF_STREAMED)
-        novel[origins[RunLengthIndex(indexed, window).matching_statistics(stream) >= window]] = False
+        matched = origins[RunLengthIndex(indexed, window).matching_statistics(stream) >= window]
+        repeated[matched], undecided[matched] = True, False
+
+        # A document that is now alone in its family is settled, and so is a window that is the last of its kind.
+        alone = ~later & (members <= 2 if halving else True)
+        undecided[ranges(start[alone], (stop - start)[alone])] = False
+        left = np.flatnonzero(undecided)
+        undecided[left] = _may_recur(data, left, window)
         family[passage], halving = 2 * number + later, True
 
 
@@ -197,8 +212,8 @@ class _Steps:
         data, ends = np.frombuffer(b"".join(passages["text"].to_pylist()), np.uint8), np.cumsum(sizes)
         is_window = np.ones(len(data), bool)
         is_window[ends[:, None] - np.arange(1, window)] = False
-        novel = is_window.copy()
-        _unmark_repeats(novel, data, ends, passages["family"].to_numpy(), passages["doc_id"].to_numpy(), window)
+        families, doc_ids = passages["family"].to_numpy(), passages["doc_id"].to_numpy()
+        repeated = _find_repeats(data, is_window, ends, families, doc_ids, window)
 
         def rows(start: np.ndarray, end: np.ndarray, text: pa.Array, family: np.ndarray | None = None) -> pa.Table:
             passage = np.searchsorted(ends, start, "right")
@@ -207,9 +222,9 @@ class _Steps:
             family = origins["digest"].to_numpy() if family is None else family
             return _passage_rows(origins, family, np.zeros(len(start)), start + shift, end + shift, text)
 
-        start, stop = true_runs(is_window & ~novel)
+        start, stop = true_runs(repeated)
         marks = rows(start, stop + window - 1, pa.nulls(len(start)))
-        start = np.flatnonzero(novel & np.repeat(passages["salt"].to_numpy() > 0, sizes))
+        start = np.flatnonzero(is_window & ~repeated & np.repeat(passages["salt"].to_numpy() > 0, sizes))
         buffers = [None, pa.py_buffer(sliding_window_view(data, window)[start].tobytes())]
         text = pa.Array.from_buffers(pa.binary(window), len(start), buffers)
         return marks, rows(start, start + window, text, anchors.substring_hashes(data, start, window))
