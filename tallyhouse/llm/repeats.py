@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import anchors
@@ -38,14 +38,17 @@ _SECTION_BYTES = 1 << 14
 # Families share an index until their passages add up to this size.
 _INDEX_BYTES = 1 << 20
 
+# A shard of anchors holds as many as this number of blocks do.
+_BLOCKS_PER_ANCHOR_SHARD = 4
+
 _ANCHOR_LISTS = (
     "shard bigint, anchor array<int>, uses array<int>, doc_id array<bigint>, start array<int>, block bigint"
 )
-_HOME_LISTS = "block bigint, anchor array<bigint>, home array<bigint>, slices array<int>"
+_HOME_LISTS = "block bigint, anchor array<int>, home array<bigint>, slices array<int>, shard bigint"
 
 # A row is a passage that still has to be judged or, if it has no text, the mark of a repeat. The slices
 # of a salted family are numbered from 1. They share its name, so a window never lies in two families of one index.
-_PASSAGES = "family bigint, salt int, doc_id bigint, digest bigint, start int, end int, text binary"
+_PASSAGES = "family bigint, salt int, doc_id bigint, row bigint, start int, end int, text binary"
 _RESULT = "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
@@ -54,6 +57,10 @@ def _flat(lists: pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy()
 
 
+def _for_each_anchor(lists: pa.Table, column: str) -> np.ndarray:
+    return np.repeat(lists[column].to_numpy(), pc.list_value_length(lists["anchor"]).to_numpy())
+
+
 def _passage_rows(
     origins: pa.Table, family: np.ndarray, salt: np.ndarray, start: np.ndarray, end: np.ndarray, text: pa.Array
 ) -> pa.Table:
@@ -62,7 +69,7 @@ def _passage_rows(
             "family": family.view(np.int64),
             "salt": salt.astype(np.int32),
             "doc_id": origins["doc_id"],
-            "digest": origins["digest"],
+            "row": origins["row"],
             "start": start.astype(np.int32),
             "end": end.astype(np.int32),
             "text": text.cast(pa.binary()),
@@ -122,25 +129,31 @@ def _find_repeats(
 
 @dataclass(frozen=True)
 class _Steps:
-    """What the tasks do. Blocks, shards of anchors and shards of families all number ``parts``."""
+    """What the tasks do. Documents and families are each dealt into ``parts``, and anchors into ``anchor_shards``."""
 
     window: int
     parts: int
+    anchor_shards: int
     slice_size: int
 
+    def _numbered(self, block: pa.Table) -> pa.Table:
+        """A block in a fixed order, with a ``row`` number that is unique in the corpus and leads back to the block."""
+        block = block.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        return block.append_column("row", [np.arange(len(block)) * self.parts + block["block"].to_numpy()])
+
     def _sections(self, block: pa.Table) -> tuple[pa.Table, list[bytes], anchors.Stretches]:
         """A block's sections in the order of their documents: their origins, their bytes and their stretches."""
-        block = block.filter(pc.is_valid(block["doc_id"])).sort_by([("doc_id", "ascending"), ("digest", "ascending")])
+        block = self._numbered(block).drop_null()
         rows, starts, texts = [], [], []
         for row, text in enumerate(block["text"].to_pylist()):
             for start in range(0, len(text) - self.window + 1, _SECTION_BYTES):
                 rows.append(row)
                 starts.append(start)
                 texts.append(text[start : start + _SECTION_BYTES + self.window - 1])
-        origins = block.select(["doc_id", "digest"]).take(pa.array(rows, pa.int64()))
+        origins = block.select(["doc_id", "row"]).take(pa.array(rows, pa.int64()))
         found = anchors.stretches(texts, self.window)
         # An anchor goes by its shard and 32 further bits, which is plenty among the anchors of one shard.
-        names = (found.anchor % np.uint64(self.parts << 32)).view(np.int64)
+        names = (found.anchor % np.uint64(self.anchor_shards << 32)).view(np.int64)
         return origins.append_column("start", pa.array(starts, pa.int32())), texts, found._replace(anchor=names)
 
     def list_anchors(self, block: pa.Table) -> pa.Table:
@@ -169,24 +182,24 @@ class _Steps:
         anchor, doc_id, start = anchor[shared], _flat(shard["doc_id"])[shared], _flat(shard["start"])[shared]
         first, after = segments(changes(anchor))
         owner = np.repeat(np.lexsort((start, doc_id, anchor))[first], after - first)
-        home = scramble(doc_id[owner]).view(np.int64) ^ start[owner]
+        home = doc_id[owner] ^ start[owner].astype(np.int64) << 32
         # Powers of two, so that neighbouring anchors mostly agree and their passage stays in one piece.
         slices = np.clip(2 ** np.ceil(np.log2(totals / self.slice_size)), 1, self.parts).astype(np.int32)
 
-        block = np.repeat(shard["block"].to_numpy(), pc.list_value_length(shard["anchor"]).to_numpy())[shared]
-        names = shard["shard"][0].as_py() << 32 | anchor.view(np.uint32).astype(np.int64)
-        order = np.argsort(shared)
-        return lists_by("block", block[order], anchor=names[order], home=home[order], slices=slices[order])
+        block, order = _for_each_anchor(shard, "block")[shared], np.argsort(shared)
+        lists = lists_by("block", block[order], anchor=anchor[order], home=home[order], slices=slices[order])
+        return lists.append_column("shard", pa.repeat(shard["shard"][0], len(lists)))
 
     def cut_passages(self, block: pa.Table, homes: pa.Table) -> pa.Table:
         """The block's longest passages whose windows all belong to one family."""
         sections, texts, found = self._sections(block)
-        entry = pc.index_in(found.anchor, pa.array(_flat(homes["anchor"]))).fill_null(-1).to_numpy()
+        shared = _for_each_anchor(homes, "shard") << 32 | _flat(homes["anchor"]).view(np.uint32)
+        entry = pc.index_in(found.anchor, pa.array(shared)).fill_null(-1).to_numpy()
         section, start, stop, entry = (column[entry >= 0] for column in (found.text, found.start, found.stop, entry))
 
         offsets, slices = sections["start"].to_numpy(), _flat(homes["slices"])[entry].astype(np.uint64)
-        salt = scramble(sections["digest"].to_numpy() ^ offsets)[section] % slices + (slices > 1)
-        family = scramble(scramble(_flat(homes["home"])[entry]) ^ slices)
+        salt = scramble(sections["row"].to_numpy() + offsets)[section] % slices + (slices > 1)
+        family = _flat(homes["home"])[entry] ^ scramble(slices).view(np.int64)
 
         first, after = segments(changes(section, family) | (start != np.roll(stop, 1)))
         section, start, end = section[first], start[first], stop[after - 1] + self.window - 1
@@ -217,9 +230,9 @@ class _Steps:
 
         def rows(start: np.ndarray, end: np.ndarray, text: pa.Array, family: np.ndarray | None = None) -> pa.Table:
             passage = np.searchsorted(ends, start, "right")
-            origins = passages.select(["doc_id", "digest", "end"]).take(passage)
+            origins = passages.select(["doc_id", "row", "end"]).take(passage)
             shift = origins["end"].to_numpy() - ends[passage]
-            family = origins["digest"].to_numpy() if family is None else family
+            family = origins["row"].to_numpy() if family is None else family
             return _passage_rows(origins, family, np.zeros(len(start)), start + shift, end + shift, text)
 
         start, stop = true_runs(repeated)
@@ -227,33 +240,34 @@ class _Steps:
         start = np.flatnonzero(is_window & ~repeated & np.repeat(passages["salt"].to_numpy() > 0, sizes))
         buffers = [None, pa.py_buffer(sliding_window_view(data, window)[start].tobytes())]
         text = pa.Array.from_buffers(pa.binary(window), len(start), buffers)
-        return marks, rows(start, start + window, text, anchors.substring_hashes(data, start, window))
-
-
-def _cut_documents(block: pa.Table, marks: pa.Table) -> pa.Table:
-    removed: dict[tuple[int, int], list[tuple[int, int]]] = {}
-    columns = marks.sort_by("start").select(["doc_id", "digest", "start", "end"]).columns
-    for doc_id, digest, start, end in zip(*(column.to_numpy().tolist() for column in columns), strict=True):
-        spans = removed.setdefault((doc_id, digest), [])
-        if spans and start <= spans[-1][1]:
-            spans[-1] = spans[-1][0], max(spans[-1][1], end)
-        else:
-            spans.append((start, end))
-
-    all_spans, kept = [], []
-    for row in block.to_pylist():
-        spans = removed.get((row["doc_id"], row["digest"]), [])
-        gaps = zip([0, *(end for _, end in spans)], [*(start for start, _ in spans), None], strict=True)
-        all_spans.append(spans)
-        kept.append(b"".join(row["text"][start:end] for start, end in gaps))
-    return pa.table(
-        {
-            "doc_id": block["doc_id"],
-            "n_bytes": pc.binary_length(block["text"]).cast(pa.int64()),
-            "spans": pa.array(all_spans, _SPANS),
-            "kept": pa.array(kept, pa.binary()),
-        }
-    )
+        hashes = anchors.substring_hashes(data, start, window) % np.uint64(self.parts << 24)
+        return marks, rows(start, start + window, text, hashes)
+
+    def cut_documents(self, block: pa.Table, marks: pa.Table) -> pa.Table:
+        """Merge each row's marks into spans, and keep the bytes between them."""
+        removed: dict[int, list[tuple[int, int]]] = {}
+        columns = marks.sort_by("start").select(["row", "start", "end"]).columns
+        for row, start, end in zip(*(column.to_numpy().tolist() for column in columns), strict=True):
+            spans = removed.setdefault(row, [])
+            if spans and start <= spans[-1][1]:
+                spans[-1] = spans[-1][0], max(spans[-1][1], end)
+            else:
+                spans.append((start, end))
+
+        block, all_spans, kept = self._numbered(block), [], []
+        for row, text in zip(block["row"].to_pylist(), block["text"].to_pylist(), strict=True):
+            spans = removed.get(row, [])
+            gaps = zip([0, *(end for _, end in spans)], [*(start for start, _ in spans), None], strict=True)
+            all_spans.append(spans)
+            kept.append(b"".join(text[start:end] for start, end in gaps))
+        return pa.table(
+            {
+                "doc_id": block["doc_id"],
+                "n_bytes": pc.binary_length(block["text"]).cast(pa.int64()),
+                "spans": pa.array(all_spans, _SPANS),
+                "kept": pa.array(kept, pa.binary()),
+            }
+        )
 
 
 def remove_repeats(
@@ -277,24 +291,23 @@ def remove_repeats(
     ship_package(spark)
     (total_bytes,) = docs.agg(F.sum(F.octet_length("text"))).first()
     parts = max(shuffle_tasks(spark), (total_bytes or 0) // block_bytes + 1)
-    steps = _Steps(min_bytes, parts, slice_size)
+    steps = _Steps(min_bytes, parts, max(shuffle_tasks(spark), parts // _BLOCKS_PER_ANCHOR_SHARD), slice_size)
 
-    def part(column: str) -> Column:
-        return F.pmod(column, F.lit(parts))
+    def by_hash(rows: DataFrame, name: str, *columns: str) -> GroupedData:
+        return rows.withColumn(name, F.pmod(F.xxhash64(*columns), F.lit(parts))).groupBy(name)
 
     def judged(passages: DataFrame) -> DataFrame:
-        shards = passages.withColumn("shard", (part("family") + F.col("salt")) % parts).groupBy("shard")
+        shards = by_hash(passages, "shard", "family", "salt")
         return shards.applyInArrow(lambda shard: steps.mark_repeats(shard), _PASSAGES)
 
-    blocks = docs.select(
-        F.col("doc_id").cast("bigint"),
-        F.xxhash64("doc_id", "text").alias("digest"),
-        whole_text().cast("binary").alias("text"),
-    ).withColumn("block", part("digest")).groupBy("block")
+    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().cast("binary").alias("text"))
+    blocks = by_hash(texts, "block", "doc_id", "text")
     anchor_lists = blocks.applyInArrow(lambda block: steps.list_anchors(block), _ANCHOR_LISTS)
     homes = anchor_lists.groupBy("shard").applyInArrow(lambda shard: steps.choose_homes(shard), _HOME_LISTS)
     passages = blocks.cogroup(homes.groupBy("block")).applyInArrow(
         lambda block, lists: steps.cut_passages(block, lists), _PASSAGES
     )
-    marks = judged(judged(passages)).select("doc_id", "digest", "start", "end", part("digest").alias("block"))
-    return blocks.cogroup(marks.groupBy("block")).applyInArrow(_cut_documents, _RESULT)
+    marks = judged(judged(passages)).select("row", "start", "end", (F.col("row") % parts).alias("block"))
+    return blocks.cogroup(marks.groupBy("block")).applyInArrow(
+        lambda block, own_marks: steps.cut_documents(block, own_marks), _RESULT
+    )
