@@ -88,21 +88,27 @@ def _decode(body: bytes, content_type: str) -> str:
     return text.removeprefix("\N{BYTE ORDER MARK}")
 
 
+def _tidy(text: str) -> str:
+    """Resolve character references, and make each run of white space one space. Most text needs neither."""
+    text = html.unescape(text)
+    return text.strip() if text.isprintable() and "  " not in text else " ".join(text.split())
+
+
 def _read_html(markup: str) -> Page:
     first, *rest = _MARKUP.split(markup)
     title, lines, links = None, [[first]], []
     for tag, attributes, text in zip(rest[1::4], rest[2::4], rest[3::4], strict=True):
         tag = (tag or "").lower()
-        if tag.removeprefix("/") in _BLOCKS:
+        if lines[-1] and tag.removeprefix("/") in _BLOCKS:
             lines.append([])
         if tag == "a":
-            targets = ("".join(value) for name, *value in _ATTRIBUTE.findall(attributes) if name.lower() == "href")
-            links += [html.unescape(target) for target in targets][:1]
+            targets = ["".join(value) for name, *value in _ATTRIBUTE.findall(attributes) if name.lower() == "href"]
+            links += map(html.unescape, targets[:1])
         elif tag == "title" and title is None:
-            title = " ".join(html.unescape(text).split())
-        lines[-1].append(text)
-    tidied = (" ".join(html.unescape("".join(line)).split()) for line in lines)
-    return Page(title, "\n".join(filter(None, tidied)), links)
+            title = _tidy(text)
+        if text:
+            lines[-1].append(text)
+    return Page(title, "\n".join(filter(None, map(_tidy, map("".join, lines)))), links)
 
 
 def read_page(response: Response) -> Page:

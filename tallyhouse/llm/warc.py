@@ -5,7 +5,6 @@ binary ``block``.
 """
 
 import base64
-import gzip
 import hashlib
 import io
 import re
@@ -29,22 +28,24 @@ RECORDS = "header string, block binary"
 
 _ARROW_RECORDS = pa.schema({"header": pa.string(), "block": pa.binary()})
 _BATCH_BYTES = 1 << 23
-_COMPRESSION_LEVEL = 3
-_FOLD = re.compile(r"\r?\n[ \t]+")
+_COMPRESSION_LEVEL = 1
+_FOLD = re.compile(r"\n[ \t]+")
+_CONTENT_LENGTH = re.compile(r"\n(?i:content-length)\s*:\s*([0-9]+)\s*\n")
 
 
 class MalformedArchiveError(ValueError):
-    """A file is cut off, or is not a sequence of WARC records."""
+    """A file is cut off or unreadable, or is not a sequence of WARC records."""
 
 
 def field(name: str) -> Column:
-    """The value of each record's first field of a name, in any case; null if it has none."""
-    return F.get(F.regexp_extract_all("header", F.lit(rf"(?imd)^\Q{name}\E:[ \t]*([^\r\n]*)")), 0)
+    """The value of each record's first field of a name, in any case; null if that is missing or empty."""
+    line = F.regexp_substr(F.concat(F.lit("\n"), "header"), F.lit(rf"\n(?i)\Q{name}\E:[ \t]*+[^\r\n]+"))
+    return F.btrim(F.substr(line, F.lit(len(name) + 3)), F.lit(" \t"))
 
 
 def parse_fields(header: str) -> Fields:
     """The names and values of WARC or HTTP fields. Folded lines are joined, and those without a colon skipped."""
-    parts = (line.partition(":") for line in _FOLD.sub(" ", header).split("\n"))
+    parts = (line.partition(":") for line in _FOLD.sub(" ", header.replace("\r\n", "\n")).split("\n"))
     return [(name.strip(), value.strip()) for name, colon, value in parts if colon]
 
 
@@ -130,8 +131,8 @@ def _parse_records(stream: BinaryIO) -> Iterator[Record]:
         if not version.startswith(b"WARC/"):
             raise ValueError(f"a record starts with {version[:20]!r}")
         header = b"\r\n".join(iter(lambda: stream.readline().rstrip(b"\r\n"), b"")).decode(errors="replace")
-        length = by_name(parse_fields(header)).get("content-length", "")
-        if not length.isdecimal() or len(block := stream.read(int(length))) < int(length):
+        length = _CONTENT_LENGTH.search(f"\n{header}\n")
+        if not length or len(block := stream.read(int(length[1]))) < int(length[1]):
             raise ValueError("a record lacks its length or is cut off")
         yield header, block
 
@@ -140,10 +141,10 @@ def _read_file(path: str) -> Iterator[Record]:
     with open_file(path) as file:
         is_compressed = file.read(2) == b"\x1f\x8b"
         file.seek(0)
-        stream = io.BufferedReader(file, 1 << 20)
+        stream = io.BufferedReader(pa.CompressedInputStream(file, "gzip") if is_compressed else file, 1 << 20)
         try:
-            yield from _parse_records(gzip.GzipFile(fileobj=stream) if is_compressed else stream)
-        except (ValueError, EOFError, zlib.error, gzip.BadGzipFile) as error:
+            yield from _parse_records(stream)
+        except (ValueError, OSError) as error:
             raise MalformedArchiveError(f"{path}: {error}") from error
 
 
