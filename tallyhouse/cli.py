@@ -137,7 +137,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
-    """List the folders of superseded and failed loads, for a retention job. Nothing is deleted."""
+    """List the folders of superseded and failed loads, except those gold was built from. Nothing is deleted."""
     warehouse = _warehouse(spark, options)
     streams = [warehouse.stream_area(kind) for kind in _STREAMS]
     for layer in (*warehouse.layers, warehouse.checks, *streams):

@@ -20,10 +20,13 @@ def test_merge_publish_and_check_from_the_command_line(warehouse, odd, odd_dir,
     assert not warehouse.star().fact_sales.where("order_number = 'O152'").isEmpty()
     assert cli.main(["check", *target]) == 1
 
-    load_silver(warehouse, SNAPSHOT_DATE, bronze=odd.raw, tables=[CATEGORIES])
+    (behind_gold,) = warehouse.silver.current().tables[CATEGORIES].folders()
+    for _ in range(2):
+        load_silver(warehouse, SNAPSHOT_DATE, bronze=odd.raw, tables=[CATEGORIES])
     assert cli.main(["unused", *target]) == 0
     listed = capsys.readouterr().out
     assert f"/silver/{CATEGORIES}/" in listed and "/gold/" not in listed
+    assert behind_gold not in listed
 
 
 def test_a_broken_delivery_shows_in_the_exit_status(spark, warehouse, odd_dir):
