@@ -49,20 +49,20 @@ class DecisionList:
 
     rules: tuple[Rule, ...] = ()
 
-    def _first_match(self, outcomes: Sequence[object], default: Column) -> Column:
+    def _first_match(self, features: Mapping[str, Column], outcomes: Sequence[object], default: Column) -> Column:
         chain = None
         for rule, outcome in zip(self.rules, outcomes, strict=True):
-            applies = reduce(and_, (condition.holds(F.col(condition.feature)) for condition in rule.conditions))
+            applies = reduce(and_, (condition.holds(features[condition.feature]) for condition in rule.conditions))
             chain = F.when(applies, outcome) if chain is None else chain.when(applies, outcome)
         return default if chain is None else chain.otherwise(default)
 
-    def verdict(self) -> Column:
-        """The list as one conditional expression over columns that are named like the features."""
-        return self._first_match([False] * len(self.rules), F.lit(True))
+    def verdict(self, features: Mapping[str, Column]) -> Column:
+        """The list as one conditional expression over those of the features."""
+        return self._first_match(features, [False] * len(self.rules), F.lit(True))
 
-    def reason(self) -> Column:
+    def reason(self, features: Mapping[str, Column]) -> Column:
         """The wording of the rule that decides a row, or null."""
-        return self._first_match([str(rule) for rule in self.rules], F.lit(None).cast("string"))
+        return self._first_match(features, [str(rule) for rule in self.rules], F.lit(None).cast("string"))
 
 
 def _covered(conditions: Sequence[Condition], features: Features, rows: np.ndarray) -> np.ndarray:

@@ -21,11 +21,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import document_key, whole_text, without_documents
 from tallyhouse.llm.edit_distance import Pattern, closest_substring
-from tallyhouse.llm.workers import map_texts
+from tallyhouse.llm.workers import map_texts, of_text
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.ordering import with_running_total
 from tallyhouse.sources.scratch import materialize
 
+BLOCK_CHARS = 500_000
+
 _SPACE = ord(" ")
 _LEAKS = "array<struct<item_id: bigint, distance: int, start: bigint, end: bigint>>"
 
@@ -155,8 +157,15 @@ def _item_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[
         yield [tuple(row) for row in numbered.where(F.col("block") == block).select("item_id", "text").collect()]
 
 
+def _stored_leaks(docs: DataFrame, matcher: _Matcher) -> DataFrame:
+    shared = docs.sparkSession.sparkContext.broadcast(matcher)
+    leaks = materialize(map_texts(docs, partial(_leaks_in, shared), _LEAKS).select("key", F.inline("result")))
+    shared.destroy()
+    return leaks
+
+
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), block_chars: int = 500_000
+    docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), block_chars: int = BLOCK_CHARS
 ) -> DataFrame:
     """One row for each item of ``benchmark`` (``item_id``, ``text``) that a row of ``docs`` holds.
 
@@ -165,13 +174,7 @@ def find_leaks(
     reported, and a repeated item once. Documents are never shuffled: the items are broadcast in blocks of
     ``block_chars``, each of which takes one scan.
     """
-    leaks = []
-    for items in _item_blocks(benchmark, block_chars):
-        matcher = docs.sparkSession.sparkContext.broadcast(_Matcher(items, tolerance))
-        found = map_texts(docs, partial(_leaks_in, matcher), _LEAKS)
-        leaks.append(materialize(found.select("key", F.inline("result"))))
-        matcher.destroy()
-    return union_all(leaks)
+    return union_all(_stored_leaks(docs, _Matcher(items, tolerance)) for items in _item_blocks(benchmark, block_chars))
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
@@ -189,6 +192,12 @@ def contamination(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance =
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
-    """The rows that hold no item of the benchmark, unchanged."""
-    return without_documents(docs, find_leaks(docs, benchmark, tolerance))
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), block_chars: int = BLOCK_CHARS
+) -> DataFrame:
+    """The rows that hold no item of the benchmark, unchanged. Only blocks after the first one cost a join."""
+    spark, matchers = docs.sparkSession, (_Matcher(items, tolerance) for items in _item_blocks(benchmark, block_chars))
+    first = spark.sparkContext.broadcast(next(matchers))
+    if further := [_stored_leaks(docs, matcher) for matcher in matchers]:
+        docs = without_documents(docs, union_all(further))
+    return docs.where(F.size(of_text(spark, partial(_leaks_in, first), _LEAKS)) == 0)

@@ -1,4 +1,8 @@
-"""Judge documents by their statistics: two fixed rules first, then a decision list learned from labels."""
+"""Judge documents by their statistics: two fixed rules first, then a decision list learned from labels.
+
+Once the rules are learned, a verdict is an expression over one row. So documents are judged in the scan, and are
+never shuffled.
+"""
 
 import string
 from collections import Counter
@@ -8,10 +12,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import without_documents
+from tallyhouse.llm.corpus import unused_name
 from tallyhouse.llm.decision_list import DecisionList, learn_decision_list
-from tallyhouse.llm.workers import map_texts
-from tallyhouse.sources.scratch import materialize, release
+from tallyhouse.llm.workers import map_texts, of_text
+from tallyhouse.sources.scratch import materialize, materialize_measured, scratch_scope
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -68,15 +72,12 @@ def measure(text: bytes) -> TextStatistics:
     )
 
 
-def text_statistics(docs: DataFrame) -> DataFrame:
-    """A stored table of every row's ``key`` and :class:`TextStatistics`, which both learning and judging read."""
-    fields = ", ".join(f"{name} bigint" for name in TextStatistics._fields)
-    return materialize(map_texts(docs, measure, fields).select("key", "result.*"))
+_STATISTICS = ", ".join(f"{name} bigint" for name in TextStatistics._fields)
 
 
-def _features() -> dict[str, Column]:
+def _features(statistics: Column) -> dict[str, Column]:
     def per(count: str, unit: str) -> Column:
-        return F.col(count) / F.greatest(unit, F.lit(1))
+        return statistics[count] / F.greatest(statistics[unit], F.lit(1))
 
     return {
         "symbols_per_word": per("n_symbols", "n_words"),
@@ -87,57 +88,66 @@ def _features() -> dict[str, Column]:
         "mean_word_length": per("word_chars", "n_words"),
         "words_per_line": per("n_words", "n_lines"),
         "sentence_marks_per_word": per("n_sentence_marks", "n_words"),
-        "length_in_words": F.col("n_words").cast("double"),
+        "length_in_words": statistics["n_words"].cast("double"),
     }
 
 
-def _base_failed() -> Column:
-    words = F.col("n_words")
-    return (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * words)
+def _base_failed(statistics: Column) -> Column:
+    words = statistics["n_words"]
+    return (words < MIN_WORDS) | (100 * statistics["n_repeat_words"] > MAX_REPEAT_PERCENT * words)
+
+
+def _is_kept(statistics: Column, rules: DecisionList) -> Column:
+    return ~_base_failed(statistics) & rules.verdict(_features(statistics))
+
+
+def _first_by_hash(rows: DataFrame, key: str, limit: int) -> DataFrame:
+    """A limit alone would have every task send its own first rows. The hashes that matter lie in a known range."""
+    stored, count = materialize_measured(rows, F.count("*"))
+    largest_hash = min(2**64 - 1, 2**64 * (2 * limit + 100) // max(count, 1)) - 2**63
+    return stored.where(F.xxhash64(key) <= largest_hash).orderBy(F.xxhash64(key), key).limit(limit)
 
 
-def learn_rules(statistics: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> DecisionList:
+def learn_rules(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> DecisionList:
     """Learn what marks the bad documents among those that pass the fixed rules.
 
-    ``labels`` has a ``doc_id`` and a ``quality`` of 0 for bad and 1 for good. Null labels, and ids that are
-    labelled both ways, are ignored. At most ``max_examples`` rows of features reach the learner; they are chosen
-    and ordered by hash, so the rules do not depend on how the tables are partitioned.
+    ``labels`` has a ``doc_id`` and a ``quality`` of 0 for bad and 1 for good. Null labels, those of unknown ids, and
+    ids that are labelled both ways are ignored. At most ``max_examples`` labels are broadcast, and as many rows of
+    features reach the learner. They are chosen by hash, so the rules do not depend on any partitioning.
     """
     is_good = F.col("quality").cast("int") != 0
     votes = labels.groupBy("doc_id").agg(F.bool_and(is_good).alias("good"), F.bool_or(is_good).alias("ever_good"))
-    candidates = statistics.where(~_base_failed()).withColumn("doc_id", F.col("key.doc_id"))
-    labelled = candidates.join(votes.where(F.col("good") == F.col("ever_good")), "doc_id")
-    chosen = labelled.orderBy(F.xxhash64("key"), "key").limit(max_examples)
-    examples = chosen.select("good", *(value.alias(name) for name, value in _features().items())).toArrow()
-    return learn_decision_list({name: examples[name].to_numpy() for name in _features()}, examples["good"].to_numpy())
-
-
-def apply_rules(statistics: DataFrame, rules: DecisionList) -> DataFrame:
-    """Add ``base_failed``, the verdict ``kept``, and the learned ``rule``, if any, that rejected the row."""
-    failed = _base_failed()
-    return statistics.withColumns(_features()).select(
-        *statistics.columns,
-        failed.alias("base_failed"),
-        (~failed & rules.verdict()).alias("kept"),
-        F.when(~failed, rules.reason()).alias("rule"),
-    )
+    usable = votes.where(F.col("good") == F.col("ever_good")).join(docs.select("doc_id").distinct(), "doc_id")
+    with scratch_scope():
+        chosen = F.broadcast(materialize(_first_by_hash(usable, "doc_id", max_examples)))
+        measured = map_texts(docs.select("doc_id", "text").join(chosen, "doc_id", "left_semi"), measure, _STATISTICS)
+        labelled = measured.where(~_base_failed(F.col("result"))).join(chosen, F.col("key.doc_id") == F.col("doc_id"))
+        features = _features(F.col("result"))
+        columns = (value.alias(name) for name, value in features.items())
+        examples = _first_by_hash(labelled, "key", max_examples).select("good", *columns).toArrow()
+    return learn_decision_list({name: examples[name].to_numpy() for name in features}, examples["good"].to_numpy())
 
 
-def quality_verdicts(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> DataFrame:
-    """Every row's ``doc_id`` and statistics, judged as in :func:`apply_rules` by rules learned from ``labels``.
+def quality_verdicts(docs: DataFrame, rules: DecisionList) -> DataFrame:
+    """Every row's ``doc_id`` and :class:`TextStatistics`, then ``base_failed``, ``kept`` and the rejecting ``rule``.
 
     A text fails the fixed rules if it has under 50 words, as null and empty ones do, or if over half of its words
-    repeat. Without usable labels, only those rules reject. Rows that share an id are judged by their own texts.
+    repeat. Only the others meet the learned ``rules``, which may be none. Each row is judged by its own text.
     """
-    statistics = text_statistics(docs)
-    verdicts = apply_rules(statistics, learn_rules(statistics, labels, max_examples))
-    return verdicts.select("key.doc_id", "*").drop("key")
+    measured = docs.select("doc_id", of_text(docs.sparkSession, measure, _STATISTICS).alias("statistics"))
+    statistics = F.col("statistics")
+    failed = _base_failed(statistics)
+    return measured.select(
+        "doc_id",
+        "statistics.*",
+        failed.alias("base_failed"),
+        _is_kept(statistics, rules).alias("kept"),
+        F.when(~failed, rules.reason(_features(statistics))).alias("rule"),
+    )
 
 
-def drop_low_quality(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> DataFrame:
+def drop_low_quality(docs: DataFrame, rules: DecisionList) -> DataFrame:
     """The rows that :func:`quality_verdicts` keeps, unchanged."""
-    statistics = text_statistics(docs)
-    verdicts = apply_rules(statistics, learn_rules(statistics, labels, max_examples))
-    rejected = materialize(verdicts.where(~F.col("kept")).select("key"))
-    release(statistics)
-    return without_documents(docs, rejected)
+    name = unused_name(docs, "statistics")
+    measured = docs.withColumn(name, of_text(docs.sparkSession, measure, _STATISTICS))
+    return measured.where(_is_kept(F.col(name), rules)).drop(name)

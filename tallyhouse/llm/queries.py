@@ -75,7 +75,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Give every document's text statistics and the verdict of the fixed and the learned quality rules."""
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
-    return quality_rules.quality_verdicts(docs, labels).select(
+    return quality_rules.quality_verdicts(docs, quality_rules.learn_rules(docs, labels)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rule"
     )
 

@@ -13,7 +13,8 @@ from uuid import uuid4
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructField, StructType
 
@@ -21,6 +22,10 @@ from tallyhouse.llm.corpus import document_key, whole_text
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.scratch import scratch_path
 
+TextFunction = Callable[[bytes], object]
+
+_SUPPLIED: set[SparkContext] = set()
+
 
 def _modules(folder: Traversable, path: str) -> Iterator[tuple[str, bytes]]:
     for entry in folder.iterdir():
@@ -39,9 +44,6 @@ def _archive() -> bytes:
     return contents.getvalue()
 
 
-_SUPPLIED: set[SparkContext] = set()
-
-
 def ship_package(spark: SparkSession) -> None:
     """Make the library importable on the executors, once per application, so that it need not be installed there."""
     if spark.sparkContext not in _SUPPLIED:
@@ -51,19 +53,30 @@ def ship_package(spark: SparkSession) -> None:
         _SUPPLIED.add(spark.sparkContext)
 
 
-def map_texts(docs: DataFrame, function: Callable[[bytes], object], returns: str) -> DataFrame:
-    """Each row's ``key``, and as ``result`` a function of its whole text in UTF-8, of the SQL type ``returns``."""
+def _for_arrays(function: TextFunction, returns: str) -> Callable[[pa.Array], pa.Array]:
+    arrow_type = to_arrow_type(DataType.fromDDL(returns))
+
+    def of_texts(texts: pa.Array) -> pa.Array:
+        return pa.array([function(text.as_py()) for text in texts], arrow_type)
+
+    return of_texts
+
+
+def of_text(spark: SparkSession, function: TextFunction, returns: str) -> Column:
+    """A function of each row's whole text in UTF-8, of the SQL type ``returns``. With it, a filter needs no join."""
+    ship_package(spark)
+    return F.arrow_udf(_for_arrays(function, returns), returns)(whole_text().cast("binary"))
+
+
+def map_texts(docs: DataFrame, function: TextFunction, returns: str) -> DataFrame:
+    """Each row's ``key`` and, as ``result``, what :func:`of_text` gives. Spark never evaluates this one twice."""
     ship_package(docs.sparkSession)
-    texts = docs.select(document_key(), whole_text().cast("binary").alias("text"))
-    result = StructField("result", DataType.fromDDL(returns))
-    arrow_type = to_arrow_type(result.dataType)
+    texts, of_texts = docs.select(document_key(), whole_text().cast("binary")), _for_arrays(function, returns)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            results = pa.array([function(text.as_py()) for text in batch["text"]], arrow_type)
-            yield pa.record_batch({"key": batch["key"], "result": results})
+        return (pa.record_batch({"key": batch[0], "result": of_texts(batch[1])}) for batch in batches)
 
-    return texts.mapInArrow(apply, StructType([texts.schema["key"], result]))
+    return texts.mapInArrow(apply, StructType([texts.schema["key"], StructField("result", DataType.fromDDL(returns))]))
 
 
 def new_output_folder(spark: SparkSession, path: str) -> Folder:

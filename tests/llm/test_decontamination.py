@@ -11,7 +11,7 @@ from tallyhouse.llm.corpus import read_table
 from tallyhouse.llm.decontamination import Tolerance, contamination, drop_contaminated, find_leaks
 from tallyhouse.llm.edit_distance import closest_substring
 from tests.llm.support import ODD_TEXTS, assert_kept, prose, table
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of
 
 ITEMS = "item_id bigint, text string"
 QUESTION = "Which planet of the solar system has the largest number of known moons?"
@@ -75,7 +75,10 @@ def test_odd_documents_and_items(spark):
         *((doc_id, False, 0, None, None, None, None) for doc_id, _ in clean),
     ]
     assert_same_rows(contamination(docs, benchmark), expected)
-    assert_kept(drop_contaminated(docs, benchmark), docs, clean)
+    for block_chars, joins in ((1000, 0), (5, 1)):
+        kept = drop_contaminated(docs, benchmark, block_chars=block_chars)
+        assert plan_of(kept).count("Join") == joins
+        assert_kept(kept, docs, clean)
 
 
 def test_empty_tables(spark):

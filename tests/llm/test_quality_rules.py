@@ -12,9 +12,9 @@ from hypothesis import strategies as st
 from tallyhouse.llm import queries
 from tallyhouse.llm.corpus import read_table
 from tallyhouse.llm.decision_list import Condition, DecisionList, Rule, learn_decision_list
-from tallyhouse.llm.quality_rules import drop_low_quality, learn_rules, measure, quality_verdicts, text_statistics
+from tallyhouse.llm.quality_rules import drop_low_quality, learn_rules, measure, quality_verdicts
 from tests.llm.support import ODD_TEXTS, assert_kept, prose, table, words_of
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of
 
 LABELS = "doc_id bigint, quality int"
 
@@ -41,7 +41,7 @@ def test_conjunctions_are_recovered_from_noisy_labels(spark):
     noisy = good ^ (random.random(6000) < 0.04)
     rules = learn_decision_list({name: values[:4000] for name, values in features.items()}, noisy[:4000])
     held_out = spark.createDataFrame(pa.table(features)[4000:])
-    assert (np.ravel(rows_of(held_out.select(rules.verdict()))) == good[4000:]).mean() > 0.98
+    assert (np.ravel(rows_of(held_out.select(rules.verdict(held_out)))) == good[4000:]).mean() > 0.98
     assert {condition.feature for condition in rules.rules[0].conditions} == {"a", "b"}
     assert len(rules.rules) <= 4
 
@@ -53,13 +53,14 @@ def test_nothing_is_learned_where_nothing_tells_examples_apart(labels):
 
 def test_the_first_rule_that_applies_is_the_reason(spark):
     rules = DecisionList((Rule((Condition("id", True, 1.5),), 1), Rule((Condition("id", True, 0.5),), 1)))
-    judged = spark.range(3).select(rules.verdict(), rules.reason())
+    numbers = spark.range(3)
+    judged = numbers.select(rules.verdict(numbers), rules.reason(numbers))
     assert rows_of(judged) == [(True, None), (False, "id > 0.5"), (False, "id > 1.5")]
 
 
 def test_rules_hold_on_unseen_sample_documents(spark, sample_dirs):
     docs, labels = (read_table(spark, sample_dirs["medium"], name) for name in ("documents", "labels"))
-    verdicts = quality_verdicts(docs, labels.where("doc_id % 2 = 0")).where("NOT base_failed")
+    verdicts = quality_verdicts(docs, learn_rules(docs, labels.where("doc_id % 2 = 0"))).where("NOT base_failed")
     outcomes = Counter(rows_of(verdicts.join(labels.where("doc_id % 2 = 1"), "doc_id").select("quality", "kept")))
     assert outcomes[0, False] >= 10 * max(1, outcomes[0, True])
     assert outcomes[1, True] >= 100 * max(1, outcomes[1, False])
@@ -67,9 +68,8 @@ def test_rules_hold_on_unseen_sample_documents(spark, sample_dirs):
 
 def test_the_bounded_sample_does_not_depend_on_partitioning(spark, sample_dirs):
     docs, labels = (read_table(spark, sample_dirs["medium"], name) for name in ("documents", "labels"))
-    statistics = text_statistics(docs)
-    rules = learn_rules(statistics, labels, max_examples=150)
-    assert rules.rules and rules == learn_rules(statistics.repartition(7), labels.repartition(3), max_examples=150)
+    rules = learn_rules(docs, labels, max_examples=150)
+    assert rules.rules and rules == learn_rules(docs.repartition(7), labels.repartition(3), max_examples=150)
 
 
 def test_odd_documents_and_labels(spark, folder_of):
@@ -84,9 +84,13 @@ def test_odd_documents_and_labels(spark, folder_of):
 
     expected = [(row[0], *plain_statistics(row[1]), row in failed, row in good) for row in (*good, *junk, *failed)]
     assert_same_rows(queries.document_quality(spark, folder_of(documents=docs, labels=labels)).drop("rule"), expected)
-    assert_kept(drop_low_quality(docs, labels), docs, good)
-    assert_kept(drop_low_quality(docs, table(spark, [], LABELS)), docs, good + junk)
+    kept = drop_low_quality(docs, learn_rules(docs, labels))
+    assert re.findall("EvalPython|Join|Exchange", plan_of(kept)) == ["EvalPython"]
+    assert plan_of(kept).count("of_texts(") == 1
+    assert_kept(kept, docs, good)
+    assert_kept(drop_low_quality(docs, learn_rules(docs, table(spark, [], LABELS))), docs, good + junk)
 
 
 def test_an_empty_table(spark):
-    assert rows_of(quality_verdicts(table(spark, []), table(spark, [(1, 0)], LABELS))) == []
+    docs = table(spark, [])
+    assert rows_of(quality_verdicts(docs, learn_rules(docs, table(spark, [(1, 0)], LABELS)))) == []
