@@ -14,7 +14,7 @@ from tallyhouse.sources.scratch import materialize, scratch_scope
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the fixed rules, or those learned from the labels, reject."""
-    return quality_rules.drop_low_quality(docs, read_table(spark, sf_dir, "labels"))
+    return quality_rules.drop_low_quality(docs, quality_rules.learn_rules(docs, read_table(spark, sf_dir, "labels")))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
