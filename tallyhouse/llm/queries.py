@@ -92,14 +92,17 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.words_taken(mixing.plan_mix(docs, mixing.tiered_schedules(docs)))
 
 
-def store_and_verify(docs: DataFrame, path: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
+def store_and_verify(
+    docs: DataFrame, path: str | None = None, tokenizer_dir: str | None = None, keep_order: bool = False
+) -> DataFrame:
     """Write a token store, read it back through its index, and give each document's place and checksum.
 
     Without a ``path``, the store lasts as long as the application. The tokenizer is looked for in the folder
-    that ``TOKENIZER_DIR`` names, unless another is given.
+    that ``TOKENIZER_DIR`` names, unless another is given. Documents are sorted by id unless ``keep_order`` is set.
     """
     spark, tokenizer = docs.sparkSession, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
-    store = token_store.write_token_store(docs, path or scratch_path(spark, "tokens"), tokenizer, END_OF_DOCUMENT)
+    path = path or scratch_path(spark, "tokens")
+    store = token_store.write_token_store(docs, path, tokenizer, END_OF_DOCUMENT, keep_order=keep_order)
     return store.read(spark).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"), "copy")
 
 

@@ -1,15 +1,17 @@
 """A corpus as files of raw token ids, with an index that finds any document in constant time.
 
-``ids-*.bin``      Shards of little-endian ids and nothing else, in the order of ``doc_id``, fit for memory mapping.
+``ids-*.bin``      Shards of little-endian ids and nothing else, fit for memory mapping.
 ``index-*.mph``    Minimal perfect hash tables (see ``perfect_hash``) from a key to its shard, offset and length.
                    A hash of the key picks the table, so each is built by one task however large the corpus is.
 ``keys/``          The keys in Parquet, for listing the store. The index itself holds only their fingerprints.
-``manifest.json``  The id type, the shards and the tables. It is written last, so it marks a complete store.
+``manifest.json``  The id type, the shards in order, and the tables. It is written last, so it marks a complete store.
 
 A key is a ``doc_id`` and a ``copy`` number, which counts from 0 over the rows with that id.
 """
 
 import json
+import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -21,7 +23,8 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, GroupedData, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -35,7 +38,8 @@ from tallyhouse.sources.tables import literal_table
 _MANIFEST = "manifest.json"
 _TEXT_BYTES_PER_BATCH = 1 << 23
 _IDS_PER_BATCH = 1 << 21
-_CONTENTS = pa.schema({"file": pa.string(), "doc_id": pa.int64(), "edges": pa.list_(pa.int64())})
+_CONTENTS = "split string, file string, doc_id bigint, places array<struct<offset: bigint, length: bigint>>"
+_PLACES = pa.list_(pa.struct({"offset": pa.int64(), "length": pa.int64()}))
 
 
 def _key_hash_column(purpose: str) -> Column:
@@ -70,7 +74,7 @@ class TokenStore:
 
     @classmethod
     def open(cls, folder: str) -> Self:
-        """Open a store by its absolute path or address. This needs no Spark, and neither does :meth:`ids_of`."""
+        """Open a store by its absolute path or address. This and the ``ids_`` methods need no Spark."""
         with open_file(f"{folder}/{_MANIFEST}") as file:
             return cls(folder, **json.loads(file.read()))
 
@@ -93,6 +97,17 @@ class TokenStore:
         with open_file(f"{self.folder}/{self.shard_files[slot['shard']]}") as shard:
             return self._read_ids(shard, int(slot["offset"]), int(slot["length"]))
 
+    def ids_between(self, start: int, end: int) -> np.ndarray:
+        """The ids from one position up to another, across documents and shards, as far as the store has them."""
+        parts = [np.empty(0, f"<{self.id_format}")]
+        for number in range(max(bisect_right(self.shard_starts, start) - 1, 0), bisect_left(self.shard_starts, end)):
+            with open_file(f"{self.folder}/{self.shard_files[number]}") as shard:
+                offset = max(start - self.shard_starts[number], 0)
+                stop = min(end - self.shard_starts[number], shard.size() // calcsize(self.id_format))
+                if offset < stop:
+                    parts.append(self._read_ids(shard, offset, stop - offset))
+        return np.concatenate(parts)
+
     def _locate(self, keys: pa.Table) -> pa.Table:
         found, slots = self._look_up(keys["table"][0].as_py(), keys["fingerprint"].to_numpy())
         places = {name: slots[name].astype(np.int64) for name in ("shard", "offset", "length")}
@@ -136,27 +151,34 @@ class TokenStore:
 def _encoded_rows(batches: Iterator[pa.RecordBatch], encode: encoding.Encoder) -> Iterator[tuple]:
     for batch in batches:
         for portion in portions(pc.binary_length(batch["text"]).to_numpy(), _TEXT_BYTES_PER_BATCH):
-            partition, doc_id, texts = batch[portion].columns
-            yield from zip(partition.to_pylist(), doc_id.to_pylist(), encode(texts).to_pylist(), strict=True)
+            *others, texts = batch[portion].columns
+            yield from zip(*(column.to_pylist() for column in (*others, encode(texts))), strict=True)
 
 
 def _write_shards(
     batches: Iterator[pa.RecordBatch], folder: str, definition: str, code: str, end_id: int, shard_ids: int
 ) -> Iterator[pa.RecordBatch]:
-    """Write a sorted partition to shards, and list for each shard and id the offsets between its documents."""
+    """Write a partition to shards, none of which spans two splits, and list the places of each id in each shard."""
     rows = _encoded_rows(batches, encoding.encoder(definition, code))
     end, width = pack(f"<{code}", end_id), calcsize(code)
     row, number = next(rows, None), 0
     while row:
-        name, edges, written = f"ids-{row[0]:07}-{number:05}.bin", {}, 0
+        partition, split = row[:2]
+        name, places, written = f"ids-{partition:07}-{number:05}.bin", {}, 0
         with creating_file(f"{folder}/{name}") as shard:
-            while row and written < shard_ids:
-                _, doc_id, ids = row
-                bounds = edges.setdefault(doc_id, [written])
-                written += shard.write(ids + end) // width
-                bounds.append(written)
-                row = next(rows, None)
-        yield pa.record_batch([[name] * len(edges), list(edges), list(edges.values())], _CONTENTS)
+            while row and row[1] == split and written < shard_ids:
+                doc_id, ids = row[2:]
+                length = shard.write(ids + end) // width
+                places.setdefault(doc_id, []).append((written, length))
+                row, written = next(rows, None), written + length
+        yield pa.record_batch(
+            {
+                "split": pa.repeat(split, len(places)),
+                "file": pa.repeat(name, len(places)),
+                "doc_id": pa.array(list(places), pa.int64()),
+                "places": pa.array(list(places.values()), _PLACES),
+            }
+        )
         number += 1
 
 
@@ -175,20 +197,45 @@ def _in_id_order(docs: DataFrame) -> DataFrame:
     keyed = texts.withColumns({"digest": F.xxhash64("text"), "origin": F.spark_partition_id()})
     order = F.asc_nulls_last("doc_id"), "digest", "origin"
     ordered = keyed.repartitionByRange(*order).sortWithinPartitions(*order)
-    return ordered.select(F.spark_partition_id(), "doc_id", "text")
+    return ordered.select(F.spark_partition_id(), F.lit("").alias("split"), "doc_id", "text")
+
+
+def _as_given(docs: DataFrame) -> DataFrame:
+    """The rows with the split of a file that each comes from, since a scan deals splits to tasks by their size."""
+
+    def with_split(split: Column) -> DataFrame:
+        return docs.select(
+            F.spark_partition_id(), split.alias("split"), F.col("doc_id").cast("bigint"), whole_text().alias("text")
+        )
+
+    try:
+        return with_split(F.concat_ws(" ", F.input_file_name(), F.input_file_block_start()))
+    except AnalysisException as error:
+        if error.getCondition() != "MULTI_SOURCES_UNSUPPORTED_FOR_EXPRESSION":
+            raise
+        return with_split(F.lit(""))
+
+
+def _shards_in_order(contents: DataFrame) -> list[Row]:
+    """Each shard's ``file`` with its number of ``ids`` and ``documents``. Numbers in names sort by their value."""
+
+    def place(shard: Row) -> list[str | int]:
+        parts = re.split("([0-9]+)", f"{shard.split} {shard.file}")
+        return [int(part) if number % 2 else part for number, part in enumerate(parts)]
+
+    last = F.element_at("places", -1)
+    totals = F.max(last["offset"] + last["length"]).alias("ids"), F.sum(F.size("places")).alias("documents")
+    return sorted(contents.groupBy("split", "file").agg(*totals).collect(), key=place)
 
 
 def _entries(contents: DataFrame, files: list[str]) -> DataFrame:
     """Each key with its place. Copies are counted over one row per id and shard, so a hot id stays small."""
     shards = literal_table(contents.sparkSession, enumerate(files), "shard bigint, file string")
-    copies = F.size("edges") - 1
-    earlier = F.sum(copies).over(Window.partitionBy("doc_id").orderBy("file")) - copies
-    each = contents.withColumn("earlier", earlier).withColumn("nth", F.explode(F.sequence(F.lit(0), copies - 1)))
-    offset, end = F.get("edges", "nth"), F.get("edges", F.col("nth") + 1)
-    copy = F.col("earlier") + F.col("nth")
-    return each.join(shards, "file").select(
-        "doc_id", copy.alias("copy"), "shard", offset.alias("offset"), (end - offset).alias("length")
-    )
+    copies = F.size("places")
+    earlier = F.sum(copies).over(Window.partitionBy("doc_id").orderBy("shard")) - copies
+    counted = contents.join(shards, "file").withColumn("earlier", earlier)
+    each = counted.select("doc_id", "shard", "earlier", F.posexplode("places").alias("nth", "place"))
+    return each.select("doc_id", (F.col("earlier") + F.col("nth")).alias("copy"), "shard", "place.*")
 
 
 def write_token_store(
@@ -198,12 +245,17 @@ def write_token_store(
     end_id: int,
     shard_ids: int = 1 << 27,
     keys_per_table: int = 500_000,
+    keep_order: bool = False,
 ) -> TokenStore:
     """Encode every row's whole text, append ``end_id``, and write a store to a new or empty folder.
 
-    A null or empty text is just the end id. Every row is stored: those with one id lie together, as its copies,
-    and those without an id come last. A shard is closed once it has ``shard_ids``, but never within a document.
-    An empty table gives a store without shards. ``tokenizer_file`` is read only where the application starts.
+    Documents are sorted by id: rows with one id lie together, and those without an id come last. With
+    ``keep_order`` no text is shuffled, and they lie as ``docs`` has them: in the order of its files if it is a
+    stored table, and otherwise of its partitions.
+
+    Every row is stored, and a null or empty text is just the end id. A shard is closed once it has ``shard_ids``,
+    but never within a document. An empty table gives a store without shards. ``tokenizer_file`` is read only where
+    the application starts.
     """
     if not 0 < shard_ids < 1 << 32:
         raise ValueError("shard_ids must be positive and fit 32 bits")
@@ -213,9 +265,8 @@ def write_token_store(
     folder = output.path
 
     write = partial(_write_shards, folder=folder, definition=definition, code=code, end_id=end_id, shard_ids=shard_ids)
-    contents = materialize(_in_id_order(docs).mapInArrow(write, "file string, doc_id bigint, edges array<bigint>"))
-    totals = F.max(F.element_at("edges", -1)).alias("ids"), F.sum(F.size("edges") - 1).alias("documents")
-    shards = sorted(contents.groupBy("file").agg(*totals).collect())
+    contents = materialize((_as_given(docs) if keep_order else _in_id_order(docs)).mapInArrow(write, _CONTENTS))
+    shards = _shards_in_order(contents)
     files, starts = [shard.file for shard in shards], [0, *accumulate(shard.ids for shard in shards)][:-1]
 
     entries = materialize(_entries(contents, files))

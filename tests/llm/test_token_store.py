@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -16,6 +17,8 @@ from tokenizers import Tokenizer
 from tallyhouse.llm import encoding, perfect_hash, queries
 from tallyhouse.llm.corpus import read_table
 from tallyhouse.llm.token_store import TokenStore, write_token_store
+from tallyhouse.session import session_settings
+from tallyhouse.sources.scratch import materialize
 from tests.llm.support import ODD_TEXTS, prose, table
 from tests.support import assert_same_rows, rows_of
 
@@ -114,10 +117,42 @@ def test_rows_with_one_id_become_its_copies_across_shards(spark, tmp_path):
     assert store.ids_of(None, 99).astype("<u4").tobytes() == stored[-1][2]
 
 
+def test_a_stored_table_keeps_its_order_across_files_and_splits(spark, tmp_path):
+    rows = [(None if number % 9 == 0 else number % 7, prose(number, 20)) for number in range(120)]
+    rows += enumerate(ODD_TEXTS)
+    (source := tmp_path / "source").mkdir()
+    for part, held in ((7, rows[:2]), (99_999, rows[2:30]), (100_000, rows[30:126]), (100_001, rows[126:])):
+        columns = pa.table(list(zip(*held, strict=True)), pa.schema({"doc_id": pa.int64(), "text": pa.string()}))
+        pq.write_table(columns, source / f"part-{part:05}.parquet", row_group_size=10)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.files.openCostInBytes": "0"}):
+        docs = spark.read.parquet(str(source))
+        store = write_token_store(docs, str(tmp_path / "store"), tokenizer_file(WORD_LEVEL), 1, 500, keep_order=True)
+
+    stream, expected, copies = [], [], Counter()
+    for doc_id, text in rows:
+        ids = [*ids_of(text), 1]
+        assert store.ids_of(doc_id, copies[doc_id]).tolist() == ids
+        expected.append((doc_id, copies[doc_id], len(stream)))
+        stream += ids
+        copies[doc_id] += 1
+    assert_same_rows(store.read(spark).select("doc_id", "copy", "start"), expected)
+    for start, end in ((0, 10**9), (450, 2000), (7, 7), (9, 3), store.shard_starts[1:3], (10**9, 10**10)):
+        assert store.ids_between(start, end).tolist() == stream[start:end]
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_sorted_join_keeps_its_order(spark, tmp_path):
+    texts = materialize(table(spark, [(number, prose(number, 3)) for number in range(40)]))
+    docs = texts.join(materialize(spark.range(40).toDF("doc_id")), "doc_id").orderBy("doc_id", ascending=False)
+    store = write_token_store(docs, str(tmp_path), tokenizer_file(WORD_LEVEL), 1, keep_order=True)
+    expected = [value for number in reversed(range(40)) for value in (*ids_of(prose(number, 3)), 1)]
+    assert store.ids_between(0, 10**9).tolist() == expected
+
+
 def test_an_empty_store_is_readable_and_never_overwritten(spark, tmp_path):
     arguments = table(spark, []), str(tmp_path), tokenizer_file(WORD_LEVEL), 1
     store = write_token_store(*arguments)
-    assert rows_of(store.read(spark)) == []
+    assert rows_of(store.read(spark)) == [] and store.ids_between(0, 9).size == 0
     with pytest.raises(KeyError):
         store.ids_of(1)
     with pytest.raises(FileExistsError):
