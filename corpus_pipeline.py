@@ -2,13 +2,21 @@
 
 Each stage takes (spark, docs, sf_dir), where the folder holds the ``labels`` and the ``benchmark``. All but the
 last return rows of ``docs`` with their columns unchanged.
+
+:func:`run` previews the pipeline in scratch space. :func:`build`, which this file runs as a script, keeps its files.
 """
 
+import argparse
+from collections.abc import Sequence
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.llm import decontamination, mixing, quality_rules, simhash
 from tallyhouse.llm.corpus import read_table
 from tallyhouse.llm.queries import store_and_verify
+from tallyhouse.session import build_session
+from tallyhouse.sources.files import Folder
 from tallyhouse.sources.scratch import materialize, scratch_scope
 
 
@@ -32,9 +40,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.in_training_order(docs, mixing.plan_mix(docs, mixing.tiered_schedules(docs)))
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Store every draw as token ids under its key, and return the places and checksums that are read back."""
-    return store_and_verify(docs)
+def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, path: str | None = None) -> DataFrame:
+    """Store every draw as token ids in training order, and return the places and checksums that are read back."""
+    return store_and_verify(docs, path, keep_order=True)
 
 
 STAGES = [
@@ -56,3 +64,48 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             finished_with.remove(docs)
         earlier = (docs,)
     return docs
+
+
+def _claim(spark: SparkSession, output: str, sf_dir: str) -> Folder:
+    """An empty folder, or one that an earlier build from the same input has left."""
+    folder, source = Folder(spark, output), Folder(spark, sf_dir).path
+    if not folder.names("*"):
+        folder.create_text("input.txt", source)
+    elif not folder.has("input.txt") or folder.read_text("input.txt") != source:
+        raise FileExistsError(f"{folder.path} holds something other than a build from {source}")
+    return folder
+
+
+def build(spark: SparkSession, sf_dir: str, output: str) -> dict[str, str]:
+    """Apply the stages for good, and give each one's folder below ``output``. Repeating a build resumes it.
+
+    A stage's folder has its result in ``rows``, and the last one's also has the token store in ``tokens``. A stage
+    that did not finish starts over in a new folder; nothing is deleted. The input must not change between attempts.
+    """
+    folder, docs, places = _claim(spark, output, sf_dir), read_table(spark, sf_dir, "documents"), {}
+    for name, stage in STAGES:
+        if not folder.has(marker := f"{name}/finished.txt"):
+            attempt = f"{name}/{uuid4().hex}"
+            options = {"path": f"{folder.path}/{attempt}/tokens"} if stage is write_tokens else {}
+            with scratch_scope():
+                stage(spark, docs, sf_dir, **options).write.parquet(f"{folder.path}/{attempt}/rows")
+            folder.create_text(marker, attempt)
+        places[name] = f"{folder.path}/{folder.read_text(marker)}"
+        docs = spark.read.parquet(f"{places[name]}/rows")
+    return places
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Build token files from a corpus, and print how many rows each stage gave and where they are."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("input", help="a folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder, or that of a build to resume")
+    parser.add_argument("--master", help="the Spark master, unless spark-submit supplies it")
+    options = parser.parse_args(arguments)
+    spark = build_session(options.master)
+    for name, place in build(spark, options.input, options.output).items():
+        print(f"{name:26}{spark.read.parquet(f'{place}/rows').count():>14,}  {place}")
+
+
+if __name__ == "__main__":
+    main()
