@@ -5,7 +5,9 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from tallyhouse.llm import mixing
 from tallyhouse.llm.corpus import read_table
+from tallyhouse.llm.token_store import TokenStore
 from tallyhouse.sources.scratch import materialize
 from tests.llm.support import ODD_TEXTS, assert_kept, prose, table
 from tests.support import rows_of
@@ -40,6 +42,31 @@ def test_planted_documents_go_at_their_stage(spark, folder_of):
     assert Counter(row[0] for row in rows_of(corpus_pipeline.run(spark, folder))) == draws
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_stopped_build_resumes_and_leaves_tokens_in_training_order(spark, folder_of, tmp_path, monkeypatch):
+    rows = [(number, prose(number, 5 + number % 4), "aaaaaabc"[number % 8]) for number in range(48)]
+    folder, output = folder_of(documents=table(spark, rows, DOCS)), str(tmp_path / "output")
+    mix, tokens = corpus_pipeline.STAGES[-2:]
+
+    def stop(*_):
+        raise InterruptedError
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [mix, (tokens[0], stop)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.build(spark, folder, output)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(mix[0], stop), tokens])
+    place = corpus_pipeline.build(spark, folder, output)["token_output"]
+
+    docs = read_table(spark, folder, "documents")
+    order = rows_of(mixing.plan_mix(docs, mixing.tiered_schedules(docs)).draws.orderBy("position").select("key.doc_id"))
+    assert rows_of(spark.read.parquet(f"{place}/rows").orderBy("start").select("doc_id")) == order != sorted(order)
+    store = TokenStore.open(f"{place}/tokens")
+    assert store.ids_between(0, 10**9).tolist() == [value for (doc_id,) in order for value in store.ids_of(doc_id)]
+    for source, target in ((f"{folder}/other", output), (folder, folder)):
+        with pytest.raises(FileExistsError):
+            corpus_pipeline.build(spark, source, target)
+
+
 @pytest.mark.parametrize("rows", [0, 2], ids=["empty", "only nulls"])
 def test_tables_without_contents(spark, folder_of, rows):
     schemas = {"documents": DOCS, "labels": LABELS, "benchmark": ITEMS}
