@@ -1,4 +1,7 @@
-"""Catalogues of licence wordings: tables with a ``licence``, its ``category`` and a ``text`` that states it."""
+"""Catalogues of licence wordings: tables with a ``licence``, its ``category`` and a ``text`` that states it.
+
+In place of a text, a row may give its digest in a column ``sha256``, as ``licences.licence_digests`` computes it.
+"""
 
 from collections.abc import Iterator
 from importlib.resources import files
@@ -12,6 +15,8 @@ from tallyhouse.sources.tables import literal_table
 # From the least restrictive to the most. A licence that nobody has classed must be assumed to be strict.
 CATEGORIES = ("public-domain", "permissive", "weak-copyleft", "copyleft", "restricted", "proprietary", "unclassed")
 
+RESERVED = "LicenseRef-All-Rights-Reserved"
+
 # SPDX identifiers, with their category and the names under which notices cite them.
 _LICENCES = {
     "CC0-1.0": ("public-domain", "CC0", "CC0 1.0 Universal"),
@@ -19,16 +24,21 @@ _LICENCES = {
     "MIT": ("permissive",),
     "ISC": ("permissive",),
     "Zlib": ("permissive",),
+    "0BSD": ("permissive", "BSD Zero Clause License"),
     "BSD-2-Clause": ("permissive", "2-Clause BSD License", "Simplified BSD License"),
-    "BSD-3-Clause": ("permissive", "3-Clause BSD License", "New BSD License"),
+    "BSD-3-Clause": ("permissive", "3-Clause BSD License", "New BSD License", "Modified BSD License"),
     "Apache-2.0": ("permissive", "Apache License 2.0", "Apache License, Version 2.0"),
     "CC-BY-4.0": ("permissive", "Creative Commons Attribution 4.0 International License"),
+    "MPL-1.1": ("weak-copyleft", "Mozilla Public License 1.1", "Mozilla Public License, version 1.1"),
     "MPL-2.0": ("weak-copyleft", "Mozilla Public License 2.0", "Mozilla Public License, version 2.0"),
+    "LGPL-2.0": ("weak-copyleft", "GNU Library General Public License, version 2"),
     "LGPL-2.1": ("weak-copyleft", "LGPLv2.1", "GNU Lesser General Public License, version 2.1"),
     "LGPL-3.0": ("weak-copyleft", "LGPLv3", "GNU Lesser General Public License, version 3"),
     "GPL-2.0": ("copyleft", "GPLv2", "GNU General Public License v2.0", "GNU General Public License, version 2"),
     "GPL-3.0": ("copyleft", "GPLv3", "GNU General Public License v3.0", "GNU General Public License, version 3"),
     "AGPL-3.0": ("copyleft", "AGPLv3", "GNU Affero General Public License, version 3"),
+    "GFDL-1.2": ("copyleft", "GNU Free Documentation License, version 1.2"),
+    "GFDL-1.3": ("copyleft", "GNU Free Documentation License, version 1.3"),
     "CC-BY-SA-4.0": ("copyleft", "Creative Commons Attribution-ShareAlike 4.0 International License"),
     "CC-BY-ND-4.0": ("restricted", "Creative Commons Attribution-NoDerivatives 4.0 International License"),
     "CC-BY-NC-4.0": ("restricted", "Creative Commons Attribution-NonCommercial 4.0 International License"),
@@ -74,18 +84,22 @@ def _wordings(licence: str, names: list[str]) -> Iterator[str]:
     if (file := files(__package__) / "licence_texts" / f"{licence}.txt").is_file():
         terms = file.read_text(encoding="utf-8")
         titles = ("", *names, f"The {licence} License", f"The {licence} License ({licence})")
-        yield from (f"{title}\n{terms}" for title in titles)
+        editions = dict.fromkeys([terms, terms.replace("and/or distribute", "and distribute")])
+        yield from map("\n".join, product(titles, editions))
 
 
 def common_licences(spark: SparkSession) -> DataFrame:
-    """The built-in catalogue: the short permissive licences in full, and usual notices and headers of all."""
+    """The built-in catalogue: short licences in full, long ones by their digests, and usual notices and headers."""
     rows = [
-        (licence, category, text)
+        (licence, category, text, None)
         for licence, (category, *names) in _LICENCES.items()
         for text in _wordings(licence, names)
     ]
-    reserved = "LicenseRef-All-Rights-Reserved", "proprietary", "All rights reserved."
-    return literal_table(spark, [*rows, reserved], "licence string, category string, text string")
+    rows.append((RESERVED, "proprietary", "All rights reserved.", None))
+    for line in (files(__package__) / "licence_texts" / "digests.txt").read_text(encoding="utf-8").splitlines():
+        digest, licence = line.split()[:2]
+        rows.append((licence, _LICENCES[licence][0], None, digest))
+    return literal_table(spark, rows, "licence string, category string, text string, sha256 string")
 
 
 def read_licence_texts(spark: SparkSession, folder: str) -> DataFrame:

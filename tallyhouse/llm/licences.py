@@ -2,7 +2,8 @@
 
 Copies of a licence differ in layout, in whom they name and in spelling. The canonical form drops all that, so
 equal terms get equal digests and one hash join finds them. Any change to the terms themselves gives another
-digest: an altered licence is never taken for the original, and neither is a sentence that merely mentions one.
+digest: an altered licence is not taken for the original, and neither is a sentence that merely mentions one. Only
+what stands in a copyright statement, or in the place of a party's name, goes unread.
 
 A document is looked up in its entirety. So is each of its paragraphs and lines, since a notice usually stands
 within a larger text.
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import document_key, whole_text
-from tallyhouse.llm.known_licences import CATEGORIES
+from tallyhouse.llm.known_licences import CATEGORIES, RESERVED
 from tallyhouse.sources.scratch import materialize
 
 # Spellings and word stems that mean the same, as they read once punctuation has become spaces.
@@ -48,13 +49,22 @@ _EQUIVALENTS = {
 }
 
 _MARGIN = r"(?md)^[^\p{L}\p{N}\n©]*+"
-_YEAR = r"[ \t,:<\[]*+(?:\d{4}|year|yyyy)"
+_YEAR = r"[ \t,:<{\[]*+(?:\d{4}|year|yyyy)"
 
 # A statement needs its sign or a year, so that wrapped terms which happen to start with "copyright" stay.
-_COPYRIGHT = rf"(?:copyright[ \t]*+(?:\(c\)|©)|(?:copyright|c\)){_YEAR}|©).*?(?=all rights reserved|$)"
+_COPYRIGHT = rf"(?:copyright[ \t]*+(?:\(c\)|©)|(?:copyright|c\)){_YEAR}|©).*?(?=all\W++rights\W++reserved|$)"
 _LIST_MARKER = r"(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)](?=[ \t])"
 _RESERVATION = "all rights reserved"
 
+# The words between which the short licences name a party, and the most words that such a name may have.
+_AROUND_NAMES = (
+    ("neither the names? of", "may be used to endorse"),
+    ("software is provided by", "as is"),
+    ("provided as is and", "disclaims all warranties"),
+    ("in no event shall", "be liable"),
+)
+_MAX_NAME_WORDS = 20
+
 
 def canonical_lines(text: Column) -> Column:
     """A text's lines as bare words in lower case and one spelling, without copyright statements and bullets."""
@@ -67,20 +77,38 @@ def canonical_lines(text: Column) -> Column:
     return F.trim(lines)
 
 
+def _without_names(lines: Column) -> Column:
+    """Every licence that names a party also says who is not liable, so other texts are spared the search."""
+    unnamed = lines
+    for before, after in _AROUND_NAMES:
+        slot = rf"({before})(?: \S++){{1,{_MAX_NAME_WORDS}}}?(?= {after})"
+        unnamed = F.regexp_replace(unnamed, slot.replace(" ", r"\s++"), "$1")
+    return F.when(lines.contains("liable"), unnamed).otherwise(lines)
+
+
 def _digest(lines: Column) -> Column:
     """Beside other terms, "all rights reserved" belongs to the copyright statement; alone, it is a notice."""
-    words = F.array_join(F.array_remove(F.split(lines, "\n"), ""), " ")
+    words = F.array_join(F.array_remove(F.split(_without_names(lines), "\n"), ""), " ")
     terms = F.trim(F.replace(F.concat(words, F.lit(" ")), F.lit(f"{_RESERVATION} ")))
     return F.unhex(F.sha2(F.when(words == _RESERVATION, words).otherwise(terms), 256)).alias("digest")
 
 
+def licence_digests(catalogue: DataFrame) -> DataFrame:
+    """A catalogue in which each wording is only the hexadecimal ``sha256`` of its canonical form, with a null text."""
+    given = F.col("sha256") if "sha256" in catalogue.columns else F.lit(None).cast("string")
+    lines = F.explode(F.array(canonical_lines(whole_text()))).alias("lines")
+    wordings = catalogue.select("licence", "category", given.alias("given"), lines)
+    computed = F.when(F.col("lines").rlike(r"[^\n]"), F.lower(F.hex(_digest(F.col("lines")))))
+    digests = wordings.withColumns({"text": F.lit(None).cast("string"), "sha256": F.coalesce(computed, "given")})
+    return digests.drop("given", "lines").dropna(subset=["licence", "sha256"])
+
+
 def _known_digests(catalogue: DataFrame) -> DataFrame:
     category = F.when(F.col("category").isin(*CATEGORIES), F.col("category")).otherwise(CATEGORIES[-1])
     strictness = F.array_position(F.lit(list(CATEGORIES)), category).cast("int").alias("strictness")
-    wordings = catalogue.select("licence", strictness, F.explode(F.array(canonical_lines(whole_text()))).alias("lines"))
-    usable = wordings.where(F.isnotnull("licence") & F.col("lines").rlike(r"[^\n]"))
+    known = licence_digests(catalogue).select(F.unhex("sha256").alias("digest"), "licence", strictness)
     # Stored, so that Spark knows its true size and broadcasts it only if it is small.
-    return materialize(usable.select(_digest(F.col("lines")), "licence", "strictness").distinct())
+    return materialize(known.distinct())
 
 
 def _unit_digests(docs: DataFrame) -> DataFrame:
@@ -97,10 +125,13 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
     that counts. It is 'passage' if paragraphs or lines are. Other texts, null and empty ones included, have no
     licences, the category 'unknown' and a null scope. Catalogue rows without a name or without words are ignored,
     and a wording that is listed under two names finds both.
+
+    "All rights reserved" stands above many open licences, so it sets the category only where no other is found.
     """
     matches = _unit_digests(docs).join(_known_digests(catalogue), "digest")
+    strictest = F.max(F.struct(F.col("licence") != RESERVED, "strictness"))["strictness"]
     by_scope = matches.groupBy("key", "is_whole").agg(
-        F.sort_array(F.collect_set("licence")).alias("licences"), F.max("strictness").alias("strictness")
+        F.sort_array(F.collect_set("licence")).alias("licences"), strictest.alias("strictness")
     )
     widest = by_scope.groupBy("key").agg(F.max(F.struct("is_whole", "strictness", "licences")).alias("widest"))
     found = widest.select(

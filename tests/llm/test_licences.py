@@ -2,17 +2,36 @@
 
 import textwrap
 from importlib.resources import files
+from pathlib import Path
+
+import pytest
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.corpus import read_table
 from tallyhouse.llm.known_licences import common_licences, read_licence_texts
-from tallyhouse.llm.licences import scan_licences
+from tallyhouse.llm.licences import licence_digests, scan_licences
 from tests.llm.support import ODD_TEXTS, prose, table
 from tests.support import assert_same_rows, rows_of
 
 CATALOGUE = "licence string, category string, text string"
 UNKNOWN = [], "unknown", None
 
+# Where Debian and its relatives keep the long licences, with each file's identifier and category.
+SYSTEM_LICENCES = Path("/usr/share/common-licenses")
+LONG_LICENCES = {
+    "Apache-2.0": ("Apache-2.0", "permissive"),
+    "CC0-1.0": ("CC0-1.0", "public-domain"),
+    "GFDL-1.2": ("GFDL-1.2", "copyleft"),
+    "GFDL-1.3": ("GFDL-1.3", "copyleft"),
+    "GPL-2": ("GPL-2.0", "copyleft"),
+    "GPL-3": ("GPL-3.0", "copyleft"),
+    "LGPL-2": ("LGPL-2.0", "weak-copyleft"),
+    "LGPL-2.1": ("LGPL-2.1", "weak-copyleft"),
+    "LGPL-3": ("LGPL-3.0", "weak-copyleft"),
+    "MPL-1.1": ("MPL-1.1", "weak-copyleft"),
+    "MPL-2.0": ("MPL-2.0", "weak-copyleft"),
+}
+
 
 def terms(licence: str) -> str:
     return (files("tallyhouse.llm") / "licence_texts" / f"{licence}.txt").read_text(encoding="utf-8")
@@ -29,11 +48,18 @@ def test_forms_of_known_licences(spark):
         (f"Copyright 2001 Acme.\nAll rights reserved.\n\n{bsd.replace('HOLDER', 'OWNER')}", as_bsd),
         ("(c) 2001 Acme\n" + bsd.replace("1.", "*").replace("2.", "(b)").replace("3.", "iii)"), as_bsd),
         (terms("BSD-2-Clause"), (["BSD-2-Clause"], "permissive", "document")),
+        (bsd.replace("the copyright holder nor", "Acme,\nInc. nor").replace("THE COPYRIGHT HOLDER", "ACME"), as_bsd),
+        (terms("ISC").replace("THE AUTHOR", "ZOË ROY"), (["ISC"], "permissive", "document")),
+        (bsd.replace("the copyright holder nor", f"{prose(2, 30)} nor"), UNKNOWN),
+        (bsd.replace("IN NO EVENT", "IN ANY EVENT"), UNKNOWN),
         (mit.replace("free of charge", "for a fee"), UNKNOWN),
         (f"{mit}\nThe Software shall not be used commercially.", UNKNOWN),
         ("It is not released under the MIT License.", UNKNOWN),
         ("Copyright 2020 Acme", UNKNOWN),
         ("Text.\nCopyright 2020 Acme. All rights reserved.", reserved),
+        (f"# Copyright 2001 Acme. All\n# rights reserved.\n{bsd}", as_bsd),
+        (terms("ISC").replace("and/or", "and"), (["ISC"], "permissive", "document")),
+        ("(c) 2020 Acme. All rights reserved.\nLicense: MIT\nText.", ([*reserved[0], "MIT"], "permissive", "passage")),
         (
             f"# SPDX-License-Identifier: MIT\n{prose(1, 100_000)}\n\nThis work is licenced\nunder the GPLv3.\n",
             (["GPL-3.0", "MIT"], "copyleft", "passage"),
@@ -47,12 +73,26 @@ def test_forms_of_known_licences(spark):
 
 def test_every_wording_of_the_catalogue_finds_only_its_licence(spark):
     catalogue = common_licences(spark)
-    entries = rows_of(catalogue)
+    entries = rows_of(catalogue.where("sha256 IS NULL").drop("sha256"))
     docs = table(spark, [(number, text) for number, (_, _, text) in enumerate(entries)])
     expected = [(number, [licence], category, "document") for number, (licence, category, _) in enumerate(entries)]
     assert_same_rows(scan_licences(docs, catalogue), expected)
 
 
+@pytest.mark.skipif(not SYSTEM_LICENCES.is_dir(), reason="this system keeps no licence texts")
+def test_long_licences_are_found_by_their_digests(spark):
+    cases = []
+    for file, (licence, category) in LONG_LICENCES.items():
+        text, found = (SYSTEM_LICENCES / file).read_text(encoding="utf-8"), ([licence], category, "document")
+        filled_in = text.replace("[yyyy] [name of copyright owner]", "2020 Acme")
+        without_appendix = "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])
+        cases += [(form, found) for form in (text, textwrap.indent(filled_in, "# "), without_appendix)]
+        cases += [(text.replace(" not ", " ", 1), None), (f"{text}\nNo commercial use.", None)]
+    scanned = scan_licences(table(spark, enumerate(text for text, _ in cases)), common_licences(spark))
+    expected = [(doc_id, *found) for doc_id, (_, found) in enumerate(cases) if found]
+    assert_same_rows(scanned.where("scope = 'document'"), expected)
+
+
 def test_a_catalogue_of_files_and_odd_rows(spark, tmp_path):
     (tmp_path / "GPL-2.0-only.txt").write_text("Stand-in terms,\n\nin two paragraphs.")
     (tmp_path / "House").write_text("House terms.")
@@ -60,7 +100,8 @@ def test_a_catalogue_of_files_and_odd_rows(spark, tmp_path):
     catalogue = read_licence_texts(spark, str(tmp_path)).unionByName(table(spark, odd, CATALOGUE), True)
     docs = table(spark, enumerate(["STAND IN TERMS IN TWO PARAGRAPHS", "House terms", "Nameless.", ""]))
     expected = [(0, ["GPL-2.0-only"], "copyleft", "document"), (1, ["House", "Twin"], "unclassed", "document")]
-    assert_same_rows(scan_licences(docs, catalogue), [*expected, (2, *UNKNOWN), (3, *UNKNOWN)])
+    for form in (catalogue, licence_digests(catalogue)):
+        assert_same_rows(scan_licences(docs, form), [*expected, (2, *UNKNOWN), (3, *UNKNOWN)])
 
 
 def test_empty_tables(spark):
