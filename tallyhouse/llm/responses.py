@@ -1,11 +1,12 @@
 """Take one archived HTTP response apart: its fields, its body, and the text and links of its page."""
 
+import codecs
 import html
 import re
 import zlib
 from typing import NamedTuple
 
-from tallyhouse.llm.warc import Fields, by_name, parse_fields
+from tallyhouse.llm.warc import GZIP_MAGIC, Fields, by_name, parse_fields
 
 # A compressed body that grows beyond this is taken for a decompression bomb, and reported instead of converted.
 MAX_INFLATED_BYTES = 1 << 27
@@ -14,6 +15,10 @@ _END_OF_FIELDS = re.compile(rb"\r?\n\r?\n|\Z")
 _CHUNK_SIZE = re.compile(rb"\s*+([0-9a-fA-F]++)[^\n]*+\n?")
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
 
+# As in browsers, a byte order mark outranks the declared character set, and two sets stand for a wider one.
+_BYTE_ORDER_MARKS = {codecs.BOM_UTF8: "utf-8", codecs.BOM_UTF16_LE: "utf-16-le", codecs.BOM_UTF16_BE: "utf-16-be"}
+_WIDER_CHARSETS = {"ascii": "cp1252", "iso8859-1": "cp1252"}
+
 # Whatever is opened may run to the end of the page, so matching never backs up and takes linear time.
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -69,20 +74,27 @@ def _join_chunks(payload: bytes) -> bytes:
 
 
 def _inflate(body: bytes) -> bytes:
-    inflater = zlib.decompressobj(zlib.MAX_WBITS | 32)
-    try:
-        inflated = inflater.decompress(body, MAX_INFLATED_BYTES)
-    except zlib.error as error:
-        raise ValueError("the compressed body is damaged") from error
-    if not inflater.eof:
-        raise ValueError("the compressed body is cut off or too large")
-    return inflated
+    """All members of a gzip body, or a deflate stream, which servers send with or without its zlib wrapper."""
+    is_wrapped = body.startswith(GZIP_MAGIC) or (int.from_bytes(body[:2]) % 31 == 0 and body and body[0] & 15 == 8)
+    parts, room = [], MAX_INFLATED_BYTES
+    while not parts or body.startswith(GZIP_MAGIC):
+        inflater = zlib.decompressobj(zlib.MAX_WBITS | 32 if is_wrapped else -zlib.MAX_WBITS)
+        try:
+            parts.append(inflater.decompress(body, room + 1))
+        except zlib.error as error:
+            raise ValueError("the compressed body is damaged") from error
+        body, room = inflater.unused_data, room - len(parts[-1])
+        if room < 0 or not inflater.eof:
+            raise ValueError("the compressed body is cut off or too large")
+    return b"".join(parts)
 
 
 def _decode(body: bytes, content_type: str) -> str:
+    marked = _BYTE_ORDER_MARKS.get(body[:3]) or _BYTE_ORDER_MARKS.get(body[:2])
     declared = _CHARSET.search(content_type.encode()) or _CHARSET.search(body[:1024])
     try:
-        text = body.decode(declared[1].decode() if declared else "utf-8", "replace")
+        charset = marked or codecs.lookup(declared[1].decode() if declared else "utf-8").name
+        text = body.decode(_WIDER_CHARSETS.get(charset, charset), "replace")
     except (LookupError, UnicodeError):
         text = body.decode("utf-8", "replace")
     return text.removeprefix("\N{BYTE ORDER MARK}")

@@ -2,6 +2,9 @@
 
 A record is a row with a ``header``, its named fields as ``Name: value`` lines in their original order, and its
 binary ``block``.
+
+An archive has no table of contents, and a record may itself hold an archive. So a large file is cut where records
+seem to start, and a cut counts only once the piece before it has been seen to end with a whole record.
 """
 
 import base64
@@ -9,6 +12,7 @@ import hashlib
 import io
 import re
 import zlib
+from collections import deque
 from collections.abc import Iterable, Iterator
 from functools import partial
 from typing import BinaryIO
@@ -19,18 +23,27 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import whole_text
 from tallyhouse.llm.workers import creating_file, new_output_folder, open_file, ship_package
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, materialize_measured, release
 
 Fields = list[tuple[str, str]]
 Record = tuple[str, bytes]
 
 RECORDS = "header string, block binary"
+GZIP_MAGIC = b"\x1f\x8b\x08"
 
 _ARROW_RECORDS = pa.schema({"header": pa.string(), "block": pa.binary()})
 _BATCH_BYTES = 1 << 23
 _COMPRESSION_LEVEL = 1
 _FOLD = re.compile(r"\n[ \t]+")
 _CONTENT_LENGTH = re.compile(r"\n(?i:content-length)\s*:\s*([0-9]+)\s*\n")
+_MEMBER_START = re.compile(GZIP_MAGIC)
+_PLAIN_START = re.compile(rb"(?<=\r\n\r\n)WARC/")
+
+# A search for a record reads so much at a time, and so much more to see how a gzip member begins.
+_SEARCH_BYTES = 1 << 20
+_PEEK_BYTES = 1 << 12
+
+_PIECES = "path string, start bigint, end bigint"
 
 
 class MalformedArchiveError(ValueError):
@@ -124,6 +137,17 @@ def write_warc(records: DataFrame, path: str, file_bytes: int = 1 << 30) -> Data
     return materialize(numbered.mapInArrow(write, "path string, records bigint, bytes bigint"))
 
 
+def _read_block(stream: BinaryIO, length: int) -> bytes:
+    """In steps, so that a false length claims no more memory than there are bytes to read."""
+    parts = []
+    while length and (part := stream.read(min(length, _BATCH_BYTES))):
+        parts.append(part)
+        length -= len(part)
+    if length:
+        raise ValueError("a record is cut off")
+    return b"".join(parts)
+
+
 def _parse_records(stream: BinaryIO) -> Iterator[Record]:
     while version := stream.readline():
         if not version.strip():
@@ -131,31 +155,96 @@ def _parse_records(stream: BinaryIO) -> Iterator[Record]:
         if not version.startswith(b"WARC/"):
             raise ValueError(f"a record starts with {version[:20]!r}")
         header = b"\r\n".join(iter(lambda: stream.readline().rstrip(b"\r\n"), b"")).decode(errors="replace")
-        length = _CONTENT_LENGTH.search(f"\n{header}\n")
-        if not length or len(block := stream.read(int(length[1]))) < int(length[1]):
-            raise ValueError("a record lacks its length or is cut off")
-        yield header, block
+        if not (length := _CONTENT_LENGTH.search(f"\n{header}\n")):
+            raise ValueError("a record lacks its length")
+        yield header, _read_block(stream, int(length[1]))
 
 
-def _read_file(path: str) -> Iterator[Record]:
+def _is_compressed(file: pa.NativeFile) -> bool:
+    return file.read_at(len(GZIP_MAGIC), 0) == GZIP_MAGIC
+
+
+def _read_piece(path: str, start: int, end: int) -> Iterator[Record]:
     with open_file(path) as file:
-        is_compressed = file.read(2) == b"\x1f\x8b"
-        file.seek(0)
-        stream = io.BufferedReader(pa.CompressedInputStream(file, "gzip") if is_compressed else file, 1 << 20)
+        piece = file.get_stream(start, end - start)
+        stream = io.BufferedReader(pa.CompressedInputStream(piece, "gzip") if _is_compressed(file) else piece, 1 << 20)
         try:
             yield from _parse_records(stream)
         except (ValueError, OSError) as error:
             raise MalformedArchiveError(f"{path}: {error}") from error
 
 
-def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return in_batches(record for (path,) in records_in(batches) for record in _read_file(path))
+def _holds_whole_records(path: str, start: int, end: int) -> bool:
+    try:
+        deque(_read_piece(path, start, end), maxlen=0)
+    except MalformedArchiveError:
+        return False
+    return True
+
+
+def _inflates_to_record(member: bytes) -> bool:
+    try:
+        return zlib.decompressobj(wbits=31).decompress(member, 5) == b"WARC/"
+    except zlib.error:
+        return False
+
+
+def _seeming_start(file: pa.NativeFile, start: int, end: int) -> int:
+    """The first offset in a range at which a record seems to start, or else the range's end."""
+    is_compressed = _is_compressed(file)
+    for offset in range(start, end, _SEARCH_BYTES):
+        before = min(offset, 4)
+        data = file.read_at(before + _SEARCH_BYTES + _PEEK_BYTES, offset - before)
+        for found in (_MEMBER_START if is_compressed else _PLAIN_START).finditer(data, before):
+            if (at := found.start()) - before >= min(_SEARCH_BYTES, end - offset):
+                break
+            if not is_compressed or _inflates_to_record(data[at : at + _PEEK_BYTES]):
+                return offset + at - before
+    return end
+
+
+def _try_cuts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Move both ends of each split to where a record seems to start, and test that piece unless it ends the file."""
+    for path, first, after in records_in(batches):
+        with open_file(path) as file:
+            if (start := first and _seeming_start(file, first, after)) == after:
+                continue
+            end = _seeming_start(file, after, file.size())
+            is_whole = end == file.size() or _holds_whole_records(path, start, end)
+        yield pa.record_batch({"path": [path], "start": [start], "end": [end], "is_whole": [is_whole]})
+
+
+def _join_false_cuts(tried: pa.Table) -> pa.Table:
+    """One file's pieces, joined where a cut fell inside a record. Only joined pieces are read again."""
+    *others, (path, _, size, _) = records_in(tried.sort_by("start").to_batches())
+    cuts = [0]
+    for _, start, end, is_whole in others:
+        if is_whole if start == cuts[-1] else _holds_whole_records(path, cuts[-1], end):
+            cuts.append(end)
+    return pa.table({"path": [path] * len(cuts), "start": cuts, "end": [*cuts[1:], size]})
+
+
+def _read_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return in_batches(record for piece in records_in(batches) for record in _read_piece(*piece))
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
+def read_warc(spark: SparkSession, path: str, split_bytes: int = 1 << 27) -> DataFrame:
     """The records of the plain or gzipped archives in a file, folder or glob. A damaged file fails the job.
 
-    Spark deals out the files by size. Each is streamed, so a task holds one batch of records and never a whole file.
+    Files are dealt to tasks in pieces of about ``split_bytes``, and a task holds one batch of records at a time. Only
+    a file that was gzipped as a whole, rather than by record, stays in one piece. Empty files hold nothing.
     """
+    if split_bytes < 1:
+        raise ValueError("split_bytes must be positive")
     ship_package(spark)
-    return spark.read.format("binaryFile").load(path).select("path").mapInArrow(_read_files, RECORDS)
+    files = spark.read.format("binaryFile").load(path).where(F.col("length") > 0)
+    starts = files.withColumn("start", F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))))
+    bounds = starts.select("path", "start", F.least(F.col("start") + split_bytes, "length").alias("end"))
+    splits, total_bytes = materialize_measured(bounds, F.sum(F.col("end") - F.col("start")))
+    tasks = max(spark.sparkContext.defaultParallelism, (total_bytes or 0) // split_bytes + 1)
+
+    tried = splits.repartitionByRange(tasks, "path", "start").mapInArrow(_try_cuts, f"{_PIECES}, is_whole boolean")
+    joined = tried.groupBy("path").applyInArrow(_join_false_cuts, _PIECES)
+    pieces = materialize(joined.repartitionByRange(tasks, "path", "start"))
+    release(splits)
+    return pieces.mapInArrow(_read_pieces, RECORDS)

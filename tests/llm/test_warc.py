@@ -3,11 +3,12 @@
 import gzip
 import hashlib
 import json
+import zlib
 from pathlib import Path
 
 import pytest
 
-from tallyhouse.llm import warc
+from tallyhouse.llm import responses, warc
 from tallyhouse.llm.derivatives import build_derivatives
 from tallyhouse.llm.responses import parse_response, read_page
 from tallyhouse.sources.tables import literal_table
@@ -76,13 +77,26 @@ def test_derivatives_are_linked_and_keep_their_source(spark):
         (b"HTTP/1.0 204 No Content", ""),
         (b"no status<script>never closed", "no status"),
         (http(b"seen" + b"<a x='" * 100_000), "seen"),
+        (http(gzip.compress(b"two ") + gzip.compress(b"members") + b"\0", "Content-Encoding: gzip"), "two members"),
+        (http(zlib.compress(b"wrapped"), "Content-Encoding: deflate"), "wrapped"),
+        (http(zlib.compress(b"bare", wbits=-15), "Content-Encoding: deflate"), "bare"),
+        (http("<p>да".encode("utf-16"), "Content-Type: text/html; charset=utf-8"), "да"),
+        (http(b"\x93\x80\x94", "Content-Type: text/html; charset=latin1"), "“€”"),
     ],
-    ids=range(10),
+    ids=range(15),
 )
 def test_bodies_are_unpacked_and_decoded(block, text):
     assert read_page(parse_response(block)).text == text
 
 
+def test_the_members_of_a_body_share_one_limit(monkeypatch):
+    monkeypatch.setattr(responses, "MAX_INFLATED_BYTES", 10)
+    member = gzip.compress(b"12345")
+    assert read_page(parse_response(http(member * 2, "Content-Encoding: gzip"))).text == "1234512345"
+    with pytest.raises(ValueError, match="too large"):
+        read_page(parse_response(http(member * 3, "Content-Encoding: gzip")))
+
+
 def test_odd_records(spark):
     long = prose(1, 300_000)
     records = [
@@ -116,6 +130,38 @@ def test_files_are_standard_and_read_back_exactly(spark, tmp_path):
     assert "Exchange" not in plan_of(build_derivatives(stored))
 
 
+@pytest.mark.parametrize("packing", ["plain", "by record", "by bytes", "as a whole"])
+def test_a_large_file_is_split_exactly_although_records_hold_archives(spark, tmp_path, packing):
+    inner = b"WARC/1.0\r\nContent-Length: 5\r\n\r\ninner\r\n\r\n"
+    nested = [inner * 90, gzip.compress(inner) * 90, b"\r\n\r\nWARC/1.0\r\nContent-Length: 999999999999999" * 90]
+    blocks = [nested[number // 7 % 3] if number % 7 == 3 else prose(number, number).encode() for number in range(60)]
+    records = [response(number, block, f"Content-Length: {len(block)}") for number, block in enumerate(blocks)]
+    parts = [f"WARC/1.1\r\n{head}\r\n\r\n".encode() + block + b"\r\n\r\n" for head, block in records]
+    plain = b"".join(parts)
+    members = {
+        "by record": parts,
+        "by bytes": [part[start : start + 31] for part in parts for start in range(0, len(part), 31)],
+        "as a whole": [plain],
+    }
+    # Level 0 stores the bytes as they are, so the nested members show in the file.
+    packed = plain if packing == "plain" else b"".join(gzip.compress(member, 0) for member in members[packing])
+    (tmp_path / "large.warc").write_bytes(packed)
+    (tmp_path / "empty.warc").touch()
+
+    read = rows_of(warc.read_warc(spark, str(tmp_path), split_bytes=2000).selectExpr("*", "spark_partition_id()"))
+    assert sorted(row[:2] for row in read) == sorted(records)
+    tasks = 1 if packing == "as a whole" else min(spark.sparkContext.defaultParallelism, 5)
+    assert len({row[2] for row in read}) >= tasks
+
+
+def test_damage_in_the_middle_of_a_split_file_fails_the_job(spark, tmp_path):
+    members = [gzip.compress(b"WARC/1.0\r\nContent-Length: 1\r\n\r\nx\r\n\r\n")] * 40
+    members[20] = members[20][:-12]
+    (tmp_path / "damaged.warc.gz").write_bytes(b"".join(members))
+    with pytest.raises(Exception, match="MalformedArchiveError"):
+        rows_of(warc.read_warc(spark, str(tmp_path), split_bytes=300))
+
+
 def test_null_and_no_records_can_be_written(spark, tmp_path):
     for name, records in {"null": [(None, None)], "none": []}.items():
         warc.write_warc(literal_table(spark, records, warc.RECORDS), str(tmp_path / name))
