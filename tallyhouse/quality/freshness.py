@@ -17,7 +17,8 @@ def measure_freshness(warehouse: Warehouse) -> DataFrame:
     """For each gold table, the silver sources that differ from what it was built from, and by how many rows.
 
     Whole rows are compared, without their load time, so an altered row counts as one added and one removed, and
-    loading the same rows again counts as nothing. Only what has been written since is read.
+    loading the same rows again counts as nothing. Only what has been written since is read, and a source is
+    not compared again until it has been written again.
     """
     gold, silver = warehouse.gold.current(), warehouse.silver.current()
     built_from = warehouse.silver_behind(gold)
@@ -25,8 +26,12 @@ def measure_freshness(warehouse: Warehouse) -> DataFrame:
     def added_and_removed(source: str) -> tuple[int, int]:
         if silver.tables[source] == built_from.tables[source]:
             return 0, 0
-        totals = (sum_or_zero(F.greatest(sign * F.col("difference"), F.lit(0))) for sign in (1, -1))
-        return tuple(silver.changes_since(built_from, source, [LOAD_TIME]).agg(*totals).first())
+        states = tuple(frozenset(release.tables[source].folders()) for release in (built_from, silver))
+        if states not in warehouse.known_changes:
+            totals = (sum_or_zero(F.greatest(sign * F.col("difference"), F.lit(0))) for sign in (1, -1))
+            differences = silver.changes_since(built_from, source, [LOAD_TIME])
+            warehouse.known_changes[states] = tuple(differences.agg(*totals).first())
+        return warehouse.known_changes[states]
 
     changes = dict(zip(EXTRACTS, map_concurrently(warehouse.spark, added_and_removed, EXTRACTS), strict=True))
 
