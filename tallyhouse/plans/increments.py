@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import map_concurrently
-from tallyhouse.operators.joins import absent_from, present_in, union_all
+from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.key_sets import KeySet
 from tallyhouse.operators.ordering import ascending, number_rows
 from tallyhouse.plans import gold, keys
 from tallyhouse.plans.audit import Run
@@ -56,38 +57,41 @@ def _update_dimension(draft: Draft, dimension: Dimension, silver: Release) -> No
         draft.replace(dimension.name, rows.where(F.isnotnull(dimension.key)).union(further))
 
 
-def _affected_orders(draft: Draft, before: Release, silver: Release, built_from: Release) -> DataFrame:
+def _affected_orders(draft: Draft, before: Release, silver: Release, built_from: Release) -> KeySet:
     """The orders with a line that came, went, or now matches other keys. Lines without a number count as one."""
     lines = [silver.changes_since(built_from, SALES, [LOAD_TIME])]
     for dimension, column in ((DIM_CUSTOMERS, "sls_cust_id"), (DIM_PRODUCTS, "sls_prd_key")):
         attributes = before.tables[dimension.name].columns.keys() - {dimension.key, dimension.natural_key}
         rekeyed = draft.changes_since(before, dimension.name, attributes).select(dimension.natural_key)
-        lines.append(silver.read(SALES).join(materialize(rekeyed).toDF(column), column, "left_semi"))
-    return materialize(union_all(part.select("sls_ord_num") for part in lines).distinct())
+        lines.append(KeySet(rekeyed.dropna()).present(silver.read(SALES), column))
+    return KeySet(union_all(part.select("sls_ord_num") for part in lines))
 
 
-def _update_fact(draft: Draft, silver: Release, orders: DataFrame) -> DataFrame:
+def _update_fact(draft: Draft, silver: Release, orders: KeySet) -> DataFrame:
     """Key the orders' lines again, and return the rows that went and came. Years that lose none only gain files."""
-    numbers, on = orders.toDF("order_number"), ["order_number"]
-    removed, years = materialize_measured(present_in(draft.read(FACT), numbers, on), F.collect_set(fact_partition()))
-    lines = present_in(silver.read(SALES), orders, orders.columns)
+    outdated = orders.present(draft.read(FACT), "order_number")
+    removed, years = materialize_measured(outdated, F.collect_set(fact_partition()))
+    lines = materialize(orders.present(silver.read(SALES), "sls_ord_num"))
     added = materialize(gold.fact_sales(lines, draft.read(DIM_PRODUCTS.name), draft.read(DIM_CUSTOMERS.name)))
-    kept = absent_from(draft.read(FACT, years), numbers, on)
-    draft.drop_partitions(FACT, years)
-    draft.append(FACT, kept.union(added), fact_partition())
+
+    def remove_from(year: int) -> None:
+        draft.replace_partition(FACT, year, orders.absent(draft.read(FACT, [year]), "order_number"))
+
+    map_concurrently(draft.layer.spark, remove_from, years)
+    draft.append(FACT, added, fact_partition())
     return removed.union(added)
 
 
 def _update_report(draft: Draft, before: Release, name: str, changed_facts: DataFrame) -> None:
     """Compute again the rows of those keys whose sales or description changed, and carry the others over."""
     build, dimension = REPORTS[name]
-    key = [DIMENSIONS[dimension].key]
+    key = DIMENSIONS[dimension].key
     with scratch_scope():
         changed = changed_facts.select(key).union(draft.changes_since(before, dimension).select(key))
-        affected = materialize(changed.distinct())
-        facts, as_of = present_in(draft.read(FACT), affected, key), date.fromisoformat(draft.labels[AS_OF])
-        kept = absent_from(draft.read(name), affected, key)
-        draft.replace(name, kept.union(build(facts, draft.read(dimension), as_of)))
+        affected = KeySet(changed)
+        facts, as_of = affected.candidates(draft.read(FACT), key), date.fromisoformat(draft.labels[AS_OF])
+        rebuilt = affected.present(build(facts, draft.read(dimension), as_of), key)
+        draft.replace(name, affected.absent(draft.read(name), key).union(rebuilt))
 
 
 def update_gold(warehouse: Warehouse) -> None:

@@ -1,15 +1,18 @@
 """Work on large tables stays in bounds: tasks keep their size, and few bytes are shuffled or written."""
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import key_sets
 from tallyhouse.plans import merges
 from tallyhouse.plans.loads import load_silver, publish_gold
 from tallyhouse.plans.snapshot import SNAPSHOT_DATE
 from tallyhouse.quality.freshness import measure_freshness
 from tallyhouse.schemas import SALES
 from tallyhouse.sources.layer import Release
-from tests.support import source_frame
+from tallyhouse.sources.scratch import materialize
+from tests.support import assert_same_rows, plan_of, source_frame
 
 
 def test_freshness_compares_a_source_once_for_each_state(spark, warehouse, odd, monkeypatch):
@@ -36,3 +39,16 @@ def test_published_tables_are_tightly_compressed(spark, layer, tmp_path):
         draft.replace("partitioned", spark.range(1, numPartitions=1), F.col("id").alias("part"))
     files = tmp_path.rglob("*.parquet")
     assert [pq.read_metadata(file).row_group(0).column(0).compression for file in files] == ["ZSTD", "ZSTD"]
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize("max_words", [1, 1000], ids=["crowded", "roomy"])
+def test_a_key_set_splits_rows_exactly_and_shuffles_only_candidates(spark, monkeypatch, max_words):
+    monkeypatch.setattr(key_sets, "_MAX_WORDS", max_words)
+    rows = materialize(spark.range(5000).selectExpr("id", "string(nullif(id % 2500, 0)) AS key"))
+    wanted = key_sets.KeySet(rows.where("id % 25 = 0").select("key"))
+    assert_same_rows(wanted.present(rows, "key"), rows.where("id % 25 = 0"))
+    assert_same_rows(wanted.absent(rows, "key"), rows.where("id % 25 != 0"))
+    plan = plan_of(wanted.present(rows, "key"))
+    assert plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
+    assert (wanted.candidates(rows, "key").count() < 500) == (max_words > 1)
