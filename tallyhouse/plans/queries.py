@@ -140,7 +140,7 @@ def report_customers(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_
 
 def report_products(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
     """The product report: totals, revenue tier, recency and averages per sold product."""
-    star = open_tables(spark, data_dir, as_of).star()
+    star = open_tables(spark, data_dir, as_of).stored_star(reports.FACT_INPUT)
     return reports.report_products(star.fact_sales, star.dim_products, as_of)
 
 

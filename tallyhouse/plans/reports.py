@@ -1,10 +1,13 @@
 """The gold layer's two reports, with one row per customer and per product that has dated sales.
 
 Sales without a key form one row with a null key, so that both reports add up to all dated sales. The fact
-is aggregated before the dimension is looked up, which leaves a hot key with a single row to join.
+is aggregated before the dimension is looked up, which leaves a hot key with a single row to join. It is read
+more than once, so pass a stored one.
 """
 
+from collections.abc import Callable, Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,22 +15,36 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import dates, measures, segments
 from tallyhouse.functions.text import full_name
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.spread import measure_spread
 from tallyhouse.plans.gold import dated
 
+# The columns of the fact that the reports read.
+FACT_INPUT = ("order_number", "product_key", "customer_key", "order_date", "sales_amount", "quantity")
 
-def _activity(fact: DataFrame, key: str, **own_measures: Column) -> DataFrame:
-    return (
-        dated(fact)
-        .groupBy(key)
-        .agg(
-            F.count_distinct("order_number").alias("total_orders"),
+
+def _set_size(column: str) -> Column:
+    return F.size(F.collect_set(column)).cast("bigint")
+
+
+def _activity(fact: DataFrame, key: str, counted: Mapping[str, str], **own_measures: Column) -> DataFrame:
+    """Each key's totals, with the number of its distinct orders and of the values in each ``counted`` column.
+
+    Counting two columns distinctly makes Spark triple the rows and hash them all. So only hot keys are counted that
+    way; the few values of any other key are gathered in a set.
+    """
+
+    def totals(count_distinct: Callable[[str], Column], lines: DataFrame) -> DataFrame:
+        return lines.groupBy(key).agg(
+            count_distinct("order_number").alias("total_orders"),
+            *(count_distinct(column).alias(name) for name, column in counted.items()),
             F.sum("sales_amount").alias("total_sales"),
             F.sum("quantity").alias("total_quantity"),
             F.max("order_date").alias("last_date"),
             dates.lifespan_months(F.col("order_date")).alias("lifespan"),
             *(measure.alias(name) for name, measure in own_measures.items()),
         )
-    )
+
+    return measure_spread(fact, key).per_key(dated(fact), partial(totals, _set_size), partial(totals, F.count_distinct))
 
 
 def report_customers(
@@ -43,7 +60,7 @@ def report_customers(
     beyond whole months; ``recency_unit="months"`` says more. And an unknown age counts as '50 and above'
     unless ``unknown_age_group`` gives it a label.
     """
-    activity = _activity(fact, "customer_key", total_products=F.count_distinct("product_key"))
+    activity = _activity(fact, "customer_key", {"total_products": "product_key"})
     described = lookup(activity, customers, "customer_key", ["customer_number", "first_name", "last_name", "birthdate"])
     sales, orders, lifespan = F.col("total_sales"), F.col("total_orders"), F.col("lifespan")
     age = dates.age_years(F.col("birthdate"), as_of)
@@ -71,7 +88,7 @@ def report_products(fact: DataFrame, products: DataFrame, as_of: date) -> DataFr
     activity = _activity(
         fact,
         "product_key",
-        total_customers=F.count_distinct("customer_key"),
+        {"total_customers": "customer_key"},
         avg_selling_price=measures.avg_unit_price(F.col("sales_amount"), F.col("quantity")),
     )
     described = lookup(activity, products, "product_key", ["product_name", "category", "subcategory", "cost"])

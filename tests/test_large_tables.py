@@ -4,15 +4,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import key_sets
+from tallyhouse.definitions import SqlDefinitions
+from tallyhouse.operators import key_sets, spread
 from tallyhouse.plans import merges
+from tallyhouse.plans import queries as plans
 from tallyhouse.plans.loads import load_silver, publish_gold
 from tallyhouse.plans.snapshot import SNAPSHOT_DATE
 from tallyhouse.quality.freshness import measure_freshness
 from tallyhouse.schemas import SALES
 from tallyhouse.sources.layer import Release
 from tallyhouse.sources.scratch import materialize
-from tests.support import assert_same_rows, plan_of, source_frame
+from tests.support import assert_matches_sql, assert_same_rows, plan_of, source_frame, task_loads
 
 
 def test_freshness_compares_a_source_once_for_each_state(spark, warehouse, odd, monkeypatch):
@@ -52,3 +54,29 @@ def test_a_key_set_splits_rows_exactly_and_shuffles_only_candidates(spark, monke
     plan = plan_of(wanted.present(rows, "key"))
     assert plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
     assert (wanted.candidates(rows, "key").count() < 500) == (max_words > 1)
+
+
+@pytest.fixture
+def shrink_tasks(monkeypatch):
+    """A function after which tasks hold so many rows, and a key with more than three is hot."""
+
+    def shrink(rows_per_task: int) -> None:
+        monkeypatch.setattr(spread, "ROWS_PER_TASK", rows_per_task)
+        monkeypatch.setattr(spread, "ROWS_PER_SLICE", 3)
+        monkeypatch.setattr(spread, "_SAMPLED_PER_SLICE", 3)
+
+    return shrink
+
+
+@pytest.mark.parametrize("size", [4000, 16_000])
+def test_tasks_keep_their_size_as_a_table_and_its_hot_null_key_grow(spark, shrink_tasks, size):
+    shrink_tasks(500)
+    rows = spark.range(size).selectExpr("id", "if(id % 2 = 0, NULL, id) AS key")
+    loads = task_loads(spread.measure_spread(rows, "key").dealt(rows, "id"))
+    assert sum(loads) == size and max(loads) < 750
+
+
+def test_the_product_report_expands_only_the_rows_of_hot_keys(spark, odd_dir, shrink_tasks):
+    assert "Expand" not in plan_of(plans.report_products(spark, odd_dir))
+    shrink_tasks(1000)
+    assert_matches_sql(plans.report_products(spark, odd_dir), odd_dir, SqlDefinitions().statement("report_products"))
