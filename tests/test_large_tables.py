@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.definitions import SqlDefinitions
-from tallyhouse.operators import key_sets, spread
+from tallyhouse.operators import checks, key_sets, spread
 from tallyhouse.plans import merges
 from tallyhouse.plans import queries as plans
 from tallyhouse.plans.loads import load_silver, publish_gold
@@ -14,6 +14,7 @@ from tallyhouse.quality.freshness import measure_freshness
 from tallyhouse.schemas import SALES
 from tallyhouse.sources.layer import Release
 from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.tables import literal_table
 from tests.support import assert_matches_sql, assert_same_rows, plan_of, source_frame, task_loads
 
 
@@ -80,3 +81,13 @@ def test_the_product_report_expands_only_the_rows_of_hot_keys(spark, odd_dir, sh
     assert "Expand" not in plan_of(plans.report_products(spark, odd_dir))
     shrink_tasks(1000)
     assert_matches_sql(plans.report_products(spark, odd_dir), odd_dir, SqlDefinitions().statement("report_products"))
+
+
+def test_dangling_integer_keys_are_found_exactly_without_a_join(spark):
+    values = [-(2**63), -65, -64, -1, 0, 1, 63, 64, 127, 2**63 - 1]
+    fact = literal_table(spark, [(value, value) for value in [*values, *values, None]], "a bigint, b bigint")
+    known = {"a": values[::2], "b": values[1::2]}
+    dimensions = {key: literal_table(spark, zip([*own, 5, None]), f"{key} bigint") for key, own in known.items()}
+    dangling = checks._dangling_keys(fact, dimensions)
+    assert_same_rows(dangling, [(key, value) for key, own in known.items() for value in values if value not in own])
+    assert "Join" not in plan_of(dangling)
