@@ -63,9 +63,12 @@ def _checked_fields(records: DataFrame, width: int) -> DataFrame:
     return values.select(*(F.get("values", position) for position in range(width)))
 
 
-def write_extract(rows: DataFrame, path: str) -> None:
-    """Write rows to a new folder of CSV files that :class:`CsvSource` reads back exactly."""
-    rows.write.options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE).csv(path)
+def write_extract(rows: DataFrame, path: str, compression: str | None = None) -> None:
+    """Write rows to a new folder of CSV files that :class:`CsvSource` reads back exactly.
+
+    A ``compression`` such as 'gzip' keeps a file from being split, but no file has more records than suit one task.
+    """
+    rows.write.options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE).csv(path, compression=compression)
 
 
 @dataclass(frozen=True)

@@ -1,5 +1,7 @@
 """Work on large tables stays in bounds: tasks keep their size, and few bytes are shuffled or written."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +13,8 @@ from tallyhouse.plans import queries as plans
 from tallyhouse.plans.loads import load_silver, publish_gold
 from tallyhouse.plans.snapshot import SNAPSHOT_DATE
 from tallyhouse.quality.freshness import measure_freshness
-from tallyhouse.schemas import SALES
+from tallyhouse.schemas import CUSTOMERS, SALES
+from tallyhouse.sources.extracts import CsvSource, write_extract
 from tallyhouse.sources.layer import Release
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import literal_table
@@ -91,3 +94,11 @@ def test_dangling_integer_keys_are_found_exactly_without_a_join(spark):
     dangling = checks._dangling_keys(fact, dimensions)
     assert_same_rows(dangling, [(key, value) for key, own in known.items() for value in values if value not in own])
     assert "Join" not in plan_of(dangling)
+
+
+@pytest.mark.parametrize("table", [CUSTOMERS, SALES])
+def test_a_compressed_extract_reads_back_exactly(spark, odd, tmp_path, table):
+    source = CsvSource(spark, str(tmp_path))
+    write_extract(odd.raw(table), source.path(table), "gzip")
+    assert {file.suffix for file in Path(source.path(table)).glob("part-*")} == {".gz"}
+    assert_same_rows(source.read(table), odd.raw(table))
