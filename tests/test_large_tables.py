@@ -7,13 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.definitions import SqlDefinitions
-from tallyhouse.operators import checks, key_sets, spread
-from tallyhouse.plans import merges
+from tallyhouse.operators import checks, joins, key_sets, spread
+from tallyhouse.plans import gold, merges, silver
 from tallyhouse.plans import queries as plans
 from tallyhouse.plans.loads import load_silver, publish_gold
 from tallyhouse.plans.snapshot import SNAPSHOT_DATE
 from tallyhouse.quality.freshness import measure_freshness
 from tallyhouse.schemas import CUSTOMERS, SALES
+from tallyhouse.session import session_settings
 from tallyhouse.sources.extracts import CsvSource, write_extract
 from tallyhouse.sources.layer import Release
 from tallyhouse.sources.scratch import materialize
@@ -102,3 +103,19 @@ def test_a_compressed_extract_reads_back_exactly(spark, odd, tmp_path, table):
     write_extract(odd.raw(table), source.path(table), "gzip")
     assert {file.suffix for file in Path(source.path(table)).glob("part-*")} == {".gz"}
     assert_same_rows(source.read(table), odd.raw(table))
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize("rows_per_task", [1000, 100], ids=["enough partitions", "too few"])
+def test_the_fact_slices_a_hot_buyer_whom_spark_would_not_split(spark, shrink_tasks, monkeypatch, rows_per_task):
+    shrink_tasks(rows_per_task)
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", rows_per_task)
+    buyers = [n if n % 2 else (None, 0, 0, -1)[n // 2 % 4] for n in range(1600)]
+    lines = [{"sls_prd_key": str(n), "sls_cust_id": buyer} for n, buyer in enumerate(buyers)]
+    products = materialize(spark.range(1600).selectExpr("id AS product_key", "string(id) AS product_number"))
+    customers = materialize(spark.range(1600).selectExpr("id AS customer_key", "id AS customer_id"))
+    with session_settings(spark, {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m"}):
+        fact = gold.fact_sales(silver.clean_sales(source_frame(spark, SALES, lines)), products, customers)
+        assert max(task_loads(fact)) < 1.6 * min(rows_per_task, 200)
+    expected = [(n, None if buyer == -1 else buyer) for n, buyer in enumerate(buyers)]
+    assert_same_rows(fact.select("product_key", "customer_key"), expected)
