@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.baskets import frequent_itemsets, frequent_pairs
 from tallyhouse.operators.graphs import page_rank
+from tallyhouse.operators.spread import distinct_by_key
 from tallyhouse.sources.scratch import materialize
 
 
 def basket_members(sales: DataFrame) -> DataFrame:
     """The distinct (basket, item) rows of raw or cleaned order lines, computed once."""
     lines = sales.select(F.col("sls_ord_num").alias("basket"), F.col("sls_prd_key").alias("item"))
-    return materialize(lines.dropna().distinct())
+    return materialize(distinct_by_key(lines.dropna(), "basket"))
 
 
 def _basket_count(members: DataFrame) -> Column:

@@ -4,25 +4,41 @@ The model is a set of association rules, so the work follows the rules that exis
 of customers times the number of products. Best-sellers fill the places that no rule takes.
 """
 
+from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics.affinity import product_pair_affinity
 from tallyhouse.analytics.customers import purchases
+from tallyhouse.functions.arithmetic import sum_or_zero
+from tallyhouse.operators.joins import join_evenly
 from tallyhouse.operators.ordering import number_rows
+from tallyhouse.operators.spread import SLICE, Spread, distinct_by_key, measure_spread
 from tallyhouse.sources.scratch import materialize
 
 # From here on a product is known by its place in the best-seller list, which is compact and settles ties.
 _OWNED = ["customer_id", "place"]
 
 
-def _best_per_customer(rows: DataFrame, n: int, *order_by: Column | str) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(*order_by))
+def _best(rows: DataFrame, n: int, *group: str) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc_nulls_last("score"), "place"))
     return rows.withColumn("recommendation_rank", rank).where(F.col("recommendation_rank") <= n)
 
 
+def _best_unowned(candidates: DataFrame, owned: DataFrame, customers: Spread, n: int) -> DataFrame:
+    """Each customer's first ``n`` candidate places that they do not own, by summed ``confidence`` and then place.
+
+    One shuffle serves the sums, the exclusion and the ranking. A large account is ranked in slices first.
+    """
+    rows = candidates.unionByName(owned.withColumn("is_owned", F.lit(True)), allowMissingColumns=True)
+    places = customers.dealt(rows, "place").groupBy(*_OWNED, SLICE)
+    scored = places.agg(F.sum("confidence").alias("score"), F.max("is_owned").alias("is_owned"))
+    finalists = _best(scored.where(F.isnull("is_owned")), n, "customer_id", SLICE)
+    return _best(finalists.select(*_OWNED, "score"), n, "customer_id")
+
+
 def _rules(sales: DataFrame, places: DataFrame, min_orders: int, min_confidence: float) -> DataFrame:
     """For a product's ``place``, each ``suggested`` place and the share of the first's baskets that hold both."""
     pairs = product_pair_affinity(sales, min_orders)
@@ -39,14 +55,16 @@ def _rules(sales: DataFrame, places: DataFrame, min_orders: int, min_confidence:
     return pairs.select(F.inline(F.array(*directions))).where(F.col("confidence") >= min_confidence)
 
 
-def _best_sellers(owned: DataFrame, n: int) -> DataFrame:
+def _best_sellers(owned: DataFrame, customers: Spread, n: int) -> DataFrame:
     """A few places per customer that include the first ``n`` which they do not own.
 
     Those lie at the head of the first ``n`` gaps between the places that they do own. Looking there keeps
     the search short even for an account that has bought nearly everything.
     """
-    possible_starts = owned.select("customer_id", F.explode(F.array(F.lit(1), F.col("place") + 1)).alias("place"))
-    gaps = _best_per_customer(possible_starts.distinct().join(owned, _OWNED, "left_anti"), n, "place")
+    heads = owned.select("customer_id").distinct().withColumn("place", F.lit(1))
+    possible_starts = owned.withColumn("place", F.col("place") + 1).union(heads)
+    unscored = possible_starts.withColumn("confidence", F.lit(None).cast("int"))
+    gaps = _best_unowned(unscored, owned, replace(customers, rows=2 * customers.rows), n)
     return gaps.select("customer_id", F.explode(F.sequence("place", F.col("place") + (n - 1))).alias("place"))
 
 
@@ -61,14 +79,17 @@ def recommend_products(
     """
     known = sales.where(F.col("sls_order_dt") < cutoff)
     bought = purchases(known).select("customer_id", F.col("sls_prd_key").alias("product_number"))
-    history = materialize(bought.dropna().distinct())
+    history = materialize(distinct_by_key(bought.dropna(), "customer_id"))
+    customers = measure_spread(history, "customer_id")
     buyers = history.groupBy("product_number").count()
-    places = number_rows(buyers, [F.desc("count"), F.asc("product_number")], "place").drop("count")
-    owned = history.join(places, "product_number").select(*_OWNED)
+    ranked = number_rows(buyers, [F.desc("count"), F.asc("product_number")], "place")
+    places = ranked.drop("count")
+    owned = materialize(join_evenly(history, places, "product_number", salt="customer_id").select(*_OWNED))
 
-    by_rule = owned.join(materialize(_rules(known, places, min_orders, min_confidence)), "place")
+    rules = materialize(_rules(known, places, min_orders, min_confidence))
+    (suggested,) = rules.join(ranked, "place").agg(sum_or_zero("count")).first()
+    by_rule = replace(measure_spread(owned, "place"), rows=suggested + customers.rows).joined(owned, rules, *_OWNED)
     suggestions = by_rule.select("customer_id", F.col("suggested").alias("place"), "confidence")
-    candidates = suggestions.unionByName(_best_sellers(owned, n), allowMissingColumns=True)
-    scored = candidates.groupBy(*_OWNED).agg(F.sum("confidence").alias("score")).join(owned, _OWNED, "left_anti")
-    chosen = _best_per_customer(scored, n, F.desc_nulls_last("score"), "place")
+    candidates = suggestions.unionByName(_best_sellers(owned, customers, n), allowMissingColumns=True)
+    chosen = _best_unowned(candidates, owned, replace(customers, rows=suggested + 2 * customers.rows), n)
     return chosen.join(places, "place").select("customer_id", "recommendation_rank", "product_number")

@@ -10,7 +10,9 @@ confirms pairs that were found elsewhere. Items in fewer than ``n`` baskets are
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import forget_partitioning, union_all
+from tallyhouse.functions.arithmetic import sum_or_zero
+from tallyhouse.operators.joins import forget_partitioning, join_evenly, union_all
+from tallyhouse.operators.spread import measure_spread, tasks_for
 from tallyhouse.session import shuffle_tasks
 from tallyhouse.sources.scratch import materialize, materialize_measured
 
@@ -53,19 +55,34 @@ def _with_largest_resting(meetings: DataFrame, in_large: DataFrame, rests: int,
     return union_all([found, confirmed("first", "second", in_large), confirmed("second", "first", active)])
 
 
+def _sizes(members: DataFrame) -> DataFrame:
+    return members.groupBy("basket").agg(F.count("*").alias("size"))
+
+
 def _candidate_occurrences(members: DataFrame, min_baskets: int, block_size: int) -> DataFrame:
-    """All (basket, first, second) rows of a set of pairs that includes every pair with ``min_baskets``."""
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    large, large_count = materialize_measured(sizes.where(F.col("size") > block_size), F.count("*"))
+    """All (basket, first, second) rows of a set of pairs that includes every pair with ``min_baskets``.
+
+    The number of tasks follows the number of pairs, which Spark cannot tell from the size of the members.
+    """
+    size = F.col("size")
+    baskets = measure_spread(members, "basket").per_key(members, _sizes)
+    # Small baskets are only counted by size; large ones keep their names.
+    sizes = baskets.groupBy(F.when(size > block_size, F.col("basket")).alias("basket"), "size").count()
+    work = sum_or_zero(F.col("count") * size * F.least(size, F.lit(block_size)))
+    sizes, (large_count, rows) = materialize_measured(sizes, F.array(F.count_if(size > block_size), work))
+    tasks = tasks_for(members.sparkSession, rows)
     if not large_count:
-        return _meetings(members, members, ["basket"])
-    in_small = forget_partitioning(members.join(large, "basket", "left_anti"), "basket")
+        dealt = members.repartition(tasks, "basket")
+        return _meetings(dealt, dealt, ["basket"])
+    large = sizes.where(size > block_size).drop("count")
+    in_small = forget_partitioning(members.join(large, "basket", "left_anti"), "basket").repartition(tasks, "basket")
     in_large = materialize(members.join(large, "basket"))
     return _with_largest_resting(_meetings(in_small, in_small, ["basket"]), in_large, min_baskets - 1, block_size)
 
 
 def _without_rare_items(members: DataFrame, min_baskets: int) -> DataFrame:
-    return members.join(materialize(_frequent(members, ["item"], min_baskets)), "item", "left_semi")
+    frequent = materialize(_frequent(members, ["item"], min_baskets).select("item"))
+    return materialize(join_evenly(members, frequent, "item", salt="basket").select(*_MEMBER))
 
 
 def frequent_pairs(members: DataFrame, min_baskets: int, block_size: int = BLOCK_SIZE) -> DataFrame:

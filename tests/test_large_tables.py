@@ -1,5 +1,7 @@
 """Work on large tables stays in bounds: tasks keep their size, and few bytes are shuffled or written."""
 
+from collections import Counter
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.definitions import SqlDefinitions
+from tallyhouse.models.recommendations import recommend_products
 from tallyhouse.operators import checks, joins, key_sets, spread
 from tallyhouse.plans import gold, merges, silver
 from tallyhouse.plans import queries as plans
@@ -119,3 +122,27 @@ def test_the_fact_slices_a_hot_buyer_whom_spark_would_not_split(spark, shrink_ta
         assert max(task_loads(fact)) < 1.6 * min(rows_per_task, 200)
     expected = [(n, None if buyer == -1 else buyer) for n, buyer in enumerate(buyers)]
     assert_same_rows(fact.select("product_key", "customer_key"), expected)
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_large_account_is_ranked_in_slices_with_the_same_result(spark, shrink_tasks):
+    orders = [(n if n % 2 else 0, {f"P{n * n % 23}", f"P{n % 7}", f"P{n % 31}"}) for n in range(40)]
+    lines = [
+        {"sls_ord_num": str(n), "sls_cust_id": buyer, "sls_prd_key": product, "sls_order_dt": 20240101}
+        for n, (buyer, basket) in enumerate(orders)
+        for product in basket
+    ]
+    owned = {buyer: set().union(*(basket for other, basket in orders if other == buyer)) for buyer, _ in orders}
+    buyers = Counter(product for own in owned.values() for product in own)
+    shared = Counter((one, other) for _, basket in orders for one in basket for other in basket)
+
+    def best(own: set[str]) -> list[str]:
+        def score(want: str) -> int:
+            return sum(round(1e6 * shared[have, want] / shared[have, have]) for have in own if shared[have, want] > 1)
+
+        return sorted(buyers.keys() - own, key=lambda want: (-score(want), -buyers[want], want))[:5]
+
+    shrink_tasks(1000)
+    found = recommend_products(silver.clean_sales(source_frame(spark, SALES, lines)), date(2025, 1, 1))
+    assert "LeftAnti" not in plan_of(found)
+    assert_same_rows(found, [(buyer, *ranked) for buyer, own in owned.items() for ranked in enumerate(best(own), 1)])
