@@ -12,9 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.analytics.customers import purchases
 from tallyhouse.functions.dates import lifespan_months
 from tallyhouse.functions.segments import customer_segment
+from tallyhouse.operators.joins import is_broadcast
+from tallyhouse.operators.spread import measure_spread
 from tallyhouse.plans.gold import fact_sales
 from tallyhouse.plans.silver import clean_customers, clean_sales
 from tallyhouse.sources.layer import Draft, Layer
+from tallyhouse.sources.scratch import materialize_measured, scratch_scope
 from tallyhouse.streaming.arrivals import first_arrivals
 from tallyhouse.streaming.sinks import KeyedTable, append_batch, publish_batches
 
@@ -23,6 +26,7 @@ SALES_BY_MONTH = "sales_by_month"
 LATEST_CUSTOMERS = KeyedTable("customers", key="cst_id")
 CUSTOMER_SEGMENTS = KeyedTable("customer_segments", key="customer_id")
 ORDER_TOTALS = KeyedTable("order_totals", key="order_number")
+ORDER_LINES = "order_lines"
 
 
 def append_facts(
@@ -76,13 +80,45 @@ def track_customer_segments(lines: DataFrame, layer: Layer, interval: str | None
     return publish_batches(segments, layer, CUSTOMER_SEGMENTS.upsert, "update", interval)
 
 
-def track_order_totals(lines: DataFrame, layer: Layer, interval: str | None = None) -> StreamingQuery:
-    """Assemble orders in ``ORDER_TOTALS``. A line that is equal to an earlier one in all raw columns is ignored."""
-    new_lines = clean_sales(first_arrivals(lines.where(F.isnotnull("sls_ord_num"))))
-    orders = new_lines.groupBy(F.col("sls_ord_num").alias("order_number")).agg(
+def _earlier_lines(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Stored lines, among them all those of the arrived orders, picked out without a shuffle."""
+    number = F.col("sls_ord_num")
+    orders, bounds = materialize_measured(arrived.select(number), F.array(F.min(number), F.max(number)))
+    # Order numbers tend to grow with time, so the bounds let Parquet skip most old batches unread.
+    in_range = stored.where(number.between(*bounds))
+    return in_range.join(orders, "sls_ord_num", "left_semi") if is_broadcast(orders) else in_range
+
+
+def _changed_orders(lines: DataFrame) -> DataFrame:
+    """The totals over distinct raw lines, for the orders with a line of which every copy ``is_new``."""
+    distinct = lines.groupBy(*lines.drop("is_new").columns).agg(F.min("is_new").alias("is_new"))
+    orders = clean_sales(distinct).groupBy(F.col("sls_ord_num").alias("order_number"))
+    totals = orders.agg(
         F.count("*").alias("line_count"),
         F.min("sls_order_dt").alias("order_date"),
         F.max("sls_ship_dt").alias("last_ship_date"),
         F.sum("sls_sales").alias("order_value"),
+        F.max("is_new").alias("has_changed"),
     )
-    return publish_batches(orders, layer, ORDER_TOTALS.upsert, "update", interval)
+    return totals.where("has_changed").drop("has_changed")
+
+
+def track_order_totals(lines: DataFrame, layer: Layer, interval: str | None = None) -> StreamingQuery:
+    """Assemble orders in ``ORDER_TOTALS``. A line that is equal to an earlier one in all raw columns is ignored.
+
+    Every line has to be remembered for good, and a state store would look each one up by itself. So they are kept
+    in the table ``ORDER_LINES``, in the same release as the totals, and a batch sums its orders again from there.
+    """
+
+    def store(draft: Draft, batch: DataFrame) -> None:
+        if draft.tables and ORDER_LINES not in draft.tables:
+            raise RuntimeError(f"{layer.path} holds totals without their lines; start the stream in an empty layer")
+        with scratch_scope():
+            known = batch.withColumn("is_new", F.lit(True))
+            if ORDER_LINES in draft.tables:
+                earlier = _earlier_lines(draft.read(ORDER_LINES), batch)
+                known = known.unionByName(earlier.withColumn("is_new", F.lit(False)))
+            ORDER_TOTALS.upsert(draft, measure_spread(known, "sls_ord_num").per_key(known, _changed_orders))
+            append_batch(draft, ORDER_LINES, batch)
+
+    return publish_batches(lines.where(F.isnotnull("sls_ord_num")), layer, store, "append", interval)

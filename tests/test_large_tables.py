@@ -22,7 +22,9 @@ from tallyhouse.sources.extracts import CsvSource, write_extract
 from tallyhouse.sources.layer import Release
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import literal_table
-from tests.support import assert_matches_sql, assert_same_rows, plan_of, source_frame, task_loads
+from tallyhouse.streaming import jobs
+from tallyhouse.streaming.arrivals import read_arrivals
+from tests.support import assert_matches_sql, assert_same_rows, plan_of, source_frame, task_loads, write_source_table
 
 
 def test_freshness_compares_a_source_once_for_each_state(spark, warehouse, odd, monkeypatch):
@@ -146,3 +148,22 @@ def test_a_large_account_is_ranked_in_slices_with_the_same_result(spark, shrink_
     found = recommend_products(silver.clean_sales(source_frame(spark, SALES, lines)), date(2025, 1, 1))
     assert "LeftAnti" not in plan_of(found)
     assert_same_rows(found, [(buyer, *ranked) for buyer, own in owned.items() for ranked in enumerate(best(own), 1)])
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_order_totals_need_no_state_store_and_write_only_changed_orders(spark, layer, tmp_path, shrink_tasks):
+    def line(order: str, price: int) -> tuple:
+        return order, "P", None, 20250101, 20250102, None, price, 1, price
+
+    shrink_tasks(1000)
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    first = [line("A", 1)] * 9 + [line("B", 2), line("C", 3)]
+    for number, lines in enumerate([first, [], [line("A", 1), line("A", 4), line("C", 3)]]):
+        write_source_table(landing / f"{number}.parquet", SALES, lines)
+        query = jobs.track_order_totals(read_arrivals(spark, str(landing), SALES), layer)
+        query.awaitTermination()
+        assert not query.lastProgress["stateOperators"]
+    totals = jobs.ORDER_TOTALS.read(layer).select("order_number", "line_count", "order_value")
+    assert_same_rows(totals, [("A", 2, 5), ("B", 1, 2), ("C", 1, 3)])
+    assert_same_rows(layer.read("order_totals_changes").select("order_number"), [("A",)])
