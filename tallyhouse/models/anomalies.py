@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.spread import SLICE, measure_spread
 from tallyhouse.sources.scratch import materialize
 
 # The spread of each measure, on a log scale, that is assumed until a product or customer shows its own,
@@ -14,27 +14,30 @@ _USUAL_SPREAD = {"price": 0.2, "quantity": 0.5, "order_value": 1.5}
 _PRIOR_OBSERVATIONS = 5
 
 
-def _with_scores(rows: DataFrame, key: str, measures: Sequence[str]) -> DataFrame:
+def _with_scores(rows: DataFrame, hot_rows: DataFrame, key: str, measures: Sequence[str]) -> DataFrame:
     """Add ``<measure>_score``: how many standard deviations a value's log lies from those of its key's other rows.
 
     Leaving the row itself out keeps an outlier from hiding in the spread that it causes. A value with nothing
     to be compared with scores 0, and so does one that is null or not positive, which a fixed rule reports.
+
+    ``rows`` are dealt by key and slice, so a window sums most keys where they lie. The few with several slices are
+    summed from their ``hot_rows`` instead.
     """
-    moments, scores = [], {}
+    moments, in_slice, scores, window = [], {}, {}, Window.partitionBy(key, SLICE)
     for name in measures:
         value = F.log(name)
-        totals = F.struct(F.count(value).alias("count"), F.sum(value).alias("sum"), F.sum(value**2).alias("squares"))
-        moments.append(totals.alias(f"{name}_totals"))
+        sums = {"count": F.count(value), "sum": F.sum(value), "squares": F.sum(value**2)}
+        moments.append(F.struct(*(total.alias(part) for part, total in sums.items())).alias(f"{name}_hot"))
+        in_slice[f"{name}_in_slice"] = F.struct(*(total.over(window).alias(part) for part, total in sums.items()))
 
-        own = F.col(f"{name}_totals")
+        own = F.when(F.isnotnull(key), F.coalesce(f"{name}_hot", f"{name}_in_slice"))
         others = own["count"] - 1
         mean = F.try_divide(own["sum"] - value, others)
         scatter = F.greatest(own["squares"] - value**2 - others * mean**2, F.lit(0))
         variance = (scatter + _PRIOR_OBSERVATIONS * _USUAL_SPREAD[name] ** 2) / (others + _PRIOR_OBSERVATIONS)
         scores[f"{name}_score"] = F.coalesce(F.abs(value - mean) / F.sqrt(variance), F.lit(0))
-    # Stored, the totals are joined by broadcast or by a shuffle in which Spark can split a hot key.
-    per_key = materialize(rows.groupBy(key).agg(*moments))
-    compared = lookup(rows, per_key, key, per_key.columns[1:])
+    of_hot_keys = materialize(hot_rows.groupBy(key).agg(*moments))
+    compared = rows.withColumns(in_slice).join(F.broadcast(of_hot_keys), key, "left")
     return compared.withColumns(scores).select(*rows.columns, *scores)
 
 
@@ -45,15 +48,23 @@ def unusual_order_scores(fact: DataFrame) -> DataFrame:
     ``order_value_score`` compares it with its customer's other orders. ``score`` is the largest of the three
     and ``reason`` names it. Scores over about 5 are worth a look.
     """
-    lines = _with_scores(fact.where(F.isnotnull("order_number")), "product_key", ["price", "quantity"])
-    orders = lines.groupBy("order_number", "customer_key").agg(
+    columns = "order_number", "product_key", "customer_key", "order_date", "sales_amount", "quantity", "price"
+    stored = materialize(fact.where(F.isnotnull("order_number")).select(*columns))
+    products, customers = (measure_spread(stored, key) for key in ("product_key", "customer_key"))
+    by_product = products.dealt(stored, "order_number")
+    lines = _with_scores(by_product, products.hot_rows(stored), "product_key", ["price", "quantity"]).drop(SLICE)
+
+    order, value = ["order_number", "customer_key"], F.sum("sales_amount").alias("order_value")
+    by_customer = customers.dealt(lines, "order_number")
+    orders = by_customer.groupBy(*order, SLICE).agg(
         F.min("order_date").alias("order_date"),
         F.count("*").alias("line_count"),
-        F.sum("sales_amount").alias("order_value"),
+        value,
         F.max("price_score").alias("price_score"),
         F.max("quantity_score").alias("quantity_score"),
     )
-    scored = _with_scores(materialize(orders), "customer_key", ["order_value"])
+    hot_orders = customers.hot_rows(stored).groupBy(*order).agg(value)
+    scored = _with_scores(orders, hot_orders, "customer_key", ["order_value"]).drop(SLICE)
     aspects = [F.struct(F.col(f"{name}_score").alias("score"), F.lit(name).alias("reason")) for name in _USUAL_SPREAD]
     worst = F.array_max(F.array(*aspects))
     return scored.withColumns({"score": worst["score"], "reason": F.when(worst["score"] > 0, worst["reason"])})

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.definitions import SqlDefinitions
+from tallyhouse.models.anomalies import unusual_order_scores
 from tallyhouse.models.recommendations import recommend_products
 from tallyhouse.operators import checks, joins, key_sets, spread
 from tallyhouse.plans import gold, merges, silver
@@ -24,7 +25,15 @@ from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import literal_table
 from tallyhouse.streaming import jobs
 from tallyhouse.streaming.arrivals import read_arrivals
-from tests.support import assert_matches_sql, assert_same_rows, plan_of, source_frame, task_loads, write_source_table
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    plan_of,
+    rows_of,
+    source_frame,
+    task_loads,
+    write_source_table,
+)
 
 
 def test_freshness_compares_a_source_once_for_each_state(spark, warehouse, odd, monkeypatch):
@@ -167,3 +176,13 @@ def test_order_totals_need_no_state_store_and_write_only_changed_orders(spark, l
     totals = jobs.ORDER_TOTALS.read(layer).select("order_number", "line_count", "order_value")
     assert_same_rows(totals, [("A", 2, 5), ("B", 1, 2), ("C", 1, 3)])
     assert_same_rows(layer.read("order_totals_changes").select("order_number"), [("A",)])
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_order_scores_take_two_shuffles_and_stay_the_same_for_hot_keys(odd, shrink_tasks):
+    fact = odd.star().fact_sales
+    scored = unusual_order_scores(fact)
+    assert plan_of(scored).count("Exchange hashpartitioning") == 2
+    assert set(rows_of(scored.where("customer_key IS NULL").select("order_value_score"))) == {(0,)}
+    shrink_tasks(1000)
+    assert_same_rows(unusual_order_scores(fact).drop("reason"), scored.drop("reason"))
