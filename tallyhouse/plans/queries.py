@@ -9,9 +9,10 @@ from collections.abc import Callable
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.arithmetic import sum_or_zero
 from tallyhouse.operators.joins import union_all, union_labelled
 from tallyhouse.plans import deliveries, dictionary, increments, keys, loads, merges, reports
 from tallyhouse.plans.gold import DIM_CUSTOMERS, DIM_PRODUCTS, DIMENSIONS, FACT
@@ -144,13 +145,20 @@ def report_products(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_D
     return reports.report_products(star.fact_sales, star.dim_products, as_of)
 
 
+def _distinct_keys(rows: DataFrame, key: str) -> Column:
+    """The exact number of a surrogate key's values. They are dense, so tasks exchange bitmaps instead of keys."""
+    buckets = rows.where(F.isnotnull(key)).groupBy(F.bitmap_bucket_number(key))
+    counts = buckets.agg(F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(key))).alias("keys"))
+    return counts.agg(sum_or_zero("keys")).scalar()
+
+
 def _measure_published(table: str, rows: DataFrame) -> DataFrame:
-    row_count, total_sales = loads.control_totals(rows)
     key_counts = [
-        (F.count_distinct(key) if key in rows.columns else F.lit(None).cast("bigint")).alias(f"{key}s")
+        (_distinct_keys(rows, key) if key in rows.columns else F.lit(None).cast("bigint")).alias(f"{key}s")
         for key in ("customer_key", "product_key")
     ]
-    return rows.agg(F.lit(table).alias("table_name"), row_count, *key_counts, total_sales)
+    totals = rows.agg(*loads.control_totals(rows))
+    return totals.select(F.lit(table).alias("table_name"), "row_count", *key_counts, "total_sales")
 
 
 def gold_publish(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:

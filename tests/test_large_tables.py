@@ -186,3 +186,11 @@ def test_order_scores_take_two_shuffles_and_stay_the_same_for_hot_keys(odd, shri
     assert set(rows_of(scored.where("customer_key IS NULL").select("order_value_score"))) == {(0,)}
     shrink_tasks(1000)
     assert_same_rows(unusual_order_scores(fact).drop("reason"), scored.drop("reason"))
+
+
+@pytest.mark.parametrize("size", [0, 100_000])
+def test_published_keys_are_counted_exactly_without_expanding_the_rows(spark, size):
+    rows = spark.range(size).selectExpr("nullif(id % 70000, 0) AS customer_key", "id % 7 - 3 AS product_key")
+    measured = plans._measure_published("fact_sales", materialize(rows))
+    assert "Expand" not in plan_of(measured)
+    assert rows_of(measured) == [("fact_sales", size, min(size, 69_999), min(size, 7), None)]
