@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics import affinity, customers, estimates, products, rankings, segmentation, shipping, trends
 from tallyhouse.plans.gold import DIM_CUSTOMERS, DIM_PRODUCTS
-from tallyhouse.plans.reports import report_customers
+from tallyhouse.plans.reports import FACT_INPUT, report_customers
 from tallyhouse.plans.snapshot import SNAPSHOT_DATE, open_tables
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.schemas import PRODUCTS, SALES
@@ -112,13 +112,13 @@ def customer_spend_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers and sales in each segment of the customer report."""
-    star = open_tables(spark, data_dir).star()
+    star = open_tables(spark, data_dir).stored_star(FACT_INPUT)
     return segmentation.customer_segment_summary(report_customers(star.fact_sales, star.dim_customers, SNAPSHOT_DATE))
 
 
 def segments_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers and sales in each segment of each country."""
-    star = open_tables(spark, data_dir).star()
+    star = open_tables(spark, data_dir).stored_star(FACT_INPUT)
     report = report_customers(star.fact_sales, star.dim_customers, SNAPSHOT_DATE)
     return segmentation.segments_by_country(report, star.dim_customers)
 

@@ -194,3 +194,10 @@ def test_published_keys_are_counted_exactly_without_expanding_the_rows(spark, si
     measured = plans._measure_published("fact_sales", materialize(rows))
     assert "Expand" not in plan_of(measured)
     assert rows_of(measured) == [("fact_sales", size, min(size, 69_999), min(size, 7), None)]
+
+
+def test_the_customer_report_builds_its_fact_once_and_expands_only_hot_keys(spark, odd_dir, shrink_tasks):
+    plan = plan_of(plans.report_customers(spark, odd_dir))
+    assert "Expand" not in plan and "sls_cust_id" not in plan
+    shrink_tasks(1000)
+    assert_matches_sql(plans.report_customers(spark, odd_dir), odd_dir, SqlDefinitions().statement("report_customers"))
